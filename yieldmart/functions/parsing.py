@@ -1,22 +1,22 @@
-"""Reading JSON, numbers and timestamps from untrusted text, without ever failing the job."""
+"""Reading JSON, numbers and timestamps from untrusted text, without ever failing the job.
 
-from __future__ import annotations
+These functions take and return Spark SQL text, so that they compose in ``selectExpr``.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from __future__ import annotations
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'misfit'
+)"""
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_TIMESTAMP = (
     r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?$"
 )
 
 
-def parse_json(text: Column, schema: str) -> Column:
+def parse_json(text: str, schema: str) -> str:
     """Parse ``text`` as ``schema``; null unless it is exactly one valid JSON value of that kind.
 
     ``from_json`` alone accepts text after the value and returns the readable start of a cut one,
@@ -24,44 +24,40 @@ def parse_json(text: Column, schema: str) -> Column:
     one element of the wrong type; such bodies are read again as a variant, which nulls only that
     element.
 
-    The result is a generator of exactly one row, to be given a name in ``withColumn``. The
-    optimizer cannot copy a generator into the filters above it, so each text is parsed once.
+    The result is a generator of exactly one row. The optimizer cannot copy a generator into the
+    filters above it, so each text is parsed once.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    shape = f"struct<items: array<{schema}>, closed: boolean, misfit: string>"
-    salvaged = F.try_variant_get(F.try_parse_json(envelope), "$", shape)
-
-    def salvage(parsed: Column) -> Column:
-        return F.when(parsed["misfit"].isNull(), parsed).otherwise(salvaged)
-
-    def unwrap(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1), parsed["items"][0])
-
-    parsed = F.array(F.from_json(envelope, shape, _STRICT_JSON))
-    return F.explode(F.transform(F.transform(parsed, salvage), unwrap))
-
-
-def written_number(value: Column) -> Column:
+    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
+    shape = f"'struct<items: array<{schema}>, closed: boolean, misfit: string>'"
+    salvaged = f"try_variant_get(try_parse_json({envelope}), '$', {shape})"
+    return f"""explode(transform(
+        transform(
+            array(from_json({envelope}, {shape}, {_STRICT_JSON})),
+            typed -> if(typed.misfit is null, typed, {salvaged})
+        ),
+        parsed -> if(parsed.closed and size(parsed.items) = 1, parsed.items[0], null)
+    ))"""
+
+
+def written_number(value: str) -> str:
     """The digits of a JSON number that was parsed as a variant, with none lost to a double."""
-    return value.try_cast("string")
+    return f"try_cast({value} as string)"
 
 
-def quotable_number(value: Column) -> Column:
-    """Like ``written_number`` for a number that may be quoted. Any other text is null."""
-    text = written_number(value)
-    return F.when(text.rlike(_DECIMAL_NUMBER), text)
+def numeric_text(text: str) -> str:
+    """The text if it is a decimal number, else null. Casts would also take 'NaN' or '1d'."""
+    return f"if({text} rlike r'{_DECIMAL_NUMBER}', {text}, null)"
 
 
-def fit_number(digits: Column, kind: str) -> Column:
+def fit_number(digits: str, kind: str) -> str:
     """Round written digits half away from zero into a numeric type; null if they don't fit."""
     if kind == "float":
-        value = digits.try_cast(kind)
-        return F.when(F.abs(value) < float("inf"), value)
+        return f"nullif(nullif(try_cast({digits} as float), float('inf')), float('-inf'))"
     if kind in ("smallint", "int", "bigint"):
-        digits = digits.try_cast("decimal(38,0)")
-    return digits.try_cast(kind)
+        digits = f"try_cast({digits} as decimal(38,0))"
+    return f"try_cast({digits} as {kind})"
 
 
-def local_timestamp(text: Column) -> Column:
+def local_timestamp(text: str) -> str:
     """The date and time of ISO 8601 text as written, ignoring a zone suffix; else null."""
-    return F.regexp_extract(text, _ISO_TIMESTAMP, 1).try_cast("timestamp_ntz")
+    return f"try_cast(regexp_extract({text}, r'{_ISO_TIMESTAMP}', 1) as timestamp_ntz)"

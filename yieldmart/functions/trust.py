@@ -18,33 +18,25 @@ STABILITY_WEIGHTS = {"24h": 1, "7d": 2, "30d": 3, "60d": 4, "200d": 5}
 
 _TOTAL_WEIGHT = sum(STABILITY_WEIGHTS.values())
 _POINTS_PER_HALF = _TOTAL_WEIGHT * (RATING_LEVELS - 1)
-
-
-def _steps_above_worst(feature: str) -> Column:
-    return F.col(RATING_COLUMNS[feature]).cast("int") - 1
-
-
-def _stability_points() -> Column:
-    return sum(_steps_above_worst(name) * weight for name, weight in STABILITY_WEIGHTS.items())
-
-
-def _size_points() -> Column:
-    return _steps_above_worst("mcap") * _TOTAL_WEIGHT
+_STABILITY_POINTS = " + ".join(
+    f"{weight} * ({RATING_COLUMNS[horizon]} - 1)" for horizon, weight in STABILITY_WEIGHTS.items()
+)
+_SIZE_POINTS = f"{_TOTAL_WEIGHT} * (mcap_rating - 1)"
 
 
 def stability_score() -> Column:
     """The weighted mean of the five stability ratings, on a scale from 0 to 1."""
-    return _stability_points() / _POINTS_PER_HALF
+    return F.expr(_STABILITY_POINTS) / _POINTS_PER_HALF
 
 
 def size_score() -> Column:
     """The market size rating on a scale from 0 to 1."""
-    return _size_points() / _POINTS_PER_HALF
+    return F.expr(_SIZE_POINTS) / _POINTS_PER_HALF
 
 
 def trust_points() -> Column:
     """A rating row's blend as a whole number, 0 for the worst possible ratings."""
-    return _stability_points() + _size_points()
+    return F.expr(f"{_STABILITY_POINTS} + {_SIZE_POINTS}")
 
 
 def coefficient(points: Column, rating_rows: Column | int = 1) -> Column:

@@ -19,12 +19,10 @@ def repaired_split() -> dict[str, Column]:
     A yield of unknown make-up counts as all reward, the riskier kind. A single missing part
     becomes 0 rather than the remainder, so the parts need not add up to ``apy``.
     """
-    base, reward = F.col("apybase"), F.col("apyreward")
-    reward = F.when((base == MISSING) & (reward == MISSING), F.col("apy")).otherwise(reward)
-    zero = F.lit(0).cast(PERCENT)
+    reward = f"if(apybase = {MISSING} and apyreward = {MISSING}, apy, apyreward)"
     return {
-        "apybase": F.when(base == MISSING, zero).otherwise(base),
-        "apyreward": F.when(reward == MISSING, zero).otherwise(reward),
+        name: F.expr(f"if({part} = {MISSING}, cast(0 as {PERCENT}), {part})")
+        for name, part in (("apybase", "apybase"), ("apyreward", reward))
     }
 
 

@@ -16,11 +16,8 @@ from yieldmart.tables import STAGED_HISTORY, TOKEN_RATINGS, TOKENS
 
 def value_tiers(points: DataFrame, tiers: int = 5) -> DataFrame:
     """Split rows into tiers by the logarithm of their value locked."""
-    values = points.select(
-        F.lit("tvlusd").alias("feature"),
-        features.log_size(F.col("tvlusd")).alias("value"),
-        F.col("tvlusd").alias("measure"),
-    )
+    value = features.log_size("tvlusd")
+    values = points.selectExpr("'tvlusd' as feature", f"{value} as value", "tvlusd as measure")
     return fit_kmeans(values, ["feature"], [tiers]).selectExpr(
         "cluster_no as tier",
         "measure_min as min_tvl",
@@ -33,7 +30,7 @@ def value_tiers(points: DataFrame, tiers: int = 5) -> DataFrame:
 
 def variance_explained(tokens: DataFrame, ks: Sequence[int] = range(2, 11)) -> DataFrame:
     """Per feature and number of clusters, the centres and the share of variance they explain."""
-    values = tokens.select(features.per_feature(value=features.values()))
+    values = tokens.select(features.per_feature(value=features.VALUES))
     # The error of a single cluster is the total, so it comes out of the same scans.
     one_cluster = F.when(F.col("k") == 1, F.col("squared_error"))
     unexplained = F.coalesce(F.try_divide("squared_error", "total_error"), F.lit(0.0))
@@ -54,12 +51,12 @@ def variance_explained(tokens: DataFrame, ks: Sequence[int] = range(2, 11)) -> D
 def refit_from_labels(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     """Refit each feature by Lloyd's algorithm, starting at the means of its stored labels."""
     labelled = features.with_newest_ratings(tokens, ratings).select(
-        features.per_feature(label=features.labels(), value=features.values())
+        features.per_feature(label=features.LABELS, value=features.VALUES)
     )
     starts = defaultdict(dict)
     for feature, label, mean in labelled.groupBy("feature", "label").avg("value").collect():
         starts[feature][label] = mean
-    values = tokens.select(features.per_feature(value=features.values()))
+    values = tokens.select(features.per_feature(value=features.VALUES))
     refitted = refit_kmeans(values, ["feature"], lambda group: starts[group["feature"]])
     return refitted.withColumnRenamed("iterations", "rounds")
 

@@ -13,41 +13,33 @@ from yieldmart.tables import HORIZONS, RATING_COLUMNS
 SIZE_FEATURE = "mcap"
 
 
-def log_size(dollars: Column) -> Column:
-    """ln(dollars + 1). An unknown amount, stored as a negative one, counts as 0."""
-    return F.log(F.greatest(dollars, F.lit(0)).cast("double") + 1)
+def log_size(dollars: str) -> str:
+    """SQL for ln(dollars + 1). An unknown amount, stored as a negative one, counts as 0."""
+    return f"ln(double(greatest({dollars}, 0)) + 1)"
 
 
-def measures() -> dict[str, Column]:
-    """The market figure behind each feature: a signed price change, or dollars."""
-    changes = {horizon: F.col(f"price_change_{horizon}") for horizon in HORIZONS}
-    figures = {**changes, SIZE_FEATURE: F.greatest("mcap", F.lit(0))}
-    return {feature: figure.cast("double") for feature, figure in figures.items()}
+# SQL for the market figure behind each feature: a signed price change, or dollars.
+MEASURES = {
+    **{horizon: f"double(price_change_{horizon})" for horizon in HORIZONS},
+    SIZE_FEATURE: "double(greatest(mcap, 0))",
+}
+# SQL for the value by which each feature is clustered.
+VALUES = {
+    **{horizon: f"abs({MEASURES[horizon]})" for horizon in HORIZONS},
+    SIZE_FEATURE: log_size("mcap"),
+}
+# Each feature's label in a rating row.
+LABELS = RATING_COLUMNS
 
 
-def values() -> dict[str, Column]:
-    """The value by which each feature is clustered."""
-    return {
-        feature: log_size(measure) if feature == SIZE_FEATURE else F.abs(measure)
-        for feature, measure in measures().items()
-    }
+def per_feature(**columns: Mapping[str, str]) -> Column:
+    """A generator of one row per feature: its name, and each of ``columns`` by its SQL for it."""
 
+    def row(feature: str) -> str:
+        fields = ", ".join(f"{sql[feature]} as {name}" for name, sql in columns.items())
+        return f"struct('{feature}' as feature, {fields})"
 
-def labels() -> dict[str, Column]:
-    """Each feature's rating in a rating row."""
-    return {feature: F.col(name) for feature, name in RATING_COLUMNS.items()}
-
-
-def per_feature(**columns: Mapping[str, Column]) -> Column:
-    """A generator of one row per feature, with ``feature`` and each of ``columns``."""
-    rows = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            *(by_feature[feature].alias(name) for name, by_feature in columns.items()),
-        )
-        for feature in RATING_COLUMNS
-    )
-    return F.inline(F.array(*rows))
+    return F.expr(f"inline(array({', '.join(map(row, VALUES))}))")
 
 
 def newest_ratings(ratings: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def predicted_ratings(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     split = F.when(~is_rated, "unrated").when(is_newest, "test").otherwise("train")
     examples = labelled.withColumn("split", split)
 
-    values, labels = features.values(), features.labels()
+    values, labels = features.VALUES, features.LABELS
     training = examples.where(F.col("split") == "train")
     prototypes = exact_medians(
         training.select(features.per_feature(label=labels, value=values)),
@@ -44,20 +44,22 @@ def predicted_ratings(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
         "value",
     ).collect()
     predicted = {
-        feature: _nearest_label(value, {p.label: p.median for p in prototypes if p.feature == feature})
-        for feature, value in values.items()
+        name: _nearest_label(value, {p.label: p.median for p in prototypes if p.feature == name})
+        for name, value in values.items()
     }
     return examples.select(
         "id", "split", features.per_feature(label=labels, predicted=predicted)
     ).selectExpr("id as rew_token_id", "feature", "split", "label", "predicted")
 
 
-def _nearest_label(value: Column, prototypes: dict[int, float]) -> Column:
-    candidates = [
-        F.struct(F.abs(value - prototype).alias("distance"), F.lit(label).alias("label"))
-        for label, prototype in (prototypes or {(1 + RATING_LEVELS) // 2: 0.0}).items()
-    ]
-    return F.array_min(F.array(*candidates))["label"].cast("smallint")
+def _nearest_label(value: str, prototypes: dict[int, float]) -> str:
+    if not prototypes:
+        return f"{(1 + RATING_LEVELS) // 2}S"
+    candidates = ", ".join(
+        f"struct(abs({value} - {prototype!r}D) as distance, {label}S as label)"
+        for label, prototype in prototypes.items()
+    )
+    return f"array_min(array({candidates})).label"
 
 
 def lag_regressions(series: DataFrame, last_day: Column, test_days: int = 30) -> DataFrame:

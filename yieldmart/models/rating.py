@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ class RatingModel:
         With ``exact`` every fitted token lies nearest the centre of its own level, so that
         ``rate`` and ``score`` agree on them.
         """
-        long = features.per_feature(value=features.values(), measure=features.measures())
+        long = features.per_feature(value=features.VALUES, measure=features.MEASURES)
         precision = {"misplaced_share": 0.0} if exact else {}
         clusters = fit_kmeans(
             tokens.select(*by, long), [*by, "feature"], [trust.RATING_LEVELS], **precision
@@ -69,46 +70,50 @@ class RatingModel:
 
     def rate(self, tokens: DataFrame) -> DataFrame:
         """Add the six ratings to the fitted tokens, by the range that each value lies in."""
-        ratings = {}
-        for feature, value in features.values().items():
-            reached = [F.when(value <= level["high"], level["rating"]) for level in _levels(feature)]
-            ratings[RATING_COLUMNS[feature]] = F.coalesce(*reached)
-        return self._beside(tokens).withColumns(ratings).select(*tokens.columns, *ratings)
+        ratings = [
+            f"{_rating_by_range(feature)} as {column}" for feature, column in RATING_COLUMNS.items()
+        ]
+        return self._beside(tokens).selectExpr("* except (model)", *ratings)
 
     def score(self, tokens: DataFrame, *key: str) -> DataFrame:
         """Rate any tokens by the nearest centre, ties to the lower: a row per key and feature."""
-        values = features.values()
-        nearest = {feature: _nearest(value, _levels(feature)) for feature, value in values.items()}
+        nearest = {feature: _nearest_level(feature) for feature in features.VALUES}
         return (
             self._beside(tokens)
-            .select(*key, features.per_feature(feature_value=values, level=nearest))
+            .select(*key, features.per_feature(feature_value=features.VALUES, level=nearest))
             .select(*key, "feature", "feature_value", "level.centre", "level.rating")
         )
 
     def _beside(self, tokens: DataFrame) -> DataFrame:
         """Add the column ``model``, which holds each feature's levels in rising order."""
-        level = F.struct("high", "centre", "rating")
-        arrays = [
-            F.sort_array(F.collect_list(F.when(F.col("feature") == feature, level))).alias(feature)
+        arrays = ", ".join(
+            f"sort_array(collect_list((high, centre, rating)) filter (where feature = '{feature}'))"
+            f" as `{feature}`"
             for feature in RATING_COLUMNS
-        ]
-        models = self.levels.groupBy(*self.by).agg(F.struct(*arrays).alias("model"))
+        )
+        models = self.levels.groupBy(*self.by).agg(F.expr(f"struct({arrays}) as model"))
         if self.by:
             return salted_join(tokens, models, self.by)
         return tokens.withColumn("model", models.scalar())
 
 
-def _levels(feature: str) -> list[Column]:
-    levels = F.col("model")[feature]
-    return [F.get(levels, index) for index in range(trust.RATING_LEVELS)]
+def _levels(feature: str) -> list[str]:
+    return [f"get(model.`{feature}`, {index})" for index in range(trust.RATING_LEVELS)]
 
 
-def _nearest(value: Column, levels: Sequence[Column]) -> Column:
-    nearer_than_below = [
-        F.when(upper["centre"] - value < value - lower["centre"], upper)
-        for lower, upper in zip(levels, levels[1:])
-    ]
-    return F.coalesce(*reversed(nearer_than_below), levels[0])
+def _rating_by_range(feature: str) -> str:
+    value = features.VALUES[feature]
+    cases = (f"when {value} <= {level}.high then {level}.rating" for level in _levels(feature))
+    return f"case {' '.join(cases)} end"
+
+
+def _nearest_level(feature: str) -> str:
+    value, levels = features.VALUES[feature], _levels(feature)
+    cases = (
+        f"when {upper}.centre - {value} < {value} - {lower}.centre then {upper}"
+        for upper, lower in pairwise(reversed(levels))
+    )
+    return f"case {' '.join(cases)} else {levels[0]} end"
 
 
 def rate_tokens_by_day(spark: SparkSession, location: str) -> DataFrame:

@@ -26,8 +26,10 @@ def risk_segments(tokens: DataFrame, segments: int = 5, starts: int = 4) -> Data
     segment's mean, in standard deviations.
     """
     points = _standard_points(last_per_key(tokens, ["contract_addr"], "date_"))
-    if points.isEmpty():
-        return points.selectExpr("contract_addr", "date_", "0 as segment", "0d as distance")
+    # The estimator fails if it is asked for more clusters than there are distinct points.
+    segments = points.select(*_AXES.values()).distinct().limit(segments).count()
+    if segments < 2:
+        return points.selectExpr("contract_addr", "date_", "1 as segment", "0d as distance")
     clustered = _best_fit(points, segments, starts).transform(points)
 
     means = clustered.groupBy("prediction").agg(
@@ -47,10 +49,10 @@ def risk_segments(tokens: DataFrame, segments: int = 5, starts: int = 4) -> Data
 def _standard_points(tokens: DataFrame) -> DataFrame:
     """The features on a log scale, each with mean 0 and standard deviation 1, or 0 if constant."""
     logs = [
-        (value if feature == features.SIZE_FEATURE else F.log1p(value)).alias(_AXES[feature])
-        for feature, value in features.values().items()
+        f"{value if feature == features.SIZE_FEATURE else f'log1p({value})'} as {_AXES[feature]}"
+        for feature, value in features.VALUES.items()
     ]
-    points = materialize(tokens.select("contract_addr", "date_", *logs), "token-features")
+    points = materialize(tokens.selectExpr("contract_addr", "date_", *logs), "token-features")
     axes = list(_AXES.values())
     moments = points.select(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
     scaled = {

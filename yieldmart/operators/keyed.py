@@ -6,7 +6,7 @@ before the shuffle and a key that holds most of the table costs no more than any
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,26 +24,21 @@ def row_counts(**frames: DataFrame) -> DataFrame:
     return origins.select(*(F.count_if(F.col("origin") == name).alias(name) for name in frames))
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: str | Column) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Each key's row that is least by ``order``, in which only identical rows may tie."""
-    return _pick(rows, key, F.min_by, order)
+    return _pick(rows, key, "min_by", order)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], *order: str | Column) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     """Each key's row that is greatest by ``order``, in which only identical rows may tie."""
-    return _pick(rows, key, F.max_by, order)
+    return _pick(rows, key, "max_by", order)
 
 
-def _pick(
-    rows: DataFrame,
-    key: Sequence[str],
-    choose: Callable[..., Column],
-    order: Sequence[str | Column],
-) -> DataFrame:
+def _pick(rows: DataFrame, key: Sequence[str], choose: str, order: Sequence[str]) -> DataFrame:
     # One aggregate per column: unlike a struct, plain numbers keep Spark on its hash aggregate.
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*(choose(name, rank).alias(name) for name in others))
+    rank = ", ".join(order)
+    picks = [f"{choose}({name}, ({rank})) as {name}" for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*map(F.expr, picks))
 
 
 def highest(rows: DataFrame, column: str) -> Column:
@@ -51,13 +46,13 @@ def highest(rows: DataFrame, column: str) -> Column:
     return rows.select(F.max(column)).scalar()
 
 
-def fresh_id(taken: DataFrame) -> Column:
-    """A surrogate id above every ``id`` in ``taken``, rising with the order of the rows.
+def id_above(last_id: int) -> Column:
+    """A surrogate id above ``last_id``, rising with the order of the rows.
 
     Each partition counts in a range of its own, so ids have gaps and need no shuffle. They are
     settled only once written: refer to them by reading the table back.
     """
-    return F.greatest(highest(taken, "id"), F.lit(0)) + F.monotonically_increasing_id() + 1
+    return F.expr(f"monotonically_increasing_id() + {last_id + 1}L")
 
 
 def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -65,11 +60,13 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def merge_rows(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], last_id: int
+) -> DataFrame:
     """Upsert ``incoming`` into ``stored``, both unique by ``key`` and free of nulls.
 
-    Stored rows keep their ``id`` and new ones get one. ``action`` tells whether a row was
-    'inserted', 'updated' or left 'unchanged'.
+    Stored rows keep their ``id`` and new ones get one above ``last_id``. ``action`` tells
+    whether a row was 'inserted', 'updated' or left 'unchanged'.
     """
     values = F.struct(*(name for name in incoming.columns if name not in key))
     old, new = F.col("old"), F.col("new")
@@ -78,7 +75,7 @@ def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> Da
         stored.select(*key, "id", values.alias("old"))
         .join(incoming.select(*key, values.alias("new")), list(key), "full")
         .select(
-            F.coalesce("id", fresh_id(stored)).alias("id"),
+            F.coalesce("id", id_above(last_id)).alias("id"),
             *key,
             F.coalesce(new, old).alias("merged"),
             action.alias("action"),

@@ -56,7 +56,7 @@ def point_lags_on(
     )
 
     def at_lag(name: str, lag: int) -> Column:
-        return F.max(F.when(F.col("place") == lag + 1, F.col(name)))
+        return F.expr(f"max({name}) filter (where place = {lag + 1})")
 
     newest = [at_lag(name, 0).alias(name) for name in ("date_", *LAGGED_MEASURES.values())]
     earlier = [

@@ -15,11 +15,7 @@ _KEYS_TO_SPLIT = 64
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    small_input_bytes: int = SMALL_INPUT_BYTES,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on ``key``, spreading each hot key of ``rows`` over as many tasks as it would fill.
 
@@ -29,7 +25,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    hot = _salts_by_key_hash(rows, key) if _estimated_bytes(rows) > small_input_bytes else {}
+    hot = _salts_by_key_hash(rows, key) if _estimated_bytes(rows) > SMALL_INPUT_BYTES else {}
     if not hot:
         return rows.join(lookup, list(key), how)
     salts_of = F.create_map(*(F.lit(n).cast("bigint") for pair in hot.items() for n in pair))

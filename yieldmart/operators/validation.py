@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from yieldmart.functions.parsing import fit_number, local_timestamp
 
@@ -29,64 +28,63 @@ class Rule:
     max_length: int | None = None
     default: int | None = None
 
-    def converted(self) -> Column:
-        """The typed value, null if it is missing, unreadable or out of range."""
-        text = F.col(self.column)
+    def conversion(self) -> str:
+        """SQL for the typed value, null if it is missing, unreadable or out of range."""
         if self.kind == "string":
-            return text
+            return self.column
         if self.kind == "timestamp_ntz":
-            return local_timestamp(text)
-        return fit_number(text, self.kind)
-
-    def violation(self, converted: Column) -> Column:
-        """'too_long', 'out_of_range' or 'missing'; null if the rule is kept."""
-        text = F.col(self.column)
-        too_long = self.max_length and F.when(F.length(text) > self.max_length, "too_long")
-        reason = F.when(converted.isNotNull(), too_long)
+            return local_timestamp(self.column)
+        return fit_number(self.column, self.kind)
+
+    def violation(self, typed: str) -> str:
+        """SQL for 'too_long', 'out_of_range' or 'missing'; null if the rule is kept."""
+        tests = {}
+        if self.max_length is not None:
+            tests["too_long"] = f"length({self.column}) > {self.max_length}"
         if self.kind not in ("string", "timestamp_ntz"):
-            reason = reason.when(text.try_cast("double").isNotNull(), "out_of_range")
-        return reason.otherwise("missing" if self.default is None else None)
+            is_number = f"try_cast({self.column} as double) is not null"
+            tests["out_of_range"] = f"{typed} is null and {is_number}"
+        if self.default is None:
+            tests["missing"] = f"{typed} is null"
+        cases = " ".join(f"when {test} then '{reason}'" for reason, test in tests.items())
+        return f"case {cases} end"
 
-    def stored(self, converted: Column) -> Column:
-        """The typed value with the default filled in."""
+    def filled(self, typed: str) -> str:
+        """SQL for the value to store."""
         if self.default is None:
-            return converted
-        return F.coalesce(converted, F.lit(self.default).cast(self.kind))
+            return typed
+        return f"coalesce({typed}, cast({self.default} as {self.kind}))"
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Type the rules' columns, and describe the rows that break any of them.
 
-    ``reasons`` maps each field to its violation and ``record`` holds the raw row. Both are null
-    for a good row. Split the result with ``accepted`` and ``rejected``.
+    For a row that is ``broken``, ``reasons`` maps each field to its violation and ``record`` holds
+    the raw values. Split the result with ``accepted`` and ``rejected``.
     """
-    typed = {rule: f"_typed_{rule.column}" for rule in rules}
-    violations = {rule.field: rule.violation(F.col(name)) for rule, name in typed.items()}
-    broken = F.coalesce(*violations.values()).isNotNull()
-    reasons = F.map_from_arrays(F.lit(list(violations)), F.array(*violations.values()))
-    return (
-        rows.withColumns({name: rule.converted() for rule, name in typed.items()})
-        .withColumn("reasons", F.when(broken, reasons))
-        .withColumns(
-            {
-                "record": F.when(F.col("reasons").isNotNull(), F.struct(*rows.columns)),
-                **{rule.column: rule.stored(F.col(name)) for rule, name in typed.items()},
-            }
-        )
-        .drop(*typed.values())
+    typed = {rule: f"typed_{rule.column}" for rule in rules}
+    fields = ", ".join(f"'{rule.field}'" for rule in rules)
+    violations = ", ".join(rule.violation(name) for rule, name in typed.items())
+    raw = rows.columns
+    converted = rows.selectExpr("*", *(f"{r.conversion()} as {name}" for r, name in typed.items()))
+    return converted.selectExpr("*", f"coalesce({violations}) is not null as broken").selectExpr(
+        *(name for name in raw if name not in {rule.column for rule in rules}),
+        *(f"{rule.filled(name)} as {rule.column}" for rule, name in typed.items()),
+        "broken",
+        f"if(broken, map_from_arrays(array({fields}), array({violations})), null) as reasons",
+        f"if(broken, struct({', '.join(raw)}), null) as record",
     )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The typed rows that keep every rule."""
-    return checked.where(F.col("reasons").isNull()).drop("reasons", "record")
+    return checked.where("not broken").selectExpr("* except (broken, reasons, record)")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The rows that break a rule: ``reasons`` keeps the broken fields, ``record`` is JSON."""
-    return checked.where(F.col("reasons").isNotNull()).withColumns(
-        {
-            "reasons": F.map_filter("reasons", lambda _, reason: reason.isNotNull()),
-            "record": F.to_json("record"),
-        }
+    return checked.where("broken").selectExpr(
+        "* except (broken, reasons, record)",
+        "map_filter(reasons, (field, reason) -> reason is not null) as reasons",
+        "to_json(record) as record",
     )

@@ -20,7 +20,7 @@ from yieldmart.operators.keyed import absent_rows, first_per_key, highest, row_c
 from yieldmart.operators.series import by_day, daily_series, day_is_new, days_held
 from yieldmart.operators.validation import Rule, accepted, apply_rules, rejected
 from yieldmart.session import run_together
-from yieldmart.sources.mutations import insert, insert_if_absent, update_where
+from yieldmart.sources.mutations import insert_if_absent, update_where
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import (
     BRIDGE,
@@ -180,7 +180,7 @@ def add_history(warehouse: Warehouse, snapshot_day: date | None = None) -> None:
         snapshots = snapshots.where(F.col("date_") == snapshot_day)
         # Ids rise from load to load, so file statistics rule out the history of earlier days.
         history = history.where(F.col("pool_id") >= snapshots.select(F.min("id")).scalar())
-    insert(warehouse, HISTORY, missing_points(warehouse.read(STAGED_HISTORY), snapshots, history))
+    warehouse.insert(HISTORY, missing_points(warehouse.read(STAGED_HISTORY), snapshots, history))
 
 
 def add_reward_pairs(warehouse: Warehouse) -> None:

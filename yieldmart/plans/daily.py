@@ -1,7 +1,8 @@
 """The daily run: one day's responses are folded into the warehouse and the marts are refreshed.
 
-Every step can be repeated, so a run that stopped anywhere is simply started again. The run day is
-always given; nothing reads the clock.
+A run notes each step that it finishes, and every step can be repeated. So a run that stopped
+anywhere is simply started again, and goes on with the step it was in. The run day is always given;
+nothing reads the clock.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ def run_day(
     responses: DataFrame | None = None,
     settings: Settings = DEFAULTS,
     until: str = STEPS[-1],
+    resume: bool = True,
 ) -> None:
     """Fold the responses fetched on ``day`` into the warehouse at ``location``.
 
@@ -58,8 +60,9 @@ def run_day(
         responses: The landed responses. By default, the warehouse's own ``feed_responses``.
         settings: The business rules.
         until: The last of ``STEPS`` to run.
+        resume: If the warehouse's last run was of this day and stopped, skip the steps that it
+            finished. A day that was finished always starts over, to take in what landed since.
     """
-    wanted = STEPS[: STEPS.index(until) + 1]
     warehouse = Warehouse(spark, location)
     if responses is None:
         responses = warehouse.read(FEED_RESPONSES)
@@ -71,9 +74,14 @@ def run_day(
         "ratings": partial(store_ratings, warehouse, day, settings.revisit_old_snapshots),
         "marts": partial(refresh_marts, warehouse, day),
     }
-    for name in wanted:
+    progress = warehouse.journal("_runs")
+    number, last = progress.newest()
+    stopped = resume and last and last["day"] == day.isoformat() and last["step"] != STEPS[-1]
+    first = STEPS.index(last["step"]) + 1 if stopped else 0
+    for done, name in enumerate(STEPS[first : STEPS.index(until) + 1], number):
         log.info("%s: %s", day, name)
         steps[name]()
+        progress.record({"day": day.isoformat(), "step": name}, after=done)
 
 
 def _stage_day(warehouse: Warehouse, responses: DataFrame, day: date, settings: Settings) -> None:

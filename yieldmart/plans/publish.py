@@ -18,19 +18,19 @@ SETTING_PREFIX = "spark.yieldmart.jdbc."
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database named by the settings ``spark.yieldmart.jdbc.url``, ``.user`` and so on.
-
-    A local session without them gets an embedded database that only its own process sees.
-    """
+    """The database named by the settings ``spark.yieldmart.jdbc.url``, ``.user`` and so on."""
     options = {
         name.removeprefix(SETTING_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTING_PREFIX)
     }
-    if url := options.pop("url", None):
-        return Database(spark, url, options)
-    if not is_local(spark):
+    if "url" not in options:
         raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that all executors can reach")
+    return Database(spark, options.pop("url"), options)
+
+
+def embedded_database(spark: SparkSession) -> Database:
+    """A new database inside this process, for trying things out on a local session."""
     return Database(spark, f"jdbc:derby:memory:marts{uuid.uuid4().hex};create=true")
 
 
@@ -40,9 +40,13 @@ def publish_marts(warehouse: Warehouse, database: Database) -> None:
 
 
 def publish_marts_to_database(spark: SparkSession, location: str) -> DataFrame:
-    """Refresh both marts in a branch, publish them, and read control totals from the database."""
+    """Refresh both marts in a branch, publish them, and read control totals from the database.
+
+    A local session that names no database publishes to an embedded one.
+    """
     warehouse = Warehouse(spark, location).branch(CORE)
-    database = configured_database(spark)
+    trial = is_local(spark) and not spark.conf.get(f"{SETTING_PREFIX}url", None)
+    database = embedded_database(spark) if trial else configured_database(spark)
     refresh_marts(warehouse, highest(warehouse.read(POOLS), "date_"))
     publish_marts(warehouse, database)
     split_columns = {POOL_YIELD_MART.name: "tvlusd", REWARD_TOKEN_MART.name: "id"}

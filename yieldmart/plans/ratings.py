@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from yieldmart.functions import trust
 from yieldmart.models.rating import RatingModel
-from yieldmart.operators.keyed import fresh_id
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import RATINGS, TOKEN_RATINGS, TOKENS
 
@@ -23,9 +22,8 @@ def store_ratings(warehouse: Warehouse, run_day: date, revisit_old_snapshots: bo
     tokens = warehouse.read(TOKENS)
     if not revisit_old_snapshots:
         tokens = tokens.where(F.col("date_") == run_day)
-    other_days = warehouse.read(TOKEN_RATINGS).where(F.col("date_") != run_day)
-    rated = RatingModel.fit(tokens).rate(tokens).withColumnRenamed("id", "rew_token_id")
-    warehouse.replace_day(TOKEN_RATINGS, run_day, rated.withColumn("id", fresh_id(other_days)))
+    rated = RatingModel.fit(tokens).rate(tokens)
+    warehouse.replace_day(TOKEN_RATINGS, run_day, rated.withColumnRenamed("id", "rew_token_id"))
 
 
 def rate_tokens(spark: SparkSession, location: str) -> DataFrame:

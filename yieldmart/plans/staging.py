@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yieldmart.functions.reward_lists import NO_VALUE, format_reward_list
 from yieldmart.functions.times import whole_seconds
-from yieldmart.operators.keyed import first_per_key, fresh_id, last_per_key, union_all
+from yieldmart.operators.keyed import first_per_key, last_per_key, union_all
 from yieldmart.operators.skew import salted_join
 from yieldmart.operators.validation import Rule, accepted, apply_rules, rejected
 from yieldmart.session import cached, run_together
@@ -155,18 +155,19 @@ def wanted_tokens(kept: DataFrame, platforms: DataFrame) -> DataFrame:
 
 
 def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Give each wanted token its day's first market document.
+    """Give each wanted token its day's first market document, in the order of the chains.
 
     ``outcome`` is 'ok' with one, and otherwise 'unknown', 'throttled' or 'unanswered'.
     """
     request = ["fetch_day", "platform", "address"]
     answers = feeds.token_answers(responses).where(F.col("outcome") != "unreadable")
-    merit = F.array_position(F.lit(list(_REQUEST_OUTCOMES)), F.col("outcome"))
+    merit = f"array_position(array{tuple(_REQUEST_OUTCOMES)}, outcome)"
     best = first_per_key(answers.drop("fetched_at"), request, merit, "response_id")
     return (
         wanted.drop("pools")
         .join(best.replace(_REQUEST_OUTCOMES, subset="outcome"), request, "left")
         .fillna({"outcome": "unanswered"})
+        .orderBy("fetch_day", "chain", "address")
     )
 
 
@@ -208,41 +209,36 @@ def stage_feeds(
     Staging ids rise with response and place, and for tokens with the chain's name, because the
     core load lets the lowest id win. Staging a named ``batch`` again replaces its quarantine.
     """
-    warehouse.create(tables)
-    feeds_read = sorted({feed for table in tables for feed in _FEEDS_OF[table]})
-    set_aside = unusable_responses(responses.where(F.col("feed").isin(feeds_read)))
-    quarantine = {SET_ASIDE_RESPONSES: set_aside}
-    checked = {}
+    spark = warehouse.spark
+    unread = set(feeds.BODY_SCHEMAS).difference(*(_FEEDS_OF[table] for table in tables))
+    set_aside = unusable_responses(responses.where(~F.col("feed").isin(sorted(unread))))
+    checked: dict[Table, DataFrame] = {}
+    quarantine: dict[Table, DataFrame] = {}
     with ExitStack() as caches:
         kept = caches.enter_context(cached(kept_entries(responses, settings)))
-        if STAGED_POOLS in tables:
-            checked[STAGED_POOLS] = check_pools(kept)
-        if STAGED_HISTORY in tables:
-            checked[STAGED_HISTORY] = caches.enter_context(cached(check_history(responses, kept)))
-        if STAGED_TOKENS in tables:
-            wanted = wanted_tokens(kept, platform_ids(responses, settings))
-            resolved = resolve_tokens(responses, wanted).orderBy("fetch_day", "chain", "address")
-            checked[STAGED_TOKENS] = check_tokens(caches.enter_context(cached(resolved)))
-            quarantine[UNRESOLVED_TOKENS] = resolved.where(F.col("outcome") != "ok")
-        quarantine[REJECTED_ROWS] = rejected_rows(checked)
 
-        staged = {
-            traced(table): accepted(rows).withColumn("id", fresh_id(warehouse.read(table)))
-            for table, rows in checked.items()
-        }
-        _append_all(warehouse, staged)
-        _append_all(warehouse, quarantine, batch)
+        def stage(table: Table) -> None:
+            if table is STAGED_POOLS:
+                rows = check_pools(kept)
+            elif table is STAGED_HISTORY:
+                rows = caches.enter_context(cached(check_history(responses, kept)))
+            else:
+                wanted = wanted_tokens(kept, platform_ids(responses, settings))
+                resolved = caches.enter_context(cached(resolve_tokens(responses, wanted)))
+                quarantine[UNRESOLVED_TOKENS] = resolved.where("outcome != 'ok'")
+                rows = check_tokens(resolved)
+            checked[table] = rows
+            warehouse.insert(traced(table), accepted(rows))
+
+        keep = partial(warehouse.append, label=batch)
+        stages = [partial(stage, table) for table in tables]
+        run_together(spark, [*stages, partial(keep, SET_ASIDE_RESPONSES, set_aside)])
+        quarantine[REJECTED_ROWS] = rejected_rows(checked)
+        run_together(spark, [partial(keep, table, rows) for table, rows in quarantine.items()])
         if settings.strict:
             _refuse_quarantined(set_aside, quarantine[REJECTED_ROWS])
 
 
-def _append_all(
-    warehouse: Warehouse, rows_by_table: Mapping[Table, DataFrame], label: str | None = None
-) -> None:
-    appends = [partial(warehouse.append, *entry, label) for entry in rows_by_table.items()]
-    run_together(warehouse.spark, appends)
-
-
 def _refuse_quarantined(set_aside: DataFrame, refused_rows: DataFrame) -> None:
     responses = set_aside.where(F.col("outcome") == "fatal").count()
     rows = refused_rows.count()

@@ -101,7 +101,7 @@ def groups_by_shared_tokens(bridge: DataFrame) -> DataFrame:
 
 def label_profiles(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     """The groups that each run labelled, with the rating that the ranking rule gives them."""
-    long = features.per_feature(label=features.labels(), measure=features.measures())
+    long = features.per_feature(label=features.LABELS, measure=features.MEASURES)
     return (
         rated_snapshots(tokens, ratings)
         .select("rated_on", long)
@@ -119,13 +119,13 @@ def label_profiles(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
 def transitions(ratings: DataFrame) -> DataFrame:
     """How often a snapshot's rating went from one value to another between two rating days."""
     runs = Window.partitionBy("rew_token_id").orderBy("date_")
-    before = {feature: F.col(f"before.{name}") for feature, name in RATING_COLUMNS.items()}
+    before = {feature: f"before.{name}" for feature, name in RATING_COLUMNS.items()}
     same_start = Window.partitionBy("feature", "from_rating")
     return (
         last_per_key(ratings, ["rew_token_id", "date_"], "id")
         .withColumn("before", F.lag(F.struct(*RATING_COLUMNS.values())).over(runs))
         .where(F.col("before").isNotNull())
-        .select(features.per_feature(from_rating=before, to_rating=features.labels()))
+        .select(features.per_feature(from_rating=before, to_rating=features.LABELS))
         .groupBy("feature", "from_rating", "to_rating")
         .agg(F.count("*").alias("pairs"))
         .withColumn("share", F.col("pairs") / F.sum("pairs").over(same_start))

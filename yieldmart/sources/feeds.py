@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from yieldmart.functions.parsing import (
     fit_number,
     local_timestamp,
+    numeric_text,
     parse_json,
-    quotable_number,
     written_number,
 )
 from yieldmart.sources.warehouse import read_table
 from yieldmart.tables import FEED_RESPONSES, HORIZONS, POINT_MEASURES, TOKEN_METRICS
 
-_MEASURES = "tvlUsd: variant, apy: variant, apyBase: variant, apyReward: variant"
+_MEASURE_FIELDS = ("tvlUsd", "apy", "apyBase", "apyReward")
+_MEASURES = ", ".join(f"{name}: variant" for name in _MEASURE_FIELDS)
 _PRICE_CHANGES = ", ".join(f"price_change_percentage_{horizon}: variant" for horizon in HORIZONS)
 
 # As a variant, an error key that holds null can be told from no error key.
@@ -54,12 +55,22 @@ METRIC_PATHS = {
     **{f"price_change_{horizon}": f"price_change_percentage_{horizon}" for horizon in HORIZONS},
 }
 
+# The outcome of a response whose body was parsed as an object, into ``content``.
+_OUTCOME = """case
+    when content is null then 'unreadable'
+    when feed in ('pools', 'history') then if(content.status = 'success', 'ok', 'fatal')
+    when feed = 'token' and content.error is not null then 'skipped'
+    when feed in ('token', 'platforms') and content.status is not null then 'throttled'
+    when feed = 'token' then 'ok'
+    else 'unreadable'
+end"""
+
 
 def with_fetch_day(responses: DataFrame) -> DataFrame:
     """Add ``fetch_day``, unless the source is already partitioned by it."""
     if "fetch_day" in responses.columns:
         return responses
-    return responses.withColumn("fetch_day", F.to_date("fetched_at"))
+    return responses.selectExpr("*", "to_date(fetched_at) as fetch_day")
 
 
 def fetch_days(responses: DataFrame) -> list[date]:
@@ -85,7 +96,7 @@ def landed_once(responses: DataFrame) -> DataFrame:
 
 def with_content(responses: DataFrame, feed: str) -> DataFrame:
     """Add ``content``: the body parsed by the schema of ``feed``, or null if it is unreadable."""
-    return responses.withColumn("content", parse_json(F.col("body"), BODY_SCHEMAS[feed]))
+    return responses.withColumn("content", F.expr(parse_json("body", BODY_SCHEMAS[feed])))
 
 
 def route(responses: DataFrame) -> DataFrame:
@@ -94,37 +105,23 @@ def route(responses: DataFrame) -> DataFrame:
     ``outcome`` is 'ok', 'fatal' (refused by the yield service), 'skipped' (an unknown token),
     'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key.
     """
-    platform_body = F.when(F.col("feed") == "platforms", F.col("body"))
+    as_object = parse_json("body", f"struct<{_VERDICT}>")
+    as_list = parse_json("if(feed = 'platforms', body, null)", BODY_SCHEMAS["platforms"])
     return (
         with_fetch_day(responses)
-        .withColumn("content", parse_json(F.col("body"), f"struct<{_VERDICT}>"))
-        .withColumn("listed", parse_json(platform_body, BODY_SCHEMAS["platforms"]))
-        .withColumns(
-            {
-                "outcome": F.when(F.col("listed").isNotNull(), "ok").otherwise(_outcome()),
-                "has_error": F.col("content.error").isNotNull(),
-            }
+        .selectExpr("*", f"{as_object} as content")
+        .selectExpr("*", f"{as_list} as listed")
+        .selectExpr(
+            "* except (content, listed)",
+            f"if(listed is not null, 'ok', {_OUTCOME}) as outcome",
+            "content.error is not null as has_error",
         )
-        .drop("content", "listed")
-    )
-
-
-def _outcome() -> Column:
-    """The outcome of a response whose ``content`` was parsed as an object."""
-    feed, status = F.col("feed"), F.col("content.status")
-    return (
-        F.when(F.col("content").isNull(), "unreadable")
-        .when(feed.isin("pools", "history"), F.when(status == "success", "ok").otherwise("fatal"))
-        .when((feed == "token") & F.col("content.error").isNotNull(), "skipped")
-        .when(feed.isin("token", "platforms") & status.isNotNull(), "throttled")
-        .when(feed == "token", "ok")
-        .otherwise("unreadable")
     )
 
 
 def is_usable(feed: str) -> Column:
     """Whether a response of ``feed``, after ``with_content``, carries data."""
-    return F.col("content").isNotNull() if feed == "platforms" else _outcome() == "ok"
+    return F.expr("content is not null" if feed == "platforms" else f"{_OUTCOME} = 'ok'")
 
 
 def record_count(feed: str) -> Column:
@@ -136,36 +133,29 @@ def record_count(feed: str) -> Column:
     return F.coalesce(F.when(is_usable(feed), records), F.lit(0))
 
 
-def _data_elements(responses: DataFrame, feed: str) -> DataFrame:
+def _data_elements(responses: DataFrame, feed: str, *columns: str) -> DataFrame:
+    """A row per element of ``data``, with its origin, ``columns`` and the four measures."""
+    measures = [f"{written_number(f'element.{name}')} as {name.lower()}" for name in _MEASURE_FIELDS]
     return (
         with_content(responses, feed)
         .where(is_usable(feed))
-        .select("*", F.posexplode("content.data").alias("pos", "element"))
+        .selectExpr("*", "posexplode(content.data) as (pos, element)")
+        .selectExpr("response_id", "pos", "fetch_day", *columns, *measures)
+        .withColumn("apy", F.expr(numeric_text("apy")))
     )
 
 
-def _measures() -> list[Column]:
-    return [
-        written_number(F.col("element.tvlUsd")).alias("tvlusd"),
-        quotable_number(F.col("element.apy")).alias("apy"),
-        written_number(F.col("element.apyBase")).alias("apybase"),
-        written_number(F.col("element.apyReward")).alias("apyreward"),
-    ]
-
-
 def pool_entries(responses: DataFrame) -> DataFrame:
     """One row per pool in each successful page of the pool list, ``pos`` being its place there."""
-    return _data_elements(landed_once(of_feed(responses, "pools")), "pools").select(
-        "response_id",
-        "pos",
+    return _data_elements(
+        landed_once(of_feed(responses, "pools")),
+        "pools",
         "fetched_at",
-        "fetch_day",
-        F.col("element.pool").alias("pool_id"),
+        "element.pool as pool_id",
         "element.chain",
         "element.project",
         "element.symbol",
-        *_measures(),
-        F.col("element.rewardTokens").alias("rewardtokens"),
+        "element.rewardTokens as rewardtokens",
     )
 
 
@@ -176,14 +166,7 @@ def history_responses(responses: DataFrame) -> DataFrame:
 
 def history_points(series_responses: DataFrame) -> DataFrame:
     """One row per point of the successful ones among ``history_responses``, in their order."""
-    return _data_elements(series_responses, "history").select(
-        "response_id",
-        "pos",
-        "fetch_day",
-        "pool_id",
-        F.col("element.timestamp").alias("ts"),
-        *_measures(),
-    )
+    return _data_elements(series_responses, "history", "pool_id", "element.timestamp as ts")
 
 
 def platform_lists(responses: DataFrame) -> DataFrame:
@@ -198,16 +181,16 @@ def token_answers(responses: DataFrame) -> DataFrame:
     Copies are left for the caller to drop: the flat row is far cheaper to shuffle than the body.
     """
     metrics = [
-        written_number(F.col(f"content.market_data.{path}")).alias(name)
+        f"{written_number(f'content.market_data.{path}')} as {name}"
         for name, path in METRIC_PATHS.items()
     ]
-    return with_content(of_feed(responses, "token"), "token").select(
+    return with_content(of_feed(responses, "token"), "token").selectExpr(
         "response_id",
         "fetched_at",
         "fetch_day",
         "platform",
         "address",
-        _outcome().alias("outcome"),
+        f"{_OUTCOME} as outcome",
         "content.symbol",
         *metrics,
     )
@@ -215,17 +198,17 @@ def token_answers(responses: DataFrame) -> DataFrame:
 
 def token_documents(responses: DataFrame) -> DataFrame:
     """The ``token_answers`` that carry market data."""
-    return token_answers(responses).where(F.col("outcome") == "ok").drop("outcome")
+    return token_answers(responses).where("outcome = 'ok'").drop("outcome")
 
 
-def as_doubles(names: Iterable[str]) -> list[Column]:
-    """Written numbers as unrounded doubles under the same names."""
-    return [F.col(name).try_cast("double").alias(name) for name in names]
+def as_doubles(names: Iterable[str]) -> list[str]:
+    """SQL for written numbers as unrounded doubles under the same names."""
+    return [f"try_cast({name} as double) as {name}" for name in names]
 
 
 def read_pool_feed(spark: SparkSession, location: str) -> DataFrame:
     """Every listed pool as a typed row, before any filter."""
-    return pool_entries(read_table(spark, location, FEED_RESPONSES)).select(
+    return pool_entries(read_table(spark, location, FEED_RESPONSES)).selectExpr(
         "response_id",
         "pos",
         "pool_id",
@@ -240,11 +223,11 @@ def read_pool_feed(spark: SparkSession, location: str) -> DataFrame:
 def read_history_feed(spark: SparkSession, location: str) -> DataFrame:
     """Every fetched history point as a typed row, tagged with the pool it was requested for."""
     responses = history_responses(read_table(spark, location, FEED_RESPONSES))
-    return history_points(responses).select(
+    return history_points(responses).selectExpr(
         "response_id",
         "pos",
         "pool_id",
-        local_timestamp(F.col("ts")).alias("ts"),
+        f"{local_timestamp('ts')} as ts",
         *as_doubles(POINT_MEASURES),
     )
 
@@ -265,6 +248,6 @@ def read_token_feed(spark: SparkSession, location: str) -> DataFrame:
     """Every token market document as one flat row, with missing values left null."""
     documents = token_documents(read_table(spark, location, FEED_RESPONSES))
     numbers = dict(zip(TOKEN_METRICS, as_doubles(TOKEN_METRICS)))
-    numbers["market_cap_rank"] = fit_number(F.col("market_cap_rank"), "bigint")
-    typed = documents.withColumns(numbers)
-    return typed.select("response_id", "platform", "address", "symbol", *TOKEN_METRICS).distinct()
+    numbers["market_cap_rank"] = f"{fit_number('market_cap_rank', 'bigint')} as market_cap_rank"
+    typed = documents.selectExpr("response_id", "platform", "address", "symbol", *numbers.values())
+    return typed.distinct()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +52,42 @@ class Files:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(f"Another writer has published {path}")
+
+
+class Entry(NamedTuple):
+    """A journal's entry. Before the first one, the number is 0 and there is no content."""
+
+    number: int = 0
+    content: dict[str, Any] | None = None
+
+
+class Journal:
+    """A folder of JSON files, numbered from 1 without gaps, of which only the newest counts."""
+
+    def __init__(self, files: Files, folder: str) -> None:
+        self._files = files
+        self._folder = folder
+        self._seen = Entry()
+
+    def newest(self) -> Entry:
+        """The newest entry, found by a few probes instead of an ever longer listing."""
+        seen, step = self._seen, 1
+        while not self._is_free(seen.number + step):
+            step *= 2
+        if step > 1:
+            ahead = range(seen.number, seen.number + step)
+            number = ahead[bisect_left(ahead, True, lo=step // 2 + 1, key=self._is_free) - 1]
+            seen = self._seen = Entry(number, json.loads(self._files.read_text(self._file(number))))
+        return seen
+
+    def record(self, content: dict[str, Any], after: int) -> None:
+        """Add the entry that follows number ``after``. This fails if another writer has done so."""
+        text = json.dumps(content)
+        self._files.publish_text(self._file(after + 1), text)
+        self._seen = Entry(after + 1, json.loads(text))
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _is_free(self, number: int) -> bool:
+        return not self._files.exists(self._file(number))

@@ -7,24 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldmart.operators.keyed import absent_rows, fresh_id, union_all
+from yieldmart.operators.keyed import absent_rows
 from yieldmart.sources.warehouse import Warehouse
-from yieldmart.tables import FOREIGN_KEYS, Table
-
-
-def insert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Append rows under new ids.
-
-    The ids lie above the table's own and above all that other tables point to, so a dangling
-    foreign key never comes to mean an unrelated new row.
-    """
-    pointers = [
-        warehouse.read(key.table).select(F.col(key.column).alias("id"))
-        for key in FOREIGN_KEYS
-        if key.target is table and warehouse.exists(key.table)
-    ]
-    taken = union_all([warehouse.read(table).select("id"), *pointers])
-    warehouse.append(table, rows.withColumn("id", fresh_id(taken)))
+from yieldmart.tables import Table
 
 
 def insert_if_absent(
@@ -36,7 +21,7 @@ def insert_if_absent(
     """
     stored = warehouse.read(table)
     rivals = stored if within is None else stored.where(within)
-    insert(warehouse, table, absent_rows(rows, rivals, table.key))
+    warehouse.insert(table, absent_rows(rows, rivals, table.key))
 
 
 def update_where(

@@ -15,21 +15,19 @@ A folder of plain ``<table>.parquet`` exports can be opened as a warehouse too.
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.sources.files import Files
+from yieldmart.operators.keyed import id_above, union_all
+from yieldmart.sources.files import Files, Journal
 from yieldmart.sources.scratch import scratch_folder
-from yieldmart.tables import Table, ddl
+from yieldmart.tables import FOREIGN_KEYS, Table, ddl
 
 _WRITE_PREFIX = "write="
 
@@ -40,13 +38,16 @@ class _Write(NamedTuple):
     name: str
     parent: str | None = None
     label: str | None = None
-    replaced_days: tuple[str, ...] = ()
+    replaced_days: Sequence[str] = ()
 
 
 class _Version(NamedTuple):
+    """A state of a table. ``last_id`` is the highest id given out, if that is known."""
+
     number: int
     columns: Mapping[str, str]
     writes: list[_Write]
+    last_id: int | None = None
 
 
 class Warehouse:
@@ -56,6 +57,8 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.absolute(location)
+        self._journals: dict[str, Journal] = {}
+        self._last_reads: dict[tuple[str, ...], tuple[int, DataFrame]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -87,24 +90,14 @@ class Warehouse:
         return self._stored(table) is not None
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows as of now."""
+        """The table's rows as of now. Its files are listed once per version."""
         version = self._existing(table)
-        columns = {**version.columns, **table.notes}
-        scans = defaultdict(list)
-        for write in version.writes:
-            scans[write.parent or self._folder(table), write.replaced_days].append(write.name)
-        parts = []
-        for (parent, replaced_days), names in scans.items():
-            reader = self.spark.read.schema(ddl(columns)).option("basePath", parent)
-            rows = reader.parquet(*(f"{parent}/{name}" for name in names)).selectExpr(*columns)
-            if replaced_days:
-                days = [date.fromisoformat(day) for day in replaced_days]
-                rows = rows.where(~F.col(table.day_column).isin(days))
-            parts.append(rows)
-        if not parts:
-            nulls = [f"cast(null as {kind}) as {name}" for name, kind in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return reduce(DataFrame.union, parts)
+        view = (table.name, *table.notes)
+        number, rows = self._last_reads.get(view, (None, None))
+        if number != version.number:
+            rows = self._scan(table, version)
+            self._last_reads[view] = version.number, rows
+        return rows
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. They take the place of an earlier append with the same ``label``."""
@@ -112,25 +105,51 @@ class Warehouse:
         kept = [w for w in version.writes if label is None or w.label != label]
         self._publish(table, version, [*kept, self._write(table, rows, label)])
 
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows under new ids, which rise with the order of the rows and from write to write."""
+        version = self._current(table)
+        self._insert(table, version, version.writes, rows)
+
+    def last_id(self, table: Table) -> int:
+        """An id above which all are free.
+
+        Inserts remember it. After any other write it is looked up, also in the tables that
+        point here, so that a dangling foreign key never comes to mean an unrelated new row.
+        """
+        known = self._current(table).last_id
+        if known is not None:
+            return known
+        pointers = [(key.table, key.column) for key in FOREIGN_KEYS if key.target.name == table.name]
+        taken = [
+            self.read(holder).selectExpr(f"{column} as id")
+            for holder, column in [(table, "id"), *pointers]
+            if self.folder_count(holder)
+        ]
+        return union_all(taken).selectExpr("greatest(max(id), 0)").first()[0] if taken else 0
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its only rows."""
         self._publish(table, self._current(table), [self._write(table, rows)])
 
     def replace_day(self, table: Table, day: date, rows: DataFrame) -> None:
-        """Date ``rows`` with ``day`` and make them that day's only rows."""
+        """Insert ``rows``, dated ``day``, in place of all stored rows of that day."""
         version, label = self._current(table), f"day {day}"
         kept = [
             w if (w.label or "").startswith("day ") else _without_day(w, day)
             for w in version.writes
             if w.label != label
         ]
-        dated = rows.withColumn(table.day_column, F.lit(day))
-        self._publish(table, version, [*kept, self._write(table, dated, label)])
+        self._insert(table, version, kept, rows.withColumn(table.day_column, F.lit(day)), label)
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its columns."""
         self._publish(table, self._current(table), [])
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one folder of well-sized files, with the same rows."""
+        partitioning = [table.day_column] if table.day_column else []
+        self.replace(table, self.read(table).hint("rebalance", *partitioning))
+
     def folder_count(self, table: Table) -> int:
         """How many writes the table's rows are spread over."""
         return len(self._current(table).writes)
@@ -142,31 +161,21 @@ class Warehouse:
         unused = [name for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
         return [f"{self._folder(table)}/{name}" for name in unused]
 
+    def journal(self, folder: str) -> Journal:
+        """The journal that is kept in ``folder`` under the warehouse."""
+        return self._journals.setdefault(folder, Journal(self._files, f"{self.location}/{folder}"))
+
     def _folder(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
-    def _version_file(self, table: Table, number: int) -> str:
-        return f"{self._folder(table)}/_versions/{number:010d}.json"
-
-    def _newest_number(self, table: Table) -> int:
-        """Versions count from 1 without gaps, so a few probes replace an ever longer listing."""
-
-        def is_free(number: int) -> bool:
-            return not self._files.exists(self._version_file(table, number))
-
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+    def _versions(self, table: Table) -> Journal:
+        return self.journal(f"{table.layer}/{table.name}/_versions")
 
     def _stored(self, table: Table) -> _Version | None:
-        if number := self._newest_number(table):
-            stored = json.loads(self._files.read_text(self._version_file(table, number)))
-            writes = [
-                _Write(**{**write, "replaced_days": tuple(write["replaced_days"])})
-                for write in stored["writes"]
-            ]
-            return _Version(number, stored["columns"], writes)
+        number, stored = self._versions(table).newest()
+        if stored:
+            writes = [_Write(**write) for write in stored["writes"]]
+            return _Version(number, stored["columns"], writes, stored["last_id"])
         export = f"{table.name}.parquet"
         if self._files.exists(f"{self.location}/{export}"):
             return _Version(0, table.columns, [_Write(export, self.location)])
@@ -180,6 +189,40 @@ class Warehouse:
             return version
         raise FileNotFoundError(f"There is no table {table.name} in {self.location}")
 
+    def _scan(self, table: Table, version: _Version) -> DataFrame:
+        columns = {**version.columns, **table.notes}
+        if not version.writes:
+            nulls = ", ".join(f"cast(null as {kind}) as {name}" for name, kind in columns.items())
+            return self.spark.sql(f"select {nulls} limit 0")
+        scans = defaultdict(list)
+        for write in version.writes:
+            parent = write.parent or self._folder(table)
+            scans[parent, tuple(write.replaced_days)].append(write.name)
+        parts = []
+        for (parent, replaced_days), names in scans.items():
+            reader = self.spark.read.schema(ddl(columns)).option("basePath", parent)
+            rows = reader.parquet(*(f"{parent}/{name}" for name in names)).selectExpr(*columns)
+            if replaced_days:
+                days = [date.fromisoformat(day) for day in replaced_days]
+                rows = rows.where(~F.col(table.day_column).isin(days))
+            parts.append(rows)
+        return union_all(parts)
+
+    def _insert(
+        self,
+        table: Table,
+        previous: _Version,
+        kept: list[_Write],
+        rows: DataFrame,
+        label: str | None = None,
+    ) -> None:
+        last_id = self.last_id(table)
+        given = Observation()
+        numbered = rows.withColumn("id", id_above(last_id)).observe(given, F.expr("max(id) as id"))
+        write = self._write(table, numbered, label)
+        new_id = given.get["id"]
+        self._publish(table, previous, [*kept, write] if new_id else kept, new_id or last_id)
+
     def _write(self, table: Table, rows: DataFrame, label: str | None = None) -> _Write:
         name = f"{_WRITE_PREFIX}w{uuid.uuid4().hex}"
         _conform(table, rows).write.parquet(
@@ -187,14 +230,16 @@ class Warehouse:
         )
         return _Write(name, label=label)
 
-    def _publish(self, table: Table, previous: _Version, writes: list[_Write]) -> None:
-        version = {"columns": previous.columns, "writes": [write._asdict() for write in writes]}
-        path = self._version_file(table, previous.number + 1)
-        self._files.publish_text(path, json.dumps(version))
+    def _publish(
+        self, table: Table, previous: _Version, writes: list[_Write], last_id: int | None = None
+    ) -> None:
+        folders = [write._asdict() for write in writes]
+        version = {"columns": previous.columns, "writes": folders, "last_id": last_id}
+        self._versions(table).record(version, after=previous.number)
 
 
 def _without_day(write: _Write, day: date) -> _Write:
-    return write._replace(replaced_days=tuple(sorted({*write.replaced_days, day.isoformat()})))
+    return write._replace(replaced_days=sorted({*write.replaced_days, day.isoformat()}))
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:

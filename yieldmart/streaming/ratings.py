@@ -72,7 +72,7 @@ def track_token_models(
     grow with the rows. Each batch is added to that and the centres are solved afresh, so they
     don't get stuck where the first batch put them.
     """
-    long = features.per_feature(value=features.values())
+    long = features.per_feature(value=features.VALUES)
     values = staged_tokens.select(long, F.lit(1).cast("bigint").alias("weight"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -144,7 +144,7 @@ def track_token_market(
     documents = (
         feeds.token_documents(responses)
         .dropna(subset=list(TOKEN_MARKET.table.key))
-        .select(
+        .selectExpr(
             *TOKEN_MARKET.table.key,
             *TOKEN_MARKET.order,
             "symbol",
