@@ -53,7 +53,7 @@ def test_ratings_rank_by_the_signed_mean_so_opposite_moves_cancel(first_day):
         ("E", 5, 1, 1, 1, 1, 1),
         ("F", 5, 1, 1, 1, 1, 1),
     ]
-    points = [120 * coefficient for _, coefficient in tuples(mart, "contract_addr", "rew_token_coef")]
+    points = [120 * coef for _, coef in tuples(mart, "contract_addr", "rew_token_coef")]
     assert points == pytest.approx([119, 79, 59, 39, 4, 4])
 
 

@@ -33,7 +33,8 @@ def assert_ratings_follow_the_rule(tokens: pd.DataFrame, feature: str, given: np
         own = given == level
         if feature == "mcap":
             return 0, values[own].min()
-        return -abs(tokens[f"price_change_{feature}"].to_numpy(float)[own].mean()), values[own].min()
+        signed = tokens[f"price_change_{feature}"].to_numpy(float)
+        return -abs(signed[own].mean()), values[own].min()
 
     assert sorted(set(given), key=worst_first) == list(range(1, len(set(given)) + 1))
 
@@ -52,6 +53,19 @@ def test_every_snapshot_is_rated_by_the_rule(spark, location, query):
     assert rated["rew_token_coef"].to_numpy() == pytest.approx(blend)
 
 
+def test_the_legend_describes_the_ratings_that_are_given(spark, location):
+    rated = rate_tokens(spark, location).toPandas().set_index("rew_token_id")
+    tokens = table(location, t.TOKENS)
+    expected = [
+        (feature, level, members.min(), members.max(), members.mean(), len(members))
+        for feature, values in feature_values(tokens).items()
+        for level, members in pd.Series(values, tokens["id"]).groupby(
+            rated[t.RATING_COLUMNS[feature]]
+        )
+    ]
+    assert_same_rows(tuples(rating.rating_levels(spark, location)), expected)
+
+
 def test_a_rating_run_replaces_its_own_day_and_keeps_the_others(spark, tmp_path):
     tables = Tables()
     for mcap in (10, 1000, -1):

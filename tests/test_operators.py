@@ -101,6 +101,13 @@ def test_salted_join_returns_what_a_plain_join_does(spark, many_partitions, how)
     assert tuples(salted) == tuples(rows.join(lookup, "key", how))
 
 
+def test_many_to_many_join_returns_what_a_plain_join_does(spark, many_partitions):
+    left = spark.range(90).selectExpr("array('both', 'left', string(id))[id % 3] as key", "id as a")
+    right = spark.range(90).selectExpr("array('both', '2', string(id))[id % 3] as key", "id as b")
+    right = right.union(spark.sql("select 'left', 0L"))
+    assert tuples(skew.many_to_many_join(left, right, ["key"])) == tuples(left.join(right, "key"))
+
+
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, many_partitions):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
     joined = skew.salted_join(rows, spark.range(9000).toDF("key"), ["key"])
@@ -144,6 +151,6 @@ def test_day_bitmaps_hold_exactly_their_days(spark):
     offsets = [*range(-200, 200), *range(-19_900, -19_600)]
     held = random.Random(4).sample(offsets, 300)
     stored, asked = (frame(spark, date_=list(map(day, days))) for days in (held, offsets))
-    bitmaps = series.days_held(stored.withColumn("key", F.lit(1)), "key")
+    bitmaps = series.days_held(series.day_bits(stored.withColumn("key", F.lit(1)), "key"), "key")
     new = asked.withColumn("key", F.lit(1)).join(bitmaps, "key").where(series.day_is_new())
     assert set(tuples(new, "date_")) == {(day(offset),) for offset in set(offsets) - set(held)}

@@ -55,7 +55,7 @@ def test_frequent_tokens_are_all_reported_and_rare_ones_never(spark, location):
 
 
 def test_frequent_tokens_among_more_addresses_than_the_sketch_can_track(spark):
-    address = "case when id % 200 = 0 then 'borderline' when id % 251 = 1 then 'rare' else 'a' || id end"
+    address = "if(id % 200 = 0, 'borderline', if(id % 251 = 1, 'rare', 'a' || id))"
     pools = spark.range(200_000).selectExpr("'p' as pool_id", f"{address} as rewardtokens")
     ((found, mentions, total),) = tuples(sketches.frequent_addresses(pools))
     assert (found, total) == ("borderline", 200_000) and abs(mentions - 1000) <= 200

@@ -14,21 +14,27 @@ from tests.support.compare import assert_same_table, duck, expected_table, tuple
 from yieldmart import tables as t
 from yieldmart.plans.marts import address_trust
 from yieldmart.sources.warehouse import read_table, read_tables
-from yieldmart.streaming import history, ratings, responses
+from yieldmart.streaming import history, ratings, responses, sinks
 from yieldmart.streaming.replay import replay
 from yieldmart.streaming.sinks import LiveTable
 
 
+@pytest.fixture(autouse=True)
+def frequent_merges(monkeypatch):
+    """Merge appends as a long-running job would, although the tests have only a few batches."""
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+
+
 @pytest.fixture
 def crashing(monkeypatch):
-    """Make a job die once between writing its second batch and noting it as done."""
+    """Make a job die once between writing its third batch and noting it as done."""
     crashes = []
     foreach_batch = DataStreamWriter.foreachBatch
 
     def crash_after_writing(writer, write_batch):
         def write_then_crash(batch, batch_id):
             write_batch(batch, batch_id)
-            if batch_id == 1 and not crashes:
+            if batch_id == 2 and not crashes:
                 crashes.append(batch_id)
                 raise OSError("lost the application")
 
@@ -125,10 +131,10 @@ def test_streamed_centres_are_as_good_as_a_fit_on_everything(spark, location):
         assert error <= least_error(values, 5) + 0.001 * squared_error(values)
 
 
-def test_a_live_table_folds_its_appends(spark, warehouse):
+def test_a_live_table_merges_its_appends(spark, warehouse):
     table = t.Table("live", "live", {"key": "bigint", "n": "bigint"}, key=("key",))
-    live = LiveTable(table, order=("n",), fold_after=2)
-    for n in (1, 5, 3, 2):
+    live = LiveTable(table, order=("n",))
+    for n in (1, 5, 3, 2, 4):
         live.upsert(warehouse, spark.sql(f"values (0, {n}), ({n}, {n})").toDF("key", "n"))
-    assert tuples(live.read(warehouse)) == [(0, 5), (1, 1), (2, 2), (3, 3), (5, 5)]
+    assert tuples(live.read(warehouse)) == [(0, 5), *((n, n) for n in range(1, 6))]
     assert warehouse.folder_count(table) == 2

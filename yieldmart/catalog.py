@@ -56,6 +56,9 @@ _ALL: tuple[Query, ...] = (
     feeds.read_platform_feed,
     feeds.read_token_feed,
     landing.read_landed_files,
+    feed_reports.filter_pools,
+    feed_reports.history_of_kept_pools,
+    feed_reports.resolve_token_documents,
     feed_reports.route_responses,
     feed_reports.pool_filter_funnel,
     feed_reports.enforce_column_rules,
@@ -88,6 +91,7 @@ _ALL: tuple[Query, ...] = (
     sketches.approx_apy_quantiles,
     sketches.approx_active_pools,
     sketches.approx_frequent_reward_tokens,
+    rating.rating_levels,
     rating.rate_tokens_by_day,
     rating.score_staged_tokens,
     clusters.kmeans_1d,

@@ -53,9 +53,11 @@ def refit_from_labels(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     labelled = features.with_newest_ratings(tokens, ratings).select(
         features.per_feature(label=features.LABELS, value=features.VALUES)
     )
+    # Equal values must have exactly their value as mean, or the first iteration seems to move.
+    mean = F.expr("least(greatest(avg(value), min(value)), max(value))")
     starts = defaultdict(dict)
-    for feature, label, mean in labelled.groupBy("feature", "label").avg("value").collect():
-        starts[feature][label] = mean
+    for feature, label, centre in labelled.groupBy("feature", "label").agg(mean).collect():
+        starts[feature][label] = centre
     values = tokens.select(features.per_feature(value=features.VALUES))
     refitted = refit_kmeans(values, ["feature"], lambda group: starts[group["feature"]])
     return refitted.withColumnRenamed("iterations", "rounds")

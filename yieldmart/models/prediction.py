@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +9,13 @@ from yieldmart.functions.trust import RATING_LEVELS
 from yieldmart.models import features
 from yieldmart.operators.keyed import highest
 from yieldmart.operators.ranking import exact_medians
+from yieldmart.operators.regression import fit_least_squares
 from yieldmart.operators.series import with_point_lags
 from yieldmart.reports.history import series_with_symbol
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import read_tables
 from yieldmart.tables import LAGS, STAGED_HISTORY, STAGED_POOLS, TOKEN_RATINGS, TOKENS
 
-# Predictors whose correlation matrix has a smaller determinant count as linearly dependent.
-_SINGULAR = 1e-13
-
 
 def predicted_ratings(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     """Learn the stored labels of each feature, and predict one for every snapshot.
@@ -63,83 +57,15 @@ def _nearest_label(value: str, prototypes: dict[int, float]) -> str:
 
 
 def lag_regressions(series: DataFrame, last_day: Column, test_days: int = 30) -> DataFrame:
-    """Per symbol, regress a pool's yield on its lags and test on the days up to ``last_day``.
-
-    Least squares and its test error both follow from means and covariances, so all symbols are
-    fitted and tested by a single aggregation.
-    """
-    predictors = [f"apylag{lag}d" for lag in LAGS]
-    names = [*predictors, "apy"]
+    """Per symbol, regress a pool's yield on its lags and test on the days up to ``last_day``."""
+    lags = {f"w{lag}": f"apylag{lag}d" for lag in LAGS}
     examples = (
         with_point_lags(series, "pool_id")
-        .dropna(subset=predictors)
-        .withColumns({name: F.col(name).cast("double") for name in names})
+        .dropna(subset=list(lags.values()))
         .withColumn("held_out", F.datediff(last_day, "date_") < test_days)
     )
-    held_out = F.col("held_out")
-    naive_error = F.when(held_out, (F.col("apy") - F.col(predictors[0])) ** 2)
-    moments = examples.groupBy("symbol").agg(
-        *_moments("train", ~held_out, names),
-        *_moments("test", held_out, names),
-        F.sqrt(F.avg(naive_error)).alias("naive_rmse"),
-    )
-
-    weights = {name: F.col(f"w{lag}") for name, lag in zip(predictors, LAGS)}
-    residual = {**{name: -weight for name, weight in weights.items()}, "apy": F.lit(1.0)}
-
-    def mean_residual(part: str) -> Column:
-        return sum(factor * F.col(f"{part}_{name}") for name, factor in residual.items())
-
-    spread = sum(residual[a] * residual[b] * _covariance("test", a, b) for a in names for b in names)
-    bias = mean_residual("test") - mean_residual("train")
-    solved = moments.withColumns(dict(zip((f"w{lag}" for lag in LAGS), _slopes(predictors, "apy"))))
-    return solved.select(
-        "symbol",
-        "train_rows",
-        "test_rows",
-        mean_residual("train").alias("intercept"),
-        *weights.values(),
-        F.sqrt(F.abs(spread) + bias**2).alias("test_rmse"),
-        "naive_rmse",
-    )
-
-
-def _moments(part: str, belongs: Column, names: Sequence[str]) -> list[Column]:
-    values = {name: F.when(belongs, F.col(name)) for name in sorted(names)}
-    return [
-        F.count_if(belongs).alias(f"{part}_rows"),
-        *(F.avg(value).alias(f"{part}_{name}") for name, value in values.items()),
-        *(
-            F.covar_pop(values[a], values[b]).alias(f"{part}_{a}_{b}")
-            for a, b in combinations_with_replacement(values, 2)
-        ),
-    ]
-
-
-def _covariance(part: str, a: str, b: str) -> Column:
-    return F.col("_".join([part, *sorted([a, b])]))
-
-
-def _slopes(predictors: Sequence[str], target: str) -> list[Column]:
-    """Solve the normal equations by Cramer's rule; all null without a unique solution."""
-
-    def determinant(columns: Sequence[str], row: int = 0) -> Column:
-        if len(columns) == 1:
-            return _covariance("train", predictors[row], columns[0])
-        return sum(
-            (-1) ** i
-            * _covariance("train", predictors[row], column)
-            * determinant([*columns[:i], *columns[i + 1 :]], row + 1)
-            for i, column in enumerate(columns)
-        )
-
-    whole = determinant(predictors)
-    scale = math.prod(_covariance("train", name, name) for name in predictors)
-    unique = (F.col("train_rows") > len(predictors)) & (scale > 0) & (whole > _SINGULAR * scale)
-    return [
-        F.when(unique, determinant([target if n == name else n for n in predictors]) / whole)
-        for name in predictors
-    ]
+    naive = F.expr(f"sqrt(avg(pow(apy - apylag{LAGS[0]}d, 2)) filter (where held_out))")
+    return fit_least_squares(examples, ["symbol"], lags, "apy", "held_out", naive_rmse=naive)
 
 
 def predict_stored_ratings(spark: SparkSession, location: str) -> DataFrame:

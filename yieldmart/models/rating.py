@@ -18,7 +18,7 @@ from yieldmart.sources.scratch import scratch_folder
 from yieldmart.sources.warehouse import read_table, read_tables
 from yieldmart.tables import RATING_COLUMNS, RATINGS, STAGED_TOKENS, TOKENS
 
-_LEVEL = ("feature", "high", "centre", "rating")
+_LEVEL = ("feature", "rating", "low", "high", "centre", "members")
 
 
 def rating_of_group(statistic: Column, tie_break: str, by: Sequence[str] = ()) -> Column:
@@ -36,8 +36,8 @@ def rating_of_group(statistic: Column, tie_break: str, by: Sequence[str] = ()) -
 class RatingModel:
     """The fitted levels of the six features, for all tokens or for each group of ``by``.
 
-    ``levels`` has a row per group, feature and level, with the ``high`` end of the level's range,
-    its ``centre`` and its ``rating``.
+    ``levels`` has a row per group, feature and level, with its ``rating``, its range from ``low``
+    to ``high``, its ``centre`` and its number of ``members``.
     """
 
     levels: DataFrame
@@ -116,6 +116,11 @@ def _nearest_level(feature: str) -> str:
     return f"case {' '.join(cases)} else {levels[0]} end"
 
 
+def rating_levels(spark: SparkSession, location: str) -> DataFrame:
+    """The legend of the ratings: which feature values a fit on all snapshots gives each level."""
+    return RatingModel.fit(read_table(spark, location, TOKENS)).levels
+
+
 def rate_tokens_by_day(spark: SparkSession, location: str) -> DataFrame:
     """Rate each token snapshot among those of its own day, so later data never changes it."""
     tokens = read_table(spark, location, TOKENS)

@@ -33,7 +33,7 @@ def risk_segments(tokens: DataFrame, segments: int = 5, starts: int = 4) -> Data
     clustered = _best_fit(points, segments, starts).transform(points)
 
     means = clustered.groupBy("prediction").agg(
-        F.avg(_AXES[features.SIZE_FEATURE]),
+        F.round(F.avg(_AXES[features.SIZE_FEATURE]), 12),
         F.min("contract_addr"),
         F.array(*(F.avg(axis) for axis in _AXES.values())),
     )
@@ -54,7 +54,9 @@ def _standard_points(tokens: DataFrame) -> DataFrame:
     ]
     points = materialize(tokens.selectExpr("contract_addr", "date_", *logs), "token-features")
     axes = list(_AXES.values())
-    moments = points.select(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    moments = points.selectExpr(
+        *(f"array(avg({a}), if(min({a}) < max({a}), stddev_pop({a}), 0D))" for a in axes)
+    ).first()
     scaled = {
         axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0)
         for axis, (mean, spread) in zip(axes, moments)

@@ -6,7 +6,7 @@ edges never multiply. Paths halve at every pass, so long chains need only a few
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from yieldmart.operators.skew import salted_join
@@ -22,9 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("upper"), F.least(*ends).alias("lower"))
     links = materialize(links.where("upper != lower").distinct(), "links")
     while True:
-        stepped = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-        links = stepped.drop("moved")
-        if stepped.where("moved").isEmpty():
+        progress = Observation()
+        stepped = _small_star(materialize(_large_star(links), "links"))
+        watched = stepped.observe(progress, F.max("moved").alias("moved"))
+        links = materialize(watched.drop("moved"), "links")
+        if not progress.get["moved"]:
             return links.toDF("node", "component")
 
 

@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -32,6 +32,8 @@ cloudpickle.register_pickle_by_value(yieldmart)
 
 _BINS_PER_LOG_UNIT = 2048
 _SPLIT_INTO = 256
+# Up to this many wide bins, a few megabytes, are sent to the rows so that no row is shuffled.
+_BROADCAST_RANGES = 100_000
 
 
 class Bins(NamedTuple):
@@ -73,55 +75,55 @@ def solve_on_bins(values: DataFrame, by: Sequence[str], solver: Solver, schema:
     """
     defaults = {"weight": F.lit(1), "measure": F.col("value")}
     values = values.withColumns({k: v for k, v in defaults.items() if k not in values.columns})
-    values = values.select(*by, "value", *defaults, _cell(F.col("value")).alias("cell"))
-    bins = _summarise(values, by, F.col("cell"))
+    values = values.select(*by, "value", *defaults, _cell("value"))
+    bins = _summarise(values, by, "cell")
     settled = []
     while True:
-        solved = materialize(_solve(bins, by, solver, schema), "fit")
+        pending = Observation()
+        count_wide = F.expr("sum(array_size(filter(bins, bin -> bin.too_wide))) as wide")
+        solved = materialize(_solve(bins, by, solver, schema).observe(pending, count_wide), "fit")
         settled.append(solved.select(*by, F.inline("rows")))
-        reopened = solved.select(*by, F.inline("bins"))
-        if reopened.isEmpty():
+        if not pending.get["wide"]:
             return union_all(settled)
-        finer = _split(values, reopened.where("too_wide"), by)
+        reopened = solved.select(*by, F.inline("bins"))
+        finer = _split(values, reopened.where("too_wide"), pending.get["wide"], by)
         bins = reopened.where(~F.col("too_wide")).drop("too_wide").unionByName(finer)
 
 
-def _cell(value: Column) -> Column:
+def _cell(value: str) -> Column:
     """The edge of the first-pass bin that holds ``value``."""
-    steps = F.floor(F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-    return F.signum(value) * F.expm1(steps / _BINS_PER_LOG_UNIT)
+    steps = f"floor(log1p(abs({value})) * {_BINS_PER_LOG_UNIT})"
+    return F.expr(f"signum({value}) * expm1({steps} / {_BINS_PER_LOG_UNIT}) as cell")
 
 
-def _summarise(values: DataFrame, by: Sequence[str], edge: Column) -> DataFrame:
+def _summarise(values: DataFrame, by: Sequence[str], edge: str) -> DataFrame:
     # Sums are taken of the distance from the bin's edge, where they lose no precision.
-    offset = F.col("value") - F.col("edge")
-    weight, total = F.sum("weight"), F.sum(offset * F.col("weight"))
-    low, high = F.min("value"), F.max("value")
-    spread = F.sum(offset * offset * F.col("weight")) - total * total / weight
-    return (
-        values.withColumn("edge", edge)
-        .groupBy(*by, "edge")
-        .agg(
-            low.alias("low"),
-            high.alias("high"),
-            weight.alias("weight"),
-            F.least(F.greatest(F.col("edge") + total / weight, low), high).alias("mean"),
-            F.when(low < high, F.abs(spread)).otherwise(0.0).alias("squared_error"),
-            F.min("measure").alias("measure_min"),
-            F.max("measure").alias("measure_max"),
-            F.sum(F.col("measure").cast("double") * F.col("weight")).alias("measure_sum"),
-        )
-        .drop("edge")
-    )
-
-
-def _split(values: DataFrame, wide: DataFrame, by: Sequence[str]) -> DataFrame:
+    total = "sum(weight * (value - edge))"
+    spread = f"sum(weight * (value - edge) * (value - edge)) - {total} * {total} / sum(weight)"
+    statistics = [
+        "min(value) as low",
+        "max(value) as high",
+        "sum(weight) as weight",
+        f"least(greatest(edge + {total} / sum(weight), min(value)), max(value)) as mean",
+        f"if(min(value) < max(value), abs({spread}), 0D) as squared_error",
+        "min(measure) as measure_min",
+        "max(measure) as measure_max",
+        "sum(weight * double(measure)) as measure_sum",
+    ]
+    bins = values.withColumn("edge", F.expr(edge)).groupBy(*by, "edge")
+    return bins.agg(*map(F.expr, statistics)).drop("edge")
+
+
+def _split(values: DataFrame, wide: DataFrame, wide_count: int, by: Sequence[str]) -> DataFrame:
     """Bin the values inside the ``wide`` bins again. Each yields at least two narrower bins."""
-    ranges = wide.select(*by, _cell(F.col("low")).alias("cell"), "low", "high")
-    value, low, width = F.col("value"), F.col("low"), F.col("high") - F.col("low")
-    inside = salted_join(values, ranges, [*by, "cell"]).where(value.between(low, F.col("high")))
-    part = F.floor((value - low) / width * _SPLIT_INTO) / _SPLIT_INTO
-    return _summarise(inside, by, low + part * width)
+    ranges = wide.select(*by, _cell("low"), "low", "high")
+    if wide_count <= _BROADCAST_RANGES:
+        near = values.join(F.broadcast(ranges), [*by, "cell"])
+    else:
+        near = salted_join(values, ranges, [*by, "cell"])
+    inside = near.where("value between low and high")
+    part = f"floor((value - low) / (high - low) * {_SPLIT_INTO}) / {_SPLIT_INTO}"
+    return _summarise(inside, by, f"low + {part} * (high - low)")
 
 
 def _solve(bins: DataFrame, by: Sequence[str], solver: Solver, schema: str) -> DataFrame:

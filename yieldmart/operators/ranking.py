@@ -8,23 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldmart.sources.scratch import materialize
 
 
-def value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_positions(rows: DataFrame, by: Sequence[str], value: str, **totals: Column) -> DataFrame:
     """Where each distinct non-null ``value`` stands in its group. ``by`` must not hold nulls.
 
     ``below``, ``ties`` and ``above`` count the group's rows with a smaller, the same and a greater
-    value.
+    value. ``totals`` are further aggregates over the rows with the same value.
     """
     # Range boundaries are sampled, so the slices are written down before they are used twice.
     slices = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*by, value)
-        .agg(F.count("*").alias("ties"))
+        .agg(F.count("*").alias("ties"), *(total.alias(name) for name, total in totals.items()))
         .repartitionByRange(*by, value)
         .withColumn("slice", F.spark_partition_id()),
         "sorted-values",
@@ -41,15 +41,15 @@ def value_positions(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
         (through - F.col("ties")).alias("below"),
         "ties",
         (F.col("total") - through).alias("above"),
+        *totals,
     )
 
 
+def median_of(value: str) -> Column:
+    """Over a group's ``value_positions``: its middle value, or the mean of the two middle ones."""
+    return F.expr(f"double(avg({value}) filter (where abs(below - above) <= ties))")
+
+
 def exact_medians(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median``: its middle value, or the mean of the two middle ones."""
-    in_the_middle = F.abs(F.col("below") - F.col("above")) <= F.col("ties")
-    return (
-        value_positions(rows, by, value)
-        .where(in_the_middle)
-        .groupBy(*by)
-        .agg(F.avg(value).cast("double").alias("median"))
-    )
+    """Each group's ``median``."""
+    return value_positions(rows, by, value).groupBy(*by).agg(median_of(value).alias("median"))

@@ -80,14 +80,18 @@ def with_calendar_lags(series: DataFrame, key: str, lags: Sequence[int] = LAGS)
     return numbered.withColumns(lagged).drop("day_number")
 
 
-def days_held(series: DataFrame, key: str) -> DataFrame:
-    """One row per series, with its days as the bitmap ``days_held``: 64 days to a map entry.
+def day_bits(series: DataFrame, key: str) -> DataFrame:
+    """Each series' days as a bitmap: a row per ``word`` of 64 days, one in each of ``bits``.
 
-    Joining on this instead of on the stored points shuffles a word where there were 64 rows.
+    Joining on this instead of on the points shuffles one row where there were 64.
     """
-    words = series.groupBy(key, _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
+    return series.groupBy(key, _word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
+
+
+def days_held(bits: DataFrame, key: str) -> DataFrame:
+    """One row per series, with its ``day_bits`` as the map ``days_held``."""
     entries = F.collect_list(F.struct("word", "bits"))
-    return words.groupBy(key).agg(F.map_from_entries(entries).alias("days_held"))
+    return bits.groupBy(key).agg(F.map_from_entries(entries).alias("days_held"))
 
 
 def day_is_new() -> Column:

@@ -1,9 +1,9 @@
-"""A join that stays balanced when a few keys hold a large share of the rows."""
+"""Joins that stay balanced when a few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,22 +25,40 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    hot = _salts_by_key_hash(rows, key) if _estimated_bytes(rows) > SMALL_INPUT_BYTES else {}
+    return _join(*_salt(rows, lookup, key, _hot_keys(rows, key), "_left_salt"), key, how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both."""
+    left_salts, right_salts = _hot_keys(left, key), _hot_keys(right, key)
+    left, right = _salt(left, right, key, left_salts, "_left_salt")
+    right, left = _salt(right, left, key, right_salts, "_right_salt")
+    return _join(left, right, key, "inner")
+
+
+def _salt(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Mapping[int, int], name: str
+) -> tuple[DataFrame, DataFrame]:
     if not hot:
-        return rows.join(lookup, list(key), how)
-    salts_of = F.create_map(*(F.lit(n).cast("bigint") for pair in hot.items() for n in pair))
-    salts = F.coalesce(F.try_element_at(salts_of, F.xxhash64(*key)), F.lit(1))
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+        return rows, lookup
+    pairs = ", ".join(f"{key_hash}L, {salts}L" for key_hash, salts in hot.items())
+    salts = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), F.xxhash64(*key)), F.lit(1))
+    return (
+        rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), salts)),
+        lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+    return left.join(right, [*key, *salts], how).drop(*salts)
 
 
-def _salts_by_key_hash(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """How many even shuffle partitions each key would fill, for those that exceed one."""
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """By the hash of each key that would fill several even shuffle partitions, their number."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimated_bytes)) <= SMALL_INPUT_BYTES:
+        return {}
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, frequent = (
         rows.select(F.xxhash64(*key).alias("key_hash"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yieldmart.functions.reward_lists import parse_reward_list
 from yieldmart.functions.yields import repaired_split, split_is_incomplete
 from yieldmart.operators.keyed import absent_rows, first_per_key, highest, row_counts, union_all
-from yieldmart.operators.series import by_day, daily_series, day_is_new, days_held
+from yieldmart.operators.series import by_day, daily_series, day_bits, day_is_new, days_held
 from yieldmart.operators.validation import Rule, accepted, apply_rules, rejected
 from yieldmart.session import run_together
 from yieldmart.sources.mutations import insert_if_absent, update_where
@@ -101,7 +101,7 @@ def missing_points(staged: DataFrame, snapshots: DataFrame, history: DataFrame)
     Each batch fetches whole series again, so nearly every pair of point and snapshot is already
     stored. The pairs are tested against a bitmap inside the join and never shuffled.
     """
-    held = days_held(history.withColumnRenamed("pool_id", "snapshot_id"), "snapshot_id")
+    held = days_held(day_bits(history, "pool_id"), "pool_id").toDF("snapshot_id", "days_held")
     targets = snapshots.selectExpr("id as snapshot_id", "pool_id").join(held, "snapshot_id", "left")
     return (
         daily_series(staged)

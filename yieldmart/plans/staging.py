@@ -155,7 +155,7 @@ def wanted_tokens(kept: DataFrame, platforms: DataFrame) -> DataFrame:
 
 
 def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Give each wanted token its day's first market document, in the order of the chains.
+    """Give each wanted token its day's first market document.
 
     ``outcome`` is 'ok' with one, and otherwise 'unknown', 'throttled' or 'unanswered'.
     """
@@ -164,16 +164,14 @@ def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     merit = f"array_position(array{tuple(_REQUEST_OUTCOMES)}, outcome)"
     best = first_per_key(answers.drop("fetched_at"), request, merit, "response_id")
     return (
-        wanted.drop("pools")
-        .join(best.replace(_REQUEST_OUTCOMES, subset="outcome"), request, "left")
+        wanted.join(best.replace(_REQUEST_OUTCOMES, subset="outcome"), request, "left")
         .fillna({"outcome": "unanswered"})
-        .orderBy("fetch_day", "chain", "address")
     )
 
 
 def check_tokens(resolved: DataFrame) -> DataFrame:
     """Type and check the tokens that have a document, keeping their order."""
-    documents = resolved.where(F.col("outcome") == "ok").drop("outcome")
+    documents = resolved.where(F.col("outcome") == "ok").drop("outcome", "pools")
     return apply_rules(documents, TOKEN_RULES).withColumns(
         {"contract_addr": F.col("address"), "pos": F.lit(0)}
     )
@@ -224,7 +222,8 @@ def stage_feeds(
                 rows = caches.enter_context(cached(check_history(responses, kept)))
             else:
                 wanted = wanted_tokens(kept, platform_ids(responses, settings))
-                resolved = caches.enter_context(cached(resolve_tokens(responses, wanted)))
+                in_order = resolve_tokens(responses, wanted).orderBy(*UNRESOLVED_TOKENS.key)
+                resolved = caches.enter_context(cached(in_order))
                 quarantine[UNRESOLVED_TOKENS] = resolved.where("outcome != 'ok'")
                 rows = check_tokens(resolved)
             checked[table] = rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.functions.parsing import local_timestamp
 from yieldmart.functions.times import micros_between
 from yieldmart.operators.keyed import union_all
 from yieldmart.operators.validation import apply_rules, rejected
@@ -12,13 +13,17 @@ from yieldmart.plans.staging import (
     POINT_RULES,
     POOL_RULES,
     TOKEN_RULES,
+    kept_entries,
+    platform_ids,
     pool_verdict,
+    resolve_tokens,
     unusable_responses,
+    wanted_tokens,
 )
 from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources import feeds
 from yieldmart.sources.warehouse import Warehouse, read_table
-from yieldmart.tables import FEED_RESPONSES, RULE_VIOLATIONS, SET_ASIDE_RESPONSES
+from yieldmart.tables import FEED_RESPONSES, POINT_MEASURES, RULE_VIOLATIONS, SET_ASIDE_RESPONSES
 
 
 def filter_verdicts(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,6 +77,46 @@ def token_request_attempts(responses: DataFrame) -> DataFrame:
     )
 
 
+def series_coverage(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per fetch day and kept pool, how far the history that was fetched for it reaches.
+
+    ``status`` is 'current' with a point on the fetch day, which the main mart needs, 'stale' with
+    points of other days only, and otherwise 'missing'.
+    """
+    key = ["fetch_day", "pool_id"]
+    # A latest day doesn't change with copies, so the bodies are parsed where they are read.
+    reach = (
+        feeds.history_points(feeds.of_feed(responses, "history"))
+        .selectExpr(*key, f"to_date({local_timestamp('ts')}) as date_")
+        .groupBy(*key)
+        .agg(F.expr("max(date_) as last_point"), F.expr("max(date_ = fetch_day) as has_day"))
+    )
+    status = "case has_day when true then 'current' when false then 'stale' else 'missing' end"
+    pools = kept_entries(responses, settings).select(*key).dropna().distinct()
+    return pools.join(reach, key, "left").selectExpr(*key, "last_point", f"{status} as status")
+
+
+def filter_pools(spark: SparkSession, location: str) -> DataFrame:
+    """The entries that pass the pool filter, unrounded and before staging can reject any."""
+    return kept_entries(read_table(spark, location, FEED_RESPONSES)).selectExpr(
+        "response_id", "pos", "fetch_day", "pool_id", "symbol", *feeds.as_doubles(POINT_MEASURES)
+    )
+
+
+def history_of_kept_pools(spark: SparkSession, location: str) -> DataFrame:
+    """Which kept pools lack a current history series, and must be fetched again before the run."""
+    return series_coverage(read_table(spark, location, FEED_RESPONSES))
+
+
+def resolve_token_documents(spark: SparkSession, location: str) -> DataFrame:
+    """For each wanted token, the response that settles it and how many pools are waiting for it."""
+    responses = read_table(spark, location, FEED_RESPONSES)
+    wanted = wanted_tokens(kept_entries(responses), platform_ids(responses))
+    return resolve_tokens(responses, wanted).select(
+        "fetch_day", "chain", "address", "platform", "pools", "outcome", "response_id"
+    )
+
+
 def route_responses(spark: SparkSession, location: str) -> DataFrame:
     """The outcome of every response. Those that aren't ok are kept in a new quarantine table."""
     responses = read_table(spark, location, FEED_RESPONSES)

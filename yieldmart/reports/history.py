@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldmart.functions.yields import total_value_locked, value_weighted_mean
 from yieldmart.operators.keyed import highest, last_per_key
-from yieldmart.operators.ranking import exact_medians, value_positions
+from yieldmart.operators.ranking import median_of, value_positions
 from yieldmart.operators.series import (
     by_day,
     daily_series,
@@ -137,14 +137,13 @@ def growth_ranks(snapshots: DataFrame, history: DataFrame) -> DataFrame:
 def market_index(series: DataFrame) -> DataFrame:
     """Per symbol and day of ``series_with_symbol``: value locked, mean and median yield."""
     group = ["symbol", "date_"]
-    points = materialize(series.select(*group, "tvlusd", "apy"), "index-points")
-    totals = points.groupBy(*group).agg(
-        F.count("*").alias("pools"),
+    yields = value_positions(series, group, "apy", tvlusd=total_value_locked())
+    return yields.groupBy(*group).agg(
+        F.sum("ties").alias("pools"),
         total_value_locked().alias("tvlusd"),
         value_weighted_mean("apy").alias("mean_apy"),
+        median_of("apy").alias("median_apy"),
     )
-    medians = exact_medians(points, group, "apy").withColumnRenamed("median", "median_apy")
-    return totals.join(medians, group)
 
 
 def _snapshot_series(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT *, if(peak > 0, (peak::HUGEINT - tvlusd) / peak, 0) AS drawdown
     FROM (
-        SELECT pool_id, date_, tvlusd, max(tvlusd) OVER (PARTITION BY pool_id ORDER BY date_) AS peak
+        SELECT pool_id, date_, tvlusd,
+            max(tvlusd) OVER (PARTITION BY pool_id ORDER BY date_) AS peak
         FROM {{daily_series}}
     )
 ), troughs AS (

@@ -14,8 +14,8 @@ from yieldmart.models import features
 from yieldmart.models.rating import rating_of_group
 from yieldmart.operators.components import connected_components
 from yieldmart.operators.keyed import last_per_key
-from yieldmart.operators.skew import salted_join
-from yieldmart.plans.marts import rated_snapshots
+from yieldmart.operators.skew import many_to_many_join, salted_join
+from yieldmart.plans.marts import address_trust, rated_snapshots
 from yieldmart.reports.pools import newest_snapshots
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import read_table, read_tables
@@ -31,8 +31,10 @@ def ratings_behind_pools(bridge: DataFrame, tokens: DataFrame, ratings: DataFram
         "rated_on",
         trust.rew_token_coef(),
     )
-    pairs = salted_join(bridge.drop("id"), rated, ["rew_token_addr"], "left")
-    return pairs.select("pool_id", *rated.columns)
+    pairs, address = bridge.drop("id"), ["rew_token_addr"]
+    unrated = salted_join(pairs, address_trust(tokens, ratings), address, "left_anti")
+    matched = many_to_many_join(pairs, rated, address).select("pool_id", *rated.columns)
+    return matched.unionByName(unrated, allowMissingColumns=True)
 
 
 def exposures(snapshots: DataFrame, bridge: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def exposures(snapshots: DataFrame, bridge: DataFrame, tokens: DataFrame) -> Dat
     pools = snapshots.join(addresses, "pool_id").select(
         "pool_id", "chain_id", "tvlusd", (yearly_reward / F.col("count")).alias("share")
     )
-    market = last_per_key(tokens, ["contract_addr"], "date_").where(F.col("mcap") >= 0)
+    latest = last_per_key(tokens, ["contract_addr"], "date_")
+    market = latest.where("mcap >= 0").selectExpr("contract_addr as rew_token_addr", "mcap")
     return (
         salted_join(bridge, pools, ["pool_id"])
         .groupBy("rew_token_addr")
@@ -52,7 +55,7 @@ def exposures(snapshots: DataFrame, bridge: DataFrame, tokens: DataFrame) -> Dat
             total_value_locked().alias("tvlusd"),
             F.sum("share").alias("yearly_reward_usd"),
         )
-        .join(market.selectExpr("contract_addr as rew_token_addr", "mcap"), "rew_token_addr", "left")
+        .join(market, "rew_token_addr", "left")
         .withColumn("reward_to_mcap", F.try_divide("yearly_reward_usd", "mcap"))
     )
 

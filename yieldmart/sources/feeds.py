@@ -100,7 +100,7 @@ def with_content(responses: DataFrame, feed: str) -> DataFrame:
 
 
 def route(responses: DataFrame) -> DataFrame:
-    """Judge each response by the top level of its body, skipping over the data inside.
+    """Classify each response by the top level of its body, skipping over the data inside.
 
     ``outcome`` is 'ok', 'fatal' (refused by the yield service), 'skipped' (an unknown token),
     'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key.
@@ -135,7 +135,7 @@ def record_count(feed: str) -> Column:
 
 def _data_elements(responses: DataFrame, feed: str, *columns: str) -> DataFrame:
     """A row per element of ``data``, with its origin, ``columns`` and the four measures."""
-    measures = [f"{written_number(f'element.{name}')} as {name.lower()}" for name in _MEASURE_FIELDS]
+    measures = [f"{written_number(f'element.{key}')} as {key.lower()}" for key in _MEASURE_FIELDS]
     return (
         with_content(responses, feed)
         .where(is_usable(feed))
@@ -165,7 +165,7 @@ def history_responses(responses: DataFrame) -> DataFrame:
 
 
 def history_points(series_responses: DataFrame) -> DataFrame:
-    """One row per point of the successful ones among ``history_responses``, in their order."""
+    """One row per point of each successful history response, in the order of the responses."""
     return _data_elements(series_responses, "history", "pool_id", "element.timestamp as ts")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -33,12 +33,17 @@ _WRITE_PREFIX = "write="
 
 
 class _Write(NamedTuple):
-    """A folder of rows. ``parent`` is set if it lies outside the table's own folder."""
+    """A folder of rows.
+
+    ``parent`` is set if it lies outside the table's own folder. Its rows of ``replaced_days`` no
+    longer count. ``merges`` is how often its rows have been through ``merge_recent``.
+    """
 
     name: str
     parent: str | None = None
     label: str | None = None
     replaced_days: Sequence[str] = ()
+    merges: int = 0
 
 
 class _Version(NamedTuple):
@@ -119,7 +124,7 @@ class Warehouse:
         known = self._current(table).last_id
         if known is not None:
             return known
-        pointers = [(key.table, key.column) for key in FOREIGN_KEYS if key.target.name == table.name]
+        pointers = [(fk.table, fk.column) for fk in FOREIGN_KEYS if fk.target.name == table.name]
         taken = [
             self.read(holder).selectExpr(f"{column} as id")
             for holder, column in [(table, "id"), *pointers]
@@ -150,6 +155,24 @@ class Warehouse:
         partitioning = [table.day_column] if table.day_column else []
         self.replace(table, self.read(table).hint("rebalance", *partitioning))
 
+    def merge_recent(
+        self, table: Table, count: int, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Rewrite every ``count`` appends of like age as one, passing their rows to ``reduce``.
+
+        Called after each append, this keeps both the number of folders and the number of times
+        that a row is rewritten logarithmic. The newest append is spared, so it keeps its label.
+        """
+        while True:
+            version = self._current(table)
+            older, recent = version.writes[: -count - 1], version.writes[-count - 1 : -1]
+            if len(recent) < count or recent[0].merges != recent[-1].merges:
+                return
+            rows = self._scan(table, version._replace(writes=recent))
+            merged = self._write(table, reduce(rows) if reduce else rows)
+            merged = merged._replace(merges=recent[0].merges + 1)
+            self._publish(table, version, [*older, merged, version.writes[-1]], version.last_id)
+
     def folder_count(self, table: Table) -> int:
         """How many writes the table's rows are spread over."""
         return len(self._current(table).writes)

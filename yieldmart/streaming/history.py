@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmart.functions.yields import repaired_split
-from yieldmart.operators.series import LAGGED_MEASURES, daily_series, day_is_new, days_held
+from yieldmart.operators.series import (
+    LAGGED_MEASURES,
+    daily_series,
+    day_bits,
+    day_is_new,
+    days_held,
+)
+from yieldmart.session import cached
 from yieldmart.sources.warehouse import Warehouse, read_table
 from yieldmart.streaming.replay import replay
-from yieldmart.streaming.sinks import LiveTable, start
+from yieldmart.streaming.sinks import LiveTable, append_batch, start
 from yieldmart.tables import LAG_COLUMNS, LAGS, PERCENT, POINT_MEASURES, STAGED_HISTORY, Table
 
 DAILY_HISTORY = Table(
@@ -23,6 +30,13 @@ DAILY_HISTORY = Table(
     {"pool_id": "string", "date_": "date", "source_id": "bigint", **POINT_MEASURES},
     key=("pool_id", "date_"),
 )
+# The days that each batch added, as bitmaps, so that no batch has to read the history itself.
+DAYS_ADDED = Table(
+    "live_pool_days",
+    "live",
+    {"pool_id": "string", "word": "int", "bits": "bigint", "batch_id": "bigint"},
+    key=("pool_id", "word"),
+)
 
 # What a pool's row must remember to take in late points: its days, and the points within reach of
 # the longest lag. Days are only ever added, so a point that is out of reach stays there.
@@ -55,16 +69,26 @@ def ingest_history(
     points: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add each pool's days as they first arrive, however old, and ignore later revisions."""
+    warehouse.create([DAYS_ADDED])
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        held = days_held(warehouse.read(DAILY_HISTORY), "pool_id")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = warehouse.read(DAYS_ADDED).where(F.col("batch_id") < batch_id)
+        held = days_held(_combine_days(earlier), "pool_id")
         new = daily_series(batch).join(held, "pool_id", "left").where(day_is_new())
         rows = new.withColumnRenamed("id", "source_id").withColumns(repaired_split())
-        warehouse.append(DAILY_HISTORY, rows)
+        with cached(rows.select(*DAILY_HISTORY.columns)) as added:
+            append_batch(warehouse, DAILY_HISTORY, added, batch_id)
+            days = day_bits(added, "pool_id").withColumn("batch_id", F.lit(batch_id))
+            append_batch(warehouse, DAYS_ADDED, days, batch_id, _combine_days)
 
     return start(points, warehouse, DAILY_HISTORY, write_batch, every)
 
 
+def _combine_days(days: DataFrame) -> DataFrame:
+    words = days.groupBy(*DAYS_ADDED.key)
+    return words.agg(F.bit_or("bits").alias("bits"), F.max("batch_id").alias("batch_id"))
+
+
 def track_lags(points: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each pool's newest point and its lags, rewriting only the pools in the batch."""
 

@@ -19,7 +19,7 @@ from yieldmart.plans.marts import address_trust, mean_coefficients
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import Warehouse, read_table, read_tables
 from yieldmart.streaming.replay import replay
-from yieldmart.streaming.sinks import batch_label, start
+from yieldmart.streaming.sinks import append_batch, start
 from yieldmart.tables import STAGED_POOLS, STAGED_TOKENS, TOKEN_RATINGS, TOKENS, Table, ddl
 
 SCORED_POOLS = Table(
@@ -58,7 +58,7 @@ def score_pools(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         means = mean_coefficients(batch, trust_by_address, *row)
         scored = means.withColumns(weighted_yields(F.col("weight_coef")))
-        warehouse.append(SCORED_POOLS, scored, batch_label(SCORED_POOLS, batch_id))
+        append_batch(warehouse, SCORED_POOLS, scored, batch_id)
 
     return start(pairs.select(*row, "rew_token_addr"), warehouse, SCORED_POOLS, write_batch, every)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,9 +20,10 @@ from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources import feeds
 from yieldmart.sources.warehouse import Warehouse, read_table
 from yieldmart.streaming.replay import StreamingJob, replay
-from yieldmart.streaming.sinks import LiveTable, start
+from yieldmart.streaming.sinks import LiveTable, append_batch, start
 from yieldmart.tables import FEED_RESPONSES, POOL_MEASURES, REJECTED_ROWS, Table
 
+_VERDICTS = ("ok", "throttled", "failed")
 _MARKET_FIGURES = ("mcap", "price_change_24h", "price_change_200d")
 
 POOL_SNAPSHOTS = LiveTable(
@@ -44,7 +46,9 @@ POOL_SNAPSHOTS = LiveTable(
     order=("response_id", "pos"),
     pick=first_per_key,
 )
-REJECTED_ENTRIES = replace(REJECTED_ROWS, name="rejected_live_entries", key=("date_", "record"))
+REJECTED_ENTRIES = replace(
+    REJECTED_ROWS, name="rejected_live_entries", key=("record",), day_column="date_"
+)
 
 TOKEN_MARKET = LiveTable(
     Table(
@@ -75,6 +79,7 @@ SEEN_RESPONSES = Table(
         "fetch_day": "date",
     },
     key=("response_id",),
+    day_column="fetch_day",
 )
 FEED_HEALTH = LiveTable(
     Table(
@@ -83,7 +88,7 @@ FEED_HEALTH = LiveTable(
         {
             "feed": "string",
             "window_start": "timestamp_ntz",
-            **dict.fromkeys(("responses", "ok", "throttled", "failed"), "bigint"),
+            **dict.fromkeys(("responses", *_VERDICTS), "bigint"),
         },
         key=("feed", "window_start"),
     ),
@@ -91,28 +96,32 @@ FEED_HEALTH = LiveTable(
 )
 
 KEPT_POOLS = Table(
-    "kept_pools", "live", {"pool_id": "string", "fetch_day": "date"}, key=("fetch_day", "pool_id")
+    "kept_pools",
+    "live",
+    {"pool_id": "string", "fetch_day": "date"},
+    key=("fetch_day", "pool_id"),
+    day_column="fetch_day",
 )
 SEEN_SERIES = Table(
     "seen_series",
     "live",
     {"response_id": "bigint", "pool_id": "string", "fetch_day": "date", "points": "int"},
     key=("response_id",),
+    day_column="fetch_day",
 )
 KEPT_SERIES = replace(SEEN_SERIES, name="kept_series")
 
 
-def _span_of(rows: DataFrame, time: str) -> Column:
-    """A filter to the times that ``rows`` span, by which scans skip the files of old batches."""
-    # As text, a time without a zone comes back unchanged whatever the session's zone is.
-    first, last = rows.select(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    kind = rows.schema[time].dataType
-    return F.col(time).between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+def _stored_on(warehouse: Warehouse, table: Table, days: list[date]) -> DataFrame:
+    """Copies and matches of a response share its fetch day, so a batch reads only its own days."""
+    return warehouse.read(table).where(F.col(table.day_column).isin(days))
 
 
-def _remember(warehouse: Warehouse, table: Table, rows: DataFrame, span: Column) -> None:
-    """Append the rows, all within ``span``, whose key the table doesn't hold yet."""
-    warehouse.append(table, absent_rows(rows, warehouse.read(table).where(span), table.key))
+def _remember(warehouse: Warehouse, table: Table, rows: DataFrame, days: list[date]) -> None:
+    """Append the rows, all of ``days``, whose key the table doesn't hold yet."""
+    once = rows.select(*table.columns).dropDuplicates(list(table.key))
+    new = absent_rows(once, _stored_on(warehouse, table, days), table.key)
+    append_batch(warehouse, table, new)
 
 
 def track_pool_snapshots(
@@ -126,7 +135,7 @@ def track_pool_snapshots(
     warehouse.create([REJECTED_ENTRIES])
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        days = _span_of(batch.selectExpr("fetch_day as date_"), "date_")
+        days = feeds.fetch_days(batch)
         with cached(apply_rules(kept_entries(batch, settings), rules)) as checked:
             valid = accepted(checked).withColumns({"date_": F.col("fetch_day"), **repaired_split()})
             POOL_SNAPSHOTS.upsert(warehouse, valid)
@@ -167,27 +176,18 @@ def track_feed_health(
         .when((F.col("outcome") == "throttled") & ~F.col("has_error"), "throttled")
         .otherwise("failed")
     )
-    judged = feeds.route(responses).select(
-        "response_id",
-        "feed",
-        F.window("fetched_at", "10 minutes")["start"].alias("window_start"),
-        verdict.alias("verdict"),
-        "fetch_day",
-    )
+    window_start = F.window("fetched_at", "10 minutes")["start"]
+    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS]
     warehouse.create([SEEN_RESPONSES])
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            windows = _span_of(arrived, "window_start")
-            _remember(warehouse, SEEN_RESPONSES, arrived, windows)
-        counts = [
-            F.count_if(F.col("verdict") == name).alias(name)
-            for name in ("ok", "throttled", "failed")
-        ]
-        touched = warehouse.read(SEEN_RESPONSES).where(windows).groupBy(*FEED_HEALTH.table.key)
-        FEED_HEALTH.upsert(warehouse, touched.agg(F.count("*").alias("responses"), *counts))
+        days = feeds.fetch_days(batch)
+        judged = feeds.route(batch).withColumns({"window_start": window_start, "verdict": verdict})
+        _remember(warehouse, SEEN_RESPONSES, judged, days)
+        windows = _stored_on(warehouse, SEEN_RESPONSES, days).groupBy(*FEED_HEALTH.table.key)
+        FEED_HEALTH.upsert(warehouse, windows.agg(F.count("*").alias("responses"), *counts))
 
-    return start(judged, warehouse, FEED_HEALTH.table, write_batch, every)
+    return start(responses, warehouse, FEED_HEALTH.table, write_batch, every)
 
 
 def match_kept_series(
@@ -203,19 +203,18 @@ def match_kept_series(
     warehouse.create([KEPT_POOLS, SEEN_SERIES])
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        days = _span_of(batch, "fetch_day")
-        pools = kept_entries(batch, settings)
+        days = feeds.fetch_days(batch)
         series = (
             feeds.with_content(feeds.of_feed(batch, "history"), "history")
             .where(feeds.is_usable("history"))
             .withColumn("points", feeds.record_count("history"))
         )
         writes = [
-            partial(_remember, warehouse, table, rows.select(*table.columns).dropna().distinct(), days)
-            for table, rows in ((KEPT_POOLS, pools), (SEEN_SERIES, series))
+            partial(_remember, warehouse, table, rows.where("pool_id is not null"), days)
+            for table, rows in ((KEPT_POOLS, kept_entries(batch, settings)), (SEEN_SERIES, series))
         ]
         run_together(warehouse.spark, writes)
-        seen, kept = (warehouse.read(table).where(days) for table in (SEEN_SERIES, KEPT_POOLS))
+        seen, kept = (_stored_on(warehouse, table, days) for table in (SEEN_SERIES, KEPT_POOLS))
         _remember(warehouse, KEPT_SERIES, of_kept_pools(seen, kept), days)
 
     both = feeds.with_fetch_day(responses).where(F.col("feed").isin("pools", "history"))

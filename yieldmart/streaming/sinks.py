@@ -17,6 +17,9 @@ from yieldmart.operators.keyed import last_per_key
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import Table
 
+# How many appends of like age are merged into one.
+MERGE_EVERY = 12
+
 
 def start(
     stream: DataFrame,
@@ -40,29 +43,37 @@ def start(
     )
 
 
-def batch_label(target: Table, batch_id: int) -> str:
-    """The label under which a replayed batch replaces its own first attempt."""
-    return f"{target.name} batch {batch_id}"
+def append_batch(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    batch_id: int | None = None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append a batch's rows, and keep a long-running job's small writes from piling up.
+
+    Given its ``batch_id``, a replayed batch replaces its own first attempt.
+    """
+    warehouse.append(table, rows, None if batch_id is None else f"batch {batch_id}")
+    warehouse.merge_recent(table, MERGE_EVERY, reduce)
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table of one row per key, upserted at a cost that follows the batch, not the table.
 
-    An upsert appends the batch's winners, and reading picks the winner among the appends. Every
-    ``fold_after`` upserts they are folded into one.
+    An upsert appends the batch's winners, and reading picks the winner among the appends. Losers
+    are dropped as the appends are merged.
 
     Attributes:
         table: Where the rows are stored.
         order: The columns by which the rows of one key are compared.
         pick: ``last_per_key`` or ``first_per_key``.
-        fold_after: How many appends may pile up.
     """
 
     table: Table
     order: tuple[str, ...]
     pick: Callable[..., DataFrame] = last_per_key
-    fold_after: int = 32
 
     def read(self, warehouse: Warehouse, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of those in ``keys``."""
@@ -73,9 +84,8 @@ class LiveTable:
 
     def upsert(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """Store the rows that beat their key's current one. Repeating this changes nothing."""
-        warehouse.append(self.table, self._winners(rows.select(*self.table.columns)))
-        if warehouse.folder_count(self.table) > self.fold_after:
-            warehouse.replace(self.table, self.read(warehouse))
+        winners = self._winners(rows.select(*self.table.columns))
+        append_batch(warehouse, self.table, winners, reduce=self._winners)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return self.pick(rows, self.table.key, *self.order)
