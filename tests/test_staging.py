@@ -63,6 +63,19 @@ def test_tokens_without_a_document_are_reported(staged):
     assert outcomes == dict.fromkeys(["", " 0xc ", "0xA", "0xunasked"], "unanswered")
 
 
+def test_rounding_goes_by_the_written_digits_even_beyond_those_of_a_double(spark):
+    written = ["1.234565", "1.2345649999999999999", "-0.000005", "1234565e-6"]
+    tables = Tables()
+    for number in written:
+        body = json.dumps(success([entry(number, apyBase="BASE", tvlUsd="TVL")]))
+        tvl = "9223372036854775807.4" if len(number) > 20 else "1000000.5"
+        tables.respond("pools", body.replace('"BASE"', number).replace('"TVL"', tvl))
+    kept = staging.kept_entries(tables.frame(spark, t.FEED_RESPONSES), exact=True)
+    rows = records(staging.check_pools(kept).select("apybase", "tvlusd"))
+    assert [str(row["apybase"]) for row in rows] == ["1.23457", "1.23456", "-0.00001", "1.23457"]
+    assert [row["tvlusd"] for row in rows] == [1_000_001, 2**63 - 1, 1_000_001, 1_000_001]
+
+
 def test_a_ratio_beyond_its_type_rejects_the_token(spark, warehouse):
     tables = Tables()
     tables.respond("pools", success([entry("p", rewardTokens=["huge", "fine"])]))

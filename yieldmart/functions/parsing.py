@@ -10,38 +10,39 @@ _STRICT_JSON = """map(
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'misfit'
 )"""
+# Sixteen digits around a decimal point. Whole numbers are read exactly at any length.
+_SIXTEEN_DIGITS = r"\.\d++(?<=[\d.]{17})"
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_TIMESTAMP = (
     r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?$"
 )
 
 
-def parse_json(text: str, schema: str) -> str:
+def parse_json(text: str, schema: str, exact: bool = False) -> str:
     """Parse ``text`` as ``schema``; null unless it is exactly one valid JSON value of that kind.
 
     ``from_json`` alone accepts text after the value and returns the readable start of a cut one,
-    so the text is parsed inside an envelope that has to close. It also drops a whole array for
-    one element of the wrong type; such bodies are read again as a variant, which nulls only that
-    element.
+    so the text is parsed inside an envelope that has to close.
+
+    Two kinds of text are read through a variant, which is slower. For one element of
+    the wrong type ``from_json`` drops a whole array, where a variant nulls only that element. And
+    it reads numbers into string fields by way of a double, which keeps only 15 digits for certain;
+    with ``exact``, longer numbers keep theirs too.
 
     The result is a generator of exactly one row. The optimizer cannot copy a generator into the
     filters above it, so each text is parsed once.
     """
     envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
     shape = f"'struct<items: array<{schema}>, closed: boolean, misfit: string>'"
-    salvaged = f"try_variant_get(try_parse_json({envelope}), '$', {shape})"
-    return f"""explode(transform(
-        transform(
-            array(from_json({envelope}, {shape}, {_STRICT_JSON})),
-            typed -> if(typed.misfit is null, typed, {salvaged})
-        ),
-        parsed -> if(parsed.closed and size(parsed.items) = 1, parsed.items[0], null)
-    ))"""
-
-
-def written_number(value: str) -> str:
-    """The digits of a JSON number that was parsed as a variant, with none lost to a double."""
-    return f"try_cast({value} as string)"
+    as_variant = f"try_variant_get(try_parse_json({envelope}), '$', {shape})"
+    parsed = f"""transform(
+        array(from_json({envelope}, {shape}, {_STRICT_JSON})),
+        typed -> if(typed.misfit is null, typed, {as_variant})
+    )[0]"""
+    if exact:
+        parsed = f"coalesce(if({text} rlike r'{_SIXTEEN_DIGITS}', {as_variant}, null), {parsed})"
+    only_item = "if(whole.closed and size(whole.items) = 1, whole.items[0], null)"
+    return f"explode(transform(array({parsed}), whole -> {only_item}))"
 
 
 def numeric_text(text: str) -> str:

@@ -60,7 +60,7 @@ def lag_regressions(series: DataFrame, last_day: Column, test_days: int = 30) ->
     """Per symbol, regress a pool's yield on its lags and test on the days up to ``last_day``."""
     lags = {f"w{lag}": f"apylag{lag}d" for lag in LAGS}
     examples = (
-        with_point_lags(series, "pool_id")
+        with_point_lags(series.withColumn("apy", F.col("apy").cast("double")), "pool_id")
         .dropna(subset=list(lags.values()))
         .withColumn("held_out", F.datediff(last_day, "date_") < test_days)
     )

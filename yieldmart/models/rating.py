@@ -77,11 +77,11 @@ class RatingModel:
 
     def score(self, tokens: DataFrame, *key: str) -> DataFrame:
         """Rate any tokens by the nearest centre, ties to the lower: a row per key and feature."""
-        nearest = {feature: _nearest_level(feature) for feature in features.VALUES}
+        levels = {feature: f"model.`{feature}`" for feature in features.VALUES}
         return (
             self._beside(tokens)
-            .select(*key, features.per_feature(feature_value=features.VALUES, level=nearest))
-            .select(*key, "feature", "feature_value", "level.centre", "level.rating")
+            .select(*key, features.per_feature(feature_value=features.VALUES, levels=levels))
+            .selectExpr(*key, "feature", "feature_value", *map(_of_nearest, ("centre", "rating")))
         )
 
     def _beside(self, tokens: DataFrame) -> DataFrame:
@@ -97,23 +97,24 @@ class RatingModel:
         return tokens.withColumn("model", models.scalar())
 
 
-def _levels(feature: str) -> list[str]:
-    return [f"get(model.`{feature}`, {index})" for index in range(trust.RATING_LEVELS)]
+def _each(levels: str) -> list[str]:
+    return [f"get({levels}, {index})" for index in range(trust.RATING_LEVELS)]
 
 
 def _rating_by_range(feature: str) -> str:
-    value = features.VALUES[feature]
-    cases = (f"when {value} <= {level}.high then {level}.rating" for level in _levels(feature))
+    value, levels = features.VALUES[feature], _each(f"model.`{feature}`")
+    cases = (f"when {value} <= {level}.high then {level}.rating" for level in levels)
     return f"case {' '.join(cases)} end"
 
 
-def _nearest_level(feature: str) -> str:
-    value, levels = features.VALUES[feature], _levels(feature)
+def _of_nearest(field: str) -> str:
+    """A field of the one among ``levels`` whose centre is nearest to ``feature_value``."""
+    levels = _each("levels")
     cases = (
-        f"when {upper}.centre - {value} < {value} - {lower}.centre then {upper}"
+        f"when {upper}.centre - feature_value < feature_value - {lower}.centre then {upper}.{field}"
         for upper, lower in pairwise(reversed(levels))
     )
-    return f"case {' '.join(cases)} else {levels[0]} end"
+    return f"case {' '.join(cases)} else {levels[0]}.{field} end as {field}"
 
 
 def rating_levels(spark: SparkSession, location: str) -> DataFrame:

@@ -140,14 +140,14 @@ def _solve(bins: DataFrame, by: Sequence[str], solver: Solver, schema: str) -> D
     def solve_group(group):
         key = group.select(by).slice(0, 1).to_pylist()[0]
         ordered = group.drop_columns(by).sort_by("low")
-        arrays = Bins(*(np.array(ordered[name].to_pylist()) for name in Bins._fields))
+        arrays = Bins(*(ordered[name].to_numpy() for name in Bins._fields))
         rows, too_wide = solver(key, arrays)
         too_wide = too_wide & (arrays.low < arrays.high)
-        if too_wide.any():
-            flags = zip(ordered.to_pylist(), too_wide.tolist())
-            outcome = {"bins": [{**stats, "too_wide": flag} for stats, flag in flags]}
-        else:
-            outcome = {"rows": rows}
-        return pa.Table.from_pylist([{**key, **outcome}], arrow_output)
+        if not too_wide.any():
+            return pa.Table.from_pylist([{**key, "rows": rows}], arrow_output)
+        flagged = ordered.append_column("too_wide", [too_wide]).to_struct_array().combine_chunks()
+        unsolved = pa.Table.from_pylist([key], arrow_output).drop_columns("bins")
+        listed = pa.ListArray.from_arrays([0, len(flagged)], flagged)
+        return unsolved.append_column("bins", listed).cast(arrow_output)
 
     return bins.groupBy(*by).applyInArrow(solve_group, output)

@@ -23,6 +23,8 @@ CLUSTER_SCHEMA = (
 # If the bins hide no more than this share of the variance, the best clustering of the bins is
 # within 2 % of the variance of the best clustering of the rows.
 _HIDDEN_VARIANCE = 1e-4
+# How many bins are split on each side of a border between clusters.
+_NEIGHBOURS = 12
 
 
 def fit_kmeans(
@@ -76,18 +78,36 @@ def best_clusters(bins: Bins, ks: Sequence[int], misplaced_share: float) -> Solu
     too_wide = (hidden > allowed) & (np.average(hidden, weights=bins.weight) > allowed)
     too_wide |= len(bins.low) < max(ks)
 
-    rows = []
+    rows, borders = [], _Borders(bins)
     cuts_by_count = _optimal_cuts(bins, min(max(ks), len(bins.low)))
     for k in ks:
         cuts = cuts_by_count[min(k, len(bins.low))]
         clusters = [_describe(bins, slice(*ends)) for ends in zip(cuts, cuts[1:])]
         rows += [{"k": k, "cluster_no": n, **cluster} for n, cluster in enumerate(clusters, 1)]
         centres = np.array([cluster["centre"] for cluster in clusters])
-        own = np.repeat(np.arange(len(clusters)), np.diff(cuts))
-        doubtful = (_nearest(bins.low, centres) != own) | (_nearest(bins.high, centres) != own)
-        if bins.weight[doubtful].sum() > misplaced_share * bins.weight.sum():
-            too_wide |= _with_neighbours(doubtful)
-    return Solution(rows, too_wide)
+        borders.check(np.repeat(np.arange(len(clusters)), np.diff(cuts)), centres)
+    return Solution(rows, too_wide | borders.bins_to_split(misplaced_share))
+
+
+class _Borders:
+    """Keeps track of whether assigning whole bins to centres is as good as assigning their rows."""
+
+    def __init__(self, bins: Bins) -> None:
+        self._bins = bins
+        self._at_border = np.zeros(len(bins.low), bool)
+        self._doubtful_share = 0.0
+
+    def check(self, own: np.ndarray, centres: np.ndarray) -> None:
+        """Note the bins with an end that is nearer to another centre than to their ``own``."""
+        low, high, weight = self._bins.low, self._bins.high, self._bins.weight
+        doubtful = (_nearest(low, centres) != own) | (_nearest(high, centres) != own)
+        self._doubtful_share = max(self._doubtful_share, weight[doubtful].sum() / weight.sum())
+        self._at_border |= doubtful | (np.diff(own, prepend=own[0]) != 0)
+
+    def bins_to_split(self, allowed_share: float) -> np.ndarray:
+        """Splitting shifts all borders a little, so the bins around each are split in one scan."""
+        around = np.convolve(self._at_border, np.ones(2 * _NEIGHBOURS + 1))
+        return (around[_NEIGHBOURS:-_NEIGHBOURS] > 0) & (self._doubtful_share > allowed_share)
 
 
 def _describe(bins: Bins, part: slice) -> dict[str, Any]:
@@ -115,11 +135,6 @@ def _nearest(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.abs(values[:, None] - centres).argmin(axis=1)
 
 
-def _with_neighbours(mask: np.ndarray) -> np.ndarray:
-    """Splitting a bin shifts the borders a little. Splitting those beside it saves a scan."""
-    return np.convolve(mask, np.ones(5))[2:-2] > 0
-
-
 def _optimal_cuts(bins: Bins, max_count: int) -> dict[int, list[int]]:
     """For each number of clusters, the first bin of each cluster followed by the bin count."""
     size = len(bins.mean)
@@ -176,16 +191,16 @@ def _add_cluster(
 def _lloyd(
     bins: Bins, starts: Mapping[int, float], tolerance: float, max_iterations: int
 ) -> Solution:
-    too_wide = np.zeros(len(bins.low), bool)
+    borders = _Borders(bins)
     if not starts:
-        return Solution([], too_wide)
+        return Solution([], borders.bins_to_split(0))
     numbers = sorted(starts)
     centres = np.array([starts[number] for number in numbers])
     enough = tolerance * _variance(bins)
     iterations, moved = 0, np.inf
     while moved > enough and iterations < max_iterations:
-        too_wide |= _nearest(bins.low, centres) != _nearest(bins.high, centres)
         own = _nearest(bins.mean, centres)
+        borders.check(own, centres)
         members = np.bincount(own, bins.weight, len(centres))
         pull = np.bincount(own, bins.weight * (bins.mean - centres[own]), len(centres))
         shift = pull / np.maximum(members, 1)
@@ -200,4 +215,4 @@ def _lloyd(
         }
         for number, centre, count in zip(numbers, centres, members)
     ]
-    return Solution(rows, _with_neighbours(too_wide))
+    return Solution(rows, borders.bins_to_split(0))

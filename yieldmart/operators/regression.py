@@ -41,7 +41,9 @@ def fit_least_squares(
         figures. Without a unique fit, all that depends on it is null.
     """
     columns = list(predictors.values())
-    moments = examples.groupBy(*by).agg(
+    doubles = {name: F.col(name).cast("double") for name in [*columns, target]}
+    groups = examples.withColumns(doubles).groupBy(*by)
+    moments = groups.agg(
         _moments([*columns, target], f"not ({held_out})").alias("train"),
         _moments([*columns, target], held_out).alias("test"),
         *(figure.alias(name) for name, figure in figures.items()),
@@ -74,7 +76,7 @@ def _pair(a: str, b: str) -> str:
 
 def _moments(columns: Sequence[str], condition: str) -> Column:
     """A struct of the ``size``, each column's mean and each ``_pair``'s covariance."""
-    aggregates = {"size": "count(*)", **{name: f"avg(double({name}))" for name in columns}}
+    aggregates = {"size": "count(*)", **{name: f"avg({name})" for name in columns}}
     for a, b in combinations_with_replacement(columns, 2):
         aggregates[_pair(a, b)] = f"covar_pop({a}, {b})"
     fields = (f"{sql} filter (where {condition}) as {name}" for name, sql in aggregates.items())

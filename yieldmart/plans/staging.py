@@ -93,9 +93,11 @@ def pool_verdict(settings: Settings = DEFAULTS) -> Column:
     return F.coalesce(*failed, F.lit("kept"))
 
 
-def kept_entries(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def kept_entries(
+    responses: DataFrame, settings: Settings = DEFAULTS, exact: bool = False
+) -> DataFrame:
     """The entries of large stablecoin pools that yield something, judged before rounding."""
-    return feeds.pool_entries(responses).where(pool_verdict(settings) == "kept")
+    return feeds.pool_entries(responses, exact).where(pool_verdict(settings) == "kept")
 
 
 def of_kept_pools(rows: DataFrame, kept: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def check_history(responses: DataFrame, kept: DataFrame) -> DataFrame:
     requests = feeds.of_feed(responses, "history").select("response_id", "fetch_day", "pool_id")
     wanted = of_kept_pools(requests.distinct(), kept).select("response_id")
     series = feeds.history_responses(responses).join(wanted, "response_id", "left_semi")
-    points = feeds.history_points(series.orderBy("response_id"))
+    points = feeds.history_points(series.orderBy("response_id"), exact=True)
     return apply_rules(points, (POOL_ID_RULE, *POINT_RULES))
 
 
@@ -160,7 +162,7 @@ def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     ``outcome`` is 'ok' with one, and otherwise 'unknown', 'throttled' or 'unanswered'.
     """
     request = ["fetch_day", "platform", "address"]
-    answers = feeds.token_answers(responses).where(F.col("outcome") != "unreadable")
+    answers = feeds.token_answers(responses, exact=True).where(F.col("outcome") != "unreadable")
     merit = f"array_position(array{tuple(_REQUEST_OUTCOMES)}, outcome)"
     best = first_per_key(answers.drop("fetched_at"), request, merit, "response_id")
     return (
@@ -171,7 +173,7 @@ def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def check_tokens(resolved: DataFrame) -> DataFrame:
     """Type and check the tokens that have a document, keeping their order."""
-    documents = resolved.where(F.col("outcome") == "ok").drop("outcome", "pools")
+    documents = resolved.where(F.col("outcome") == "ok").drop("outcome")
     return apply_rules(documents, TOKEN_RULES).withColumns(
         {"contract_addr": F.col("address"), "pos": F.lit(0)}
     )
@@ -208,12 +210,12 @@ def stage_feeds(
     core load lets the lowest id win. Staging a named ``batch`` again replaces its quarantine.
     """
     spark = warehouse.spark
-    unread = set(feeds.BODY_SCHEMAS).difference(*(_FEEDS_OF[table] for table in tables))
+    unread = set(feeds.FEEDS).difference(*(_FEEDS_OF[table] for table in tables))
     set_aside = unusable_responses(responses.where(~F.col("feed").isin(sorted(unread))))
     checked: dict[Table, DataFrame] = {}
     quarantine: dict[Table, DataFrame] = {}
     with ExitStack() as caches:
-        kept = caches.enter_context(cached(kept_entries(responses, settings)))
+        kept = caches.enter_context(cached(kept_entries(responses, settings, exact=True)))
 
         def stage(table: Table) -> None:
             if table is STAGED_POOLS:
@@ -221,7 +223,7 @@ def stage_feeds(
             elif table is STAGED_HISTORY:
                 rows = caches.enter_context(cached(check_history(responses, kept)))
             else:
-                wanted = wanted_tokens(kept, platform_ids(responses, settings))
+                wanted = wanted_tokens(kept, platform_ids(responses, settings)).drop("pools")
                 in_order = resolve_tokens(responses, wanted).orderBy(*UNRESOLVED_TOKENS.key)
                 resolved = caches.enter_context(cached(in_order))
                 quarantine[UNRESOLVED_TOKENS] = resolved.where("outcome != 'ok'")

@@ -40,11 +40,12 @@ def rule_violations(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
 
     Ratios and price changes have no limit but that of their type, and are not audited.
     """
-    stable_pools = feeds.pool_entries(responses).where(F.col("symbol").isin(*settings.symbols))
-    documents = feeds.token_documents(responses).distinct().withColumn("pos", F.lit(0))
+    entries = feeds.pool_entries(responses, exact=True)
+    points = feeds.history_points(feeds.history_responses(responses), exact=True)
+    documents = feeds.token_documents(responses, exact=True).distinct().withColumn("pos", F.lit(0))
     audits = {
-        "pools": (stable_pools, POOL_RULES),
-        "history": (feeds.history_points(feeds.history_responses(responses)), POINT_RULES),
+        "pools": (entries.where(F.col("symbol").isin(*settings.symbols)), POOL_RULES),
+        "history": (points, POINT_RULES),
         "token": (documents, [rule for rule in TOKEN_RULES if rule.kind != "float"]),
     }
     return union_all(
@@ -84,9 +85,8 @@ def series_coverage(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
     points of other days only, and otherwise 'missing'.
     """
     key = ["fetch_day", "pool_id"]
-    # A latest day doesn't change with copies, so the bodies are parsed where they are read.
     reach = (
-        feeds.history_points(feeds.of_feed(responses, "history"))
+        feeds.history_points(feeds.history_responses(responses))
         .selectExpr(*key, f"to_date({local_timestamp('ts')}) as date_")
         .groupBy(*key)
         .agg(F.expr("max(date_) as last_point"), F.expr("max(date_ = fetch_day) as has_day"))
@@ -98,8 +98,8 @@ def series_coverage(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 def filter_pools(spark: SparkSession, location: str) -> DataFrame:
     """The entries that pass the pool filter, unrounded and before staging can reject any."""
-    return kept_entries(read_table(spark, location, FEED_RESPONSES)).selectExpr(
-        "response_id", "pos", "fetch_day", "pool_id", "symbol", *feeds.as_doubles(POINT_MEASURES)
+    return kept_entries(read_table(spark, location, FEED_RESPONSES)).select(
+        "response_id", "pos", "fetch_day", "pool_id", "symbol", *POINT_MEASURES
     )
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions.yields import repaired_split
 from yieldmart.operators.keyed import highest, last_per_key, union_all
+from yieldmart.operators.series import by_day
 from yieldmart.operators.skew import salted_join
 from yieldmart.sources.warehouse import Warehouse, read_table, read_tables
 from yieldmart.tables import (
@@ -28,23 +29,31 @@ from yieldmart.tables import (
 )
 
 
-def _check_result(violations: Column) -> list[Column]:
-    return [
-        F.coalesce(F.sum("count"), F.lit(0)).alias("rows_checked"),
-        F.coalesce(F.sum(violations), F.lit(0)).alias("violations"),
-    ]
+def _check_result(violations: str) -> list[str]:
+    totals = {"rows_checked": "count", "violations": violations}
+    return [f"coalesce(sum({summand}), 0) as {name}" for name, summand in totals.items()]
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str | Column]) -> DataFrame:
-    """One row: the ``rows_checked``, and as ``violations`` those beyond each key's first."""
-    return rows.groupBy(*key).count().select(_check_result(F.col("count") - 1))
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: the ``rows_checked``, and as ``violations`` those beyond each key's first.
+
+    A key that ends in an id or a day is counted in bitmaps, 64 neighbouring values to a row.
+    """
+    *leading, last = key
+    number = {"bigint": last, "date": f"unix_date({last})"}.get(dict(rows.dtypes)[last])
+    if number is None:
+        return rows.groupBy(*key).count().selectExpr(*_check_result("count - 1"))
+    words = rows.groupBy(*leading, F.expr(f"shiftright({number}, 6)")).agg(
+        F.expr("count(*) as count"), F.expr(f"bit_or(shiftleft(1L, {number} & 63)) as bits")
+    )
+    return words.selectExpr(*_check_result("count - bit_count(bits)"))
 
 
 def dangling_ids(rows: DataFrame, column: str, target: DataFrame) -> DataFrame:
     """One row: the ``rows_checked``, and as ``violations`` those that point at no ``target`` id."""
     known = target.selectExpr("id", "true as known").distinct()
     uses = rows.groupBy(F.col(column).alias("id")).count().join(known, "id", "left")
-    return uses.select(_check_result(F.when(F.col("known").isNull(), F.col("count"))))
+    return uses.selectExpr(*_check_result("if(known, 0, count)"))
 
 
 def key_checks(warehouse: Warehouse) -> DataFrame:
@@ -53,10 +62,10 @@ def key_checks(warehouse: Warehouse) -> DataFrame:
     Staging has no natural keys; it is checked by those that its rows will have in the core.
     """
     rows = {table: warehouse.read(table) for table in (*STAGING, *CORE)}
-    pool_and_day = ["pool_id", F.to_date("ts")]
+    rows.update({table: by_day(rows[table]) for table in (STAGED_POOLS, STAGED_HISTORY)})
     natural_keys = {
-        STAGED_POOLS: pool_and_day,
-        STAGED_HISTORY: pool_and_day,
+        STAGED_POOLS: POOLS.key,
+        STAGED_HISTORY: HISTORY.key,
         STAGED_TOKENS: ["contract_addr"],
         **{table: table.key for table in MERGED_CORE},
     }

@@ -1,49 +1,25 @@
 """Landed responses of the yield service and the market service, unwrapped into rows.
 
-The readers return measures as the digits that were written, so that staging can round them
-exactly. The ``read_*_feed`` functions show the same rows with ordinary numbers.
+Measures come as doubles, or with ``exact`` as the digits that were written. That is slower, but
+lets staging round them correctly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.functions.parsing import (
-    fit_number,
-    local_timestamp,
-    numeric_text,
-    parse_json,
-    written_number,
-)
+from yieldmart.functions.parsing import local_timestamp, numeric_text, parse_json
 from yieldmart.sources.warehouse import read_table
 from yieldmart.tables import FEED_RESPONSES, HORIZONS, POINT_MEASURES, TOKEN_METRICS
 
-_MEASURE_FIELDS = ("tvlUsd", "apy", "apyBase", "apyReward")
-_MEASURES = ", ".join(f"{name}: variant" for name in _MEASURE_FIELDS)
-_PRICE_CHANGES = ", ".join(f"price_change_percentage_{horizon}: variant" for horizon in HORIZONS)
+FEEDS = ("pools", "history", "platforms", "token")
 
 # As a variant, an error key that holds null can be told from no error key.
 _VERDICT = "status: string, error: variant"
 
-# The part of each feed's body that is read.
-BODY_SCHEMAS = {
-    "pools": f"""struct<{_VERDICT}, data: array<struct<
-        pool: string, chain: string, project: string, symbol: string,
-        {_MEASURES}, rewardTokens: array<string>>>>""",
-    "history": f"struct<{_VERDICT}, data: array<struct<timestamp: string, {_MEASURES}>>>",
-    "platforms": "array<struct<id: string, name: string>>",
-    "token": f"""struct<{_VERDICT}, symbol: string, market_data: struct<
-        total_value_locked: struct<usd: variant>,
-        market_cap: struct<usd: variant>,
-        fully_diluted_valuation: struct<usd: variant>,
-        market_cap_rank: variant, mcap_to_tvl_ratio: variant, fdv_to_tvl_ratio: variant,
-        {_PRICE_CHANGES}>>""",
-}
-
 # Where each token metric lies under a document's market_data.
 METRIC_PATHS = {
     "tvl": "total_value_locked.usd",
@@ -66,6 +42,29 @@ _OUTCOME = """case
 end"""
 
 
+def body_schema(feed: str, number: str = "double") -> str:
+    """The part of a feed's body that is read, with the measures in the type ``number``.
+
+    Only ``apy`` may be quoted, so it is always read as text.
+    """
+    measures = f"tvlUsd: {number}, apy: string, apyBase: {number}, apyReward: {number}"
+    changes = ", ".join(f"price_change_percentage_{horizon}: {number}" for horizon in HORIZONS)
+    schemas = {
+        "pools": f"""struct<{_VERDICT}, data: array<struct<
+            pool: string, chain: string, project: string, symbol: string,
+            {measures}, rewardTokens: array<string>>>>""",
+        "history": f"struct<{_VERDICT}, data: array<struct<timestamp: string, {measures}>>>",
+        "platforms": "array<struct<id: string, name: string>>",
+        "token": f"""struct<{_VERDICT}, symbol: string, market_data: struct<
+            total_value_locked: struct<usd: {number}>,
+            market_cap: struct<usd: {number}>,
+            fully_diluted_valuation: struct<usd: {number}>,
+            market_cap_rank: {number}, mcap_to_tvl_ratio: {number}, fdv_to_tvl_ratio: {number},
+            {changes}>>""",
+    }
+    return schemas[feed]
+
+
 def with_fetch_day(responses: DataFrame) -> DataFrame:
     """Add ``fetch_day``, unless the source is already partitioned by it."""
     if "fetch_day" in responses.columns:
@@ -94,19 +93,21 @@ def landed_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def with_content(responses: DataFrame, feed: str) -> DataFrame:
+def with_content(responses: DataFrame, feed: str, exact: bool = False) -> DataFrame:
     """Add ``content``: the body parsed by the schema of ``feed``, or null if it is unreadable."""
-    return responses.withColumn("content", F.expr(parse_json("body", BODY_SCHEMAS[feed])))
+    schema = body_schema(feed, "string" if exact else "double")
+    return responses.withColumn("content", F.expr(parse_json("body", schema, exact)))
 
 
 def route(responses: DataFrame) -> DataFrame:
     """Classify each response by the top level of its body, skipping over the data inside.
 
     ``outcome`` is 'ok', 'fatal' (refused by the yield service), 'skipped' (an unknown token),
-    'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key.
+    'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key, and
+    ``data_size`` how many elements its data has.
     """
-    as_object = parse_json("body", f"struct<{_VERDICT}>")
-    as_list = parse_json("if(feed = 'platforms', body, null)", BODY_SCHEMAS["platforms"])
+    as_object = parse_json("body", f"struct<{_VERDICT}, data: array<struct<>>>")
+    as_list = parse_json("if(feed = 'platforms', body, null)", body_schema("platforms"))
     return (
         with_fetch_day(responses)
         .selectExpr("*", f"{as_object} as content")
@@ -115,6 +116,7 @@ def route(responses: DataFrame) -> DataFrame:
             "* except (content, listed)",
             f"if(listed is not null, 'ok', {_OUTCOME}) as outcome",
             "content.error is not null as has_error",
+            "coalesce(array_size(content.data), 0) as data_size",
         )
     )
 
@@ -133,23 +135,32 @@ def record_count(feed: str) -> Column:
     return F.coalesce(F.when(is_usable(feed), records), F.lit(0))
 
 
-def _data_elements(responses: DataFrame, feed: str, *columns: str) -> DataFrame:
+def _data_elements(responses: DataFrame, feed: str, exact: bool, *columns: str) -> DataFrame:
     """A row per element of ``data``, with its origin, ``columns`` and the four measures."""
-    measures = [f"{written_number(f'element.{key}')} as {key.lower()}" for key in _MEASURE_FIELDS]
+    apy = numeric_text("element.apy")
     return (
-        with_content(responses, feed)
+        with_content(responses, feed, exact)
         .where(is_usable(feed))
         .selectExpr("*", "posexplode(content.data) as (pos, element)")
-        .selectExpr("response_id", "pos", "fetch_day", *columns, *measures)
-        .withColumn("apy", F.expr(numeric_text("apy")))
+        .selectExpr(
+            "response_id",
+            "pos",
+            "fetch_day",
+            *columns,
+            "element.tvlUsd as tvlusd",
+            f"{apy} as apy" if exact else f"double({apy}) as apy",
+            "element.apyBase as apybase",
+            "element.apyReward as apyreward",
+        )
     )
 
 
-def pool_entries(responses: DataFrame) -> DataFrame:
+def pool_entries(responses: DataFrame, exact: bool = False) -> DataFrame:
     """One row per pool in each successful page of the pool list, ``pos`` being its place there."""
     return _data_elements(
         landed_once(of_feed(responses, "pools")),
         "pools",
+        exact,
         "fetched_at",
         "element.pool as pool_id",
         "element.chain",
@@ -164,9 +175,9 @@ def history_responses(responses: DataFrame) -> DataFrame:
     return landed_once(of_feed(responses, "history"))
 
 
-def history_points(series_responses: DataFrame) -> DataFrame:
+def history_points(series: DataFrame, exact: bool = False) -> DataFrame:
     """One row per point of each successful history response, in the order of the responses."""
-    return _data_elements(series_responses, "history", "pool_id", "element.timestamp as ts")
+    return _data_elements(series, "history", exact, "pool_id", "element.timestamp as ts")
 
 
 def platform_lists(responses: DataFrame) -> DataFrame:
@@ -175,16 +186,13 @@ def platform_lists(responses: DataFrame) -> DataFrame:
     return lists.where(is_usable("platforms")).select("response_id", "fetch_day", "content")
 
 
-def token_answers(responses: DataFrame) -> DataFrame:
+def token_answers(responses: DataFrame, exact: bool = False) -> DataFrame:
     """Every landed token response, flattened, with its ``outcome``.
 
     Copies are left for the caller to drop: the flat row is far cheaper to shuffle than the body.
     """
-    metrics = [
-        f"{written_number(f'content.market_data.{path}')} as {name}"
-        for name, path in METRIC_PATHS.items()
-    ]
-    return with_content(of_feed(responses, "token"), "token").selectExpr(
+    metrics = [f"content.market_data.{path} as {name}" for name, path in METRIC_PATHS.items()]
+    return with_content(of_feed(responses, "token"), "token", exact).selectExpr(
         "response_id",
         "fetched_at",
         "fetch_day",
@@ -196,26 +204,21 @@ def token_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def token_documents(responses: DataFrame) -> DataFrame:
+def token_documents(responses: DataFrame, exact: bool = False) -> DataFrame:
     """The ``token_answers`` that carry market data."""
-    return token_answers(responses).where("outcome = 'ok'").drop("outcome")
-
-
-def as_doubles(names: Iterable[str]) -> list[str]:
-    """SQL for written numbers as unrounded doubles under the same names."""
-    return [f"try_cast({name} as double) as {name}" for name in names]
+    return token_answers(responses, exact).where("outcome = 'ok'").drop("outcome")
 
 
 def read_pool_feed(spark: SparkSession, location: str) -> DataFrame:
     """Every listed pool as a typed row, before any filter."""
-    return pool_entries(read_table(spark, location, FEED_RESPONSES)).selectExpr(
+    return pool_entries(read_table(spark, location, FEED_RESPONSES)).select(
         "response_id",
         "pos",
         "pool_id",
         "chain",
         "project",
         "symbol",
-        *as_doubles(POINT_MEASURES),
+        *POINT_MEASURES,
         "rewardtokens",
     )
 
@@ -228,7 +231,7 @@ def read_history_feed(spark: SparkSession, location: str) -> DataFrame:
         "pos",
         "pool_id",
         f"{local_timestamp('ts')} as ts",
-        *as_doubles(POINT_MEASURES),
+        *POINT_MEASURES,
     )
 
 
@@ -246,8 +249,9 @@ def read_platform_feed(spark: SparkSession, location: str) -> DataFrame:
 
 def read_token_feed(spark: SparkSession, location: str) -> DataFrame:
     """Every token market document as one flat row, with missing values left null."""
-    documents = token_documents(read_table(spark, location, FEED_RESPONSES))
-    numbers = dict(zip(TOKEN_METRICS, as_doubles(TOKEN_METRICS)))
-    numbers["market_cap_rank"] = f"{fit_number('market_cap_rank', 'bigint')} as market_cap_rank"
-    typed = documents.selectExpr("response_id", "platform", "address", "symbol", *numbers.values())
-    return typed.distinct()
+    return (
+        token_documents(read_table(spark, location, FEED_RESPONSES))
+        .select("response_id", "platform", "address", "symbol", *TOKEN_METRICS)
+        .withColumn("market_cap_rank", F.col("market_cap_rank").try_cast("bigint"))
+        .distinct()
+    )

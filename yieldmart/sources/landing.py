@@ -40,9 +40,9 @@ def landing_inventory(responses: DataFrame) -> DataFrame:
         feeds.with_content(feeds.of_feed(responses, feed), feed)
         .withColumn("records", feeds.record_count(feed))
         .drop("content")
-        for feed in feeds.BODY_SCHEMAS
+        for feed in feeds.FEEDS
     ]
-    unknown = feeds.with_fetch_day(responses).where(~F.col("feed").isin(*feeds.BODY_SCHEMAS))
+    unknown = feeds.with_fetch_day(responses).where(~F.col("feed").isin(*feeds.FEEDS))
     lines = union_all([*known, unknown.withColumn("records", F.lit(0))])
     chars, copies = F.col("chars"), F.col("count")
     return (

@@ -136,7 +136,7 @@ def track_pool_snapshots(
 
     def write_batch(batch: DataFrame, _: int) -> None:
         days = feeds.fetch_days(batch)
-        with cached(apply_rules(kept_entries(batch, settings), rules)) as checked:
+        with cached(apply_rules(kept_entries(batch, settings, exact=True), rules)) as checked:
             valid = accepted(checked).withColumns({"date_": F.col("fetch_day"), **repaired_split()})
             POOL_SNAPSHOTS.upsert(warehouse, valid)
             refused = rejected_rows({POOL_SNAPSHOTS.table: checked})
@@ -150,16 +150,7 @@ def track_token_market(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the market data of each token's most recently fetched document."""
-    documents = (
-        feeds.token_documents(responses)
-        .dropna(subset=list(TOKEN_MARKET.table.key))
-        .selectExpr(
-            *TOKEN_MARKET.table.key,
-            *TOKEN_MARKET.order,
-            "symbol",
-            *feeds.as_doubles(_MARKET_FIGURES),
-        )
-    )
+    documents = feeds.token_documents(responses).dropna(subset=list(TOKEN_MARKET.table.key))
 
     def write_batch(batch: DataFrame, _: int) -> None:
         TOKEN_MARKET.upsert(warehouse, batch)
@@ -204,11 +195,8 @@ def match_kept_series(
 
     def write_batch(batch: DataFrame, _: int) -> None:
         days = feeds.fetch_days(batch)
-        series = (
-            feeds.with_content(feeds.of_feed(batch, "history"), "history")
-            .where(feeds.is_usable("history"))
-            .withColumn("points", feeds.record_count("history"))
-        )
+        routed = feeds.route(feeds.of_feed(batch, "history"))
+        series = routed.where("outcome = 'ok'").withColumnRenamed("data_size", "points")
         writes = [
             partial(_remember, warehouse, table, rows.where("pool_id is not null"), days)
             for table, rows in ((KEPT_POOLS, kept_entries(batch, settings)), (SEEN_SERIES, series))
