@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -115,6 +116,15 @@ def test_starting_over_discards_the_rows_left_in_staging(spark, second_day, stop
     assert counts(second_day, t.STAGING) == [6, 155, 6]
 
 
+def test_a_run_does_not_resume_from_staging_emptied_by_another(spark, second_day, monkeypatch):
+    daily.run_day(spark, second_day.location, day(1), until="staging")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(daily, "stage_feeds", Mock(side_effect=OSError))
+        daily.run_day(spark, second_day.location, day(2))
+    daily.run_day(spark, second_day.location, day(1), until="staging")
+    assert counts(second_day, t.STAGING) == [6, 155, 6]
+
+
 def test_recovery_drill_and_repeated_run_match_an_undisturbed_run(spark, small_sample):
     calm = Warehouse(spark, small_sample).branch([t.FEED_RESPONSES, *t.CORE])
     for fetch_day in fetch_days(calm.read(t.FEED_RESPONSES)):

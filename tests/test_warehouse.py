@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, Tables, day
 from tests.support.compare import tuples
+from yieldmart.session import cached
 from yieldmart.sources.files import Files, Journal
 from yieldmart.sources.mutations import insert_if_absent, update_where
 from yieldmart.sources.scratch import scratch_folder
@@ -115,6 +116,20 @@ def test_a_branch_never_writes_to_its_source(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("partition_by", [None, "date_"])
+def test_an_export_may_be_a_folder_of_files(warehouse, notes, partition_by):
+    notes("a", "b").write.parquet(f"{warehouse.location}/notes.parquet", partitionBy=partition_by)
+    assert tuples(warehouse.read(NOTES)) == [(0, DAY, "a"), (0, DAY, "b")]
+
+
+def test_a_small_cache_is_written_as_one_file_and_released(spark, warehouse, notes):
+    with cached(notes(*"abcdefgh").distinct()) as rows:
+        warehouse.append(NOTES, rows)
+    assert len(warehouse.read(NOTES).inputFiles()) == 1
+    assert not rows.is_cached
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def test_a_journal_finds_its_newest_entry_and_refuses_a_second_writer(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     writer, follower = Journal(files, str(tmp_path)), Journal(files, str(tmp_path))

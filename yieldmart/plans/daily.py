@@ -75,13 +75,21 @@ def run_day(
         "marts": partial(refresh_marts, warehouse, day),
     }
     progress = warehouse.journal("_runs")
-    number, last = progress.newest()
-    stopped = resume and last and last["day"] == day.isoformat() and last["step"] != STEPS[-1]
-    first = STEPS.index(last["step"]) + 1 if stopped else 0
-    for done, name in enumerate(STEPS[first : STEPS.index(until) + 1], number):
-        log.info("%s: %s", day, name)
-        steps[name]()
-        progress.record({"day": day.isoformat(), "step": name}, after=done)
+
+    def note_done(count: int) -> None:
+        progress.record({"day": str(day), "done": STEPS[:count]}, after=progress.newest().number)
+
+    last = progress.newest().content
+    if resume and last and last["day"] == str(day) and len(last["done"]) < len(STEPS):
+        first = len(last["done"])
+    else:
+        # Staging is about to be emptied, so no run that stopped earlier may resume from it.
+        first = 0
+        note_done(first)
+    for position in range(first, STEPS.index(until) + 1):
+        log.info("%s: %s", day, STEPS[position])
+        steps[STEPS[position]]()
+        note_done(position + 1)
 
 
 def _stage_day(warehouse: Warehouse, responses: DataFrame, day: date, settings: Settings) -> None:

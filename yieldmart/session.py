@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,10 +18,14 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_RESIZE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_caching = Lock()
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -42,8 +47,20 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share. A lost executor's part is computed again."""
+    """Keep rows that several writes share. A lost executor's part is computed again.
+
+    By default Spark doesn't fit a cache's partitions to its size, and each write from it would make
+    a file per shuffle partition. That default is lifted for this cache only.
+    """
+    conf = rows.sparkSession.conf
+    with _caching:
+        usual = conf.get(_RESIZE_CACHES)
+        conf.set(_RESIZE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(_RESIZE_CACHES, usual)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
