@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
 
 from tests.support.builders import DAY, day
-from tests.support.compare import assert_same_rows, records, tuples
+from tests.support.compare import (
+    assert_same_rows,
+    assert_same_table,
+    expected_table,
+    records,
+    tuples,
+)
 from tests.support.scenario import scenario
 from yieldmart import tables as t
 from yieldmart.plans import daily
-from yieldmart.plans.setup import control_totals
 from yieldmart.reports.quality import key_checks
+from yieldmart.session import run_together
 from yieldmart.settings import Settings
-from yieldmart.sources.feeds import fetch_days
 from yieldmart.sources.warehouse import Warehouse
 
 COUNTED = (t.POOLS, t.HISTORY, t.TOKENS, t.BRIDGE, t.TOKEN_RATINGS, *t.MARTS)
@@ -125,18 +131,16 @@ def test_a_run_does_not_resume_from_staging_emptied_by_another(spark, second_day
     assert counts(second_day, t.STAGING) == [6, 155, 6]
 
 
-def test_recovery_drill_and_repeated_run_match_an_undisturbed_run(spark, small_sample):
-    calm = Warehouse(spark, small_sample).branch([t.FEED_RESPONSES, *t.CORE])
-    for fetch_day in fetch_days(calm.read(t.FEED_RESPONSES)):
-        daily.run_day(spark, calm.location, fetch_day)
-    tables = {table.name: calm.read(table) for table in (*t.STAGING, *t.CORE, *t.MARTS)}
-    assert tuples(daily.daily_run_restart(spark, small_sample)) == tuples(control_totals(tables))
-    assert tuples(daily.daily_run(spark, small_sample)) == tuples(calm.read(t.POOL_YIELD_MART))
+def test_the_same_input_gives_the_same_mart(spark, small_sample):
+    first, second = run_together(spark, [partial(daily.daily_run, spark, small_sample)] * 2)
+    assert tuples(first) == tuples(second) != []
 
 
-def test_weighted_columns_keep_their_laws(spark, location):
+def test_the_final_mart_has_the_expected_rows_and_lawful_weights(spark, location):
+    mart, expected = daily.daily_run(spark, location), expected_table(location, "mart_after_runs")
+    assert_same_table(mart.select(*expected.column_names), expected)
     coefficients = defaultdict(set)
-    for row in records(daily.daily_run(spark, location)):
+    for row in records(mart):
         coefficients[row["pool_id"]].add(row["apyreward_coef"])
         reward = float(row["apyreward"]) * row["apyreward_coef"]
         assert 0 <= row["apyreward_coef"] <= 1

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +14,26 @@ from yieldmart.expected import statement_names
 from yieldmart.plans import core
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected comparisons side by side, since on small tables they mostly plan."""
+
+    def compare(name: str, location: str) -> None:
+        assert_same_table(QUERIES[name](spark, location), expected_table(location, name))
+
+    cases = [
+        (item.callspec.params["name"], request.getfixturevalue(item.callspec.params["location"]))
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(statement_names() & set(QUERIES)))
-def test_query_matches_its_statement(spark, location, name):
-    assert_same_table(QUERIES[name](spark, location), expected_table(location, name))
+def test_query_matches_its_statement(comparisons, location, name):
+    comparisons[name, location].result()
 
 
 def test_new_names_get_ids_above_the_stored_ones(spark, location):

@@ -1,5 +1,5 @@
 WITH entries AS (
-    SELECT *, row_number() OVER (ORDER BY response_id, pos) AS id FROM {{stage_pools}}
+    FROM {{staged_entries}}
 ), snapshots AS (
     WITH stg_pools AS (FROM entries WHERE length(project) <= 40)
     SELECT * FROM {{repaired_pools}}
