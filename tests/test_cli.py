@@ -28,6 +28,8 @@ def test_a_day_from_the_landing_zone_to_a_report(spark, warehouse, tmp_path, cap
         ("unsplit", "rated"),
     ]
 
+    assert QUERIES["route_responses"](spark, warehouse.location).count() == 15
+
     main(["stream", warehouse.location, "token-market", "--landing", landing])
     assert TOKEN_MARKET.read(warehouse).count() == 6
 

@@ -108,6 +108,14 @@ def test_many_to_many_join_returns_what_a_plain_join_does(spark, many_partitions
     assert tuples(skew.many_to_many_join(left, right, ["key"])) == tuples(left.join(right, "key"))
 
 
+def test_many_to_many_join_spreads_a_large_result_of_small_inputs(spark):
+    hot = spark.range(300, numPartitions=1).selectExpr("0 as key", "id as a")
+    for other in (hot.toDF("key", "b"), spark.range(100).selectExpr("int(id) as key")):
+        joined = skew.many_to_many_join(hot, other, ["key"])
+        per_task = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == hot.join(other, "key").count() > 2 * max(per_task)
+
+
 def test_salted_join_spreads_a_hot_key_over_tasks(spark, many_partitions):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) as key", "id")
     joined = skew.salted_join(rows, spark.range(9000).toDF("key"), ["key"])

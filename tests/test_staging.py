@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.support.builders import Tables, document, entry, success
+from tests.support.builders import Tables, document, entry, point, success
 from tests.support.compare import expected_table, records, tuples
 from yieldmart import tables as t
 from yieldmart.plans import staging
@@ -76,6 +76,15 @@ def test_rounding_goes_by_the_written_digits_even_beyond_those_of_a_double(spark
     assert [row["tvlusd"] for row in rows] == [1_000_001, 2**63 - 1, 1_000_001, 1_000_001]
 
 
+def test_a_very_long_body_is_staged_whole(spark, warehouse, tmp_path):
+    tables = Tables()
+    tables.respond("pools", success([entry("busy")]))
+    tables.respond("history", success([point(0)] * 250_000), pool_id="busy")
+    responses = read_table(spark, tables.export(tmp_path / "input"), t.FEED_RESPONSES)
+    staging.stage_feeds(warehouse, responses, tables=[t.STAGED_HISTORY])
+    assert warehouse.read(t.STAGED_HISTORY).count() == 250_000
+
+
 def test_a_ratio_beyond_its_type_rejects_the_token(spark, warehouse):
     tables = Tables()
     tables.respond("pools", success([entry("p", rewardTokens=["huge", "fine"])]))

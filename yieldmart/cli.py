@@ -11,10 +11,10 @@ from yieldmart.catalog import QUERIES
 from yieldmart.plans import daily, maintenance, publish, setup
 from yieldmart.session import build_session
 from yieldmart.settings import DEFAULTS, Settings
-from yieldmart.sources.landing import read_landed, stream_landed
+from yieldmart.sources.landing import stream_landed
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.streaming import responses
-from yieldmart.tables import CORE, MARTS, QUARANTINE, STAGING
+from yieldmart.tables import CORE, STAGING
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
@@ -43,15 +43,14 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load one day's responses, rate the tokens and refresh the marts."""
-    spark = warehouse.spark
     settings = Settings(
         symbols=tuple(args.symbols),
         min_tvl_usd=args.min_tvl,
         strict=args.strict,
         revisit_old_snapshots=not args.latest_only,
     )
-    landed = read_landed(spark, args.landing) if args.landing else None
-    daily.run_day(spark, warehouse.location, args.day, landed, settings, args.until, args.resume)
+    spark, location = warehouse.spark, warehouse.location
+    daily.run_day(spark, location, args.day, args.landing, settings, args.until, args.resume)
 
 
 def _recover(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -86,7 +85,7 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """List the folders that no table uses any more."""
-    for table in (*STAGING, *CORE, *MARTS, *QUARANTINE):
+    for table in warehouse.stored_tables():
         for folder in warehouse.unused_folders(table):
             print(folder)
 

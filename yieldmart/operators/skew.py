@@ -25,41 +25,48 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    return _join(*_salt(rows, lookup, key, _hot_keys(rows, key), "_left_salt"), key, how)
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    hot = _hot_keys(rows, key) if int(str(estimated_bytes)) > SMALL_INPUT_BYTES else {}
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    rows, lookup = _salt(rows, lookup, key, hot, "_salt")
+    return rows.join(lookup, [*key, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
-    left_salts, right_salts = _hot_keys(left, key), _hot_keys(right, key)
-    left, right = _salt(left, right, key, left_salts, "_left_salt")
-    right, left = _salt(right, left, key, right_salts, "_right_salt")
-    return _join(left, right, key, "inner")
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Here small inputs can make a huge result. So their keys are sketched whatever their size, and
+    the number of tasks is fixed, where Spark would choose it by the size of the inputs.
+    """
+    left_hot, right_hot = _hot_keys(left, key), _hot_keys(right, key)
+    if not left_hot and not right_hot:
+        return left.join(right, list(key))
+    salts = ["_left_salt", "_right_salt"]
+    left, right = _salt(left, right, key, left_hot, salts[0])
+    right, left = _salt(right, left, key, right_hot, salts[1])
+    left, right = (side.repartition(_partitions(side), *key, *salts) for side in (left, right))
+    return left.join(right, [*key, *salts]).drop(*salts)
 
 
 def _salt(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    if not hot:
-        return rows, lookup
-    pairs = ", ".join(f"{key_hash}L, {salts}L" for key_hash, salts in hot.items())
-    salts = F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), F.xxhash64(*key)), F.lit(1))
+    salts_by_hash = F.create_map(*(F.lit(n).cast("bigint") for pair in hot.items() for n in pair))
+    salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*key)), F.lit(1))
     return (
         rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), salts)),
         lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 
 
-def _join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
-    return left.join(right, [*key, *salts], how).drop(*salts)
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """By the hash of each key that would fill several even shuffle partitions, their number."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimated_bytes)) <= SMALL_INPUT_BYTES:
-        return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(rows)
     total, frequent = (
         rows.select(F.xxhash64(*key).alias("key_hash"))
         .selectExpr("count(*)", f"approx_top_k(key_hash, {_KEYS_TO_SPLIT})")

@@ -23,6 +23,7 @@ from yieldmart.plans.setup import control_totals, set_up
 from yieldmart.plans.staging import empty_staging, stage_feeds
 from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources.feeds import fetch_days, fetched_on
+from yieldmart.sources.landing import read_landed
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import (
     BRIDGE,
@@ -46,7 +47,7 @@ def run_day(
     spark: SparkSession,
     location: str,
     day: date,
-    responses: DataFrame | None = None,
+    landing: str | None = None,
     settings: Settings = DEFAULTS,
     until: str = STEPS[-1],
     resume: bool = True,
@@ -57,18 +58,17 @@ def run_day(
         spark: The session to run on.
         location: The warehouse, which is set up if it is new.
         day: The fetch day to load, and the date of the run's snapshots and ratings.
-        responses: The landed responses. By default, the warehouse's own ``feed_responses``.
+        landing: The landing zone, from which the day is copied into ``feed_responses``. Without
+            one, the responses must already be in that table.
         settings: The business rules.
         until: The last of ``STEPS`` to run.
         resume: If the warehouse's last run was of this day and stopped, skip the steps that it
             finished. A day that was finished always starts over, to take in what landed since.
     """
     warehouse = Warehouse(spark, location)
-    if responses is None:
-        responses = warehouse.read(FEED_RESPONSES)
     set_up(warehouse)
     steps: dict[str, Callable[[], object]] = {
-        "staging": partial(_stage_day, warehouse, responses, day, settings),
+        "staging": partial(_stage_day, warehouse, landing, day, settings),
         **core_steps(warehouse, day, settings.revisit_old_snapshots),
         "clearing": partial(empty_staging, warehouse),
         "ratings": partial(store_ratings, warehouse, day, settings.revisit_old_snapshots),
@@ -92,10 +92,18 @@ def run_day(
         note_done(position + 1)
 
 
-def _stage_day(warehouse: Warehouse, responses: DataFrame, day: date, settings: Settings) -> None:
+def _stage_day(warehouse: Warehouse, landing: str | None, day: date, settings: Settings) -> None:
+    batch = f"fetched {day}"
+    if landing:
+        # Staging reads the request columns several times, which in JSON means the bodies too.
+        landed = fetched_on(read_landed(warehouse.spark, landing), day)
+        warehouse.append(FEED_RESPONSES, landed, batch)
+        responses = warehouse.read_labelled(FEED_RESPONSES, batch)
+    else:
+        responses = fetched_on(warehouse.read(FEED_RESPONSES), day)
     # Rows left by a stopped run would be loaded twice, and its tokens under the wrong date.
     empty_staging(warehouse)
-    stage_feeds(warehouse, fetched_on(responses, day), settings, batch=f"staging {day}")
+    stage_feeds(warehouse, responses, settings, batch=batch)
 
 
 def recover_backlog(warehouse: Warehouse) -> None:

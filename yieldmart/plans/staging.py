@@ -120,7 +120,7 @@ def check_history(responses: DataFrame, kept: DataFrame) -> DataFrame:
     """Type and check the points of the kept pools, in the order in which they were fetched.
 
     The pools are matched on the request columns alone. Bodies move only by ``response_id``, so a
-    pool that is polled all day is still parsed by all tasks, and unwanted series not at all.
+    pool that is polled all day is still spread over all tasks. Unwanted series aren't unwrapped.
     """
     requests = feeds.of_feed(responses, "history").select("response_id", "fetch_day", "pool_id")
     wanted = of_kept_pools(requests.distinct(), kept).select("response_id")
@@ -139,7 +139,8 @@ def platform_ids(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         .where(~F.col("chain").isin(list(settings.platform_overrides)))
     )
     listed = last_per_key(entries, ["fetch_day", "chain"], "pos").drop("pos")
-    overrides = F.create_map(*map(F.lit, sum(settings.platform_overrides.items(), ())))
+    fixed = settings.platform_overrides.items()
+    overrides = F.create_map(*(F.lit(text) for pair in fixed for text in pair))
     days = feeds.with_fetch_day(responses).select("fetch_day").distinct()
     return listed.union(days.select("fetch_day", F.explode(overrides)))
 
@@ -165,10 +166,8 @@ def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:
     answers = feeds.token_answers(responses, exact=True).where(F.col("outcome") != "unreadable")
     merit = f"array_position(array{tuple(_REQUEST_OUTCOMES)}, outcome)"
     best = first_per_key(answers.drop("fetched_at"), request, merit, "response_id")
-    return (
-        wanted.join(best.replace(_REQUEST_OUTCOMES, subset="outcome"), request, "left")
-        .fillna({"outcome": "unanswered"})
-    )
+    answered = best.replace(_REQUEST_OUTCOMES, subset="outcome")
+    return wanted.join(answered, request, "left").fillna({"outcome": "unanswered"})
 
 
 def check_tokens(resolved: DataFrame) -> DataFrame:

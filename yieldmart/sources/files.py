@@ -29,10 +29,10 @@ class Files:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The names in ``folder``, in order; none if it doesn't exist."""
-        listing = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
-        return sorted(status.getPath().getName() for status in listing)
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern, in order."""
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(status.getPath().toString() for status in found)
 
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""

@@ -104,6 +104,12 @@ class Warehouse:
             self._last_reads[view] = version.number, rows
         return rows
 
+    def read_labelled(self, table: Table, label: str) -> DataFrame:
+        """Only the rows that were appended under ``label``."""
+        version = self._existing(table)
+        writes = [write for write in version.writes if write.label == label]
+        return self._scan(table, version._replace(writes=writes))
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. They take the place of an earlier append with the same ``label``."""
         version = self._current(table)
@@ -177,12 +183,19 @@ class Warehouse:
         """How many writes the table's rows are spread over."""
         return len(self._current(table).writes)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written here, with its stored columns."""
+        tables = []
+        for versions in self._files.matches(f"{self.location}/*/*/_versions"):
+            *_, layer, name, _ = versions.split("/")
+            tables.append(Table(name, layer, self._current(Table(name, layer, {})).columns))
+        return tables
+
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of superseded, failed and still running writes."""
         used = {write.name for write in self._current(table).writes}
-        names = self._files.names(self._folder(table))
-        unused = [name for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
-        return [f"{self._folder(table)}/{name}" for name in unused]
+        folders = self._files.matches(f"{self._folder(table)}/{_WRITE_PREFIX}*")
+        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
 
     def journal(self, folder: str) -> Journal:
         """The journal that is kept in ``folder`` under the warehouse."""

@@ -1,7 +1,8 @@
 """Names, columns and keys of the warehouse tables.
 
 Rows flow through the layers ``raw`` (landed responses), ``stg`` (one typed batch), ``dds`` (the
-normalised core) and ``cdm`` (marts). Whatever a job cannot use goes to ``quarantine``.
+normalised core) and ``cdm`` (marts). Whatever a job cannot use goes to ``quarantine``. The
+streaming jobs declare their own tables, in the layer ``live``.
 """
 
 from __future__ import annotations
@@ -251,7 +252,6 @@ STAGING = (STAGED_POOLS, STAGED_HISTORY, STAGED_TOKENS)
 MERGED_CORE = (SYMBOLS, CHAINS, PROJECTS, POOLS, HISTORY, TOKENS, BRIDGE)
 CORE = (*MERGED_CORE, TOKEN_RATINGS)
 MARTS = (POOL_YIELD_MART, REWARD_TOKEN_MART)
-QUARANTINE = (SET_ASIDE_RESPONSES, REJECTED_ROWS, UNRESOLVED_TOKENS, RULE_VIOLATIONS)
 
 FOREIGN_KEYS = (
     ForeignKey(POOLS, "chain_id", CHAINS),
