@@ -83,6 +83,14 @@ def with_names(
     return snapshots
 
 
+def since_first_of(history: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """History without that of snapshots whose ids lie below all of ``snapshots``.
+
+    Ids rise from load to load, so for recent snapshots the scan skips nearly all files.
+    """
+    return history.where(F.col("pool_id") >= snapshots.select(F.min("id")).scalar())
+
+
 def history_by_pool(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     """History points under their pool's text id and the ``snapshot_date`` of their copy."""
     owners = snapshots.selectExpr("id as snapshot_id", "pool_id", "date_ as snapshot_date")
@@ -178,8 +186,7 @@ def add_history(warehouse: Warehouse, snapshot_day: date | None = None) -> None:
     history = warehouse.read(HISTORY)
     if snapshot_day is not None:
         snapshots = snapshots.where(F.col("date_") == snapshot_day)
-        # Ids rise from load to load, so file statistics rule out the history of earlier days.
-        history = history.where(F.col("pool_id") >= snapshots.select(F.min("id")).scalar())
+        history = since_first_of(history, snapshots)
     warehouse.insert(HISTORY, missing_points(warehouse.read(STAGED_HISTORY), snapshots, history))
 
 

@@ -16,7 +16,7 @@ from yieldmart.operators.series import (
     with_point_lags,
 )
 from yieldmart.operators.skew import salted_join
-from yieldmart.plans.core import history_by_pool
+from yieldmart.plans.core import history_by_pool, since_first_of
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import read_table, read_tables
 from yieldmart.tables import HISTORY, LAGS, POOLS, STAGED_HISTORY, STAGED_POOLS
@@ -110,7 +110,8 @@ def staged_against_stored(
 def growth_ranks(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     """The newest snapshots' change over each lag, ranked by growth among all of them."""
     run_day = highest(snapshots, "date_")
-    series = history_by_pool(history, snapshots.where(F.col("date_") == run_day))
+    current = snapshots.where(F.col("date_") == run_day)
+    series = history_by_pool(since_first_of(history, current), current)
     horizons = []
     for lag in LAGS:
         earlier = F.col(f"tvllag{lag}d")
