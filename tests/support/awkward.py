@@ -114,7 +114,8 @@ def _market(tables: Tables) -> None:
     throttled = {"status": {"error_code": 429}}
     answer("0xa", throttled, fetched_at=datetime(2024, 1, 30, 11, 59, 59, 999_999))
     answer("0xa", {**document(2.5, total_value_locked={}, error="deep"), "status": None})
-    tables.land_again()
+    for _ in range(60):
+        tables.land_again()
     answer("0xa", document(9e9), fetched_at=datetime(2024, 1, 30, 12, 10))
     answer("0xa", document(None, (None,) * 5, fully_diluted_valuation={"eur": 1}), platform="")
     answer("0xb", {"symbol": "bare"})

@@ -122,6 +122,13 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, many_partitions):
     assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) < 2000
 
 
+def test_only_large_groups_of_copies_are_reduced_before_any_shuffle(spark, many_partitions):
+    others = [*range(1, 200), 7]
+    rows = frame(spark, key=[0] * 100 + others)
+    left = tuples(skew.without_hot_copies(rows, ["key"]))
+    assert sorted(key for (key,) in left) == sorted([0, *others])
+
+
 def test_positions_and_medians_are_exact_across_partitions(spark, many_partitions):
     rng = random.Random(5)
     groups = {"large": [rng.randrange(300) for _ in range(1001)], "even": [1, 2, 9, 9], "one": [4]}

@@ -78,6 +78,8 @@ def test_all_lags_share_one_shuffle_sort_and_window(spark, sample, name):
     [
         "current_pool_yields",
         "daily_yield_index",
+        "fetch_retry_report",
+        "load_staging",
         "mart_coverage",
         "pool_churn",
         "pool_momentum",

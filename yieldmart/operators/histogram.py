@@ -123,7 +123,7 @@ def _split(values: DataFrame, wide: DataFrame, wide_count: int, by: Sequence[str
         near = salted_join(values, ranges, [*by, "cell"])
     inside = near.where("value between low and high")
     part = f"floor((value - low) / (high - low) * {_SPLIT_INTO}) / {_SPLIT_INTO}"
-    return _summarise(inside, by, f"low + {part} * (high - low)")
+    return _summarise(inside, by, f"least(low + {part} * (high - low), high)")
 
 
 def _solve(bins: DataFrame, by: Sequence[str], solver: Solver, schema: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Keeping tasks balanced when a few keys hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -25,8 +25,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    hot = _hot_keys(rows, key) if int(str(estimated_bytes)) > SMALL_INPUT_BYTES else {}
+    hot = _hot_keys(rows, key) if _is_large(rows) else {}
     if not hot:
         return rows.join(lookup, list(key), how)
     rows, lookup = _salt(rows, lookup, key, hot, "_salt")
@@ -49,6 +48,24 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) ->
     return left.join(right, [*key, *salts]).drop(*salts)
 
 
+def without_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Reduce each very large group of copies, which are the rows equal in ``key``, to one row.
+
+    Copies compress so well that a single task may be handed millions of them. All other rows stay
+    where they are, unshuffled and with their few copies.
+    """
+    hot = _hot_keys(rows, key) if _is_large(rows) else {}
+    if not hot:
+        return rows
+    is_hot = F.xxhash64(*key).isin(list(hot))
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).dropDuplicates(list(key)))
+
+
+def _is_large(rows: DataFrame) -> bool:
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimated_bytes)) > SMALL_INPUT_BYTES
+
+
 def _salt(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions.parsing import local_timestamp, numeric_text, parse_json
+from yieldmart.operators.skew import without_hot_copies
 from yieldmart.sources.warehouse import read_table
 from yieldmart.tables import FEED_RESPONSES, HORIZONS, POINT_MEASURES, TOKEN_METRICS
 
@@ -104,12 +105,12 @@ def route(responses: DataFrame) -> DataFrame:
 
     ``outcome`` is 'ok', 'fatal' (refused by the yield service), 'skipped' (an unknown token),
     'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key, and
-    ``data_size`` how many elements its data has.
+    ``data_size`` how many elements its data has. A response that landed twice may come twice.
     """
     as_object = parse_json("body", f"struct<{_VERDICT}, data: array<struct<>>>")
     as_list = parse_json("if(feed = 'platforms', body, null)", body_schema("platforms"))
     return (
-        with_fetch_day(responses)
+        without_hot_copies(with_fetch_day(responses), ["response_id"])
         .selectExpr("*", f"{as_object} as content")
         .selectExpr("*", f"{as_list} as listed")
         .selectExpr(
@@ -187,12 +188,13 @@ def platform_lists(responses: DataFrame) -> DataFrame:
 
 
 def token_answers(responses: DataFrame, exact: bool = False) -> DataFrame:
-    """Every landed token response, flattened, with its ``outcome``.
+    """Every token response, flattened, with its ``outcome``.
 
-    Copies are left for the caller to drop: the flat row is far cheaper to shuffle than the body.
+    Most copies are left for the caller to drop: a flat row is far cheaper to shuffle than a body.
     """
     metrics = [f"content.market_data.{path} as {name}" for name, path in METRIC_PATHS.items()]
-    return with_content(of_feed(responses, "token"), "token", exact).selectExpr(
+    answers = without_hot_copies(of_feed(responses, "token"), ["response_id"])
+    return with_content(answers, "token", exact).selectExpr(
         "response_id",
         "fetched_at",
         "fetch_day",

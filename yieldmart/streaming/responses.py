@@ -150,12 +150,12 @@ def track_token_market(
     responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the market data of each token's most recently fetched document."""
-    documents = feeds.token_documents(responses).dropna(subset=list(TOKEN_MARKET.table.key))
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        TOKEN_MARKET.upsert(warehouse, batch)
+        documents = feeds.token_documents(batch).dropna(subset=list(TOKEN_MARKET.table.key))
+        TOKEN_MARKET.upsert(warehouse, documents)
 
-    return start(documents, warehouse, TOKEN_MARKET.table, write_batch, every)
+    return start(responses, warehouse, TOKEN_MARKET.table, write_batch, every)
 
 
 def track_feed_health(
