@@ -38,6 +38,11 @@ def in_fold(number: int, folds: int) -> Column:
     return fold(folds).eqNullSafe(number)
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def spare_name() -> str:
     """A name for a working column that no column of the caller has."""
     return f"_{uuid.uuid4().int}"

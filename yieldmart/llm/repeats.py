@@ -44,7 +44,7 @@ from yieldmart.llm.arrays import (
     sliding,
     structs,
 )
-from yieldmart.llm.frames import corpus_table, parts_for, shuffle_partitions, spare_name
+from yieldmart.llm.frames import corpus_table, named, parts_for, shuffle_partitions, spare_name
 
 _EXCERPT_WINDOWS = 32
 _WINDOWS_AT_ONCE = 1 << 15
@@ -98,8 +98,7 @@ def cut_repeats(
     A null text is empty. Rows with the same id never cut each other, and a row without an id
     neither cuts nor is cut.
     """
-    others = docs.drop("text", "n_bytes", "spans", "kept").columns
-    carried = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in others))
+    carried = F.struct(*map(named, docs.drop("text", "n_bytes", "spans", "kept").columns))
     rest = spare_name()
     rows = docs.select(*_inputs(), carried.alias(rest))
 
@@ -116,6 +115,19 @@ def cut_repeats(
     return cut.select(f"{rest}.*", "n_bytes", "spans", "kept")
 
 
+def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
+    """The same rows and columns, with repeats cut from ``text`` and any ``n_chars`` recounted.
+
+    A text that is null, or of which nothing remains, becomes empty.
+    """
+    row = spare_name()
+    others = F.struct(*map(named, docs.drop("text").columns)).alias(row)
+    cut = cut_repeats(docs.select("doc_id", "text", others), search, whole_characters=True)
+    cut = cut.select(f"{row}.*", F.col("kept").cast("string").alias("text"))
+    recounted = cut.withColumn("n_chars", F.length("text").cast("long"))
+    return recounted.select(*map(named, docs.columns))
+
+
 def _inputs() -> list:
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return [F.col("doc_id").cast("long"), text.alias("text")]

@@ -19,6 +19,7 @@ from yieldmart.llm.arrays import (
     numbers,
     offsets_of,
     owners,
+    ranges,
     row_sums,
 )
 
@@ -43,6 +44,11 @@ class Words(NamedTuple):
         """How often each entry of the vocabulary is used."""
         return np.bincount(self.ids, minlength=len(self.vocabulary))
 
+    def rows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given texts, one after the other, and their offsets."""
+        sizes = np.diff(self.offsets)[texts]
+        return self.ids[ranges(self.offsets[texts], sizes)], offsets_of(sizes)
+
     def total(self, by_entry: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of a count given for each vocabulary entry."""
         return row_sums(by_entry[self.ids], self.offsets)
