@@ -1,7 +1,7 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
 Spark picks the words and word stems that go significantly with the toxic label. A logistic model
-then weighs their presence. No weight is negative, so harmless words cannot hide an insult.
+then weighs their uses. No weight is negative, so harmless words cannot hide an insult.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from yieldmart.sources.scratch import materialize
 THRESHOLD = 0.5
 
 _STEM_LETTERS = 5
+_USES_THAT_COUNT = 3
 _MAX_TERM_LETTERS = 64
 # The G statistic that chance alone exceeds for one term in ten thousand.
 _SIGNIFICANT = 15.1
@@ -105,12 +106,12 @@ def _terms(words: Words) -> Iterator[Words]:
     yield Words(stems, ids, offsets[words.offsets])
 
 
-def _presence(words: Words, codes: np.ndarray, size: int) -> np.ndarray:
-    """``text * size + code`` for each code, other than -1, that a text's words have."""
+def _uses(words: Words, codes: np.ndarray, size: int, most: int) -> np.ndarray:
+    """``text * size + code`` for the first ``most`` uses in a text of each code other than -1."""
     found = np.flatnonzero((codes >= 0)[words.ids])
     text = np.searchsorted(words.offsets, found, "right") - 1
     cells = np.sort(text * size + codes[words.ids[found]])
-    return cells[np.diff(cells, prepend=-1) > 0]
+    return cells[cells != np.append([-1] * most, cells)[:-most]]
 
 
 def _features(words: Words, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +119,7 @@ def _features(words: Words, terms: list[str]) -> tuple[np.ndarray, np.ndarray, n
     size, cells = len(terms) + 1, []
     for found in _terms(words):
         codes = pc.index_in(found.vocabulary, pa.array(terms, found.vocabulary.type))
-        cells.append(_presence(found, numbers(codes.fill_null(-1)), size))
+        cells.append(_uses(found, numbers(codes.fill_null(-1)), size, _USES_THAT_COUNT))
     rows, columns = np.divmod(np.sort(np.concatenate(cells)), size)
     return rows, columns, np.log1p(np.diff(words.offsets) / 1000)
 
@@ -136,7 +137,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
             for found in _terms(Words.of(batch["text"])):
                 coded = found.vocabulary.dictionary_encode()
                 size = len(coded.dictionary)
-                rows, codes = np.divmod(_presence(found, numbers(coded.indices), size), size)
+                rows, codes = np.divmod(_uses(found, numbers(coded.indices), size, 1), size)
                 texts = np.bincount(codes, minlength=size)
                 toxic = np.bincount(codes[is_toxic[rows]], minlength=size)
                 counts = {"term": coded.dictionary, "toxic": toxic, "texts": texts}
