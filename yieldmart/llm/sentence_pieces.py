@@ -1,20 +1,13 @@
-"""SentencePiece encoding and decoding, with Viterbi scores shared between words.
+"""SentencePiece encoding and decoding.
 
-No piece reaches across the mark that begins a word, so a task segments each distinct word once.
-Sorted, the words are a depth-first walk of their trie, and the forward scores of the path from the
-root are kept, so a word costs only the characters after its common prefix with the one before.
-
-A unigram model scores a path by its pieces' log-probabilities. A BPE model has only merge ranks,
-whose sum would give other ids than the model was trained on. But its result is the one path on
-which every two neighbouring pieces, merged on their own, come out as themselves (Berglund and van
-der Merwe 2023). Other transitions are given no chance, and the same search yields the model's ids.
+No piece reaches across the mark that begins a word, so a task segments each distinct word once, by
+the shared-prefix Viterbi search of ``piece_trie``, and spreads the ids over its texts.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from yieldmart.llm.arrays import (
     binaries,
+    byte_sizes,
     flat_bytes,
     lists,
     numbers,
@@ -33,13 +27,15 @@ from yieldmart.llm.arrays import (
     slices,
     structs,
 )
-from yieldmart.llm.frames import SLICE_BYTES, corpus_table, per_text, with_fields
+from yieldmart.llm.frames import corpus_table, per_text, with_fields
+from yieldmart.llm.piece_trie import MergeSegmenter, Segmenter
 from yieldmart.llm.vocabularies import read_vocabulary
-from yieldmart.llm.words import WordEncoder, byte_set
+from yieldmart.llm.words import encode_by_word
 
 MARK = "▁"
-# How far below the rarest piece a unigram model scores an unknown character.
-_UNKNOWN_PENALTY = 10.0
+
+_WORDS_REMEMBERED = 600_000
+_SLICE_BYTES = 4 << 20
 
 
 def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -61,7 +57,7 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         return encode_texts
 
     result = "ids array<int>, n_tokens long, lossless boolean"
-    return with_fields(docs, per_text(make_kernel, result))
+    return with_fields(docs, per_text(make_kernel, result, slice_bytes=_SLICE_BYTES))
 
 
 def decode(rows: DataFrame, model_file: str | None = None) -> DataFrame:
@@ -77,7 +73,7 @@ def decode(rows: DataFrame, model_file: str | None = None) -> DataFrame:
         model = PieceModel(definition.value)
         for batch in batches:
             sizes = numbers(batch.value_lengths().fill_null(0))
-            for part in slices(sizes, SLICE_BYTES):
+            for part in slices(sizes, _SLICE_BYTES):
                 ids = numbers(batch[part].flatten().fill_null(-1))
                 yield model.decode(ids, offsets_of(sizes[part])).cast(pa.binary())
 
@@ -95,31 +91,31 @@ class PieceModel:
         self._file = file = SentencePieceProcessor(model_proto=definition)
         names = file.id_to_piece(list(range(len(file))))
         self._unknown = file.unk_id()
-        self._ids, self._scores, self._byte_ids, surfaces = {}, {}, {}, []
+        ids, scores, byte_ids, surfaces = {}, {}, {}, []
         for number, name in enumerate(names):
             if file.is_byte(number):
-                self._byte_ids[int(name[1:-1], 16)] = number
+                byte_ids[int(name[1:-1], 16)] = number
                 surfaces.append(bytes([int(name[1:-1], 16)]))
             elif file.is_control(number) or file.is_unknown(number):
                 surfaces.append(file.decode([number]).encode())
             else:
-                self._ids[name], self._scores[name] = number, file.get_score(number)
+                ids[name], scores[name] = number, file.get_score(number)
                 surfaces.append(name.replace(MARK, " ").encode())
-        if any(MARK in piece.lstrip(MARK) for piece in self._ids):
+        if any(MARK in piece.lstrip(MARK) for piece in ids):
             raise ValueError("The model has pieces that reach across words")
 
         self._surfaces = pa.array(surfaces, pa.large_binary())
         adds_mark = file.normalize("a").startswith(MARK)
         self._has_added_mark = np.array([adds_mark and name[0] == MARK for name in names])
-        self._endings = {piece[start:] for piece in self._ids for start in range(len(piece))}
-        joining = set("".join(piece for piece in self._ids if len(piece) > 1))
-        self._stands_alone = byte_set(
-            byte for byte in self._byte_ids if byte < 128 and chr(byte) not in joining
-        )
-        self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        has_ranks = all(score.is_integer() for score in self._scores.values())
-        self._step = lru_cache(1 << 19)(self._bpe_step) if has_ranks else self._unigram_step
-        self._encoder = WordEncoder(self.segment)
+        self._may_lead = byte_sizes(self._surfaces) == 0
+        if MARK in ids and file.normalize(" a") == file.normalize("a"):
+            self._may_lead[ids[MARK]] = True
+        # Without byte pieces, neighbouring unknown characters share one id and must stay together.
+        self._is_cut = _safe_cuts(scores) & bool(byte_ids)
+        has_ranks = all(score.is_integer() for score in scores.values())
+        search = MergeSegmenter if has_ranks else Segmenter
+        self._segmenter = search(ids, scores, byte_ids, self._unknown)
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets in them."""
@@ -127,73 +123,39 @@ class PieceModel:
         data, offsets = flat_bytes(marked)
         first, second, third = MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        alone = self._stands_alone[data]
-        starts_word = alone | np.roll(alone, 1)
+        starts_word = np.zeros(len(data), bool)
+        starts_word[1:] = self._is_cut[_byte_pairs(data)]
         starts_word[marks[np.diff(marks, prepend=-4) > 3]] = True
-        return self._encoder(data, offsets, starts_word)
+        return encode_by_word(data, offsets, starts_word, self._ids_of)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes of each row of ids, without the space that encoding put in front."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         data, ends = flat_bytes(self._surfaces.take(ids))
+        solid = np.append(np.flatnonzero(~self._may_lead[ids]), len(ids))
+        first = np.minimum(solid[np.searchsorted(solid, offsets[:-1])], offsets[1:])
+        is_marked = np.append(self._has_added_mark[ids], False)[first] & (first < offsets[1:])
         bounds = ends[offsets]
-        is_marked = np.diff(bounds) > 0
-        first_visible = np.searchsorted(ends, bounds[:-1][is_marked], "right") - 1
-        is_marked[is_marked] = self._has_added_mark[ids[first_visible]]
-        return binaries(np.delete(data, bounds[:-1][is_marked]), bounds - offsets_of(is_marked))
-
-    def segment(self, words: list[str]) -> list[list[int]]:
-        """The ids of some distinct marked words."""
-        found, previous = {}, ""
-        # For each node from the root down: the best path's score and its last piece.
-        forward = [(0.0, "")]
-        for word in sorted(words):
-            shared = min(len(word), len(previous))
-            while not word.startswith(previous[:shared]):
-                shared = shared - 1 if shared < 64 else shared // 2
-            del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                forward.append(self._best_arrival(word, end, forward))
-            found[word], previous = self._trace_back(forward), word
-        return [found[word] for word in words]
-
-    def _best_arrival(self, word: str, end: int, forward: list) -> tuple[float, str]:
-        best = (-math.inf, word[end - 1])
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece in self._scores or start == end - 1:
-                score, before = forward[start]
-                score += self._step(before, piece)
-                if score >= best[0]:
-                    best = (score, piece)
-            elif piece not in self._endings:
-                break
-        return best
-
-    def _trace_back(self, forward: list) -> list[int]:
-        ids, end = [], len(forward) - 1
-        while end:
-            piece = forward[end][1]
-            end -= len(piece)
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            elif self._byte_ids:
-                ids.extend(self._byte_ids[byte] for byte in reversed(piece.encode()))
-            elif ids[-1:] != [self._unknown]:
-                ids.append(self._unknown)
-        return ids[::-1]
-
-    def _unigram_step(self, before: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
-
-    def _bpe_step(self, before: str, piece: str) -> float:
-        parts = list(before + piece)
-        while ranks := [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]:
-            place = ranks.index(max(ranks))
-            if ranks[place] == -math.inf:
-                break
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else -math.inf
+        skipped = ends[first] - bounds[:-1] + is_marked
+        return binaries(np.delete(data, ranges(bounds[:-1], skipped)), bounds - offsets_of(skipped))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        words = numbers(words)
+        if len(self._known) > _WORDS_REMEMBERED:
+            self._known.clear()
+        self._known.update(self._segmenter.segment(filterfalse(self._known.__contains__, words)))
+        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _safe_cuts(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether a character begins between them that no piece joins on."""
+    safe = np.arange(1 << 16) & 0xC0 != 0x80
+    safe[_byte_pairs(np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8))] = False
+    return safe
 
 
 def piece_encodings(spark: SparkSession, location: str) -> DataFrame:

@@ -134,6 +134,24 @@ class WordEncoder:
         return pa.array(found, pa.large_binary())
 
 
+def encode_by_word(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    starts_word: np.ndarray,
+    encode: Callable[[pa.Array], pa.Array],
+) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of some texts and each text's offsets, given the bytes at which words begin.
+
+    ``encode`` is asked once for the distinct words, and packs each one's ids as 32-bit integers.
+    """
+    is_cut = np.append(starts_word, True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = binaries(data, cuts).dictionary_encode()
+    ids, ends = flat_bytes(encode(words.dictionary.cast(pa.large_string())).take(words.indices))
+    return ids.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4
+
+
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A lookup table that tells whether a byte is one of ``members``."""
     table = np.zeros(256, bool)
