@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.builders import Tables
-from yieldmart.operators import skew
 from yieldmart.session import build_session
 from yieldmart.sources.warehouse import Warehouse
 
@@ -74,13 +73,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Run small inputs as large ones would be: nothing broadcast or merged, hot keys salted."""
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Run small inputs as large ones would be: with nothing broadcast and no tasks merged."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -122,11 +122,11 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, many_partitions):
     assert max(n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())) < 2000
 
 
-def test_only_large_groups_of_copies_are_reduced_before_any_shuffle(spark, many_partitions):
-    others = [*range(1, 200), 7]
-    rows = frame(spark, key=[0] * 100 + others)
-    left = tuples(skew.without_hot_copies(rows, ["key"]))
-    assert sorted(key for (key,) in left) == sorted([0, *others])
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = wide.range(20_000, numPartitions=2).selectExpr("id % 100 as key")
+    assert list(skew._hot_keys(rows, ["key"]).values()) == [20] * 100
 
 
 def test_positions_and_medians_are_exact_across_partitions(spark, many_partitions):

@@ -11,6 +11,7 @@ from tests.support.compare import expected_table, records, tuples
 from yieldmart import tables as t
 from yieldmart.plans import staging
 from yieldmart.settings import Settings
+from yieldmart.sources import feeds
 from yieldmart.sources.landing import land_responses, read_landed
 from yieldmart.sources.warehouse import Warehouse, read_table
 
@@ -123,3 +124,14 @@ def test_landed_files_give_back_every_response_unchanged(spark, location, tmp_pa
     responses = read_table(spark, location, t.FEED_RESPONSES)
     land_responses(responses, str(tmp_path))
     assert tuples(read_landed(spark, str(tmp_path)), *responses.columns) == tuples(responses)
+
+
+@pytest.mark.parametrize("reader", [feeds.route, feeds.token_answers])
+def test_a_response_is_read_once_however_often_it_landed(spark, reader):
+    tables = Tables()
+    for copies in (1000, 1, 0):
+        tables.respond("token", document(), platform="", address=str(copies))
+        for _ in range(copies):
+            tables.land_again()
+    responses = tables.frame(spark, t.FEED_RESPONSES)
+    assert tuples(reader(responses), "response_id") == [(1,), (2,), (3,)]

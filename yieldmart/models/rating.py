@@ -13,7 +13,6 @@ from yieldmart.functions import trust
 from yieldmart.models import features
 from yieldmart.operators.keyed import union_all
 from yieldmart.operators.kmeans import fit_kmeans
-from yieldmart.operators.skew import salted_join
 from yieldmart.sources.scratch import scratch_folder
 from yieldmart.sources.warehouse import read_table, read_tables
 from yieldmart.tables import RATING_COLUMNS, RATINGS, STAGED_TOKENS, TOKENS
@@ -93,7 +92,7 @@ class RatingModel:
         )
         models = self.levels.groupBy(*self.by).agg(F.expr(f"struct({arrays}) as model"))
         if self.by:
-            return salted_join(tokens, models, self.by)
+            return tokens.join(models, list(self.by))
         return tokens.withColumn("model", models.scalar())
 
 

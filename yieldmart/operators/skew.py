@@ -8,10 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An input of this size fits one task, so none of its keys is worth splitting.
-SMALL_INPUT_BYTES = 32 << 20
-# Each key beyond the hottest 64 holds under 1/64 of the rows, which adaptive execution evens out.
-_KEYS_TO_SPLIT = 64
+# The sketch tracks this many keys per shuffle partition, within the limits that Spark sets.
+_TRACKED_PER_PARTITION, _FEWEST_TRACKED, _MOST_TRACKED = 16, 10_000, 1_000_000
 
 
 def salted_join(
@@ -25,7 +23,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copies of unmatched lookup rows")
-    hot = _hot_keys(rows, key) if _is_large(rows) else {}
+    hot = _hot_keys(rows, key)
     if not hot:
         return rows.join(lookup, list(key), how)
     rows, lookup = _salt(rows, lookup, key, hot, "_salt")
@@ -35,8 +33,8 @@ def salted_join(
 def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
-    Here small inputs can make a huge result. So their keys are sketched whatever their size, and
-    the number of tasks is fixed, where Spark would choose it by the size of the inputs.
+    Here small inputs can make a huge result. So the number of tasks is fixed, where Spark would
+    choose it by the size of the inputs.
     """
     left_hot, right_hot = _hot_keys(left, key), _hot_keys(right, key)
     if not left_hot and not right_hot:
@@ -48,29 +46,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) ->
     return left.join(right, [*key, *salts]).drop(*salts)
 
 
-def without_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Reduce each very large group of copies, which are the rows equal in ``key``, to one row.
-
-    Copies compress so well that a single task may be handed millions of them. All other rows stay
-    where they are, unshuffled and with their few copies.
-    """
-    hot = _hot_keys(rows, key) if _is_large(rows) else {}
-    if not hot:
-        return rows
-    is_hot = F.xxhash64(*key).isin(list(hot))
-    return rows.where(~is_hot).unionByName(rows.where(is_hot).dropDuplicates(list(key)))
-
-
-def _is_large(rows: DataFrame) -> bool:
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimated_bytes)) > SMALL_INPUT_BYTES
-
-
 def _salt(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    salts_by_hash = F.create_map(*(F.lit(n).cast("bigint") for pair in hot.items() for n in pair))
-    salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*key)), F.lit(1))
+    salts_by_hash = F.expr(f"map({', '.join(f'{n}L' for pair in hot.items() for n in pair)})")
+    key_hash = F.xxhash64(*key)
+    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
     return (
         rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), salts)),
         lookup.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
@@ -82,11 +63,15 @@ def _partitions(rows: DataFrame) -> int:
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """By the hash of each key that would fill several even shuffle partitions, their number."""
+    """By the hash of each key that would fill several even shuffle partitions, their number.
+
+    There cannot be more such keys than partitions.
+    """
     partitions = _partitions(rows)
+    tracked = min(max(_TRACKED_PER_PARTITION * partitions, _FEWEST_TRACKED), _MOST_TRACKED)
     total, frequent = (
         rows.select(F.xxhash64(*key).alias("key_hash"))
-        .selectExpr("count(*)", f"approx_top_k(key_hash, {_KEYS_TO_SPLIT})")
+        .selectExpr("count(*)", f"approx_top_k(key_hash, {min(partitions, tracked)}, {tracked})")
         .first()
     )
     salts = {key_hash: math.ceil(count * partitions / total) for key_hash, count in frequent or []}

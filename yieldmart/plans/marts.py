@@ -36,7 +36,7 @@ def rated_snapshots(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     rating_rows = ratings.withColumnsRenamed({"id": "rating_id", "date_": "rated_on"})
     snapshots = tokens.withColumn("rew_token_id", F.col("id"))
-    return salted_join(rating_rows, snapshots, ["rew_token_id"])
+    return rating_rows.join(snapshots, "rew_token_id")
 
 
 def address_trust(tokens: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def wanted_tokens(kept: DataFrame, platforms: DataFrame) -> DataFrame:
         .groupBy("fetch_day", "chain", "address")
         .agg(F.count_distinct("pool_id").alias("pools"))
     )
-    return salted_join(tokens, platforms, ["fetch_day", "chain"], "left").fillna({"platform": ""})
+    return tokens.join(platforms, ["fetch_day", "chain"], "left").fillna({"platform": ""})
 
 
 def resolve_tokens(responses: DataFrame, wanted: DataFrame) -> DataFrame:

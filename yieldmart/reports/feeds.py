@@ -42,7 +42,7 @@ def rule_violations(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
     """
     entries = feeds.pool_entries(responses, exact=True)
     points = feeds.history_points(feeds.history_responses(responses), exact=True)
-    documents = feeds.token_documents(responses, exact=True).distinct().withColumn("pos", F.lit(0))
+    documents = feeds.token_documents(responses, exact=True).withColumn("pos", F.lit(0))
     audits = {
         "pools": (entries.where(F.col("symbol").isin(*settings.symbols)), POOL_RULES),
         "history": (points, POINT_RULES),
@@ -66,7 +66,6 @@ def token_request_attempts(responses: DataFrame) -> DataFrame:
         feeds.route(feeds.of_feed(responses, "token"))
         .select(*request, "fetched_at", "response_id", "outcome")
         .replace({"skipped": "unknown"}, subset="outcome")
-        .distinct()
     )
     answered = F.col("outcome").isin("ok", "unknown")
     answer = F.min(F.when(answered, F.struct("fetched_at", "response_id", "outcome")))

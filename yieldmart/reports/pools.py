@@ -107,7 +107,7 @@ def best_pools(weighted: DataFrame, places: int = 10) -> DataFrame:
     rivals = pools.selectExpr(*group, "pool_id as rival", "apy as rival_apy")
     not_behind = F.expr("rival_apy > apy or (rival_apy = apy and rival <= pool_id)")
     return (
-        salted_join(rivals, leaders, group)
+        rivals.join(leaders, group)
         .groupBy(*group, "place", *figures)
         .agg(F.count_if(not_behind).cast("int").alias("advertised_place"))
     )
@@ -153,7 +153,8 @@ def movements(snapshots: DataFrame) -> DataFrame:
     )
     left_on = F.nullif(F.col("next_run_day"), F.lead("date_").over(pool))
     return (
-        salted_join(snapshots.select("pool_id", "date_", "tvlusd"), runs, ["date_"])
+        snapshots.select("pool_id", "date_", "tvlusd")
+        .join(runs, "date_")
         .withColumns({"arrival": arrival, "left_on": left_on})
         .selectExpr("stack(2, date_, arrival, left_on, 'left') as (date_, movement)", "tvlusd")
         .where(F.col("date_").isNotNull())

@@ -47,7 +47,7 @@ def exposures(snapshots: DataFrame, bridge: DataFrame, tokens: DataFrame) -> Dat
     latest = last_per_key(tokens, ["contract_addr"], "date_")
     market = latest.where("mcap >= 0").selectExpr("contract_addr as rew_token_addr", "mcap")
     return (
-        salted_join(bridge, pools, ["pool_id"])
+        bridge.join(pools, "pool_id")
         .groupBy("rew_token_addr")
         .agg(
             F.count("*").alias("pools"),

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions.parsing import local_timestamp, numeric_text, parse_json
-from yieldmart.operators.skew import without_hot_copies
 from yieldmart.sources.warehouse import read_table
 from yieldmart.tables import FEED_RESPONSES, HORIZONS, POINT_MEASURES, TOKEN_METRICS
 
@@ -101,16 +100,21 @@ def with_content(responses: DataFrame, feed: str, exact: bool = False) -> DataFr
 
 
 def route(responses: DataFrame) -> DataFrame:
-    """Classify each response by the top level of its body, skipping over the data inside.
+    """One row per response, however often it landed, ``with_outcome``."""
+    return with_outcome(landed_once(responses))
+
+
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Classify each row by the top level of its body, skipping over the data inside.
 
     ``outcome`` is 'ok', 'fatal' (refused by the yield service), 'skipped' (an unknown token),
     'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key, and
-    ``data_size`` how many elements its data has. A response that landed twice may come twice.
+    ``data_size`` how many elements its data has.
     """
     as_object = parse_json("body", f"struct<{_VERDICT}, data: array<struct<>>>")
     as_list = parse_json("if(feed = 'platforms', body, null)", body_schema("platforms"))
     return (
-        without_hot_copies(with_fetch_day(responses), ["response_id"])
+        with_fetch_day(responses)
         .selectExpr("*", f"{as_object} as content")
         .selectExpr("*", f"{as_list} as listed")
         .selectExpr(
@@ -188,12 +192,9 @@ def platform_lists(responses: DataFrame) -> DataFrame:
 
 
 def token_answers(responses: DataFrame, exact: bool = False) -> DataFrame:
-    """Every token response, flattened, with its ``outcome``.
-
-    Most copies are left for the caller to drop: a flat row is far cheaper to shuffle than a body.
-    """
+    """Every token response, once and flattened, with its ``outcome``."""
     metrics = [f"content.market_data.{path} as {name}" for name, path in METRIC_PATHS.items()]
-    answers = without_hot_copies(of_feed(responses, "token"), ["response_id"])
+    answers = landed_once(of_feed(responses, "token"))
     return with_content(answers, "token", exact).selectExpr(
         "response_id",
         "fetched_at",
@@ -255,5 +256,4 @@ def read_token_feed(spark: SparkSession, location: str) -> DataFrame:
         token_documents(read_table(spark, location, FEED_RESPONSES))
         .select("response_id", "platform", "address", "symbol", *TOKEN_METRICS)
         .withColumn("market_cap_rank", F.col("market_cap_rank").try_cast("bigint"))
-        .distinct()
     )

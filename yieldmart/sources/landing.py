@@ -36,19 +36,19 @@ def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_inventory(responses: DataFrame) -> DataFrame:
     """Lines, responses, characters and records per feed and fetch day."""
+    # Copies are identical, so counting them first leaves each body to be parsed once.
+    responses = feeds.with_fetch_day(responses)
+    once = responses.groupBy("feed", "fetch_day", "response_id", "fetched_at", "body").count()
     known = [
-        feeds.with_content(feeds.of_feed(responses, feed), feed)
+        feeds.with_content(feeds.of_feed(once, feed), feed)
         .withColumn("records", feeds.record_count(feed))
         .drop("content")
         for feed in feeds.FEEDS
     ]
-    unknown = feeds.with_fetch_day(responses).where(~F.col("feed").isin(*feeds.FEEDS))
-    lines = union_all([*known, unknown.withColumn("records", F.lit(0))])
-    chars, copies = F.col("chars"), F.col("count")
+    unknown = once.where(~F.col("feed").isin(*feeds.FEEDS)).withColumn("records", F.lit(0))
+    chars, copies = F.length("body"), F.col("count")
     return (
-        lines.withColumn("chars", F.length("body"))
-        .groupBy("response_id", "feed", "fetch_day", "fetched_at", "chars", "records")
-        .count()
+        union_all([*known, unknown])
         .groupBy("feed", "fetch_day")
         .agg(
             F.sum(copies).alias("line_count"),

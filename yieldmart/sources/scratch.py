@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +23,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="yieldmart-")
-        spark.conf.set(CHECKPOINT_SETTING, shared)
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/yieldmart/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="yieldmart-")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
