@@ -6,10 +6,10 @@ import json
 
 import pytest
 
-from tests.support.builders import Tables, document, entry, point, success
+from tests.support.builders import DAY, Tables, document, entry, point, success
 from tests.support.compare import expected_table, records, tuples
 from yieldmart import tables as t
-from yieldmart.plans import staging
+from yieldmart.plans import daily, staging
 from yieldmart.settings import Settings
 from yieldmart.sources import feeds
 from yieldmart.sources.landing import land_responses, read_landed
@@ -135,3 +135,37 @@ def test_a_response_is_read_once_however_often_it_landed(spark, reader):
             tables.land_again()
     responses = tables.frame(spark, t.FEED_RESPONSES)
     assert tuples(reader(responses), "response_id") == [(1,), (2,), (3,)]
+
+
+def test_extreme_exponents_neither_fail_a_run_nor_hide_their_neighbours(spark, tmp_path):
+    written = ["1e-999999999", "0e50", "1e999999999", "-25e-1"]
+    tables = Tables()
+    tables.respond("pools", success([entry("p")]))
+    points = [point(-age, apy=apy) for age, apy in enumerate(written)]
+    tables.respond("history", success(points), pool_id="p")
+    warehouse = Warehouse(spark, tables.export(tmp_path))
+    daily.run_day(spark, warehouse.location, DAY)
+    stored = sorted(tuples(warehouse.read(t.HISTORY), "tvlusd", "apy"))
+    assert [str(apy) for _, apy in stored] == ["0.00000", "0.00000", "-2.50000"]
+    assert tuples(warehouse.read(t.REJECTED_ROWS), "reasons") == [([("apy", "out_of_range")],)]
+
+
+def test_no_tail_makes_an_invalid_body_readable(spark):
+    # These corruptions are made up to close or continue whatever a body might be wrapped in.
+    tails = ['],"x":[1', '],"closed":true}<html>', ",null]}", ',{"status":"x"}],"x":[1', ",1", "}"]
+    bodies = {
+        "pools": success([entry("p")]),
+        "history": success([point(0)]),
+        "platforms": [{"id": "alpha", "name": "Alpha"}],
+        "token": document(),
+    }
+    tables = Tables()
+    for tail in [" \n", *tails]:
+        for feed, body in bodies.items():
+            tables.respond(feed, json.dumps(body) + tail)
+    responses = tables.frame(spark, t.FEED_RESPONSES)
+    routed = sorted(tuples(feeds.route(responses), "response_id", "outcome"))
+    assert [outcome for _, outcome in routed] == ["ok"] * 4 + ["unreadable"] * 4 * len(tails)
+    for number, feed in enumerate(bodies, 1):
+        read = feeds.with_content(feeds.of_feed(responses, feed), feed, exact=True)
+        assert tuples(read.where("content is not null").select("response_id")) == [(number,)]

@@ -5,6 +5,11 @@ These functions take and return Spark SQL text, so that they compose in ``select
 
 from __future__ import annotations
 
+import re
+import uuid
+
+# No text can know this, so none can end the envelope that it is parsed in.
+_SEAL = f"seal{uuid.uuid4().hex}"
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -22,7 +27,8 @@ def parse_json(text: str, schema: str, exact: bool = False) -> str:
     """Parse ``text`` as ``schema``; null unless it is exactly one valid JSON value of that kind.
 
     ``from_json`` alone accepts text after the value and returns the readable start of a cut one,
-    so the text is parsed inside an envelope that has to close.
+    so the text is parsed as the first of two list items, of which the second has to be a seal. The
+    seal is held by the schema's first field, which must be a string.
 
     Two kinds of text are read through a variant, which is slower. For one element of
     the wrong type ``from_json`` drops a whole array, where a variant nulls only that element. And
@@ -32,8 +38,12 @@ def parse_json(text: str, schema: str, exact: bool = False) -> str:
     The result is a generator of exactly one row. The optimizer cannot copy a generator into the
     filters above it, so each text is parsed once.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    shape = f"'struct<items: array<{schema}>, closed: boolean, misfit: string>'"
+    is_list, field = re.match(r"(array<)?struct<\s*(\w+): string", schema).groups()
+    seal, sealed = f'{{"{field}":"{_SEAL}"}}', f"get(items, 1).{field}"
+    if is_list:
+        seal, sealed = f"[{seal}]", f"get({sealed}, 0)"
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""
+    shape = f"'struct<{_SEAL}: array<{schema}>, misfit: string>'"
     as_variant = f"try_variant_get(try_parse_json({envelope}), '$', {shape})"
     parsed = f"""transform(
         array(from_json({envelope}, {shape}, {_STRICT_JSON})),
@@ -41,8 +51,8 @@ def parse_json(text: str, schema: str, exact: bool = False) -> str:
     )[0]"""
     if exact:
         parsed = f"coalesce(if({text} rlike r'{_SIXTEEN_DIGITS}', {as_variant}, null), {parsed})"
-    only_item = "if(whole.closed and size(whole.items) = 1, whole.items[0], null)"
-    return f"explode(transform(array({parsed}), whole -> {only_item}))"
+    only_item = f"if({sealed} = '{_SEAL}', items[0], null)"
+    return f"explode(transform(array(({parsed}).{_SEAL}), items -> {only_item}))"
 
 
 def numeric_text(text: str) -> str:
@@ -54,6 +64,9 @@ def fit_number(digits: str, kind: str) -> str:
     """Round written digits half away from zero into a numeric type; null if they don't fit."""
     if kind == "float":
         return f"nullif(nullif(try_cast({digits} as float), float('inf')), float('-inf'))"
+    # An extreme exponent makes the exact cast throw, so the size is first judged as a double.
+    size = f"abs(try_cast({digits} as double))"
+    digits = f"case when {size} < 1e-20 then '0' when {size} < 1e20 then {digits} end"
     if kind in ("smallint", "int", "bigint"):
         digits = f"try_cast({digits} as decimal(38,0))"
     return f"try_cast({digits} as {kind})"
