@@ -31,7 +31,7 @@ def test_a_day_from_the_landing_zone_to_a_report(spark, warehouse, tmp_path, cap
     assert QUERIES["route_responses"](spark, warehouse.location).count() == 15
 
     main(["stream", warehouse.location, "token-market", "--landing", landing])
-    assert TOKEN_MARKET.read(warehouse).count() == 6
+    assert warehouse.read(TOKEN_MARKET).count() == 6
 
     main(["unused", warehouse.location])
     assert sum("/stg/" in folder for folder in capsys.readouterr().out.split()) == 3

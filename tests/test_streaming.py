@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,13 +18,6 @@ from yieldmart.plans.marts import address_trust
 from yieldmart.sources.warehouse import read_table, read_tables
 from yieldmart.streaming import history, ratings, responses, sinks
 from yieldmart.streaming.replay import replay
-from yieldmart.streaming.sinks import LiveTable
-
-
-@pytest.fixture(autouse=True)
-def frequent_merges(monkeypatch):
-    """Merge appends as a long-running job would, although the tests have only a few batches."""
-    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
 
 
 @pytest.fixture
@@ -67,7 +62,7 @@ def without_arrival(job):
 
 
 def assert_matches(warehouse, target, location, statement):
-    rows = target.read(warehouse) if isinstance(target, LiveTable) else warehouse.read(target)
+    rows = warehouse.read(target)
     expected = expected_table(location, statement)
     assert_same_table(rows.select(*expected.column_names), expected)
 
@@ -131,10 +126,17 @@ def test_streamed_centres_are_as_good_as_a_fit_on_everything(spark, location):
         assert error <= least_error(values, 5) + 0.001 * squared_error(values)
 
 
-def test_a_live_table_merges_its_appends(spark, warehouse):
-    table = t.Table("live", "live", {"key": "bigint", "n": "bigint"}, key=("key",))
-    live = LiveTable(table, order=("n",))
-    for n in (1, 5, 3, 2, 4):
-        live.upsert(warehouse, spark.sql(f"values (0, {n}), ({n}, {n})").toDF("key", "n"))
-    assert tuples(live.read(warehouse)) == [(0, 5), *((n, n) for n in range(1, 6))]
-    assert warehouse.folder_count(table) == 2
+def test_an_upsert_neither_reads_nor_writes_untouched_partitions(spark, warehouse):
+    columns, by_tens = {"key": "bigint", "n": "bigint"}, t.Partitioning("tens", "key div 10")
+    table = t.Table("live", "live", columns, key=("key",), partitioning=by_tens)
+    warehouse.create([table])
+    sinks.upsert(warehouse, table, spark.sql("values (1, 5), (2, 1), (11, 1)").toDF(*columns), "n")
+
+    (untouched,) = Path(urlparse(warehouse.location).path).glob("live/live/*/tens=1/*.parquet")
+    content = untouched.read_bytes()
+    untouched.write_bytes(b"made unreadable for this test")
+    sinks.upsert(warehouse, table, spark.sql("values (1, 3), (2, 4), (3, 1)").toDF(*columns), "n")
+    untouched.write_bytes(content)
+
+    assert sorted(tuples(warehouse.read(table))) == [(1, 5), (2, 4), (3, 1), (11, 1)]
+    assert [folder.rpartition("/")[2] for folder in warehouse.unused_folders(table)] == ["tens=0"]

@@ -14,10 +14,10 @@ from yieldmart.sources.files import Files, Journal
 from yieldmart.sources.mutations import insert_if_absent, update_where
 from yieldmart.sources.scratch import scratch_folder
 from yieldmart.sources.warehouse import Warehouse
-from yieldmart.tables import CHAINS, Table
+from yieldmart.tables import BY_DAY, CHAINS, Table
 
 NOTES = Table(
-    "notes", "dds", {"id": "bigint", "date_": "date", "text": "string"}, ("text",), (), "date_"
+    "notes", "dds", {"id": "bigint", "date_": "date", "text": "string"}, ("text",), (), BY_DAY
 )
 
 

@@ -21,7 +21,7 @@ from yieldmart.operators.series import by_day, daily_series, day_bits, day_is_ne
 from yieldmart.operators.validation import Rule, accepted, apply_rules, rejected
 from yieldmart.session import run_together
 from yieldmart.sources.mutations import insert_if_absent, update_where
-from yieldmart.sources.warehouse import Warehouse
+from yieldmart.sources.warehouse import Warehouse, by_partition
 from yieldmart.tables import (
     BRIDGE,
     CHAINS,
@@ -187,7 +187,8 @@ def add_history(warehouse: Warehouse, snapshot_day: date | None = None) -> None:
     if snapshot_day is not None:
         snapshots = snapshots.where(F.col("date_") == snapshot_day)
         history = since_first_of(history, snapshots)
-    warehouse.insert(HISTORY, missing_points(warehouse.read(STAGED_HISTORY), snapshots, history))
+    missing = missing_points(warehouse.read(STAGED_HISTORY), snapshots, history)
+    warehouse.insert(HISTORY, by_partition(HISTORY, missing))
 
 
 def add_reward_pairs(warehouse: Warehouse) -> None:

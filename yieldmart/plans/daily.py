@@ -98,9 +98,7 @@ def _stage_day(warehouse: Warehouse, landing: str | None, day: date, settings: S
         # Staging reads the request columns several times, which in JSON means the bodies too.
         landed = fetched_on(read_landed(warehouse.spark, landing), day)
         warehouse.append(FEED_RESPONSES, landed, batch)
-        responses = warehouse.read_labelled(FEED_RESPONSES, batch)
-    else:
-        responses = fetched_on(warehouse.read(FEED_RESPONSES), day)
+    responses = warehouse.read_partitions(FEED_RESPONSES, [day])
     # Rows left by a stopped run would be loaded twice, and its tokens under the wrong date.
     empty_staging(warehouse)
     stage_feeds(warehouse, responses, settings, batch=batch)

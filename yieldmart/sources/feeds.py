@@ -108,8 +108,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     """Classify each row by the top level of its body, skipping over the data inside.
 
     ``outcome`` is 'ok', 'fatal' (refused by the yield service), 'skipped' (an unknown token),
-    'throttled' or 'unreadable'. ``has_error`` tells whether the body has an error key, and
-    ``data_size`` how many elements its data has.
+    'throttled' or 'unreadable'. ``data_size`` is the number of elements of its data.
     """
     as_object = parse_json("body", f"struct<{_VERDICT}, data: array<struct<>>>")
     as_list = parse_json("if(feed = 'platforms', body, null)", body_schema("platforms"))
@@ -120,7 +119,6 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .selectExpr(
             "* except (content, listed)",
             f"if(listed is not null, 'ok', {_OUTCOME}) as outcome",
-            "content.error is not null as has_error",
             "coalesce(array_size(content.data), 0) as data_size",
         )
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.operators.keyed import absent_rows
+from yieldmart.session import cached
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import Table
 
@@ -37,3 +38,24 @@ def update_where(
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
         warehouse.replace(table, stored.withColumns(updates))
+
+
+def partitions_of(table: Table, rows: DataFrame) -> list:
+    """The partitions of the table that some rows fall into."""
+    return [value for (value,) in rows.selectExpr(table.partitioning.sql).distinct().collect()]
+
+
+def merge_into(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Replace the partitions that ``rows`` fall into by ``merge(their stored rows, rows)``.
+
+    All other partitions are neither read nor written.
+    """
+    with cached(rows) as arrived:
+        if touched := partitions_of(table, arrived):
+            stored = warehouse.read_partitions(table, touched)
+            warehouse.replace_partitions(table, touched, merge(stored, arrived))

@@ -4,7 +4,7 @@ Spark's overwrite deletes a Parquet folder before writing it, and an append that
 committing leaves part of its files behind. A restartable run can afford neither. So every write
 goes to a new folder, and counts only once a small version file lists it::
 
-    <location>/<layer>/<table>/write=<uuid>/...parquet
+    <location>/<layer>/<table>/write=<uuid>/[<partition>/]...parquet
     <location>/<layer>/<table>/_versions/0000000007.json
 
 Nothing is ever deleted here, so a DataFrame keeps showing the version it was read from;
@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.operators.keyed import id_above, union_all
@@ -33,17 +33,17 @@ _WRITE_PREFIX = "write="
 
 
 class _Write(NamedTuple):
-    """A folder of rows.
+    """A folder of rows: one partition of a write, or else a whole write or export.
 
-    ``parent`` is set if it lies outside the table's own folder. Its rows of ``replaced_days`` no
-    longer count. ``merges`` is how often its rows have been through ``merge_recent``.
+    ``parent`` is set if it lies outside the table's own folder. An export's rows of the
+    ``replaced`` partitions no longer count.
     """
 
     name: str
     parent: str | None = None
     label: str | None = None
-    replaced_days: Sequence[str] = ()
-    merges: int = 0
+    partition: str | None = None
+    replaced: Sequence[str] = ()
 
 
 class _Version(NamedTuple):
@@ -104,22 +104,26 @@ class Warehouse:
             self._last_reads[view] = version.number, rows
         return rows
 
-    def read_labelled(self, table: Table, label: str) -> DataFrame:
-        """Only the rows that were appended under ``label``."""
-        version = self._existing(table)
-        writes = [write for write in version.writes if write.label == label]
-        return self._scan(table, version._replace(writes=writes))
+    def read_partitions(self, table: Table, partitions: Sequence) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        version, wanted = self._existing(table), {None, *map(str, partitions)}
+        writes = [write for write in version.writes if write.partition in wanted]
+        rows = self._scan(table, version._replace(writes=writes))
+        return rows.where(F.expr(table.partitioning.sql).isin(list(partitions)))
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. They take the place of an earlier append with the same ``label``."""
         version = self._current(table)
         kept = [w for w in version.writes if label is None or w.label != label]
-        self._publish(table, version, [*kept, self._write(table, rows, label)])
+        self._publish(table, version, [*kept, *self._write(table, rows, label)])
+
+    def insert(self, table: Table, rows: DataFrame, place: Column | None = None) -> None:
+        """Add rows under new ids, which rise from write to write.
 
-    def insert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows under new ids, which rise with the order of the rows and from write to write."""
+        Within a write they rise with ``place``, a unique number from 0, or else with the rows.
+        """
         version = self._current(table)
-        self._insert(table, version, version.writes, rows)
+        self._insert(table, version, version.writes, rows, place)
 
     def last_id(self, table: Table) -> int:
         """An id above which all are free.
@@ -140,17 +144,24 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its only rows."""
-        self._publish(table, self._current(table), [self._write(table, rows)])
-
-    def replace_day(self, table: Table, day: date, rows: DataFrame) -> None:
-        """Insert ``rows``, dated ``day``, in place of all stored rows of that day."""
-        version, label = self._current(table), f"day {day}"
-        kept = [
-            w if (w.label or "").startswith("day ") else _without_day(w, day)
-            for w in version.writes
-            if w.label != label
-        ]
-        self._insert(table, version, kept, rows.withColumn(table.day_column, F.lit(day)), label)
+        self._publish(table, self._current(table), self._write(table, rows))
+
+    def replace_partitions(self, table: Table, partitions: Sequence, rows: DataFrame) -> None:
+        """Drop all stored rows of some partitions and add ``rows``, in one step."""
+        version = self._current(table)
+        kept = _without(version.writes, partitions)
+        self._publish(table, version, [*kept, *self._write(table, by_partition(table, rows))])
+
+    def replace_day(
+        self, table: Table, day: date, rows: DataFrame, spared: DataFrame | None = None
+    ) -> None:
+        """Insert ``rows``, dated ``day``, in place of that day's stored rows but the ``spared``."""
+        version = self._current(table)
+        dated = rows.withColumn(table.partitioning.column, F.lit(day))
+        kept = _without(version.writes, [day])
+        if spared is not None:
+            kept += self._write(table, spared)
+        self._insert(table, version, kept, dated)
 
     def truncate(self, table: Table) -> None:
         """Empty the table and keep its columns."""
@@ -158,30 +169,11 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder of well-sized files, with the same rows."""
-        partitioning = [table.day_column] if table.day_column else []
-        self.replace(table, self.read(table).hint("rebalance", *partitioning))
-
-    def merge_recent(
-        self, table: Table, count: int, reduce: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Rewrite every ``count`` appends of like age as one, passing their rows to ``reduce``.
-
-        Called after each append, this keeps both the number of folders and the number of times
-        that a row is rewritten logarithmic. The newest append is spared, so it keeps its label.
-        """
-        while True:
-            version = self._current(table)
-            older, recent = version.writes[: -count - 1], version.writes[-count - 1 : -1]
-            if len(recent) < count or recent[0].merges != recent[-1].merges:
-                return
-            rows = self._scan(table, version._replace(writes=recent))
-            merged = self._write(table, reduce(rows) if reduce else rows)
-            merged = merged._replace(merges=recent[0].merges + 1)
-            self._publish(table, version, [*older, merged, version.writes[-1]], version.last_id)
+        self.replace(table, by_partition(table, self.read(table)))
 
     def folder_count(self, table: Table) -> int:
         """How many writes the table's rows are spread over."""
-        return len(self._current(table).writes)
+        return len({write.name.partition("/")[0] for write in self._current(table).writes})
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been written here, with its stored columns."""
@@ -192,10 +184,13 @@ class Warehouse:
         return tables
 
     def unused_folders(self, table: Table) -> list[str]:
-        """The folders of superseded, failed and still running writes."""
-        used = {write.name for write in self._current(table).writes}
-        folders = self._files.matches(f"{self._folder(table)}/{_WRITE_PREFIX}*")
-        return [folder for folder in folders if folder.rpartition("/")[2] not in used]
+        """The folders of superseded, failed and still running writes and partitions."""
+        used = {f"{self._folder(table)}/{write.name}" for write in self._current(table).writes}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        folders = []
+        for write in self._files.matches(f"{self._folder(table)}/{_WRITE_PREFIX}*"):
+            folders += self._files.matches(f"{write}/*=*") if write in partly_used else [write]
+        return [folder for folder in folders if folder not in used]
 
     def journal(self, folder: str) -> Journal:
         """The journal that is kept in ``folder`` under the warehouse."""
@@ -233,14 +228,13 @@ class Warehouse:
         scans = defaultdict(list)
         for write in version.writes:
             parent = write.parent or self._folder(table)
-            scans[parent, tuple(write.replaced_days)].append(write.name)
+            scans[parent, tuple(write.replaced)].append(write.name)
         parts = []
-        for (parent, replaced_days), names in scans.items():
+        for (parent, replaced), names in scans.items():
             reader = self.spark.read.schema(ddl(columns)).option("basePath", parent)
             rows = reader.parquet(*(f"{parent}/{name}" for name in names)).selectExpr(*columns)
-            if replaced_days:
-                days = [date.fromisoformat(day) for day in replaced_days]
-                rows = rows.where(~F.col(table.day_column).isin(days))
+            if replaced:
+                rows = rows.where(~F.expr(table.partitioning.sql).cast("string").isin(*replaced))
             parts.append(rows)
         return union_all(parts)
 
@@ -250,21 +244,27 @@ class Warehouse:
         previous: _Version,
         kept: list[_Write],
         rows: DataFrame,
-        label: str | None = None,
+        place: Column | None = None,
     ) -> None:
         last_id = self.last_id(table)
         given = Observation()
-        numbered = rows.withColumn("id", id_above(last_id)).observe(given, F.expr("max(id) as id"))
-        write = self._write(table, numbered, label)
+        ids = id_above(last_id) if place is None else place + (last_id + 1)
+        numbered = rows.withColumn("id", ids).observe(given, F.expr("max(id) as id"))
+        writes = self._write(table, numbered)
         new_id = given.get["id"]
-        self._publish(table, previous, [*kept, write] if new_id else kept, new_id or last_id)
+        self._publish(table, previous, [*kept, *writes] if new_id else kept, new_id or last_id)
 
-    def _write(self, table: Table, rows: DataFrame, label: str | None = None) -> _Write:
+    def _write(self, table: Table, rows: DataFrame, label: str | None = None) -> list[_Write]:
         name = f"{_WRITE_PREFIX}w{uuid.uuid4().hex}"
-        _conform(table, rows).write.parquet(
-            f"{self._folder(table)}/{name}", partitionBy=table.day_column
-        )
-        return _Write(name, label=label)
+        folder = f"{self._folder(table)}/{name}"
+        rows, layout = _conform(table, rows), table.partitioning
+        if layout is None:
+            rows.write.parquet(folder)
+            return [_Write(name, label=label)]
+        rows = rows.withColumn(layout.column, F.expr(layout.sql))
+        rows.write.parquet(folder, partitionBy=[layout.column, *layout.within])
+        values = (path.rpartition("=")[2] for path in self._files.matches(f"{folder}/*=*"))
+        return [_Write(f"{name}/{layout.column}={v}", label=label, partition=v) for v in values]
 
     def _publish(
         self, table: Table, previous: _Version, writes: list[_Write], last_id: int | None = None
@@ -274,8 +274,21 @@ class Warehouse:
         self._versions(table).record(version, after=previous.number)
 
 
-def _without_day(write: _Write, day: date) -> _Write:
-    return write._replace(replaced_days=sorted({*write.replaced_days, day.isoformat()}))
+def by_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring the rows of each partition together in tasks that write well-sized files."""
+    if table.partitioning is None:
+        return rows.hint("rebalance")
+    column = table.partitioning.column
+    return rows.withColumn(column, F.expr(table.partitioning.sql)).hint("rebalance", column)
+
+
+def _without(writes: list[_Write], partitions: Sequence) -> list[_Write]:
+    gone = set(map(str, partitions))
+    return [
+        write if write.partition else write._replace(replaced=sorted({*write.replaced, *gone}))
+        for write in writes
+        if write.partition not in gone
+    ]
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:

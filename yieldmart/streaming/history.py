@@ -19,10 +19,19 @@ from yieldmart.operators.series import (
     days_held,
 )
 from yieldmart.session import cached
+from yieldmart.sources.mutations import merge_into, partitions_of
 from yieldmart.sources.warehouse import Warehouse, read_table
 from yieldmart.streaming.replay import replay
-from yieldmart.streaming.sinks import LiveTable, append_batch, start
-from yieldmart.tables import LAG_COLUMNS, LAGS, PERCENT, POINT_MEASURES, STAGED_HISTORY, Table
+from yieldmart.streaming.sinks import append_batch, start
+from yieldmart.tables import (
+    LAG_COLUMNS,
+    LAGS,
+    PERCENT,
+    POINT_MEASURES,
+    STAGED_HISTORY,
+    Table,
+    key_buckets,
+)
 
 DAILY_HISTORY = Table(
     "live_pool_history",
@@ -30,12 +39,13 @@ DAILY_HISTORY = Table(
     {"pool_id": "string", "date_": "date", "source_id": "bigint", **POINT_MEASURES},
     key=("pool_id", "date_"),
 )
-# The days that each batch added, as bitmaps, so that no batch has to read the history itself.
-DAYS_ADDED = Table(
+# The days that are stored, as bitmaps, so that no batch has to read the history itself.
+DAYS_HELD = Table(
     "live_pool_days",
     "live",
     {"pool_id": "string", "word": "int", "bits": "bigint", "batch_id": "bigint"},
     key=("pool_id", "word"),
+    partitioning=key_buckets("pool_id"),
 )
 
 # What a pool's row must remember to take in late points: its days, and the points within reach of
@@ -43,25 +53,22 @@ DAYS_ADDED = Table(
 _MEMORY = {
     "days": "array<date>",
     "recent": f"array<struct<date_: date, precedence: bigint, tvlusd: bigint, apy: {PERCENT}>>",
-    "batch_id": "bigint",
 }
-CURRENT_LAGS = LiveTable(
-    Table(
-        "live_pool_lags",
-        "live",
-        {
-            "pool_id": "string",
-            "points": "bigint",
-            "date_": "date",
-            "tvlusd": "bigint",
-            "apy": PERCENT,
-            **LAG_COLUMNS,
-            **_MEMORY,
-        },
-        key=("pool_id",),
-        nullable=tuple(LAG_COLUMNS),
-    ),
-    order=("batch_id",),
+CURRENT_LAGS = Table(
+    "live_pool_lags",
+    "live",
+    {
+        "pool_id": "string",
+        "points": "bigint",
+        "date_": "date",
+        "tvlusd": "bigint",
+        "apy": PERCENT,
+        **LAG_COLUMNS,
+        **_MEMORY,
+    },
+    key=("pool_id",),
+    nullable=tuple(LAG_COLUMNS),
+    partitioning=key_buckets("pool_id"),
 )
 
 
@@ -69,42 +76,47 @@ def ingest_history(
     points: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add each pool's days as they first arrive, however old, and ignore later revisions."""
-    warehouse.create([DAYS_ADDED])
+    warehouse.create([DAYS_HELD])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = warehouse.read(DAYS_ADDED).where(F.col("batch_id") < batch_id)
-        held = days_held(_combine_days(earlier), "pool_id")
-        new = daily_series(batch).join(held, "pool_id", "left").where(day_is_new())
-        rows = new.withColumnRenamed("id", "source_id").withColumns(repaired_split())
-        with cached(rows.select(*DAILY_HISTORY.columns)) as added:
+        stored = warehouse.read_partitions(DAYS_HELD, partitions_of(DAYS_HELD, batch))
+        # The days are written last, so a replayed batch that finds its own has nothing left to do.
+        if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        own = stored.join(batch.select("pool_id").distinct(), "pool_id", "left_semi")
+        held = daily_series(batch).join(days_held(own, "pool_id"), "pool_id", "left")
+        new = held.where(day_is_new()).withColumnRenamed("id", "source_id")
+        with cached(new.withColumns(repaired_split()).select(*DAILY_HISTORY.columns)) as added:
             append_batch(warehouse, DAILY_HISTORY, added, batch_id)
             days = day_bits(added, "pool_id").withColumn("batch_id", F.lit(batch_id))
-            append_batch(warehouse, DAYS_ADDED, days, batch_id, _combine_days)
+            merge_into(warehouse, DAYS_HELD, days, _combine_days)
 
     return start(points, warehouse, DAILY_HISTORY, write_batch, every)
 
 
-def _combine_days(days: DataFrame) -> DataFrame:
-    words = days.groupBy(*DAYS_ADDED.key)
+def _combine_days(stored: DataFrame, added: DataFrame) -> DataFrame:
+    words = stored.unionByName(added).groupBy(*DAYS_HELD.key)
     return words.agg(F.bit_or("bits").alias("bits"), F.max("batch_id").alias("batch_id"))
 
 
 def track_lags(points: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each pool's newest point and its lags, rewriting only the pools in the batch."""
+    """Keep each pool's newest point and its lags, rewriting only the buckets of a batch's pools."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, _: int) -> None:
         point = F.struct("date_", F.bitwise_not("id").alias("precedence"), "tvlusd", "apy")
         arrived = daily_series(batch).groupBy("pool_id").agg(F.collect_list(point).alias("arrived"))
-        held = CURRENT_LAGS.read(warehouse, batch.select("pool_id").distinct())
-        merged = arrived.join(held, "pool_id", "left").select(
-            "pool_id",
-            F.array_union(_or_empty("days"), "arrived.date_").alias("days"),
-            _newest_points(F.concat(_or_empty("recent"), "arrived")).alias("recent"),
-            F.lit(batch_id).alias("batch_id"),
-        )
-        CURRENT_LAGS.upsert(warehouse, merged.withColumns(_current_figures()))
+        merge_into(warehouse, CURRENT_LAGS, arrived, _take_in_points)
+
+    return start(points, warehouse, CURRENT_LAGS, write_batch, every)
+
 
-    return start(points, warehouse, CURRENT_LAGS.table, write_batch, every)
+def _take_in_points(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    merged = stored.join(arrived, "pool_id", "full").select(
+        "pool_id",
+        F.array_union(_or_empty("days"), _or_empty("arrived.date_")).alias("days"),
+        _newest_points(F.concat(_or_empty("recent"), _or_empty("arrived"))).alias("recent"),
+    )
+    return merged.withColumns(_current_figures())
 
 
 def _or_empty(array: str) -> Column:
@@ -143,4 +155,4 @@ def stream_history_ingest(spark: SparkSession, location: str) -> DataFrame:
 def stream_history_lags(spark: SparkSession, location: str) -> DataFrame:
     """Each pool's newest point and its lags after streaming all staged points."""
     points = read_table(spark, location, STAGED_HISTORY)
-    return CURRENT_LAGS.read(replay(points, "id", track_lags)).drop(*_MEMORY)
+    return replay(points, "id", track_lags).read(CURRENT_LAGS).drop(*_MEMORY)

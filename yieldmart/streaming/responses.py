@@ -1,9 +1,12 @@
-"""Streaming jobs over raw responses. Their tables don't depend on arrival order or batching."""
+"""Streaming jobs over raw responses. Their tables don't depend on arrival order or batching.
+
+What a job must remember of earlier batches is in Spark's keyed state, so a batch costs only its own
+rows. A response counts however late it lands, so no watermark ever clears that state.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,117 +14,81 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmart.functions.yields import repaired_split
-from yieldmart.operators.keyed import absent_rows, first_per_key
+from yieldmart.operators.keyed import first_per_key
 from yieldmart.operators.validation import accepted, apply_rules
 from yieldmart.plans.core import PROJECT
-from yieldmart.plans.staging import POOL_RULES, kept_entries, of_kept_pools, rejected_rows
-from yieldmart.session import cached, run_together
+from yieldmart.plans.staging import POOL_RULES, kept_entries, rejected_rows
+from yieldmart.session import cached
 from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources import feeds
 from yieldmart.sources.warehouse import Warehouse, read_table
 from yieldmart.streaming.replay import StreamingJob, replay
-from yieldmart.streaming.sinks import LiveTable, append_batch, start
-from yieldmart.tables import FEED_RESPONSES, POOL_MEASURES, REJECTED_ROWS, Table
+from yieldmart.streaming.sinks import append_batch, start, upsert
+from yieldmart.tables import (
+    BY_DAY,
+    FEED_RESPONSES,
+    POOL_MEASURES,
+    REJECTED_ROWS,
+    Partitioning,
+    Table,
+    key_buckets,
+)
 
 _VERDICTS = ("ok", "throttled", "failed")
 _MARKET_FIGURES = ("mcap", "price_change_24h", "price_change_200d")
+_ORIGIN = {"response_id": "bigint", "pos": "int"}
+# The series of a pool that is polled all day are spread over this many keys of the state.
+_SALTS = 8
 
-POOL_SNAPSHOTS = LiveTable(
-    Table(
-        "live_pool_snapshots",
-        "live",
-        {
-            "pool_id": "string",
-            "date_": "date",
-            "chain": "string",
-            "project": "string",
-            "symbol": "string",
-            **POOL_MEASURES,
-            "response_id": "bigint",
-            "pos": "int",
-        },
-        key=("pool_id", "date_"),
-        day_column="date_",
-    ),
-    order=("response_id", "pos"),
-    pick=first_per_key,
-)
-REJECTED_ENTRIES = replace(
-    REJECTED_ROWS, name="rejected_live_entries", key=("record",), day_column="date_"
-)
-
-TOKEN_MARKET = LiveTable(
-    Table(
-        "live_token_market",
-        "live",
-        {
-            "platform": "string",
-            "address": "string",
-            "response_id": "bigint",
-            "fetched_at": "timestamp_ntz",
-            "symbol": "string",
-            **dict.fromkeys(_MARKET_FIGURES, "double"),
-        },
-        key=("platform", "address"),
-        nullable=("symbol", *_MARKET_FIGURES),
-    ),
-    order=("fetched_at", "response_id"),
+POOL_SNAPSHOTS = Table(
+    "live_pool_snapshots",
+    "live",
+    {
+        "pool_id": "string",
+        "date_": "date",
+        "chain": "string",
+        "project": "string",
+        "symbol": "string",
+        **POOL_MEASURES,
+        **_ORIGIN,
+    },
+    key=("pool_id", "date_"),
+    partitioning=BY_DAY,
 )
-
-SEEN_RESPONSES = Table(
-    "seen_responses",
+REJECTED_ENTRIES = replace(REJECTED_ROWS, name="rejected_live_entries")
+TOKEN_MARKET = Table(
+    "live_token_market",
     "live",
     {
+        "platform": "string",
+        "address": "string",
         "response_id": "bigint",
-        "feed": "string",
-        "window_start": "timestamp_ntz",
-        "verdict": "string",
-        "fetch_day": "date",
+        "fetched_at": "timestamp_ntz",
+        "symbol": "string",
+        **dict.fromkeys(_MARKET_FIGURES, "double"),
     },
-    key=("response_id",),
-    day_column="fetch_day",
+    key=("platform", "address"),
+    nullable=("symbol", *_MARKET_FIGURES),
+    partitioning=key_buckets("platform", "address"),
 )
-FEED_HEALTH = LiveTable(
-    Table(
-        "feed_health",
-        "live",
-        {
-            "feed": "string",
-            "window_start": "timestamp_ntz",
-            **dict.fromkeys(("responses", *_VERDICTS), "bigint"),
-        },
-        key=("feed", "window_start"),
-    ),
-    order=("responses",),
-)
-
-KEPT_POOLS = Table(
-    "kept_pools",
+FEED_HEALTH = Table(
+    "feed_health",
     "live",
-    {"pool_id": "string", "fetch_day": "date"},
-    key=("fetch_day", "pool_id"),
-    day_column="fetch_day",
+    {
+        "feed": "string",
+        "window_start": "timestamp_ntz",
+        **dict.fromkeys(("responses", *_VERDICTS), "bigint"),
+    },
+    key=("feed", "window_start"),
+    partitioning=Partitioning("fetch_day", "to_date(window_start)"),
 )
-SEEN_SERIES = Table(
-    "seen_series",
+KEPT_SERIES = Table(
+    "kept_series",
     "live",
     {"response_id": "bigint", "pool_id": "string", "fetch_day": "date", "points": "int"},
     key=("response_id",),
-    day_column="fetch_day",
+    partitioning=Partitioning("fetch_day"),
 )
-KEPT_SERIES = replace(SEEN_SERIES, name="kept_series")
-
-
-def _stored_on(warehouse: Warehouse, table: Table, days: list[date]) -> DataFrame:
-    """Copies and matches of a response share its fetch day, so a batch reads only its own days."""
-    return warehouse.read(table).where(F.col(table.day_column).isin(days))
-
-
-def _remember(warehouse: Warehouse, table: Table, rows: DataFrame, days: list[date]) -> None:
-    """Append the rows, all of ``days``, whose key the table doesn't hold yet."""
-    once = rows.select(*table.columns).dropDuplicates(list(table.key))
-    new = absent_rows(once, _stored_on(warehouse, table, days), table.key)
-    append_batch(warehouse, table, new)
 
 
 def track_pool_snapshots(
@@ -134,16 +101,15 @@ def track_pool_snapshots(
     rules = [PROJECT.rule if rule.column == "project" else rule for rule in POOL_RULES]
     warehouse.create([REJECTED_ENTRIES])
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        days = feeds.fetch_days(batch)
-        with cached(apply_rules(kept_entries(batch, settings, exact=True), rules)) as checked:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as checked:
             valid = accepted(checked).withColumns({"date_": F.col("fetch_day"), **repaired_split()})
-            POOL_SNAPSHOTS.upsert(warehouse, valid)
-            refused = rejected_rows({POOL_SNAPSHOTS.table: checked})
-            _remember(warehouse, REJECTED_ENTRIES, refused, days)
+            upsert(warehouse, POOL_SNAPSHOTS, valid, *_ORIGIN, pick=first_per_key)
+            refused = rejected_rows({POOL_SNAPSHOTS: checked})
+            append_batch(warehouse, REJECTED_ENTRIES, refused, batch_id)
 
-    lists = feeds.of_feed(responses, "pools")
-    return start(lists, warehouse, POOL_SNAPSHOTS.table, write_batch, every)
+    entries = apply_rules(kept_entries(responses, settings, exact=True), rules)
+    return start(entries, warehouse, POOL_SNAPSHOTS, write_batch, every)
 
 
 def track_token_market(
@@ -152,10 +118,10 @@ def track_token_market(
     """Keep the market data of each token's most recently fetched document."""
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        documents = feeds.token_documents(batch).dropna(subset=list(TOKEN_MARKET.table.key))
-        TOKEN_MARKET.upsert(warehouse, documents)
+        documents = feeds.token_documents(batch).dropna(subset=list(TOKEN_MARKET.key))
+        upsert(warehouse, TOKEN_MARKET, documents, "fetched_at", "response_id")
 
-    return start(responses, warehouse, TOKEN_MARKET.table, write_batch, every)
+    return start(responses, warehouse, TOKEN_MARKET, write_batch, every)
 
 
 def track_feed_health(
@@ -164,21 +130,23 @@ def track_feed_health(
     """Count each feed's good, throttled and failed responses in ten-minute windows."""
     verdict = (
         F.when(F.col("outcome") == "ok", "ok")
-        .when((F.col("outcome") == "throttled") & ~F.col("has_error"), "throttled")
+        .when(F.col("outcome") == "throttled", "throttled")
         .otherwise("failed")
     )
-    window_start = F.window("fetched_at", "10 minutes")["start"]
-    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in _VERDICTS]
-    warehouse.create([SEEN_RESPONSES])
+    counts = [F.count_if(verdict == name).alias(name) for name in _VERDICTS]
+    windows = (
+        feeds.with_outcome(responses)
+        .select("response_id", "feed", "fetched_at", "outcome")
+        .transform(feeds.landed_once)
+        .groupBy("feed", F.window("fetched_at", "10 minutes"))
+        .agg(F.count("*").alias("responses"), *counts)
+        .withColumn("window_start", F.col("window.start"))
+    )
 
-    def write_batch(batch: DataFrame, _: int) -> None:
-        days = feeds.fetch_days(batch)
-        judged = feeds.route(batch).withColumns({"window_start": window_start, "verdict": verdict})
-        _remember(warehouse, SEEN_RESPONSES, judged, days)
-        windows = _stored_on(warehouse, SEEN_RESPONSES, days).groupBy(*FEED_HEALTH.table.key)
-        FEED_HEALTH.upsert(warehouse, windows.agg(F.count("*").alias("responses"), *counts))
+    def write_batch(changed: DataFrame, _: int) -> None:
+        upsert(warehouse, FEED_HEALTH, changed, "responses")
 
-    return start(responses, warehouse, FEED_HEALTH.table, write_batch, every)
+    return start(windows, warehouse, FEED_HEALTH, write_batch, every, mode="update")
 
 
 def match_kept_series(
@@ -187,26 +155,23 @@ def match_kept_series(
     every: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
-    """Record the history responses whose pool is kept on their day, whichever lands first.
-
-    Both feeds are remembered, and each batch matches them again on the days it touches.
-    """
-    warehouse.create([KEPT_POOLS, SEEN_SERIES])
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        days = feeds.fetch_days(batch)
-        routed = feeds.route(feeds.of_feed(batch, "history"))
-        series = routed.where("outcome = 'ok'").withColumnRenamed("data_size", "points")
-        writes = [
-            partial(_remember, warehouse, table, rows.where("pool_id is not null"), days)
-            for table, rows in ((KEPT_POOLS, kept_entries(batch, settings)), (SEEN_SERIES, series))
-        ]
-        run_together(warehouse.spark, writes)
-        seen, kept = (_stored_on(warehouse, table, days) for table in (SEEN_SERIES, KEPT_POOLS))
-        _remember(warehouse, KEPT_SERIES, of_kept_pools(seen, kept), days)
-
-    both = feeds.with_fetch_day(responses).where(F.col("feed").isin("pools", "history"))
-    return start(both, warehouse, KEPT_SERIES, write_batch, every)
+    """Record the history responses whose pool is kept on their day, whichever lands first."""
+    key = ["fetch_day", "pool_id"]
+    kept = (
+        kept_entries(responses, settings)
+        .select(*key)
+        .dropDuplicates(key)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    )
+    series = (
+        feeds.with_outcome(feeds.of_feed(responses, "history"))
+        .where("outcome = 'ok'")
+        .selectExpr("response_id", *key, "data_size as points")
+        .transform(feeds.landed_once)
+        .withColumn("salt", F.pmod(F.hash("response_id"), F.lit(_SALTS)))
+    )
+    write_batch = partial(append_batch, warehouse, KEPT_SERIES)
+    return start(series.join(kept, [*key, "salt"]), warehouse, KEPT_SERIES, write_batch, every)
 
 
 def _replayed(spark: SparkSession, location: str, job: StreamingJob) -> Warehouse:
@@ -215,18 +180,17 @@ def _replayed(spark: SparkSession, location: str, job: StreamingJob) -> Warehous
 
 def stream_pool_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The daily pool snapshots after streaming all stored responses."""
-    warehouse = _replayed(spark, location, track_pool_snapshots)
-    return POOL_SNAPSHOTS.read(warehouse).drop(*POOL_SNAPSHOTS.order)
+    return _replayed(spark, location, track_pool_snapshots).read(POOL_SNAPSHOTS).drop(*_ORIGIN)
 
 
 def stream_latest_token_market(spark: SparkSession, location: str) -> DataFrame:
     """Each token's newest market data after streaming all stored responses."""
-    return TOKEN_MARKET.read(_replayed(spark, location, track_token_market))
+    return _replayed(spark, location, track_token_market).read(TOKEN_MARKET)
 
 
 def stream_feed_health(spark: SparkSession, location: str) -> DataFrame:
     """The health of the four feeds, window by window, after streaming all stored responses."""
-    return FEED_HEALTH.read(_replayed(spark, location, track_feed_health))
+    return _replayed(spark, location, track_feed_health).read(FEED_HEALTH)
 
 
 def stream_history_of_kept_pools(spark: SparkSession, location: str) -> DataFrame:

@@ -1,25 +1,17 @@
-"""Writing micro-batches into warehouse tables.
-
-A response or point counts however late it arrives, so no watermark could ever let a state store
-forget anything. The jobs keep what they must remember in tables instead, and write so that a
-replayed batch changes nothing.
-"""
+"""Writing micro-batches into warehouse tables, so that a replayed batch changes nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmart.operators.keyed import last_per_key
+from yieldmart.sources.mutations import merge_into
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import Table
 
-# How many appends of like age are merged into one.
-MERGE_EVERY = 12
-
 
 def start(
     stream: DataFrame,
@@ -27,6 +19,7 @@ def start(
     target: Table,
     write_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Feed a stream to ``write_batch``, ``every`` so often or else until it has caught up.
 
@@ -37,55 +30,28 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(write_batch)
+        .outputMode(mode)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{target.name}")
         .trigger(**trigger)
         .start()
     )
 
 
-def append_batch(
+def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows. A replayed batch replaces its own first attempt."""
+    warehouse.append(table, rows, f"batch {batch_id}")
+
+
+def upsert(
     warehouse: Warehouse,
     table: Table,
     rows: DataFrame,
-    batch_id: int | None = None,
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
+    *order: str,
+    pick: Callable[..., DataFrame] = last_per_key,
 ) -> None:
-    """Append a batch's rows, and keep a long-running job's small writes from piling up.
-
-    Given its ``batch_id``, a replayed batch replaces its own first attempt.
-    """
-    warehouse.append(table, rows, None if batch_id is None else f"batch {batch_id}")
-    warehouse.merge_recent(table, MERGE_EVERY, reduce)
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A table of one row per key, upserted at a cost that follows the batch, not the table.
-
-    An upsert appends the batch's winners, and reading picks the winner among the appends. Losers
-    are dropped as the appends are merged.
-
-    Attributes:
-        table: Where the rows are stored.
-        order: The columns by which the rows of one key are compared.
-        pick: ``last_per_key`` or ``first_per_key``.
-    """
-
-    table: Table
-    order: tuple[str, ...]
-    pick: Callable[..., DataFrame] = last_per_key
-
-    def read(self, warehouse: Warehouse, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those in ``keys``."""
-        rows = warehouse.read(self.table)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.table.key), list(self.table.key), "left_semi")
-        return self._winners(rows)
+    """Leave one stored row per key: the one that ``pick`` chooses by ``order``, old or new."""
 
-    def upsert(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Store the rows that beat their key's current one. Repeating this changes nothing."""
-        winners = self._winners(rows.select(*self.table.columns))
-        append_batch(warehouse, self.table, winners, reduce=self._winners)
+    def winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return pick(stored.unionByName(arrived), table.key, *order)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return self.pick(rows, self.table.key, *self.order)
+    merge_into(warehouse, table, rows.select(*table.columns), winners)

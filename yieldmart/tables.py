@@ -17,6 +17,33 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+class Partitioning(NamedTuple):
+    """How a table's files are divided into folders, which can be read and replaced one by one.
+
+    Attributes:
+        column: A date or number column of the table, or the name for ``formula``.
+        formula: SQL that computes the partition from a row's columns.
+        within: Columns by which each partition is divided further.
+    """
+
+    column: str
+    formula: str | None = None
+    within: tuple[str, ...] = ()
+
+    @property
+    def sql(self) -> str:
+        """A row's partition."""
+        return self.formula or self.column
+
+
+BY_DAY = Partitioning("date_")
+
+
+def key_buckets(*key: str, count: int = 16) -> Partitioning:
+    """Partitions by a hash of the key, for tables that have no time or range to go by."""
+    return Partitioning("bucket", f"pmod(xxhash64({', '.join(key)}), {count})")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """The declaration of a stored table.
@@ -27,7 +54,7 @@ class Table:
         columns: Spark types by column name, in order.
         key: The columns that identify a row, apart from its surrogate ``id``.
         nullable: The columns that may be null. A write with a null in any other column fails.
-        day_column: The date column by which the files are partitioned.
+        partitioning: How the files are divided into folders.
         notes: Extra columns stored beside the rows, seen only by readers who ask for them.
     """
 
@@ -36,12 +63,12 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     nullable: tuple[str, ...] = ()
-    day_column: str | None = None
+    partitioning: Partitioning | None = None
     notes: Mapping[str, str] = field(default_factory=dict)
 
     def with_notes(self, **notes: str) -> Table:
         """The same table, written and read with extra columns such as a row's origin."""
-        return replace(self, notes=notes)
+        return replace(self, notes={**self.notes, **notes})
 
 
 class ForeignKey(NamedTuple):
@@ -98,6 +125,7 @@ FEED_RESPONSES = Table(
         "body": "string",
     },
     nullable=("pool_id", "platform", "address", "body"),
+    partitioning=Partitioning("fetch_day", "to_date(fetched_at)", within=("feed",)),
 )
 
 STAGED_POOLS = Table(
@@ -149,15 +177,16 @@ POOLS = Table(
         **POOL_MEASURES,
     },
     key=("pool_id", "date_"),
-    day_column="date_",
+    partitioning=BY_DAY,
 )
-# Here pool_id is the id of a pool snapshot. One load spans hundreds of point days, so
-# partitioning by them would only make small files.
+# Here pool_id is the id of a pool snapshot. One load spans hundreds of point days, so the files are
+# divided by ranges of snapshots instead.
 HISTORY = Table(
     "dds_pool_history",
     "dds",
     {"id": "bigint", "pool_id": "bigint", "date_": "date", **POINT_MEASURES},
     key=("pool_id", "date_"),
+    partitioning=Partitioning("snapshots", "shiftright(pool_id, 16)"),
 )
 TOKENS = Table(
     "dds_reward_tokens",
@@ -171,7 +200,7 @@ TOKENS = Table(
         "date_": "date",
     },
     key=("contract_addr", "date_"),
-    day_column="date_",
+    partitioning=BY_DAY,
 )
 BRIDGE = Table(
     "dds_pool_tokens",
@@ -183,7 +212,7 @@ TOKEN_RATINGS = Table(
     "dds_token_ratings",
     "dds",
     {"id": "bigint", "rew_token_id": "bigint", **RATINGS, "date_": "date"},
-    day_column="date_",
+    partitioning=BY_DAY,
 )
 
 POOL_YIELD_MART = Table(
