@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -40,6 +42,23 @@ def test_a_day_reads_only_its_own_landing_folders(spark, awkward, tmp_path):
     assert "feed" in pruning and "fetch_day" in pruning
 
 
+def test_history_bodies_are_shuffled_and_parsed_once(spark, sample, many_partitions):
+    responses = read_table(spark, sample, t.FEED_RESPONSES)
+    series = staging.parse_history(responses, staging.kept_entries(responses))
+    with redirect_stdout(StringIO()) as text:
+        staging.check_history(series).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", text.getvalue())
+    assert sum(bool(re.search("body#|content#|element#", columns)) for columns in shuffled) == 1
+    assert text.getvalue().count("from_json") == 1
+
+
+def test_a_run_reads_only_the_stored_responses_of_its_day_and_feed(spark, awkward, warehouse):
+    warehouse.append(t.FEED_RESPONSES, read_table(spark, awkward, t.FEED_RESPONSES))
+    responses = warehouse.read_partitions(t.FEED_RESPONSES, [DAY])
+    assert {f"/fetch_day={DAY}/" in file for file in responses.inputFiles()} == {True}
+    assert re.search(r"PartitionFilters: \[[^]]*= pools", plan(feeds.pool_entries(responses)))
+
+
 def test_a_day_of_snapshots_reads_only_its_own_partition(spark, sample, warehouse):
     warehouse.append(t.POOLS, read_table(spark, sample, t.POOLS))
     one_day = warehouse.read(t.POOLS).where(f"date_ = '{day(-4)}'")

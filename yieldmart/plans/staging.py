@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yieldmart.functions.reward_lists import NO_VALUE, format_reward_list
 from yieldmart.functions.times import whole_seconds
 from yieldmart.operators.keyed import first_per_key, last_per_key, union_all
+from yieldmart.operators.ranking import value_positions
 from yieldmart.operators.skew import salted_join
 from yieldmart.operators.validation import Rule, accepted, apply_rules, rejected
 from yieldmart.session import cached, run_together
@@ -63,11 +64,9 @@ TOKEN_RULES = (
     ),
 )
 
-_FEEDS_OF = {
-    STAGED_POOLS: ("pools",),
-    STAGED_HISTORY: ("pools", "history"),
-    STAGED_TOKENS: ("pools", "platforms", "token"),
-}
+_POOL_DAY = ("fetch_day", "pool_id")
+# No text that Spark can hold has room for more elements.
+_MOST_POINTS = 1 << 30
 
 # What became of a token request, by the outcome of its response, from best to worst.
 _REQUEST_OUTCOMES = {"ok": "ok", "skipped": "unknown", "throttled": "throttled"}
@@ -102,8 +101,7 @@ def kept_entries(
 
 def of_kept_pools(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows whose pool was kept on their fetch day."""
-    key = ["fetch_day", "pool_id"]
-    return salted_join(rows, kept.select(*key).distinct(), key, "left_semi")
+    return salted_join(rows, kept.select(*_POOL_DAY).distinct(), _POOL_DAY, "left_semi")
 
 
 def check_pools(kept: DataFrame) -> DataFrame:
@@ -116,17 +114,26 @@ def check_pools(kept: DataFrame) -> DataFrame:
     )
 
 
-def check_history(responses: DataFrame, kept: DataFrame) -> DataFrame:
-    """Type and check the points of the kept pools, in the order in which they were fetched.
+def parse_history(responses: DataFrame, kept: DataFrame) -> DataFrame:
+    """The parsed history responses that are wanted or unusable; the wanted ones have a ``turn``.
 
-    The pools are matched on the request columns alone. Bodies move only by ``response_id``, so a
-    pool that is polled all day is still spread over all tasks. Unwanted series aren't unwrapped.
+    Pools are matched and turns are counted on the request columns alone. Bodies move just once, by
+    ``response_id``, so a pool that is polled all day is still spread over all tasks.
     """
-    requests = feeds.of_feed(responses, "history").select("response_id", "fetch_day", "pool_id")
-    wanted = of_kept_pools(requests.distinct(), kept).select("response_id")
-    series = feeds.history_responses(responses).join(wanted, "response_id", "left_semi")
-    points = feeds.history_points(series.orderBy("response_id"), exact=True)
-    return apply_rules(points, (POOL_ID_RULE, *POINT_RULES))
+    requests = feeds.of_feed(responses, "history").select("feed", "response_id", *_POOL_DAY)
+    turns = value_positions(of_kept_pools(requests, kept), ["feed"], "response_id")
+    return (
+        feeds.parsed(responses, "history", exact=True)
+        .join(turns.selectExpr("response_id", "below as turn"), "response_id", "left")
+        .where("turn is not null or outcome != 'ok'")
+    )
+
+
+def check_history(series: DataFrame) -> DataFrame:
+    """Type and check the points of ``parse_history``. ``place`` rises in the order of fetching."""
+    points = apply_rules(feeds.history_points(series, True, "turn"), (POOL_ID_RULE, *POINT_RULES))
+    place = F.col("turn") * _MOST_POINTS + F.col("pos")
+    return points.withColumns({"place": place, "record": F.col("record").dropFields("turn")})
 
 
 def platform_ids(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -209,31 +216,44 @@ def stage_feeds(
     core load lets the lowest id win. Staging a named ``batch`` again replaces its quarantine.
     """
     spark = warehouse.spark
-    unread = set(feeds.FEEDS).difference(*(_FEEDS_OF[table] for table in tables))
-    set_aside = unusable_responses(responses.where(~F.col("feed").isin(sorted(unread))))
     checked: dict[Table, DataFrame] = {}
     quarantine: dict[Table, DataFrame] = {}
+    # The few platform lists, and responses of no known feed, are only skimmed.
+    skimmed = ~F.col("feed").isin(*feeds.FEEDS)
+    if STAGED_TOKENS in tables:
+        skimmed |= F.col("feed") == "platforms"
+    judged = [feeds.route(responses.where(skimmed))]
     with ExitStack() as caches:
-        kept = caches.enter_context(cached(kept_entries(responses, settings, exact=True)))
+
+        def parse_once(parsed: DataFrame) -> DataFrame:
+            judged.append(caches.enter_context(cached(parsed)))
+            return parsed
 
         def stage(table: Table) -> None:
+            place = None
             if table is STAGED_POOLS:
                 rows = check_pools(kept)
             elif table is STAGED_HISTORY:
-                rows = caches.enter_context(cached(check_history(responses, kept)))
+                rows = check_history(parse_once(parse_history(responses, kept)))
+                place = F.col("place")
             else:
+                answers = parse_once(feeds.parsed(responses, "token", exact=True))
                 wanted = wanted_tokens(kept, platform_ids(responses, settings)).drop("pools")
-                in_order = resolve_tokens(responses, wanted).orderBy(*UNRESOLVED_TOKENS.key)
+                in_order = resolve_tokens(answers, wanted).orderBy(*UNRESOLVED_TOKENS.key)
                 resolved = caches.enter_context(cached(in_order))
                 quarantine[UNRESOLVED_TOKENS] = resolved.where("outcome != 'ok'")
                 rows = check_tokens(resolved)
             checked[table] = rows
-            warehouse.insert(traced(table), accepted(rows))
+            warehouse.insert(traced(table), accepted(rows), place)
 
+        pages = parse_once(feeds.parsed(responses, "pools", exact=True))
+        kept = kept_entries(pages, settings, exact=True)
+        run_together(spark, [partial(stage, table) for table in tables])
+        set_aside = union_all(
+            rows.where("outcome != 'ok'").select(*SET_ASIDE_RESPONSES.columns) for rows in judged
+        )
+        quarantine.update({SET_ASIDE_RESPONSES: set_aside, REJECTED_ROWS: rejected_rows(checked)})
         keep = partial(warehouse.append, label=batch)
-        stages = [partial(stage, table) for table in tables]
-        run_together(spark, [*stages, partial(keep, SET_ASIDE_RESPONSES, set_aside)])
-        quarantine[REJECTED_ROWS] = rejected_rows(checked)
         run_together(spark, [partial(keep, table, rows) for table, rows in quarantine.items()])
         if settings.strict:
             _refuse_quarantined(set_aside, quarantine[REJECTED_ROWS])

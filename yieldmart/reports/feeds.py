@@ -41,7 +41,7 @@ def rule_violations(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
     Ratios and price changes have no limit but that of their type, and are not audited.
     """
     entries = feeds.pool_entries(responses, exact=True)
-    points = feeds.history_points(feeds.history_responses(responses), exact=True)
+    points = feeds.history_points(responses, exact=True)
     documents = feeds.token_documents(responses, exact=True).withColumn("pos", F.lit(0))
     audits = {
         "pools": (entries.where(F.col("symbol").isin(*settings.symbols)), POOL_RULES),
@@ -85,7 +85,7 @@ def series_coverage(responses: DataFrame, settings: Settings = DEFAULTS) -> Data
     """
     key = ["fetch_day", "pool_id"]
     reach = (
-        feeds.history_points(feeds.history_responses(responses))
+        feeds.history_points(responses)
         .selectExpr(*key, f"to_date({local_timestamp('ts')}) as date_")
         .groupBy(*key)
         .agg(F.expr("max(date_) as last_point"), F.expr("max(date_ = fetch_day) as has_day"))

@@ -99,6 +99,21 @@ def with_content(responses: DataFrame, feed: str, exact: bool = False) -> DataFr
     return responses.withColumn("content", F.expr(parse_json("body", schema, exact)))
 
 
+def parsed(responses: DataFrame, feed: str, exact: bool = False) -> DataFrame:
+    """Each response of a feed of objects once, with its ``content`` and ``outcome``.
+
+    Only an unusable response keeps its ``body``. Responses that are parsed already stay as they
+    are, so the readers below can share one parse.
+    """
+    if "content" in responses.columns:
+        return responses
+    return (
+        with_content(landed_once(of_feed(responses, feed)), feed, exact)
+        .withColumn("outcome", F.expr(_OUTCOME))
+        .withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
+    )
+
+
 def route(responses: DataFrame) -> DataFrame:
     """One row per response, however often it landed, ``with_outcome``."""
     return with_outcome(landed_once(responses))
@@ -142,8 +157,8 @@ def _data_elements(responses: DataFrame, feed: str, exact: bool, *columns: str)
     """A row per element of ``data``, with its origin, ``columns`` and the four measures."""
     apy = numeric_text("element.apy")
     return (
-        with_content(responses, feed, exact)
-        .where(is_usable(feed))
+        parsed(responses, feed, exact)
+        .where("outcome = 'ok'")
         .selectExpr("*", "posexplode(content.data) as (pos, element)")
         .selectExpr(
             "response_id",
@@ -161,7 +176,7 @@ def _data_elements(responses: DataFrame, feed: str, exact: bool, *columns: str)
 def pool_entries(responses: DataFrame, exact: bool = False) -> DataFrame:
     """One row per pool in each successful page of the pool list, ``pos`` being its place there."""
     return _data_elements(
-        landed_once(of_feed(responses, "pools")),
+        responses,
         "pools",
         exact,
         "fetched_at",
@@ -173,14 +188,10 @@ def pool_entries(responses: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
-def history_responses(responses: DataFrame) -> DataFrame:
-    """Each response of the history feed, once."""
-    return landed_once(of_feed(responses, "history"))
-
-
-def history_points(series: DataFrame, exact: bool = False) -> DataFrame:
-    """One row per point of each successful history response, in the order of the responses."""
-    return _data_elements(series, "history", exact, "pool_id", "element.timestamp as ts")
+def history_points(responses: DataFrame, exact: bool = False, *carried: str) -> DataFrame:
+    """One row per point of each successful history response, with any ``carried`` columns."""
+    point = ["pool_id", "element.timestamp as ts"]
+    return _data_elements(responses, "history", exact, *point, *carried)
 
 
 def platform_lists(responses: DataFrame) -> DataFrame:
@@ -192,14 +203,13 @@ def platform_lists(responses: DataFrame) -> DataFrame:
 def token_answers(responses: DataFrame, exact: bool = False) -> DataFrame:
     """Every token response, once and flattened, with its ``outcome``."""
     metrics = [f"content.market_data.{path} as {name}" for name, path in METRIC_PATHS.items()]
-    answers = landed_once(of_feed(responses, "token"))
-    return with_content(answers, "token", exact).selectExpr(
+    return parsed(responses, "token", exact).selectExpr(
         "response_id",
         "fetched_at",
         "fetch_day",
         "platform",
         "address",
-        f"{_OUTCOME} as outcome",
+        "outcome",
         "content.symbol",
         *metrics,
     )
@@ -226,8 +236,7 @@ def read_pool_feed(spark: SparkSession, location: str) -> DataFrame:
 
 def read_history_feed(spark: SparkSession, location: str) -> DataFrame:
     """Every fetched history point as a typed row, tagged with the pool it was requested for."""
-    responses = history_responses(read_table(spark, location, FEED_RESPONSES))
-    return history_points(responses).selectExpr(
+    return history_points(read_table(spark, location, FEED_RESPONSES)).selectExpr(
         "response_id",
         "pos",
         "pool_id",
