@@ -18,7 +18,7 @@ from tests.support.clustering import assert_good_groups, least_error, lloyd, squ
 from tests.support.compare import assert_same_rows, tuples
 from yieldmart.operators import series, skew
 from yieldmart.operators.components import connected_components
-from yieldmart.operators.histogram import Bins
+from yieldmart.operators.histogram import Bins, Solution, solve_on_bins
 from yieldmart.operators.kmeans import best_clusters, fit_kmeans, refit_kmeans
 from yieldmart.operators.ranking import exact_medians, value_positions
 
@@ -79,10 +79,23 @@ def test_kmeans_does_not_depend_on_the_partitioning(spark):
     assert tuples(fits[0], "low", "high", "members") == tuples(fits[1], "low", "high", "members")
 
 
+def test_a_fitting_task_holds_no_more_bins_for_more_rows(spark):
+    def count_bins(_, bins):
+        return Solution([{"bins": len(bins.low)}], best_clusters(bins, range(1, 11), 0.025)[1])
+
+    groups = [
+        spark.range(size).selectExpr(f"{size} as size", f"20 + id / {size} / 2 as value")
+        for size in (100_000, 2_000_000)
+    ]
+    held = solve_on_bins(groups[0].union(groups[1]), ["size"], count_bins, "bins int")
+    few, many = (bins for _, bins in sorted(tuples(held)))
+    assert 1_000 < many <= 1.05 * few
+
+
 def test_refit_takes_exactly_the_steps_of_lloyds_algorithm_on_the_rows(spark):
     values = {"dense": np.random.default_rng(3).normal(20, 2, 40_000), "tie": np.array([0.0, 1, 2])}
     starts = {"dense": {1: 25.0, 2: 24.0, 4: 23.0, 5: 900.0}, "tie": {1: 2.0, 2: 0.0}}
-    refitted = refit_kmeans(grouped(spark, values), ["name"], lambda key: starts[key["name"]])
+    refitted = refit_kmeans(grouped(spark, values), "name", starts)
     expected = []
     for name, start in starts.items():
         centres, own, iterations = lloyd(values[name], np.array(list(start.values())))

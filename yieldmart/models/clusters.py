@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmart.models import features
-from yieldmart.operators.kmeans import fit_kmeans, refit_kmeans
+from yieldmart.operators.kmeans import assign_to_nearest, fit_kmeans, refit_kmeans
 from yieldmart.sources.warehouse import read_table, read_tables
 from yieldmart.tables import STAGED_HISTORY, TOKEN_RATINGS, TOKENS
 
@@ -35,7 +35,7 @@ def variance_explained(tokens: DataFrame, ks: Sequence[int] = range(2, 11)) -> D
     one_cluster = F.when(F.col("k") == 1, F.col("squared_error"))
     unexplained = F.coalesce(F.try_divide("squared_error", "total_error"), F.lit(0.0))
     return (
-        fit_kmeans(values, ["feature"], sorted({1, *ks}), misplaced_share=0.0)
+        assign_to_nearest(values, ["feature"], fit_kmeans(values, ["feature"], sorted({1, *ks})))
         .groupBy("feature", "k")
         .agg(
             F.sort_array(F.collect_list("centre")).alias("centres"),
@@ -59,8 +59,7 @@ def refit_from_labels(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     for feature, label, centre in labelled.groupBy("feature", "label").agg(mean).collect():
         starts[feature][label] = centre
     values = tokens.select(features.per_feature(value=features.VALUES))
-    refitted = refit_kmeans(values, ["feature"], lambda group: starts[group["feature"]])
-    return refitted.withColumnRenamed("iterations", "rounds")
+    return refit_kmeans(values, "feature", starts).withColumnRenamed("iterations", "rounds")
 
 
 def kmeans_1d(spark: SparkSession, location: str) -> DataFrame:

@@ -43,17 +43,17 @@ class RatingModel:
     by: tuple[str, ...] = ()
 
     @classmethod
-    def fit(cls, tokens: DataFrame, by: Sequence[str] = (), exact: bool = False) -> RatingModel:
+    def fit(cls, tokens: DataFrame, by: Sequence[str] = (), nearest: bool = False) -> RatingModel:
         """Fit all features in the same scans.
 
-        With ``exact`` every fitted token lies nearest the centre of its own level, so that
+        With ``nearest`` one more scan puts every token in the level of its nearest centre, so that
         ``rate`` and ``score`` agree on them.
         """
         long = features.per_feature(value=features.VALUES, measure=features.MEASURES)
-        precision = {"misplaced_share": 0.0} if exact else {}
-        clusters = fit_kmeans(
-            tokens.select(*by, long), [*by, "feature"], [trust.RATING_LEVELS], **precision
-        )
+        values, groups = tokens.select(*by, long), [*by, "feature"]
+        clusters = fit_kmeans(values, groups, [trust.RATING_LEVELS])
+        if nearest:
+            clusters = assign_to_nearest(values, groups, clusters)
         rating = rating_of_group(F.abs("measure_mean"), "cluster_no", by)
         return cls(clusters.withColumn("rating", rating).select(*by, *_LEVEL), tuple(by))
 
@@ -135,7 +135,7 @@ def score_staged_tokens(spark: SparkSession, location: str) -> DataFrame:
     """Fit on the stored snapshots, save the model, and score stored and staged tokens with it."""
     stored, staged = read_tables(spark, location, TOKENS, STAGED_TOKENS)
     folder = scratch_folder(spark, "rating-model")
-    RatingModel.fit(stored, exact=True).save(folder)
+    RatingModel.fit(stored, nearest=True).save(folder)
     tokens = union_all(
         rows.drop("chain", "date_").withColumn("origin", F.lit(origin))
         for origin, rows in (("stored", stored), ("staged", staged))

@@ -5,8 +5,9 @@ solver then works on one group's bins in a task, and names the bins that are too
 vouch for its answer. Only the rows in those are binned again, more finely. An iterative fit so
 costs a few scans of the data, usually one, instead of a scan per iteration.
 
-The number of bins is set by the range of the values, not by their number: ``_BINS_PER_LOG_UNIT``
-for each unit of ln(1 + |value|), which is 19,000 for values up to 10,000.
+The first pass has ``_BINS_PER_LOG_UNIT`` bins for each unit of ln(1 + |value|), which is 19,000 for
+values up to 10,000. A solver must ask for finer bins by their share of the whole, never for
+exactness on the rows, or their number would grow with the data.
 """
 
 from __future__ import annotations

@@ -11,9 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from yieldmart.operators.histogram import Bins, Solution, solve_on_bins
+from yieldmart.session import cached
 
 CLUSTER_SCHEMA = (
     "k int, cluster_no int, low double, high double, members bigint, centre double, "
@@ -23,21 +25,22 @@ CLUSTER_SCHEMA = (
 # If the bins hide no more than this share of the variance, the best clustering of the bins is
 # within 2 % of the variance of the best clustering of the rows.
 _HIDDEN_VARIANCE = 1e-4
+# At most this share of a group's rows may lie nearer to another centre than to their own.
+_MISPLACED_SHARE = 0.025
 # How many bins are split on each side of a border between clusters.
 _NEIGHBOURS = 12
 
 
-def fit_kmeans(
-    values: DataFrame, by: Sequence[str], ks: Sequence[int], misplaced_share: float = 0.025
-) -> DataFrame:
+def fit_kmeans(values: DataFrame, by: Sequence[str], ks: Sequence[int]) -> DataFrame:
     """Split each group's values into ranges of least squared error, once for each k in ``ks``.
 
+    Bins are refined only by their share of the rows and of the variance, so the number that a task
+    holds depends on the shape of the distribution and not on how many rows there are.
+
     Args:
         values: Rows as ``solve_on_bins`` takes them.
         by: The columns that tell the groups apart.
         ks: The numbers of clusters. A group gets fewer only if it has fewer distinct values.
-        misplaced_share: At most this share of a group's rows may lie nearer to another centre than
-            to their own. 0 asks for an exact fixed point, at the price of a few more scans.
 
     Returns:
         One row per group, ``k`` and ``cluster_no``, which counts from 1 by rising value.
@@ -45,30 +48,88 @@ def fit_kmeans(
     measure = dict(values.dtypes).get("measure", "double")
 
     def solver(_: dict[str, Any], bins: Bins) -> Solution:
-        return best_clusters(bins, ks, misplaced_share)
+        return best_clusters(bins, ks, _MISPLACED_SHARE)
 
     return solve_on_bins(values, by, solver, CLUSTER_SCHEMA.format(measure=measure))
 
 
+def assign_to_nearest(values: DataFrame, by: Sequence[str], clusters: DataFrame) -> DataFrame:
+    """Describe the ``clusters`` of ``fit_kmeans`` anew, with each row at its nearest centre.
+
+    The centres stay, and ties go to the lower. This is one aggregation over the rows.
+    """
+    centres = clusters.groupBy(*by, "k").agg(F.expr("sort_array(collect_list(centre)) as centres"))
+    measure = "measure" if "measure" in values.columns else "value"
+    return (
+        values.join(centres, list(by))
+        .withColumn("cluster_no", _nearest_place())
+        .groupBy(*by, "k", "cluster_no", F.expr("centres[cluster_no - 1] as centre"))
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count("*").alias("members"),
+            F.expr("sum(pow(value - centres[cluster_no - 1], 2)) as squared_error"),
+            F.avg(measure).alias("measure_mean"),
+        )
+    )
+
+
 def refit_kmeans(
     values: DataFrame,
-    by: Sequence[str],
-    start_centres: Callable[[dict[str, Any]], Mapping[int, float]],
+    group: str,
+    start_centres: Mapping[str, Mapping[int, float]],
     tolerance: float = 1e-4,
     max_iterations: int = 300,
 ) -> DataFrame:
-    """Run Lloyd's algorithm from given centres, with the result it would have on the rows.
+    """Run Lloyd's algorithm on the ``value`` of all rows, from given centres.
 
-    ``start_centres`` gives a group's centres by cluster number. Ties go to the lower number and
+    ``start_centres`` has each group's centres by cluster number. Ties go to the lower number and
     an empty cluster stays where it is. A group stops once its squared centre moves sum to at most
-    ``tolerance`` times its variance.
+    ``tolerance`` times its variance. An iteration is one aggregation for all groups still moving,
+    and only its sums per cluster leave the executors.
     """
-
-    def solver(key: dict[str, Any], bins: Bins) -> Solution:
-        return _lloyd(bins, start_centres(key), tolerance, max_iterations)
-
+    starts = {name: dict(sorted(start.items())) for name, start in start_centres.items()}
+    moving = {name: np.array(list(start.values())) for name, start in starts.items()}
+    fitted = []
+    with cached(values.groupBy(group, "value").agg(F.count("*").alias("weight"))) as distinct:
+        variances = dict(values.groupBy(group).agg(F.var_pop("value")).collect())
+        for iteration in range(1, max_iterations + 1):
+            for name, (members, shift) in _lloyd_step(distinct, group, moving).items():
+                moving[name] = moving[name] + shift
+                is_still = (shift**2).sum() <= tolerance * variances.get(name, 0)
+                if is_still or iteration == max_iterations:
+                    ends = zip(starts[name].items(), moving.pop(name).tolist(), members.tolist())
+                    fitted += [(name, *start, centre, n, iteration) for start, centre, n in ends]
     schema = "cluster_no int, start_centre double, centre double, members bigint, iterations int"
-    return solve_on_bins(values, by, solver, schema)
+    return values.sparkSession.createDataFrame(fitted, f"{group} string, {schema}").coalesce(1)
+
+
+def _nearest_place() -> Column:
+    """The place, from 1, of the first of ``centres`` that is nearest to ``value``."""
+    distances = F.transform("centres", lambda centre: F.abs(F.col("value") - centre))
+    return F.array_position(distances, F.array_min(distances)).cast("int")
+
+
+def _lloyd_step(
+    values: DataFrame, group: str, centres: Mapping[str, np.ndarray]
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each group, its clusters' numbers of members and how far their centres move."""
+    steps = {name: (np.zeros(len(own), int), np.zeros(len(own))) for name, own in centres.items()}
+    if not centres:
+        return steps
+    arrays = (f"array({', '.join(f'{c!r}D' for c in own.tolist())})" for own in centres.values())
+    by_group = F.map_from_arrays(F.lit(list(centres)), F.expr(f"array({', '.join(arrays)})"))
+    sums = (
+        values.where(F.col(group).isin(list(centres)))
+        .withColumn("centres", by_group[F.col(group)])
+        .withColumn("place", _nearest_place() - 1)
+        .groupBy(group, "place")
+        .agg(F.sum("weight"), F.expr("sum(weight * (value - centres[place])) / sum(weight)"))
+    )
+    for name, place, count, move in sums.collect():
+        members, shift = steps[name]
+        members[place], shift[place] = count, move
+    return steps
 
 
 def best_clusters(bins: Bins, ks: Sequence[int], misplaced_share: float) -> Solution:
@@ -186,33 +247,3 @@ def _add_cluster(
         spans = np.vstack([np.column_stack(left), np.column_stack(right)])
         spans = spans[spans[:, 0] <= spans[:, 1]]
     return least, last_start
-
-
-def _lloyd(
-    bins: Bins, starts: Mapping[int, float], tolerance: float, max_iterations: int
-) -> Solution:
-    borders = _Borders(bins)
-    if not starts:
-        return Solution([], borders.bins_to_split(0))
-    numbers = sorted(starts)
-    centres = np.array([starts[number] for number in numbers])
-    enough = tolerance * _variance(bins)
-    iterations, moved = 0, np.inf
-    while moved > enough and iterations < max_iterations:
-        own = _nearest(bins.mean, centres)
-        borders.check(own, centres)
-        members = np.bincount(own, bins.weight, len(centres))
-        pull = np.bincount(own, bins.weight * (bins.mean - centres[own]), len(centres))
-        shift = pull / np.maximum(members, 1)
-        centres, moved, iterations = centres + shift, (shift**2).sum(), iterations + 1
-    rows = [
-        {
-            "cluster_no": number,
-            "start_centre": starts[number],
-            "centre": float(centre),
-            "members": int(count),
-            "iterations": iterations,
-        }
-        for number, centre, count in zip(numbers, centres, members)
-    ]
-    return Solution(rows, borders.bins_to_split(0))
