@@ -77,15 +77,28 @@ def test_staging_outlives_a_failed_recovery(branch, monkeypatch):
 
 def test_revised_points_keep_their_ids_and_a_second_merge_changes_nothing(branch):
     ids = set(tuples(branch.read(t.HISTORY), "id", *t.HISTORY.key))
-    maintenance.apply_history_revisions(branch)
-    merged = branch.read(maintenance.REVISED_HISTORY)
-    assert set(tuples(merged, "action")) == {("inserted",), ("updated",), ("unchanged",)}
+    changes = maintenance.apply_history_revisions(branch)
+    merged = branch.read(t.HISTORY)
+    assert set(tuples(changes, "action")) == {("inserted",), ("updated",)}
     assert ids < set(tuples(merged, "id", *t.HISTORY.key))
     assert len(set(tuples(merged, "id"))) == merged.count()
 
-    maintenance.apply_history_revisions(branch)
-    assert set(tuples(branch.read(maintenance.REVISED_HISTORY), "action")) == {("unchanged",)}
-    assert tuples(branch.read(t.HISTORY)) == tuples(merged.drop("action"))
+    assert maintenance.apply_history_revisions(branch).isEmpty()
+    assert tuples(branch.read(t.HISTORY)) == tuples(merged)
+
+
+def test_one_revised_point_rewrites_one_partition(spark, tmp_path):
+    tables = Tables()
+    for snapshot in (1, 1 << 20, 1 << 40):
+        tables.add(t.POOLS, id=snapshot, pool_id=str(snapshot))
+        tables.add(t.HISTORY, pool_id=snapshot)
+        tables.add(t.STAGED_HISTORY, pool_id=str(snapshot), tvlusd=9 if snapshot == 1 else 1)
+    warehouse = Warehouse(spark, tables.export(tmp_path))
+    warehouse.compact(t.HISTORY)
+    files = set(warehouse.read(t.HISTORY).inputFiles())
+    maintenance.apply_history_revisions(warehouse)
+    assert tuples(warehouse.read(t.HISTORY), "id", "tvlusd") == [(1, 9), (2, 1), (3, 1)]
+    assert (len(files), len(files & set(warehouse.read(t.HISTORY).inputFiles()))) == (3, 2)
 
 
 def test_expired_pairs_leave_the_stored_bridge(branch, awkward):

@@ -60,25 +60,19 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def merge_rows(
+def changed_rows(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], last_id: int
 ) -> DataFrame:
-    """Upsert ``incoming`` into ``stored``, both unique by ``key`` and free of nulls.
+    """The ``incoming`` rows that ``stored`` lacks; both are unique by ``key`` and free of nulls.
 
-    Stored rows keep their ``id`` and new ones get one above ``last_id``. ``action`` tells
-    whether a row was 'inserted', 'updated' or left 'unchanged'.
+    A row whose ``action`` is 'updated' has its stored ``id``, and one that is 'inserted' has an id
+    above ``last_id``.
     """
     values = F.struct(*(name for name in incoming.columns if name not in key))
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
+    action = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("action")
     return (
-        stored.select(*key, "id", values.alias("old"))
-        .join(incoming.select(*key, values.alias("new")), list(key), "full")
-        .select(
-            F.coalesce("id", id_above(last_id)).alias("id"),
-            *key,
-            F.coalesce(new, old).alias("merged"),
-            action.alias("action"),
-        )
-        .select("id", *key, "merged.*", "action")
+        incoming.select(*key, values.alias("new"))
+        .join(stored.select(*key, "id", values.alias("old")), list(key), "left")
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(F.coalesce("id", id_above(last_id)).alias("id"), *key, "new.*", action)
     )

@@ -69,7 +69,7 @@ def yields_by_known_ratings(
     """Every snapshot, weighted by the rating that each reward token had on the snapshot's day.
 
     A rating is repeated for the run days until its successor, which turns the as-of lookup into an
-    equi-join whose size doesn't multiply snapshots by ratings.
+    equi-join. It has one row per snapshot and reward token, and none for days without a snapshot.
     """
     address_day = ["rew_token_addr", "rated_on"]
     daily = last_per_key(_address_ratings(tokens, ratings), address_day, *_NEWEST_RATING)
@@ -79,8 +79,9 @@ def yields_by_known_ratings(
     in_force = daily.withColumns(
         {"replaced_on": successor, "run_days": _run_days(snapshots).scalar()}
     ).select(*address_day, "points", F.explode(days).alias("date_"))
+    paid = snapshots.join(bridge, "pool_id").select(*POOLS.key, "rew_token_addr")
     means = (
-        salted_join(bridge, in_force, ["rew_token_addr"])
+        salted_join(materialize(paid, "paid-tokens"), in_force, ["rew_token_addr", "date_"])
         .groupBy(*POOLS.key)
         .agg(*_token_mean(), F.min("rated_on").alias("oldest_rating"))
     )
