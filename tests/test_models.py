@@ -17,7 +17,9 @@ from tests.support.clustering import (
 from tests.support.compare import assert_same_rows, duck, expected_table, records, tuples
 from yieldmart import tables as t
 from yieldmart.models import clusters, prediction, rating, segments
-from yieldmart.plans.ratings import rate_tokens, store_ratings
+from yieldmart.plans.marts import pool_coefficients
+from yieldmart.plans.ratings import rate_tokens, rate_tokens_at_levels, store_ratings
+from yieldmart.settings import Settings
 from yieldmart.sources.warehouse import Warehouse
 
 
@@ -25,9 +27,11 @@ def table(location: str, of: t.Table) -> pd.DataFrame:
     return duck(location, f"FROM {of.name}").to_pandas()
 
 
-def assert_ratings_follow_the_rule(tokens: pd.DataFrame, feature: str, given: np.ndarray) -> None:
+def assert_ratings_follow_the_rule(
+    tokens: pd.DataFrame, feature: str, given: np.ndarray, levels: int = 5
+) -> None:
     values = feature_values(tokens)[feature]
-    assert_good_groups(values, given)
+    assert_good_groups(values, given, levels)
 
     def worst_first(level: int) -> tuple[float, float]:
         own = given == level
@@ -53,6 +57,31 @@ def test_every_snapshot_is_rated_by_the_rule(spark, location, query):
     assert rated["rew_token_coef"].to_numpy() == pytest.approx(blend)
 
 
+def test_other_scales_follow_the_same_rule(spark, location):
+    tokens = table(location, t.TOKENS).sort_values("id")
+    both = rate_tokens_at_levels(spark, location).toPandas().sort_values("rew_token_id")
+    for levels in (3, 7):
+        rated = both[both["levels"] == levels]
+        assert list(rated["rew_token_id"]) == list(tokens["id"])
+        for feature, column in t.RATING_COLUMNS.items() if len(tokens) else ():
+            assert_ratings_follow_the_rule(tokens, feature, rated[column].values, levels)
+        blend = (rated[list(t.RATINGS)].to_numpy() @ [1, 2, 3, 4, 5, 15] - 30) / 30 / (levels - 1)
+        assert rated["rew_token_coef"].to_numpy() == pytest.approx(blend)
+
+
+def test_coefficients_run_from_zero_to_one_on_any_mix_of_scales(spark, tmp_path):
+    tables = Tables()
+    for name, change, mcap in (("best", 1, 10**9), ("fair", 20, 10**5), ("worst", 90, 10)):
+        changes = {f"price_change_{horizon}": change for horizon in t.HORIZONS}
+        tables.add(t.TOKENS, contract_addr=name, mcap=mcap, **changes)
+        tables.add(t.BRIDGE, pool_id=name, rew_token_addr=name)
+    tables.add(t.TOKEN_RATINGS, rew_token_id=2, date_=day(-1), **ratings(5))
+    warehouse = Warehouse(spark, tables.export(tmp_path))
+    store_ratings(warehouse, DAY, Settings(rating_levels=3))
+    coefficients = dict(tuples(pool_coefficients(warehouse), "pool_id", "weight_coef"))
+    assert coefficients == {"best": 1, "fair": (0.5 + 1) / 2, "worst": 0}
+
+
 def test_the_legend_describes_the_ratings_that_are_given(spark, location):
     rated = rate_tokens(spark, location).toPandas().set_index("rew_token_id")
     tokens = table(location, t.TOKENS)

@@ -102,7 +102,7 @@ def test_a_replayed_batch_ingests_no_point_twice(spark, awkward, crashing):
 
 
 def test_a_replayed_batch_scores_no_pool_twice(spark, awkward, crashing):
-    pools, *rated = read_tables(spark, awkward, t.STAGED_POOLS, t.TOKENS, t.TOKEN_RATINGS)
+    pools, *rated = read_tables(spark, awkward, t.STAGED_POOLS, t.TOKENS, t.SCALED_RATINGS)
     job = partial(ratings.score_pools, trust_by_address=address_trust(*rated))
     warehouse = replay(pools, "id", crashing(job))
     assert_matches(warehouse, ratings.SCORED_POOLS, awkward, "stream_weighted_apy")

@@ -42,6 +42,7 @@ _ALL: tuple[Query, ...] = (
     core.load_pool_history,
     core.load_pool_token_bridge,
     ratings.rate_tokens,
+    ratings.rate_tokens_at_levels,
     marts.pool_yield_mart,
     marts.reward_token_mart,
     marts.pool_coefficient,

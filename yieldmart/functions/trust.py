@@ -1,27 +1,35 @@
 """Blending a token's six ratings into a trust coefficient from 0 to 1.
 
 Price stability and market size count half each. The blend is kept in whole *trust points* until
-the last division, so sums over many rows are exact and don't depend on the partitioning.
+the last division, so sums over many rows are exact and don't depend on the partitioning. A row's
+``levels`` tell the top of its scale, so rows of runs with different scales can be averaged.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from yieldmart.tables import RATING_COLUMNS
 
 RATING_LEVELS = 5
+MAX_LEVELS = 11
 
 # The weight of each horizon's stability rating: calm over a long time counts most.
 STABILITY_WEIGHTS = {"24h": 1, "7d": 2, "30d": 3, "60d": 4, "200d": 5}
 
 _TOTAL_WEIGHT = sum(STABILITY_WEIGHTS.values())
-_POINTS_PER_HALF = _TOTAL_WEIGHT * (RATING_LEVELS - 1)
-_STABILITY_POINTS = " + ".join(
+# One step of any scale is a whole number of points.
+_POINTS_PER_SCALE = math.lcm(*range(1, MAX_LEVELS))
+_POINTS_PER_STEP = f"({_POINTS_PER_SCALE} div (coalesce(levels, {RATING_LEVELS}) - 1))"
+_POINTS_PER_HALF = _TOTAL_WEIGHT * _POINTS_PER_SCALE
+_STABILITY_STEPS = " + ".join(
     f"{weight} * ({RATING_COLUMNS[horizon]} - 1)" for horizon, weight in STABILITY_WEIGHTS.items()
 )
-_SIZE_POINTS = f"{_TOTAL_WEIGHT} * (mcap_rating - 1)"
+_STABILITY_POINTS = f"({_STABILITY_STEPS}) * {_POINTS_PER_STEP}"
+_SIZE_POINTS = f"{_TOTAL_WEIGHT} * (mcap_rating - 1) * {_POINTS_PER_STEP}"
 
 
 def stability_score() -> Column:

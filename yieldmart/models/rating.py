@@ -1,4 +1,4 @@
-"""The rating model: each feature is cut into five ranges, numbered from worst to best."""
+"""The rating model: each feature is cut into ranges, numbered from worst to best."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yieldmart.functions import trust
 from yieldmart.models import features
 from yieldmart.operators.keyed import union_all
-from yieldmart.operators.kmeans import fit_kmeans
+from yieldmart.operators.kmeans import assign_to_nearest, fit_kmeans
 from yieldmart.sources.scratch import scratch_folder
 from yieldmart.sources.warehouse import read_table, read_tables
 from yieldmart.tables import RATING_COLUMNS, RATINGS, STAGED_TOKENS, TOKENS
@@ -36,32 +36,42 @@ class RatingModel:
     """The fitted levels of the six features, for all tokens or for each group of ``by``.
 
     ``levels`` has a row per group, feature and level, with its ``rating``, its range from ``low``
-    to ``high``, its ``centre`` and its number of ``members``.
+    to ``high``, its ``centre`` and its number of ``members``. No rating is above ``scale``.
     """
 
     levels: DataFrame
     by: tuple[str, ...] = ()
+    scale: int = trust.RATING_LEVELS
 
     @classmethod
-    def fit(cls, tokens: DataFrame, by: Sequence[str] = (), nearest: bool = False) -> RatingModel:
-        """Fit all features in the same scans.
+    def fit(
+        cls,
+        tokens: DataFrame,
+        by: Sequence[str] = (),
+        scale: int = trust.RATING_LEVELS,
+        nearest: bool = False,
+    ) -> RatingModel:
+        """Fit ``scale`` levels for all features in the same scans.
 
         With ``nearest`` one more scan puts every token in the level of its nearest centre, so that
         ``rate`` and ``score`` agree on them.
         """
+        if not 2 <= scale <= trust.MAX_LEVELS:
+            raise ValueError(f"A scale has from 2 to {trust.MAX_LEVELS} levels")
         long = features.per_feature(value=features.VALUES, measure=features.MEASURES)
         values, groups = tokens.select(*by, long), [*by, "feature"]
-        clusters = fit_kmeans(values, groups, [trust.RATING_LEVELS])
+        clusters = fit_kmeans(values, groups, [scale])
         if nearest:
             clusters = assign_to_nearest(values, groups, clusters)
         rating = rating_of_group(F.abs("measure_mean"), "cluster_no", by)
-        return cls(clusters.withColumn("rating", rating).select(*by, *_LEVEL), tuple(by))
+        return cls(clusters.withColumn("rating", rating).select(*by, *_LEVEL), tuple(by), scale)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RatingModel:
         """Read a saved model."""
         levels = spark.read.parquet(folder)
-        return cls(levels, tuple(name for name in levels.columns if name not in _LEVEL))
+        by = tuple(name for name in levels.columns if name not in _LEVEL)
+        return cls(levels, by, levels.selectExpr("greatest(max(rating), 2)").first()[0])
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
@@ -70,17 +80,19 @@ class RatingModel:
     def rate(self, tokens: DataFrame) -> DataFrame:
         """Add the six ratings to the fitted tokens, by the range that each value lies in."""
         ratings = [
-            f"{_rating_by_range(feature)} as {column}" for feature, column in RATING_COLUMNS.items()
+            f"{_rating_by_range(feature, self.scale)} as {column}"
+            for feature, column in RATING_COLUMNS.items()
         ]
         return self._beside(tokens).selectExpr("* except (model)", *ratings)
 
     def score(self, tokens: DataFrame, *key: str) -> DataFrame:
         """Rate any tokens by the nearest centre, ties to the lower: a row per key and feature."""
         levels = {feature: f"model.`{feature}`" for feature in features.VALUES}
+        nearest = [_of_nearest(field, self.scale) for field in ("centre", "rating")]
         return (
             self._beside(tokens)
             .select(*key, features.per_feature(feature_value=features.VALUES, levels=levels))
-            .selectExpr(*key, "feature", "feature_value", *map(_of_nearest, ("centre", "rating")))
+            .selectExpr(*key, "feature", "feature_value", *nearest)
         )
 
     def _beside(self, tokens: DataFrame) -> DataFrame:
@@ -96,19 +108,19 @@ class RatingModel:
         return tokens.withColumn("model", models.scalar())
 
 
-def _each(levels: str) -> list[str]:
-    return [f"get({levels}, {index})" for index in range(trust.RATING_LEVELS)]
+def _each(levels: str, scale: int) -> list[str]:
+    return [f"get({levels}, {index})" for index in range(scale)]
 
 
-def _rating_by_range(feature: str) -> str:
-    value, levels = features.VALUES[feature], _each(f"model.`{feature}`")
+def _rating_by_range(feature: str, scale: int) -> str:
+    value, levels = features.VALUES[feature], _each(f"model.`{feature}`", scale)
     cases = (f"when {value} <= {level}.high then {level}.rating" for level in levels)
     return f"case {' '.join(cases)} end"
 
 
-def _of_nearest(field: str) -> str:
+def _of_nearest(field: str, scale: int) -> str:
     """A field of the one among ``levels`` whose centre is nearest to ``feature_value``."""
-    levels = _each("levels")
+    levels = _each("levels", scale)
     cases = (
         f"when {upper}.centre - feature_value < feature_value - {lower}.centre then {upper}.{field}"
         for upper, lower in pairwise(reversed(levels))

@@ -71,7 +71,7 @@ def run_day(
         "staging": partial(_stage_day, warehouse, landing, day, settings),
         **core_steps(warehouse, day, settings.revisit_old_snapshots),
         "clearing": partial(empty_staging, warehouse),
-        "ratings": partial(store_ratings, warehouse, day, settings.revisit_old_snapshots),
+        "ratings": partial(store_ratings, warehouse, day, settings),
         "marts": partial(refresh_marts, warehouse, day),
     }
     progress = warehouse.journal("_runs")

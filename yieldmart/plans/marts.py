@@ -24,6 +24,7 @@ from yieldmart.tables import (
     POOL_YIELD_MART,
     POOLS,
     REWARD_TOKEN_MART,
+    SCALED_RATINGS,
     TOKEN_RATINGS,
     TOKENS,
 )
@@ -76,7 +77,7 @@ def mean_coefficients(pairs: DataFrame, trust_by_address: DataFrame, *key: str)
 
 def pool_coefficients(warehouse: Warehouse) -> DataFrame:
     """The mean coefficient of every pool in the bridge."""
-    by_address = address_trust(warehouse.read(TOKENS), warehouse.read(TOKEN_RATINGS))
+    by_address = address_trust(warehouse.read(TOKENS), warehouse.read(SCALED_RATINGS))
     return mean_coefficients(warehouse.read(BRIDGE), by_address, "pool_id")
 
 
@@ -101,7 +102,7 @@ def pool_yields(warehouse: Warehouse, run_day: date | Column) -> DataFrame:
 def token_ratings(warehouse: Warehouse) -> DataFrame:
     """The token mart's rows: every token snapshot beside each of its ratings."""
     return (
-        rated_snapshots(warehouse.read(TOKENS), warehouse.read(TOKEN_RATINGS))
+        rated_snapshots(warehouse.read(TOKENS), warehouse.read(SCALED_RATINGS))
         .select("*", trust.rew_token_coef("float"))
         .select(*REWARD_TOKEN_MART.columns)
     )

@@ -3,37 +3,55 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.functions import trust
 from yieldmart.models.rating import RatingModel
+from yieldmart.operators.keyed import absent_rows, union_all
+from yieldmart.session import run_together
+from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources.warehouse import Warehouse
-from yieldmart.tables import RATINGS, TOKEN_RATINGS, TOKENS
+from yieldmart.tables import RATINGS, SCALED_RATINGS, TOKENS
 
 
-def store_ratings(warehouse: Warehouse, run_day: date, revisit_old_snapshots: bool = True) -> None:
-    """Rate all token snapshots, or only the run day's.
+def store_ratings(warehouse: Warehouse, run_day: date, settings: Settings = DEFAULTS) -> None:
+    """Fit on all token snapshots, and rate all of them or only the run day's.
 
     The ratings of earlier runs stay. Those dated ``run_day`` are replaced, so a repeated run
     doesn't give its day a double weight in the pool coefficients.
     """
-    tokens = warehouse.read(TOKENS)
-    if not revisit_old_snapshots:
+    tokens, spared = warehouse.read(TOKENS).withColumnRenamed("id", "rew_token_id"), None
+    model = RatingModel.fit(tokens, scale=settings.rating_levels)
+    if not settings.revisit_old_snapshots:
         tokens = tokens.where(F.col("date_") == run_day)
-    rated = RatingModel.fit(tokens).rate(tokens)
-    warehouse.replace_day(TOKEN_RATINGS, run_day, rated.withColumnRenamed("id", "rew_token_id"))
+        stored = warehouse.read_partitions(SCALED_RATINGS, [run_day])
+        spared = absent_rows(stored, tokens, ["rew_token_id"])
+    rated = model.rate(tokens).withColumn("levels", F.lit(model.scale))
+    warehouse.replace_day(SCALED_RATINGS, run_day, rated, spared)
 
 
-def rate_tokens(spark: SparkSession, location: str) -> DataFrame:
-    """Run the rating task in a branch, dated like the newest snapshots, and read its rows back."""
-    warehouse = Warehouse(spark, location).branch([TOKENS, TOKEN_RATINGS])
+def _trial_ratings(spark: SparkSession, location: str, settings: Settings) -> DataFrame:
+    warehouse = Warehouse(spark, location).branch([TOKENS, SCALED_RATINGS])
     run_day = warehouse.read(TOKENS).select(F.max("date_")).first()[0]
     if run_day is not None:
-        store_ratings(warehouse, run_day)
+        store_ratings(warehouse, run_day, settings)
+    levels = F.col("levels").cast("int")
     return (
-        warehouse.read(TOKEN_RATINGS)
+        warehouse.read(SCALED_RATINGS)
         .where(F.col("date_") == run_day)
-        .select("rew_token_id", *RATINGS, trust.rew_token_coef("float"), "date_")
+        .select(levels, "rew_token_id", *RATINGS, trust.rew_token_coef("float"), "date_")
     )
+
+
+def rate_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """Run the rating task in a branch, dated like the newest snapshots, and read its rows back."""
+    return _trial_ratings(spark, location, DEFAULTS).drop("levels")
+
+
+def rate_tokens_at_levels(spark: SparkSession, location: str) -> DataFrame:
+    """Run the rating task on a coarser and a finer scale, of three and of seven levels."""
+    trials = [partial(_trial_ratings, spark, location, Settings(rating_levels=n)) for n in (3, 7)]
+    return union_all(run_together(spark, trials)).drop("date_")

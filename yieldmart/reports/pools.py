@@ -15,7 +15,7 @@ from yieldmart.plans.core import CHAIN, SYMBOL, with_names
 from yieldmart.plans.marts import rated_snapshots, with_weighted_yields
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import Warehouse, read_table, read_tables
-from yieldmart.tables import BRIDGE, POOLS, TOKEN_RATINGS, TOKENS
+from yieldmart.tables import BRIDGE, POOLS, SCALED_RATINGS, TOKENS
 
 # Of an address's rating rows, the greatest by these columns is the one in force.
 _NEWEST_RATING = ("rated_on", "snapshot_date", "rating_id")
@@ -166,13 +166,13 @@ def movements(snapshots: DataFrame) -> DataFrame:
 
 def current_pool_yields(spark: SparkSession, location: str) -> DataFrame:
     """One current row per pool, in which each reward token weighs the same."""
-    tables = read_tables(spark, location, POOLS, BRIDGE, TOKENS, TOKEN_RATINGS)
+    tables = read_tables(spark, location, POOLS, BRIDGE, TOKENS, SCALED_RATINGS)
     return yields_by_newest_ratings(*tables)
 
 
 def weighted_apy_as_of(spark: SparkSession, location: str) -> DataFrame:
     """Risk-weighted yields free of hindsight, for back-tests."""
-    tables = read_tables(spark, location, POOLS, BRIDGE, TOKENS, TOKEN_RATINGS)
+    tables = read_tables(spark, location, POOLS, BRIDGE, TOKENS, SCALED_RATINGS)
     return yields_by_known_ratings(*tables)
 
 

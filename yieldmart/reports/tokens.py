@@ -19,7 +19,15 @@ from yieldmart.plans.marts import address_trust, rated_snapshots
 from yieldmart.reports.pools import newest_snapshots
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import read_table, read_tables
-from yieldmart.tables import BRIDGE, POOLS, RATING_COLUMNS, STAGED_TOKENS, TOKEN_RATINGS, TOKENS
+from yieldmart.tables import (
+    BRIDGE,
+    POOLS,
+    RATING_COLUMNS,
+    SCALED_RATINGS,
+    STAGED_TOKENS,
+    TOKEN_RATINGS,
+    TOKENS,
+)
 
 
 def ratings_behind_pools(bridge: DataFrame, tokens: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -137,7 +145,7 @@ def transitions(ratings: DataFrame) -> DataFrame:
 
 def token_coefficient(spark: SparkSession, location: str) -> DataFrame:
     """Every rating row's stability score, size score and trust coefficient."""
-    return read_table(spark, location, TOKEN_RATINGS).select(
+    return read_table(spark, location, SCALED_RATINGS).select(
         F.col("id").alias("rating_id"),
         "rew_token_id",
         trust.stability_score().alias("stability_score"),
@@ -148,7 +156,7 @@ def token_coefficient(spark: SparkSession, location: str) -> DataFrame:
 
 def pool_token_ratings(spark: SparkSession, location: str) -> DataFrame:
     """The rating rows behind each pool's coefficient."""
-    return ratings_behind_pools(*read_tables(spark, location, BRIDGE, TOKENS, TOKEN_RATINGS))
+    return ratings_behind_pools(*read_tables(spark, location, BRIDGE, TOKENS, SCALED_RATINGS))
 
 
 def reward_token_exposure(spark: SparkSession, location: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from yieldmart.functions.trust import RATING_LEVELS
+
 # Chains that the market service lists under another name than the yield service does.
 PLATFORM_OVERRIDES = {
     "Arbitrum": "arbitrum-one",
@@ -25,7 +27,8 @@ class Settings:
         strict: Fail staging on a refused response or a rejected row, once it is quarantined.
         revisit_old_snapshots: Extend the history of every earlier pool snapshot and rate every
             earlier token snapshot again on each run. Both tables then grow with the square of the
-            number of runs; without it a run touches only its own day's snapshots.
+            number of runs; without it a run adds rows only under its own day's snapshots.
+        rating_levels: How many levels each of a token's six ratings has.
     """
 
     symbols: tuple[str, ...] = ("USDT", "USDC", "DAI")
@@ -33,6 +36,7 @@ class Settings:
     platform_overrides: Mapping[str, str] = field(default_factory=PLATFORM_OVERRIDES.copy)
     strict: bool = False
     revisit_old_snapshots: bool = True
+    rating_levels: int = RATING_LEVELS
 
 
 DEFAULTS = Settings()

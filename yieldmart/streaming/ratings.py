@@ -20,7 +20,7 @@ from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import Warehouse, read_table, read_tables
 from yieldmart.streaming.replay import replay
 from yieldmart.streaming.sinks import append_batch, start
-from yieldmart.tables import STAGED_POOLS, STAGED_TOKENS, TOKEN_RATINGS, TOKENS, Table, ddl
+from yieldmart.tables import SCALED_RATINGS, STAGED_POOLS, STAGED_TOKENS, TOKENS, Table, ddl
 
 SCORED_POOLS = Table(
     "live_weighted_yields",
@@ -97,7 +97,7 @@ def _centres_and_summary(_: dict[str, Any], bins: Bins) -> Solution:
 
 def stream_weighted_apy(spark: SparkSession, location: str) -> DataFrame:
     """The risk-weighted yield of every staged pool row, scored as the rows stream in."""
-    pools, tokens, ratings = read_tables(spark, location, STAGED_POOLS, TOKENS, TOKEN_RATINGS)
+    pools, tokens, ratings = read_tables(spark, location, STAGED_POOLS, TOKENS, SCALED_RATINGS)
     trust_by_address = materialize(address_trust(tokens, ratings), "address-trust")
     job = partial(score_pools, trust_by_address=trust_by_address)
     return replay(pools, "id", job).read(SCORED_POOLS)

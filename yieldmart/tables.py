@@ -214,6 +214,8 @@ TOKEN_RATINGS = Table(
     {"id": "bigint", "rew_token_id": "bigint", **RATINGS, "date_": "date"},
     partitioning=BY_DAY,
 )
+# With the top of each row's scale, which is null in rows that were rated on the default one.
+SCALED_RATINGS = TOKEN_RATINGS.with_notes(levels="smallint")
 
 POOL_YIELD_MART = Table(
     "pool_yield_mart",
