@@ -75,6 +75,16 @@ def test_staging_outlives_a_failed_recovery(branch, monkeypatch):
     assert not any(contents(branch, t.STAGING).values())
 
 
+def test_a_backlog_without_pools_merges_its_points_and_keeps_its_tokens(spark, tmp_path):
+    tables = Tables()
+    for table in (t.POOLS, t.STAGED_HISTORY, t.STAGED_TOKENS):
+        tables.add(table)
+    warehouse = Warehouse(spark, tables.export(tmp_path))
+    daily.recover_backlog(warehouse)
+    watched = (t.HISTORY, t.STAGED_HISTORY, t.TOKENS, t.STAGED_TOKENS)
+    assert [warehouse.read(table).count() for table in watched] == [1, 0, 0, 1]
+
+
 def test_revised_points_keep_their_ids_and_a_second_merge_changes_nothing(branch):
     ids = set(tuples(branch.read(t.HISTORY), "id", *t.HISTORY.key))
     changes = maintenance.apply_history_revisions(branch)

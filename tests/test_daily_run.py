@@ -9,7 +9,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support.builders import DAY, day
+from tests.support.builders import DAY, Tables, day, success
 from tests.support.compare import (
     assert_same_rows,
     assert_same_table,
@@ -126,11 +126,43 @@ def test_a_run_does_not_resume_from_staging_emptied_by_another(spark, second_day
     daily.run_day(spark, second_day.location, day(1), until="staging")
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(daily, "stage_feeds", Mock(side_effect=OSError))
-        daily.run_day(spark, second_day.location, day(2))
+        daily.run_day(spark, second_day.location, day(2), force=True)
     daily.run_day(spark, second_day.location, day(1), until="staging")
     assert counts(second_day, t.STAGING) == [6, 155, 6]
 
 
+def test_unsafe_days_are_refused_and_change_nothing(spark, tmp_path):
+    attempts = sorted(tuples(daily.refuse_unsafe_runs(spark, scenario().export(tmp_path))))
+    both_days = (12, 310, 18, 8, 18, 2 * (2_000_006 + 2_000_012))
+    assert attempts == [
+        (1, DAY, "done", 6, 150, 6, 4, 6, 2_000_007 + 2_000_014),
+        (2, day(1), "done", *both_days),
+        (3, day(2), "no_pool_list", *both_days),
+        (4, DAY, "older_day", *both_days),
+    ]
+
+
+def test_refused_cut_off_and_empty_pool_lists_are_not_usable(spark, tmp_path):
+    tables = Tables()
+    tables.add(t.STAGED_POOLS)
+    for body in ({"status": "error"}, '{"status": "success", "data": [{', success([]), None):
+        tables.respond("pools", body)
+    warehouse = Warehouse(spark, tables.export(tmp_path))
+    with pytest.raises(daily.RefusedRunError, match="pool list"):
+        daily.run_day(spark, warehouse.location, DAY)
+    assert counts(warehouse, [t.STAGED_POOLS]) == [1]
+
+
+def test_the_latest_only_mart_counts_what_each_pool_rests_on(spark, tmp_path):
+    mart = daily.daily_run_latest_only(spark, scenario().export(tmp_path))
+    assert tuples(mart, "pool_id", "date_", "history_rows", "rating_rows") == [
+        ("ordinary", day(1), 100 + 101, 4),
+        ("risky", day(1), 1 + 2, 6),
+        ("unrated", day(1), 5 + 6, 0),
+        ("unsplit", day(1), 40 + 41, 2),
+    ]
+
+
 def test_the_same_input_gives_the_same_mart(spark, small_sample):
     first, second = run_together(spark, [partial(daily.daily_run, spark, small_sample)] * 2)
     assert tuples(first) == tuples(second) != []

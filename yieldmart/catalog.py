@@ -24,7 +24,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _ALL: tuple[Query, ...] = (
     daily.daily_run,
+    daily.daily_run_latest_only,
     daily.daily_run_restart,
+    daily.refuse_unsafe_runs,
     daily.first_load,
     daily.backlog_to_mart,
     setup.create_warehouse,

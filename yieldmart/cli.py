@@ -48,9 +48,10 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
         min_tvl_usd=args.min_tvl,
         strict=args.strict,
         revisit_old_snapshots=not args.latest_only,
+        rating_levels=args.levels,
     )
-    spark, location = warehouse.spark, warehouse.location
-    daily.run_day(spark, location, args.day, args.landing, settings, args.until, args.resume)
+    how = (settings, args.until, args.resume, args.force)
+    daily.run_day(warehouse.spark, warehouse.location, args.day, args.landing, *how)
 
 
 def _recover(warehouse: Warehouse, _: argparse.Namespace) -> None:
@@ -111,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--latest-only", action="store_true", help="leave earlier snapshots alone")
     run.add_argument("--until", choices=daily.STEPS, default=daily.STEPS[-1], help="last step")
     run.add_argument("--start-over", dest="resume", action="store_false", help="don't resume")
+    run.add_argument("--force", action="store_true", help="run an old day or one without pools")
+    run.add_argument("--levels", type=int, default=DEFAULTS.rating_levels, help="of each rating")
 
     add("recover", _recover)
     add("maintain", _maintain).add_argument("job", choices=MAINTENANCE)

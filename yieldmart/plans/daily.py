@@ -8,21 +8,22 @@ nothing reads the clock.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yieldmart.operators.keyed import highest, row_counts, union_all
 from yieldmart.operators.skew import salted_join
 from yieldmart.plans.core import core_steps, merge_staging, staged_run_day, with_names
-from yieldmart.plans.marts import refresh_marts, refresh_pool_yield_mart
+from yieldmart.plans.marts import pool_coefficients, refresh_marts, refresh_pool_yield_mart
 from yieldmart.plans.ratings import store_ratings
-from yieldmart.plans.setup import control_totals, set_up
+from yieldmart.plans.setup import control_totals, copy_tables, set_up
 from yieldmart.plans.staging import empty_staging, stage_feeds
 from yieldmart.settings import DEFAULTS, Settings
-from yieldmart.sources.feeds import fetch_days, fetched_on
+from yieldmart.sources.feeds import fetch_days, fetched_on, of_feed, with_outcome
 from yieldmart.sources.landing import read_landed
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import (
@@ -34,8 +35,12 @@ from yieldmart.tables import (
     POOL_MEASURES,
     POOL_YIELD_MART,
     POOLS,
+    REWARD_TOKEN_MART,
+    STAGED_HISTORY,
     STAGING,
+    TOKEN_RATINGS,
     TOKENS,
+    Table,
 )
 
 log = logging.getLogger(__name__)
@@ -43,6 +48,14 @@ log = logging.getLogger(__name__)
 STEPS = ("staging", "dimensions", "snapshots", "history", "clearing", "ratings", "marts")
 
 
+class RefusedRunError(ValueError):
+    """A run would have damaged the warehouse. ``reason`` is 'older_day' or 'no_pool_list'."""
+
+    def __init__(self, reason: str, message: str) -> None:
+        super().__init__(message)
+        self.reason = reason
+
+
 def run_day(
     spark: SparkSession,
     location: str,
@@ -51,6 +64,7 @@ def run_day(
     settings: Settings = DEFAULTS,
     until: str = STEPS[-1],
     resume: bool = True,
+    force: bool = False,
 ) -> None:
     """Fold the responses fetched on ``day`` into the warehouse at ``location``.
 
@@ -64,25 +78,42 @@ def run_day(
         until: The last of ``STEPS`` to run.
         resume: If the warehouse's last run was of this day and stopped, skip the steps that it
             finished. A day that was finished always starts over, to take in what landed since.
+        force: Run a day that would be refused.
+
+    Raises:
+        RefusedRunError: A later day has been loaded, so this one would be rated with hindsight and
+            set the marts back; or the day has no usable pool list, so it would empty the main mart.
+            No staging, core or mart table is changed.
     """
     warehouse = Warehouse(spark, location)
     set_up(warehouse)
     steps: dict[str, Callable[[], object]] = {
-        "staging": partial(_stage_day, warehouse, landing, day, settings),
+        "staging": partial(_stage_day, warehouse, day, settings),
         **core_steps(warehouse, day, settings.revisit_old_snapshots),
         "clearing": partial(empty_staging, warehouse),
         "ratings": partial(store_ratings, warehouse, day, settings),
         "marts": partial(refresh_marts, warehouse, day),
     }
     progress = warehouse.journal("_runs")
+    last = progress.newest().content
+    finished = last and last.get("finished") or ""
 
     def note_done(count: int) -> None:
-        progress.record({"day": str(day), "done": STEPS[:count]}, after=progress.newest().number)
+        newest = max(finished, str(day)) if count == len(STEPS) else finished
+        entry = {"day": str(day), "done": STEPS[:count], "finished": newest}
+        progress.record(entry, after=progress.newest().number)
 
-    last = progress.newest().content
     if resume and last and last["day"] == str(day) and len(last["done"]) < len(STEPS):
         first = len(last["done"])
     else:
+        if not force:
+            _refuse_older_day(warehouse, day, finished)
+        if landing:
+            # Staging reads the request columns several times, which in JSON means the bodies too.
+            landed = fetched_on(read_landed(spark, landing), day)
+            warehouse.append(FEED_RESPONSES, landed, f"fetched {day}")
+        if not force:
+            _require_pool_list(warehouse, day)
         # Staging is about to be emptied, so no run that stopped earlier may resume from it.
         first = 0
         note_done(first)
@@ -92,26 +123,37 @@ def run_day(
         note_done(position + 1)
 
 
-def _stage_day(warehouse: Warehouse, landing: str | None, day: date, settings: Settings) -> None:
-    batch = f"fetched {day}"
-    if landing:
-        # Staging reads the request columns several times, which in JSON means the bodies too.
-        landed = fetched_on(read_landed(warehouse.spark, landing), day)
-        warehouse.append(FEED_RESPONSES, landed, batch)
-    responses = warehouse.read_partitions(FEED_RESPONSES, [day])
+def _refuse_older_day(warehouse: Warehouse, day: date, finished: str) -> None:
+    loaded = warehouse.read(POOLS).where(F.col("date_") > day).select("date_").first()
+    if loaded or finished > str(day):
+        later = loaded.date_ if loaded else finished
+        raise RefusedRunError("older_day", f"{day} is older than the run of {later}")
+
+
+def _require_pool_list(warehouse: Warehouse, day: date) -> None:
+    pages = of_feed(warehouse.read_partitions(FEED_RESPONSES, [day]), "pools")
+    if with_outcome(pages).where("outcome = 'ok' and data_size > 0").isEmpty():
+        raise RefusedRunError("no_pool_list", f"No usable pool list was fetched on {day}")
+
+
+def _stage_day(warehouse: Warehouse, day: date, settings: Settings) -> None:
     # Rows left by a stopped run would be loaded twice, and its tokens under the wrong date.
     empty_staging(warehouse)
-    stage_feeds(warehouse, responses, settings, batch=batch)
+    responses = warehouse.read_partitions(FEED_RESPONSES, [day])
+    stage_feeds(warehouse, responses, settings, batch=f"fetched {day}")
 
 
 def recover_backlog(warehouse: Warehouse) -> None:
     """Merge the batches that failed runs left in staging and refresh the main mart.
 
-    Nothing is rated anew. Without a staged batch nothing changes.
+    Nothing is rated anew. Without staged pools there is no run day: the points are still merged,
+    but the undated tokens stay in staging and the mart stays as it is.
     """
     day = staged_run_day(warehouse)
-    if day is not None:
-        merge_staging(warehouse, day)
+    merge_staging(warehouse, day)
+    if day is None:
+        warehouse.truncate(STAGED_HISTORY)
+    else:
         empty_staging(warehouse)
         refresh_pool_yield_mart(warehouse, day)
 
@@ -139,9 +181,14 @@ def snapshot_contents(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _branch_for_runs(spark: SparkSession, location: str) -> tuple[Warehouse, list[date]]:
-    warehouse = Warehouse(spark, location).branch([FEED_RESPONSES, *CORE])
-    warehouse.create([*STAGING, *MARTS])
+def _branch_for_runs(
+    spark: SparkSession, location: str, tables: Sequence[Table] = CORE
+) -> tuple[Warehouse, list[date]]:
+    source = Warehouse(spark, location)
+    warehouse = source.branch(tables)
+    warehouse.create([*STAGING, *CORE, *MARTS])
+    # One copy into partitions spares every day's run a scan of all responses.
+    copy_tables(source, warehouse, [FEED_RESPONSES])
     return warehouse, fetch_days(warehouse.read(FEED_RESPONSES))
 
 
@@ -149,10 +196,59 @@ def daily_run(spark: SparkSession, location: str) -> DataFrame:
     """Run every landed day on a branch of the core tables and return the final main mart."""
     warehouse, days = _branch_for_runs(spark, location)
     for day in days:
-        run_day(spark, warehouse.location, day)
+        run_day(spark, warehouse.location, day, force=True)
     return warehouse.read(POOL_YIELD_MART)
 
 
+def daily_run_latest_only(spark: SparkSession, location: str) -> DataFrame:
+    """The final main mart of runs that add no rows under older snapshots, and what it rests on."""
+    warehouse, days = _branch_for_runs(spark, location)
+    settings = Settings(revisit_old_snapshots=False)
+    for day in days:
+        run_day(spark, warehouse.location, day, settings=settings, force=True)
+    points = warehouse.read(HISTORY).groupBy(F.col("pool_id").alias("id")).count()
+    by_pool = points.join(warehouse.read(POOLS), "id").groupBy("pool_id")
+    return (
+        warehouse.read(POOL_YIELD_MART)
+        .join(by_pool.agg(F.sum("count").alias("history_rows")), "pool_id")
+        .join(pool_coefficients(warehouse).select("pool_id", "rating_rows"), "pool_id")
+    )
+
+
+def refuse_unsafe_runs(spark: SparkSession, location: str) -> DataFrame:
+    """A safety drill: run all landed days, then ask for one without responses and an old one."""
+    warehouse, days = _branch_for_runs(spark, location)
+    refresh_marts(warehouse, highest(warehouse.read(POOLS), "date_"))
+    if not days:
+        return _stock_after(warehouse, 0, date.min, "").limit(0)
+    stocks = []
+    for attempt, day in enumerate([*days, days[-1] + timedelta(days=1), days[0]], 1):
+        try:
+            run_day(spark, warehouse.location, day)
+            outcome = "done"
+        except RefusedRunError as refusal:
+            outcome = refusal.reason
+        stocks.append(_stock_after(warehouse, attempt, day, outcome))
+    return union_all(stocks)
+
+
+def _stock_after(warehouse: Warehouse, attempt: int, day: date, outcome: str) -> DataFrame:
+    mart = warehouse.read(POOL_YIELD_MART)
+    return row_counts(
+        pool_snapshots=warehouse.read(POOLS),
+        history_rows=warehouse.read(HISTORY),
+        rating_rows=warehouse.read(TOKEN_RATINGS),
+        pool_mart_rows=mart,
+        token_mart_rows=warehouse.read(REWARD_TOKEN_MART),
+    ).select(
+        F.lit(attempt).alias("attempt"),
+        F.lit(day).alias("run_day"),
+        F.lit(outcome).alias("outcome"),
+        "*",
+        mart.selectExpr("sum(cast(tvllag7d as decimal(38,0)))").scalar().alias("lag_total"),
+    )
+
+
 def daily_run_restart(spark: SparkSession, location: str) -> DataFrame:
     """A recovery drill, whose control totals must equal those of an undisturbed ``daily_run``.
 
@@ -163,17 +259,16 @@ def daily_run_restart(spark: SparkSession, location: str) -> DataFrame:
     for day in days:
         stops = ["staging", "snapshots", "ratings", "marts"] if day == days[-1] else []
         for until in [*stops, "marts"]:
-            run_day(spark, warehouse.location, day, until=until)
+            run_day(spark, warehouse.location, day, until=until, force=True)
     tables = [*STAGING, *CORE, *MARTS]
     return control_totals({table.name: warehouse.read(table) for table in tables})
 
 
 def first_load(spark: SparkSession, location: str) -> DataFrame:
     """Build a new warehouse from the responses alone, day by day, and show its snapshots."""
-    warehouse = Warehouse(spark, location).branch([FEED_RESPONSES])
-    set_up(warehouse)
-    for day in fetch_days(warehouse.read(FEED_RESPONSES)):
-        run_day(spark, warehouse.location, day, until="clearing")
+    warehouse, days = _branch_for_runs(spark, location, tables=[])
+    for day in days:
+        run_day(spark, warehouse.location, day, until="clearing", force=True)
     return snapshot_contents(warehouse)
 
 
