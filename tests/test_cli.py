@@ -10,6 +10,7 @@ from tests.support.scenario import scenario
 from yieldmart import tables as t
 from yieldmart.catalog import QUERIES
 from yieldmart.cli import main
+from yieldmart.plans.importing import RefusedImportError, import_outcomes
 from yieldmart.sources.landing import land_responses
 from yieldmart.sources.warehouse import read_table
 from yieldmart.streaming.responses import TOKEN_MARKET
@@ -37,10 +38,36 @@ def test_a_day_from_the_landing_zone_to_a_report(spark, warehouse, tmp_path, cap
     assert sum("/stg/" in folder for folder in capsys.readouterr().out.split()) == 3
 
 
-def test_init_imports_exports_only_once(spark, warehouse, awkward):
+def test_init_imports_exports_only_once(spark, warehouse, small_sample):
     for _ in range(2):
-        main(["init", warehouse.location, "--exports", awkward])
-    assert tuples(warehouse.read(t.POOLS)) == tuples(read_table(spark, awkward, t.POOLS))
+        main(["init", warehouse.location, "--exports", small_sample])
+    assert tuples(warehouse.read(t.POOLS)) == tuples(read_table(spark, small_sample, t.POOLS))
+
+
+def test_init_refuses_or_quarantines_rows_that_break_the_rules(warehouse, tmp_path):
+    tables = Tables()
+    rows = [
+        (t.SYMBOLS, {}, "loaded"),
+        (t.PROJECTS, {"project_name": "é" * 40}, "loaded"),
+        (t.PROJECTS, {"project_name": "p" * 41}, "too_long"),
+        (t.CHAINS, {}, "loaded"),
+        (t.CHAINS, {}, "repeated"),
+        (t.POOLS, {"chain_id": 2}, "dangling"),
+        (t.POOLS, {}, "loaded"),
+        (t.POOLS, {}, "repeated"),
+        (t.POOLS, {"pool_id": "p" * 37, "symbol_id": 9}, "too_long"),
+        (t.HISTORY, {"pool_id": 1}, "dangling"),
+        (t.HISTORY, {"pool_id": 2}, "loaded"),
+        (t.TOKENS, {}, "loaded"),
+        *[(t.TOKEN_RATINGS, {}, "loaded")] * 2,
+    ]
+    expected = [(table.name, tables.add(table, **values), fate) for table, values, fate in rows]
+    init = ["init", warehouse.location, "--exports", tables.export(tmp_path / "exports")]
+    with pytest.raises(RefusedImportError):
+        main(init)
+    assert import_outcomes(warehouse).isEmpty()
+    main([*init, "--lenient"])
+    assert tuples(import_outcomes(warehouse)) == sorted(expected)
 
 
 def test_help_describes_every_query(capsys):

@@ -9,7 +9,7 @@ import pytest
 from tests.support.builders import DAY, Tables
 from tests.support.compare import expected_table, records, tuples
 from yieldmart import tables as t
-from yieldmart.plans import core, daily, maintenance
+from yieldmart.plans import archive, core, daily, maintenance
 from yieldmart.reports.quality import key_checks
 from yieldmart.sources.warehouse import Warehouse
 
@@ -133,3 +133,21 @@ def test_compacting_files_keeps_every_row(branch):
     maintenance.compact_files(branch)
     assert contents(branch, t.CORE) == before
     assert {branch.folder_count(table) for table in t.CORE} == {1}
+
+
+def test_archiving_survives_a_stop_and_keeps_every_row_once(branch, monkeypatch):
+    tables = (t.POOLS, t.HISTORY, t.TOKENS, t.SCALED_RATINGS)
+    before, replace = contents(branch, tables), Warehouse.replace_partitions
+
+    def replace_or_fail(self, table, *rest):
+        if table in (t.POOLS, t.SCALED_RATINGS):
+            raise OSError("lost the file system")
+        replace(self, table, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Warehouse, "replace_partitions", replace_or_fail)
+        archive.archive_snapshots(branch, retention_days=3)
+    archive.archive_snapshots(branch, retention_days=3)
+    for table in tables:
+        moved = branch.read(t.ARCHIVES[table.name])
+        assert tuples(moved) and tuples(branch.read(table).union(moved)) == before[table.name]

@@ -12,9 +12,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldmart.models import clusters, prediction, rating, segments
-from yieldmart.plans import core, daily, maintenance, marts, publish, ratings, setup, staging
+from yieldmart.plans import (
+    archive,
+    core,
+    daily,
+    maintenance,
+    marts,
+    publish,
+    ratings,
+    setup,
+    staging,
+)
+from yieldmart.reports import drift, history, pools, quality, sketches, tokens
 from yieldmart.reports import feeds as feed_reports
-from yieldmart.reports import history, pools, quality, sketches, tokens
 from yieldmart.sources import feeds, landing
 from yieldmart.streaming import history as history_streams
 from yieldmart.streaming import ratings as rating_streams
@@ -54,6 +64,7 @@ _ALL: tuple[Query, ...] = (
     maintenance.compact_ratings,
     maintenance.upsert_history_revisions,
     maintenance.sync_pool_token_bridge,
+    archive.archive_old_snapshots,
     feeds.read_pool_feed,
     feeds.read_history_feed,
     feeds.read_platform_feed,
@@ -66,6 +77,7 @@ _ALL: tuple[Query, ...] = (
     feed_reports.pool_filter_funnel,
     feed_reports.enforce_column_rules,
     feed_reports.fetch_retry_report,
+    drift.feed_schema_drift,
     quality.check_keys,
     quality.distinct_token_rows,
     quality.apy_split_audit,

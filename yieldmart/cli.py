@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from yieldmart.catalog import QUERIES
-from yieldmart.plans import daily, maintenance, publish, setup
+from yieldmart.plans import archive, daily, importing, maintenance, publish, setup
 from yieldmart.session import build_session
 from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources.landing import stream_landed
@@ -37,7 +37,9 @@ def _init(warehouse: Warehouse, args: argparse.Namespace) -> None:
     setup.set_up(warehouse)
     if args.exports:
         exports = Warehouse(warehouse.spark, args.exports)
-        empty = [table for table in (*STAGING, *CORE) if not warehouse.folder_count(table)]
+        core = {table: exports.read(table) for table in CORE if exports.exists(table)}
+        importing.import_core(warehouse, core, strict=not args.lenient)
+        empty = [table for table in STAGING if not warehouse.folder_count(table)]
         setup.copy_tables(exports, warehouse, filter(exports.exists, empty))
 
 
@@ -64,6 +66,11 @@ def _maintain(warehouse: Warehouse, args: argparse.Namespace) -> None:
     MAINTENANCE[args.job](warehouse)
 
 
+def _archive(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Move superseded snapshots, with their history and ratings, to the archive."""
+    archive.archive_snapshots(warehouse, args.retention_days)
+
+
 def _publish(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Replace both marts in the database named by spark.yieldmart.jdbc.url."""
     publish.publish_marts(warehouse, publish.configured_database(warehouse.spark))
@@ -101,7 +108,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    add("init", _init).add_argument("--exports", help="folder of <table>.parquet files")
+    init = add("init", _init)
+    init.add_argument("--exports", help="folder of <table>.parquet files")
+    init.add_argument("--lenient", action="store_true", help="quarantine bad rows, don't refuse")
 
     run = add("run", _run)
     run.add_argument("day", type=date.fromisoformat, help="fetch day, as YYYY-MM-DD")
@@ -117,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("recover", _recover)
     add("maintain", _maintain).add_argument("job", choices=MAINTENANCE)
+    add("archive", _archive).add_argument("retention_days", type=int, help="days that stay live")
     add("publish", _publish)
 
     stream = add("stream", _stream)

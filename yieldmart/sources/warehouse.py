@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from yieldmart.operators.keyed import id_above, union_all
 from yieldmart.sources.files import Files, Journal
 from yieldmart.sources.scratch import scratch_folder
-from yieldmart.tables import FOREIGN_KEYS, Table, ddl
+from yieldmart.tables import ARCHIVES, FOREIGN_KEYS, Table, ddl
 
 _WRITE_PREFIX = "write="
 
@@ -128,13 +128,15 @@ class Warehouse:
     def last_id(self, table: Table) -> int:
         """An id above which all are free.
 
-        Inserts remember it. After any other write it is looked up, also in the tables that
-        point here, so that a dangling foreign key never comes to mean an unrelated new row.
+        Inserts remember it. After any other write it is looked up, also in the archive and in the
+        tables that point here, so that no old id ever comes to mean an unrelated new row.
         """
         known = self._current(table).last_id
         if known is not None:
             return known
         pointers = [(fk.table, fk.column) for fk in FOREIGN_KEYS if fk.target.name == table.name]
+        if archive := ARCHIVES.get(table.name):
+            pointers.append((archive, "id"))
         taken = [
             self.read(holder).selectExpr(f"{column} as id")
             for holder, column in [(table, "id"), *pointers]

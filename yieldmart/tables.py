@@ -254,6 +254,11 @@ REJECTED_ROWS = Table(
     {"date_": "date", "table_name": "string", "reasons": "map<string,string>", "record": "string"},
     nullable=("date_",),
 )
+REJECTED_IMPORTS = Table(
+    "rejected_imports",
+    "quarantine",
+    {"table_name": "string", "id": "bigint", "outcome": "string", "record": "string"},
+)
 UNRESOLVED_TOKENS = Table(
     "unresolved_tokens",
     "quarantine",
@@ -284,6 +289,12 @@ MERGED_CORE = (SYMBOLS, CHAINS, PROJECTS, POOLS, HISTORY, TOKENS, BRIDGE)
 CORE = (*MERGED_CORE, TOKEN_RATINGS)
 MARTS = (POOL_YIELD_MART, REWARD_TOKEN_MART)
 
+# By the name of a live table, where its superseded rows are kept.
+ARCHIVES = {
+    table.name: replace(table, name=f"archived_{table.name}", layer="archive")
+    for table in (POOLS, HISTORY, TOKENS, SCALED_RATINGS)
+}
+
 FOREIGN_KEYS = (
     ForeignKey(POOLS, "chain_id", CHAINS),
     ForeignKey(POOLS, "project_id", PROJECTS),
