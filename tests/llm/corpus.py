@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -38,6 +39,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def fold_of(doc_id: int, folds: int) -> int:
+    """The fold that a document falls into."""
+    return zlib.crc32(str(doc_id).encode()) % folds
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, exotic and very long texts, a row without an id and a repeated row."""
     texts = [
@@ -45,7 +51,7 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
         "",
         " \t\n\x0b\x0c\r ",
         "x",
-        "nul\x00byte\x00\x00 no break  wide\x1fsep 😀 ÄÖÜ ß 漢字\r\n\n  end ",
+        "nul\x00byte\x00\x00 no\u00a0break \u2003wide\x1fsep 😀 ÄÖÜ ß 漢字\r\n\n  end ",
         prose(first_id, 30_000),
         "z" * 5_000,
     ]

@@ -2,7 +2,7 @@
 
 The written word is taken as the output of a noisy channel. Each run of one character becomes a
 column of a lattice, with an arc for everything that may have been meant. The Viterbi algorithm
-finds the path that is likeliest under the channel and a character trigram model of the corpus.
+finds the path that is likeliest under the channel and a character 4-gram model of the corpus.
 Words that show no disguise have only one path, and each other word is decoded once per task.
 """
 
@@ -13,8 +13,10 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -48,8 +50,9 @@ SEPARATORS = " .-_*"
 _SUBSTITUTED, _SEPARATED, _STRETCHED = math.log(0.2), math.log(0.2), math.log(0.05)
 
 # The model's symbols: the space, a to z, any digit, any other sign, and classes of other letters.
-SYMBOLS = 64
-_DIGIT, _SIGN, _FIRST_CLASS = 27, 28, 29
+# None is 0, so an n-gram of any length is one number, with a symbol for each digit.
+_SPACE, _DIGIT, _SIGN, _FIRST_CLASS, _BASE = 1, 28, 29, 30, 64
+_ORDER = 4
 _SMOOTHING = 8.0
 
 _LETTER = r"[a-z\x{C0}-\x{52F}]"
@@ -61,38 +64,38 @@ _DISGUISED = (
 _SPELLED_OUT = 3
 
 
-def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The log-probability of each symbol after any two, counted over the words of all texts."""
-
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**3, np.int64)
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
-            points, offsets = _code_points(pc.utf8_lower(words.vocabulary))
-            symbols = np.append([0, 0], _symbols(points))
-            # Every word starts from a context of two spaces.
-            context = np.where(symbols[1:-1] > 0, symbols[:-2] * SYMBOLS + symbols[1:-1], 0)
-            uses = np.repeat(words.counts(), np.diff(offsets))
-            np.add.at(counts, context * SYMBOLS + symbols[2:], uses)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"trigram": seen, "count": counts[seen]})
-
-    totals = (
+def fit_character_model(docs: DataFrame, max_grams: int = 1 << 18) -> dict[int, int]:
+    """The counts of the commonest character n-grams in the undisguised words of all texts."""
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 4 << 20):
+            words = _lower_words(batch["text"])
+            points, offsets = _code_points(words.vocabulary)
+            symbols = np.append([_SPACE] * (_ORDER - 1), _symbols(points))
+            contexts = symbols[: len(points)]
+            for step in range(1, _ORDER - 1):
+                following = symbols[step : step + len(points)]
+                contexts = np.where(following == _SPACE, _SPACE, contexts * _BASE + following)
+            which, grams = pd.factorize(contexts * _BASE + symbols[_ORDER - 1 :])
+            uses = np.repeat(words.counts() * ~_is_doubtful(words.vocabulary), np.diff(offsets))
+            counts = np.bincount(which, uses).astype(np.int64)
+            yield pa.record_batch({"gram": grams, "count": counts}).filter(counts > 0)
+
+    endings = F.array_distinct(F.array(*(F.col("gram") % _BASE**n for n in range(_ORDER + 1))))
+    commonest = (
         docs.select(whole_text().alias("text"))
-        .mapInArrow(count_trigrams, "trigram long, count long")
-        .groupBy("trigram")
+        .mapInArrow(count_grams, "gram long, count long")
+        .groupBy("gram")
         .agg(F.sum("count").alias("count"))
-        .toArrow()
+        .select(F.explode(endings).alias("gram"), "count")
+        .groupBy("gram")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "gram")
     )
-    counts = np.bincount(numbers(totals["trigram"]), numbers(totals["count"]), SYMBOLS**3)
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    chances = 1 / SYMBOLS
-    for order in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        chances = (order + _SMOOTHING * chances) / (order.sum(axis=-1, keepdims=True) + _SMOOTHING)
-    return np.log(chances).astype(np.float32)
+    return dict(commonest.take(max_grams))
 
 
-def restored_text(characters: np.ndarray, column: str = "text") -> Column:
+def restored_text(characters: dict[int, int], column: str = "text") -> Column:
     """A text in lower case with its disguises undone and one space between words; null is empty."""
 
     def make_kernel():
@@ -102,57 +105,78 @@ def restored_text(characters: np.ndarray, column: str = "text") -> Column:
     return per_text(make_kernel, "string", column)
 
 
+class Arc(NamedTuple):
+    """What a run of one character may mean, and the channel's log-chance of writing it so."""
+
+    meant: str
+    symbols: tuple[int, ...]
+    channel: float
+
+
 class Restorer:
     """Decodes words under a character model."""
 
-    def __init__(self, characters: np.ndarray) -> None:
-        self._log_chances = characters.reshape(-1, SYMBOLS).tolist()
+    def __init__(self, characters: dict[int, int]) -> None:
+        self._counts = characters
         self._decode_once = lru_cache(1 << 17)(self.decode)
+        self._read_once = lru_cache(1 << 18)(self.read)
         self._arcs = lru_cache(1 << 12)(_arcs)
 
     def words(self, texts: pa.Array) -> Words:
         """The restored words of some texts."""
-        words = _join_spelled_out(Words.of(texts))
-        vocabulary = pc.utf8_lower(words.vocabulary)
-        doubtful = numbers(pc.match_substring_regex(vocabulary, _DISGUISED))
-        doubtful = pa.array(doubtful | _is_stretched(vocabulary))
+        words = _lower_words(texts)
+        vocabulary, doubtful = words.vocabulary, pa.array(_is_doubtful(words.vocabulary))
         decoded = map(self._decode_once, vocabulary.filter(doubtful).to_pylist())
         restored = pc.replace_with_mask(vocabulary, doubtful, pa.array(decoded, vocabulary.type))
         return words._replace(vocabulary=restored)
 
+    def lattice(self, written: str) -> list[list[Arc]]:
+        """The arcs for each run of one character, and then for the end of the word."""
+        runs = [(character, len(list(run))) for character, run in groupby(written)]
+        columns = [self._arcs(*run, 0 < place < len(runs) - 1) for place, run in enumerate(runs)]
+        return [*columns, [Arc("", (_SPACE,), 0.0)]]
+
+    def read(self, symbols: tuple[int, ...], state: int = _SPACE) -> tuple[float, int]:
+        """The log-chance of some symbols, and the state after them: the end of the word so far."""
+        total = 0.0
+        for symbol in symbols:
+            chance = 1 / _BASE
+            for context in dict.fromkeys(state % _BASE**length for length in range(_ORDER)):
+                seen = self._counts.get(context * _BASE + symbol, 0)
+                chance = (seen + _SMOOTHING * chance) / (self._counts.get(context, 0) + _SMOOTHING)
+            total += math.log(chance)
+            state = _SPACE if symbol == _SPACE else (state * _BASE + symbol) % _BASE ** (_ORDER - 1)
+        return total, state
+
     def decode(self, written: str) -> str:
-        """The likeliest meaning of a lower-case word. A state is the last two symbols."""
-        paths = {0: (0.0, None)}
-        for character, run in groupby(written):
+        """The likeliest meaning of a lower-case word."""
+        paths = {_SPACE: (0.0, None)}
+        for column in self.lattice(written):
             reached = {}
-            for meant, symbols, channel in self._arcs(character, len(list(run))):
-                for state, (score, trail) in paths.items():
-                    score += channel
-                    for symbol in symbols:
-                        score += self._log_chances[state][symbol]
-                        state = symbol and state % SYMBOLS * SYMBOLS + symbol
+            for meant, symbols, channel in column:
+                for before, (score, trail) in paths.items():
+                    language, state = self._read_once(symbols, before)
+                    score += channel + language
                     if state not in reached or score > reached[state][0]:
                         reached[state] = (score, (trail, meant))
             paths = reached
-        best = max(paths, key=lambda state: paths[state][0] + self._log_chances[state][0])
-        trail, parts = paths[best][1], []
+        trail, parts = paths[_SPACE][1], []
         while trail:
             trail, meant = trail
             parts.append(meant)
         return "".join(reversed(parts))
 
 
-def _arcs(character: str, times: int) -> list[tuple[str, list[int], float]]:
-    """What a run of one character may mean: the text, its symbols and the channel's log-chance."""
-    meanings = {character * times: 0.0}
-    if character in SEPARATORS:
-        meanings[""] = _SEPARATED
+def _arcs(character: str, times: int, is_inner: bool) -> list[Arc]:
+    meanings = {" ": _SEPARATED, "": _SEPARATED} if is_inner and character in SEPARATORS else {}
+    meanings[character * times] = 0.0
     for letter in character if character.isalpha() else LOOKALIKES.get(character, ""):
         for kept in range(1, min(times, 2) + 1):
             channel = _SUBSTITUTED * (letter != character) + _STRETCHED * (kept < times)
             meanings[letter * kept] = channel
     return [
-        (meant, _symbols(_points(meant)).tolist(), channel) for meant, channel in meanings.items()
+        Arc(meant, tuple(_symbols(_points(meant)).tolist()), channel)
+        for meant, channel in meanings.items()
     ]
 
 
@@ -169,22 +193,24 @@ def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _symbols(points: np.ndarray) -> np.ndarray:
     plain = np.full(128, _SIGN)
-    plain[ord(" ")] = 0
-    plain[ord("a") : ord("z") + 1] = range(1, 27)
+    plain[ord(" ")] = _SPACE
+    plain[ord("a") : ord("z") + 1] = range(_SPACE + 1, _DIGIT)
     plain[ord("0") : ord("9") + 1] = _DIGIT
-    classes = _FIRST_CLASS + points % (SYMBOLS - _FIRST_CLASS)
+    classes = _FIRST_CLASS + points % (_BASE - _FIRST_CLASS)
     return np.where(points < 128, plain[points & 127], classes)
 
 
-def _is_stretched(words: pa.Array) -> np.ndarray:
+def _is_doubtful(words: pa.Array) -> np.ndarray:
     points, offsets = _code_points(words)
     thrice = np.zeros(len(points), bool)
     thrice[2:] = (points[2:] == points[1:-1]) & (points[2:] == points[:-2])
-    return row_sums(thrice & (points >= ord("a")), offsets) > 0
+    is_stretched = row_sums(thrice & (points >= ord("a")), offsets) > 0
+    return is_stretched | numbers(pc.match_substring_regex(words, _DISGUISED))
 
 
-def _join_spelled_out(words: Words) -> Words:
-    """Make one word of each run of single characters, so that its spaces enter the lattice."""
+def _lower_words(texts: pa.Array) -> Words:
+    """A run of single characters is taken as one word, so that its spaces enter the lattice."""
+    words = Words.of(texts)
     bare = pc.ascii_rtrim(words.vocabulary, ".,;:!?")
     single = (numbers(pc.utf8_length(bare)) <= 1)[words.ids]
     continues = np.append(False, single) & np.append(single, False)
@@ -197,5 +223,5 @@ def _join_spelled_out(words: Words) -> Words:
     ids, stays = words.ids.copy(), np.ones(len(words.ids), bool)
     ids[starts] = len(words.vocabulary) + np.arange(len(starts))
     stays[ranges(starts + 1, sizes - 1)] = False
-    vocabulary = pa.concat_arrays([words.vocabulary, joined])
+    vocabulary = pc.utf8_lower(pa.concat_arrays([words.vocabulary, joined]))
     return Words(vocabulary, ids[stays], offsets_of(stays)[words.offsets])

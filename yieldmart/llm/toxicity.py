@@ -43,7 +43,7 @@ _SPARSITY, _SHRINKAGE, _STEPS = 0.2, 0.02, 300
 class ToxicityModel:
     """The ``weights`` are those of the ``terms``, of the log of the length, and the intercept."""
 
-    characters: np.ndarray
+    characters: dict[int, int]
     terms: list[str]
     weights: np.ndarray
 
