@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, odd_rows, ordered, stored
 from yieldmart.llm.piece_trie import Segmenter
 from yieldmart.llm.sentence_pieces import PieceModel, decode, encode, piece_encodings
 
-FRAGMENTS = [" ", "   ", "\n", "\r", "a", "b", "c", "the", "ing", ".", "”", "é", "漢", "🦩", "▁", "\0"]
+FRAGMENTS = [*" \n\r\0abc.”é漢🦩▁", "   ", "the", "ing"]
 
 
 def unigram_model() -> bytes:

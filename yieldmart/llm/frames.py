@@ -76,8 +76,9 @@ def per_text(
     """One value per text, computed in Arrow batches by a kernel that each task makes once."""
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = make_kernel()
+        kernel = None
         for texts in batches:
+            kernel = kernel or make_kernel()
             for part in slices(byte_sizes(texts), slice_bytes):
                 yield kernel(texts[part])
 

@@ -89,7 +89,7 @@ class Outline:
         self._link_chars = 0
 
         parts = iter(_MARKUP.split(html))
-        self._add_text(next(parts).lstrip("﻿"))
+        self._add_text(next(parts).lstrip("\ufeff"))
         for _, slash, tag, attributes, text in zip(*[parts] * 5):
             if tag and (tag := tag.lower()) not in _WITHOUT_EFFECT:
                 if slash:
@@ -187,7 +187,7 @@ class Outline:
 
 def _decoded(text: str) -> str:
     # No character has so long a number, and Python refuses to read thousands of digits.
-    return unescape(re.sub(r"&#\d{20,};?", "�", text))
+    return unescape(re.sub(r"&#\d{20,};?", "\ufffd", text))
 
 
 def _note_child(container: Container, label: str) -> None:

@@ -1,7 +1,7 @@
 """Viterbi segmentation of many words, with forward scores shared across common prefixes.
 
 Sorted, the words are a depth-first walk of their trie. The forward scores of the path from the root
-are kept on a stack, so a word costs only the characters after its common prefix with the one before.
+are kept on a stack, so a word costs only what follows its common prefix with the one before.
 """
 
 from __future__ import annotations

@@ -24,6 +24,7 @@ from yieldmart.llm.arrays import (
     lists,
     numbers,
     offsets_of,
+    ranges,
     slices,
     structs,
 )

@@ -63,7 +63,7 @@ def extract_main_text(
             column = pa.array(kept, pa.list_(pa.bool_()))
             yield pa.record_batch({"layout": batch["layout"], "kept": column})
 
-    # The sides of both joins are plain shuffles, so adaptive execution splits hot nodes and layouts.
+    # Both joins are between plain shuffles, so adaptive execution splits hot nodes and layouts.
     verdicts = materialize(
         sketches.select("layout", "nodes")
         .distinct()
