@@ -7,7 +7,8 @@ shorter substrings. Equal windows have equal anchors, so they meet in the anchor
 
 1. Blocks send their anchors to the buckets, which answer whether each occurs again anywhere.
 2. Blocks send the distinct excerpts of those anchors. Each bucket builds their enhanced suffix
-   array and answers with its maximal repeats and the first document of each.
+   array, finds the maximal repeats and the first document of each, and answers with those groups
+   or with just what they cut from each excerpt.
 3. Blocks spread the answers over all their copies of each excerpt.
 
 Hashes only route; every match is one of bytes. A repeat is maximal within its excerpts, so a long
@@ -31,6 +32,7 @@ from pyspark.sql.types import StructType
 from yieldmart.llm import suffix_array
 from yieldmart.llm.arrays import (
     binaries,
+    byte_sizes,
     chain_hashes,
     flat_bytes,
     lists,
@@ -46,7 +48,6 @@ from yieldmart.llm.arrays import (
 )
 from yieldmart.llm.frames import corpus_table, named, parts_for, shuffle_partitions, spare_name
 
-_EXCERPT_WINDOWS = 32
 _WINDOWS_AT_ONCE = 1 << 15
 _UNIQUE, _SHARED, _HOT = range(3)
 
@@ -54,7 +55,8 @@ _UNIQUE, _SHARED, _HOT = range(3)
 _ANCHORS = {"anchor": "<u4", "count": "<u4"}
 _STATUSES = {"status": "u1"}
 _EXCERPTS = {"size": "<u2", "first_doc": "<i8", "has_copies": "?"}
-_REPEATS = {"slot": "<i4", "start": "u1", "length": "<u2", "first_doc": "<i8", "group": "<i4"}
+_CUTS = {"start": "u1", "length": "<u2"}
+_GROUPS = {"slot": "<i4", "start": "u1", "length": "<u2", "first_doc": "<i8", "group": "<i4"}
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,14 @@ class RepeatSearch:
         """Longer anchors recur less by chance, but there are more of them."""
         return max(1, self.min_bytes * 12 // 25)
 
+    @property
+    def excerpt_windows(self) -> int:
+        """The most windows of an excerpt. They all overlap, so what is cut from it has no gaps."""
+        return min(32, self.min_bytes)
+
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """Every occurrence of every repeat: ``group_id``, ``doc_id``, ``start`` and ``length`` in bytes.
+    """All occurrences of all repeats: ``group_id``, ``doc_id``, ``start`` and ``length`` in bytes.
 
     ``first_doc_id`` is the least id of the group. Repeats within one document are included.
     """
@@ -84,7 +91,8 @@ def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Dat
         return pa.table(columns, names=["group_id", "doc_id", "start", "length", "first_doc_id"])
 
     schema = "group_id long, doc_id long, start long, length long, first_doc_id long"
-    return _search(docs.select(*_inputs()), search, list_occurrences, schema)
+    rows = docs.select(*_inputs())
+    return _search(rows, search, _Bucket.groups, _GROUPS, list_occurrences, schema)
 
 
 def cut_repeats(
@@ -103,15 +111,14 @@ def cut_repeats(
     rows = docs.select(*_inputs(), carried.alias(rest))
 
     def cut_block(block: _Block, answers: pa.Table) -> pa.Table:
-        _, start, length, first_doc = block.occurrences(answers)
-        later = first_doc < block.ids[block.row_at(start)]
-        start, end = start[later], (start + length)[later]
+        start, end = block.cuts(answers)
         if whole_characters:
             start, end = block.character_bound(start, -1), block.character_bound(end, 1)
         return block.without(start, end).append_column(rest, block.rows[rest])
 
     schema = "n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
-    cut = _search(rows, search, cut_block, StructType.fromDDL(schema).add(rows.schema[rest]))
+    schema = StructType.fromDDL(schema).add(rows.schema[rest])
+    cut = _search(rows, search, _Bucket.cuts, _CUTS, cut_block, schema)
     return cut.select(f"{rest}.*", "n_bytes", "spans", "kept")
 
 
@@ -136,6 +143,8 @@ def _inputs() -> list:
 def _search(
     rows: DataFrame,
     search: RepeatSearch,
+    answer: Callable[[_Bucket], pa.Table],
+    answer_layout: dict,
     finish: Callable[[_Block, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
@@ -155,7 +164,7 @@ def _search(
         return _Block(docs, search, parts).excerpt_messages(answers)
 
     def find_repeats(messages: pa.Table) -> pa.Table:
-        return _find_repeats(messages.sort_by("block"), search.min_bytes)
+        return answer(_Bucket(messages, search.min_bytes))
 
     def finish_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(_Block(docs, search, parts), answers)
@@ -168,7 +177,7 @@ def _search(
     excerpts = blocks.cogroup(by("block", statuses)).applyInArrow(
         send_excerpts, _message_type(*_EXCERPTS, "data")
     )
-    repeats = by("bucket", excerpts).applyInArrow(find_repeats, _message_type(*_REPEATS))
+    repeats = by("bucket", excerpts).applyInArrow(find_repeats, _message_type(*answer_layout))
     answers = statuses.unionByName(repeats, allowMissingColumns=True)
     return blocks.cogroup(by("block", answers)).applyInArrow(finish_block, schema)
 
@@ -214,8 +223,8 @@ class _Block:
         """The group, position, length and first document of every repeat's occurrences here."""
         buckets, _, starts, copies = self._candidates(answers)
         answers = answers.filter(pc.field("slot").is_valid())
-        found = _unpack(answers, _REPEATS)
-        bucket = _senders(answers, "bucket", _REPEATS)
+        found = _unpack(answers, _GROUPS)
+        bucket = _senders(answers, "bucket", _GROUPS)
         excerpt = np.searchsorted(buckets, bucket) + found["slot"]
         counts = np.diff(copies)[excerpt]
         each = owners(offsets_of(counts))
@@ -226,6 +235,17 @@ class _Block:
             found["first_doc"][each],
         )
 
+    def cuts(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The start and end of each range that an earlier document has; they may overlap."""
+        _, excerpts, starts, copies = self._candidates(answers)
+        found = _unpack(answers.filter(pc.field("start").is_valid()).sort_by("bucket"), _CUTS)
+        excerpt, doc = owners(copies), self.ids[self.row_at(starts)]
+        # The answer is for the block's first document with the excerpt. Later ones lose all of it.
+        is_first = doc == doc[copies[excerpt]]
+        start = starts + found["start"][excerpt] * is_first
+        length = np.where(is_first, found["length"][excerpt], byte_sizes(excerpts)[excerpt])
+        return start[length > 0], (start + length)[length > 0]
+
     def character_bound(self, positions: np.ndarray, direction: int) -> np.ndarray:
         """Move each position that lies within a UTF-8 character to its start or end."""
         inside = np.append(self.data & 0xC0 == 0x80, False)
@@ -308,10 +328,10 @@ def _anchored_runs(
     text_ends = offsets[np.searchsorted(offsets, starts, "right")] - search.min_bytes + 1
     counts = (np.minimum(np.append(starts[1:], windows), text_ends) - starts).clip(0)
     # Only periodic text keeps one anchor for longer.
-    pieces = -(-counts // _EXCERPT_WINDOWS)
+    pieces = -(-counts // search.excerpt_windows)
     run = owners(offsets_of(pieces))
-    skipped = ranges(np.zeros_like(pieces), pieces) * _EXCERPT_WINDOWS
-    counts = np.minimum(counts[run] - skipped, _EXCERPT_WINDOWS)
+    skipped = ranges(np.zeros_like(pieces), pieces) * search.excerpt_windows
+    counts = np.minimum(counts[run] - skipped, search.excerpt_windows)
     return starts[run] + skipped, counts, np.concatenate(anchors)[run]
 
 
@@ -335,32 +355,54 @@ def _rate_anchors(messages: pa.Table, hot_excerpts: int) -> pa.Table:
     return _answer(messages, _senders(messages, "block", _ANCHORS), _STATUSES, status=status)
 
 
-def _find_repeats(messages: pa.Table, min_bytes: int) -> pa.Table:
-    sent, blocks = _unpack(messages, _EXCERPTS), _senders(messages, "block", _EXCERPTS)
-    data, _ = flat_bytes(messages["data"].combine_chunks())
-    coded = binaries(data, offsets_of(sent["size"])).dictionary_encode()
-    excerpt = numbers(coded.indices)
-    has_copies = np.bincount(excerpt, 1 + sent["has_copies"]) > 1
-    found = suffix_array.maximal_repeats(*flat_bytes(coded.dictionary), has_copies, min_bytes)
-    first_doc = _least(found.group, _least(excerpt, sent["first_doc"])[found.string])
-
-    counts = np.bincount(found.string, minlength=len(has_copies))
-    asker = owners(offsets_of(counts[excerpt]))
-    each = np.argsort(found.string)[ranges(offsets_of(counts)[excerpt], counts[excerpt])]
-    return _answer(
-        messages,
-        blocks[asker],
-        _REPEATS,
-        slot=(np.arange(len(blocks)) - np.searchsorted(blocks, blocks))[asker],
-        start=found.start[each],
-        length=found.length[each],
-        first_doc=first_doc[found.group[each]],
-        group=found.group[each],
-    )
-
+class _Bucket:
+    """The maximal repeats among the excerpts that all blocks have sent to one bucket."""
+
+    def __init__(self, messages: pa.Table, min_bytes: int) -> None:
+        self._messages = messages = messages.sort_by("block")
+        self._sent = _unpack(messages, _EXCERPTS)
+        self._blocks = _senders(messages, "block", _EXCERPTS)
+        data, _ = flat_bytes(messages["data"].combine_chunks())
+        coded = binaries(data, offsets_of(self._sent["size"])).dictionary_encode()
+        self._excerpt, self._distinct = numbers(coded.indices), len(coded.dictionary)
+        has_copies = np.bincount(self._excerpt, 1 + self._sent["has_copies"]) > 1
+        found = suffix_array.maximal_repeats(*flat_bytes(coded.dictionary), has_copies, min_bytes)
+        self._found = found
+        self._excerpt_doc = _least(self._excerpt, self._sent["first_doc"], self._distinct)
+        self._group_doc = _least(found.group, self._excerpt_doc[found.string], len(found.group))
+
+    def groups(self) -> pa.Table:
+        """For each block, every group's occurrences in the excerpts that it sent."""
+        found, excerpt, blocks = self._found, self._excerpt, self._blocks
+        counts = np.bincount(found.string, minlength=self._distinct)
+        asker = owners(offsets_of(counts[excerpt]))
+        each = np.argsort(found.string)[ranges(offsets_of(counts)[excerpt], counts[excerpt])]
+        return _answer(
+            self._messages,
+            blocks[asker],
+            _GROUPS,
+            slot=(np.arange(len(blocks)) - np.searchsorted(blocks, blocks))[asker],
+            start=found.start[each],
+            length=found.length[each],
+            first_doc=self._group_doc[found.group[each]],
+            group=found.group[each],
+        )
 
-def _least(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    least = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)
+    def cuts(self) -> pa.Table:
+        """For each block, the part of each excerpt that lies in groups of earlier documents."""
+        found, excerpt = self._found, self._excerpt
+        later = self._group_doc[found.group] < self._excerpt_doc[found.string]
+        start = _least(found.string[later], found.start[later], self._distinct)[excerpt]
+        end = np.zeros(self._distinct, np.int64)
+        np.maximum.at(end, found.string[later], (found.start + found.length)[later])
+        is_first = self._sent["first_doc"] == self._excerpt_doc[excerpt]
+        end = np.where(is_first, end[excerpt], self._sent["size"])
+        start = np.minimum(start, end) * is_first
+        return _answer(self._messages, self._blocks, _CUTS, start=start, length=end - start)
+
+
+def _least(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    least = np.full(size, np.iinfo(np.int64).max)
     np.minimum.at(least, groups, values)
     return least
 
