@@ -134,7 +134,7 @@ def test_a_response_is_read_once_however_often_it_landed(spark, reader):
         for _ in range(copies):
             tables.land_again()
     responses = tables.frame(spark, t.FEED_RESPONSES)
-    assert tuples(reader(responses), "response_id") == [(1,), (2,), (3,)]
+    assert tuples(reader(responses), "address") == [("0",), ("1",), ("1000",)]
 
 
 def test_extreme_exponents_neither_fail_a_run_nor_hide_their_neighbours(spark, tmp_path):

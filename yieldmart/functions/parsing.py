@@ -28,7 +28,7 @@ def parse_json(text: str, schema: str, exact: bool = False) -> str:
 
     ``from_json`` alone accepts text after the value and returns the readable start of a cut one,
     so the text is parsed as the first of two list items, of which the second has to be a seal. The
-    seal is held by the schema's first field, which must be a string.
+    seal takes the place of the schema's first value, which must be a string.
 
     Two kinds of text are read through a variant, which is slower. For one element of
     the wrong type ``from_json`` drops a whole array, where a variant nulls only that element. And
@@ -38,8 +38,10 @@ def parse_json(text: str, schema: str, exact: bool = False) -> str:
     The result is a generator of exactly one row. The optimizer cannot copy a generator into the
     filters above it, so each text is parsed once.
     """
-    is_list, field = re.match(r"(array<)?struct<\s*(\w+): string", schema).groups()
-    seal, sealed = f'{{"{field}":"{_SEAL}"}}', f"get(items, 1).{field}"
+    is_list, field = re.match(r"(array<)?(?:struct<\s*(\w+): )?string", schema).groups()
+    seal, sealed = f'"{_SEAL}"', "get(items, 1)"
+    if field:
+        seal, sealed = f'{{"{field}":{seal}}}', f"{sealed}.{field}"
     if is_list:
         seal, sealed = f"[{seal}]", f"get({sealed}, 0)"
     envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""

@@ -126,7 +126,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     'throttled' or 'unreadable'. ``data_size`` is the number of elements of its data.
     """
     as_object = parse_json("body", f"struct<{_VERDICT}, data: array<struct<>>>")
-    as_list = parse_json("if(feed = 'platforms', body, null)", body_schema("platforms"))
+    as_list = parse_json("if(feed = 'platforms', body, null)", "array<string>")
     return (
         with_fetch_day(responses)
         .selectExpr("*", f"{as_object} as content")
