@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.models import features
@@ -17,6 +17,10 @@ from yieldmart.sources.warehouse import read_table
 from yieldmart.tables import RATING_COLUMNS, TOKENS
 
 _AXES = {feature: f"axis_{feature}" for feature in RATING_COLUMNS}
+# A fit must fill all segments and leave this share of the tokens nearest their own segment's mean.
+# Otherwise it is repeated from other starts, with a finer tolerance.
+_SETTLED_SHARE = 0.95
+_TOLERANCES = (0.01, 1e-4, 0.0)
 
 
 def risk_segments(tokens: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
@@ -30,8 +34,16 @@ def risk_segments(tokens: DataFrame, segments: int = 5, starts: int = 4) -> Data
     segments = points.select(*_AXES.values()).distinct().limit(segments).count()
     if segments < 2:
         return points.selectExpr("contract_addr", "date_", "1 as segment", "0d as distance")
-    clustered = _best_fit(points, segments, starts).transform(points)
+    for attempt, tolerance in enumerate(_TOLERANCES):
+        seeds = range(attempt * starts, (attempt + 1) * starts)
+        placed = _around_means(_best_fit(points, segments, seeds, tolerance).transform(points))
+        filled, settled = placed.selectExpr("max(segment)", "avg(int(is_nearest))").first()
+        if filled == segments and settled >= _SETTLED_SHARE:
+            return placed.drop("is_nearest")
+    raise RuntimeError(f"No fit settled on {segments} segments")
 
+
+def _around_means(clustered: DataFrame) -> DataFrame:
     means = clustered.groupBy("prediction").agg(
         F.round(F.avg(_AXES[features.SIZE_FEATURE]), 12),
         F.min("contract_addr"),
@@ -39,10 +51,17 @@ def risk_segments(tokens: DataFrame, segments: int = 5, starts: int = 4) -> Data
     )
     clusters, _, _, centres = zip(*sorted(means.collect(), key=lambda mean: mean[1:3]))
     segment = F.array_position(F.lit(list(clusters)), F.col("prediction")).cast("int")
-    centre = F.element_at(F.lit(list(centres)), F.col("segment"))
-    squares = sum((F.col(axis) - centre[i]) ** 2 for i, axis in enumerate(_AXES.values()))
-    return clustered.withColumn("segment", segment).select(
-        "contract_addr", "date_", "segment", F.sqrt(squares).alias("distance")
+
+    def distance(centre: Column) -> Column:
+        return F.sqrt(sum((F.col(axis) - centre[i]) ** 2 for i, axis in enumerate(_AXES.values())))
+
+    distances = F.transform(F.lit(list(centres)), distance)
+    return clustered.withColumns({"segment": segment, "distances": distances}).selectExpr(
+        "contract_addr",
+        "date_",
+        "segment",
+        "distances[segment - 1] as distance",
+        "distances[segment - 1] = array_min(distances) as is_nearest",
     )
 
 
@@ -64,11 +83,11 @@ def _standard_points(tokens: DataFrame) -> DataFrame:
     return points.withColumns(scaled).withColumn("features", array_to_vector(F.array(*axes)))
 
 
-def _best_fit(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+def _best_fit(points: DataFrame, segments: int, seeds: range, tolerance: float) -> KMeansModel:
     # A seeding step may find nothing but one outlier, so there is one for every segment.
     estimators = [
-        KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=0.01)
-        for seed in range(starts)
+        KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=tolerance)
+        for seed in seeds
     ]
     fits = run_together(points.sparkSession, [partial(each.fit, points) for each in estimators])
     return min(fits, key=lambda model: model.summary.trainingCost)
