@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -45,11 +43,10 @@ def test_a_day_reads_only_its_own_landing_folders(spark, awkward, tmp_path):
 def test_history_bodies_are_shuffled_and_parsed_once(spark, sample, many_partitions):
     responses = read_table(spark, sample, t.FEED_RESPONSES)
     series = staging.parse_history(responses, staging.kept_entries(responses))
-    with redirect_stdout(StringIO()) as text:
-        staging.check_history(series).explain("formatted")
-    shuffled = re.findall(r"\) Exchange\nInput .*", text.getvalue())
-    assert sum(bool(re.search("body#|content#|element#", columns)) for columns in shuffled) == 1
-    assert text.getvalue().count("from_json") == 1
+    # The first scan is that of the bodies, so the lines up to it are all that they go through.
+    above, scans = plan(staging.check_history(series)).split("FileScan", 1)
+    assert "body#" in scans.splitlines()[0] and "body#" not in scans.split("\n", 1)[1]
+    assert (above.count("Exchange"), above.count("from_json")) == (1, 1)
 
 
 def test_a_run_reads_only_the_stored_responses_of_its_day_and_feed(spark, awkward, warehouse):

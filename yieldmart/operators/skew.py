@@ -49,8 +49,8 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) ->
 def _salt(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: Mapping[int, int], name: str
 ) -> tuple[DataFrame, DataFrame]:
-    salts_by_hash = F.expr(f"map({', '.join(f'{n}L' for pair in hot.items() for n in pair)})")
-    key_hash = F.xxhash64(*key)
+    entries = ", ".join(f"{key_hash}L, {count}L" for key_hash, count in hot.items())
+    salts_by_hash, key_hash = F.expr(f"map({entries})").cast("map<long,long>"), F.xxhash64(*key)
     salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
     return (
         rows.withColumn(name, F.pmod(F.xxhash64(*rows.columns), salts)),
