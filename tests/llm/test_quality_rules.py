@@ -50,18 +50,20 @@ def test_each_stratum_gets_a_cutoff_within_its_own_risk(spark):
         + [("prose", 20, 0)] * 20
         + [("code", number % 40, 1) for number in range(400)]
         + [("code", 20, 0)] * 600
-        + [("rare", 0, 1), ("rare", 45, 0), (None, 0, 1)]
+        + [("markup", 200, 1)] * 100
+        + [("rare", 0, 1), (None, 0, 1)] * 60
+        + [("rare", 45, 0)]
     )
     rows = [(n, with_symbols(n, symbols), lang) for n, (lang, symbols, _) in enumerate(kinds)]
     labels = label_table((number, good, 0) for number, (_, _, good) in enumerate(kinds))
     measured = measure(documents(spark, rows))
     cutoffs = calibrate(measured, spark.createDataFrame(labels))
     chosen = {row.stratum: row for row in cutoffs.collect()}
-    assert set(chosen) == {"prose", "code"}
-    assert all(row.p_value <= 0.05 / 4 for row in chosen.values())
+    assert set(chosen) == {"prose", "code", "markup", None} and chosen["markup"].cutoffs is None
+    assert all(row.p_value <= 0.05 / 5 for row in chosen.values())
     assert chosen["prose"].cutoffs.symbols_per_word < 0.2 < chosen["code"].cutoffs.symbols_per_word
     rejected = judge(measured, cutoffs).where("not kept").select("doc_id").collect()
-    assert {kinds[row.doc_id] for row in rejected} == {("prose", 20, 0)}
+    assert {kinds[row.doc_id] for row in rejected} == {("prose", 20, 0), ("rare", 45, 0)}
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])

@@ -43,6 +43,8 @@ RULES = {
     "mean_word_length": ("word_chars", "n_words", 50.0),
 }
 RUNGS = 100
+# Above the ladder no rule rejects anything, so this rung needs no certificate.
+NO_CUTOFF = RUNGS + 1
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -72,7 +74,7 @@ def calibrate(
 
     The risk is that of a document with ``quality`` 1 which passes the base rules. Strata with too
     few of those to certify anything, and rows without a stratum, are pooled under the null
-    stratum; the guarantee then holds for the pool. Where no rung is certified there is no row.
+    stratum; the guarantee then holds for the pool. Without a certified rung, cutoffs are null.
     """
     passed = measured.where(~F.col("base_failed")).select(
         "doc_id", F.col(stratum).cast("string").alias("stratum"), _severity().alias("severity")
@@ -98,7 +100,7 @@ def calibrate(
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
         .groupBy("stratum")
         .applyInArrow(choose_rung, _CHOICE)
-        .withColumn("cutoffs", F.struct(*cutoffs)),
+        .withColumn("cutoffs", F.when(F.col("rung") < NO_CUTOFF, F.struct(*cutoffs))),
         "cutoffs",
     )
 
@@ -108,7 +110,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     pool = cutoffs.where(F.col("stratum").isNull()).first()
     key, rung = spare_name(), spare_name()
     own = cutoffs.select(F.col("stratum").alias(key), F.col("rung").alias(rung))
-    allowed = F.coalesce(rung, F.lit(pool.rung if pool else RUNGS + 1))
+    allowed = F.coalesce(rung, F.lit(pool.rung if pool else NO_CUTOFF))
     return (
         measured.join(own, F.col(stratum).cast("string") == F.col(key), "left")
         .withColumn("kept", ~F.col("base_failed") & (_severity() <= allowed))
@@ -155,28 +157,28 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 def _severity() -> Column:
     heights = [F.try_divide(count, whole) / top for count, whole, top in RULES.values()]
-    return F.least(F.ceil(F.greatest(*heights) * RUNGS), F.lit(RUNGS + 1))
+    return F.least(F.ceil(F.greatest(*heights) * RUNGS), F.lit(NO_CUTOFF))
 
 
 def _choose_rung(histogram: pa.Table, risk: float, level: float) -> pa.Table:
     severity = numbers(histogram["severity"])
     good_kept, bad_kept = (
-        np.cumsum(np.bincount(severity, numbers(histogram[name]), RUNGS + 2)).astype(np.int64)
+        np.cumsum(np.bincount(severity, numbers(histogram[name]), NO_CUTOFF + 1)).astype(np.int64)
         for name in ("good", "bad")
     )
     n_good = int(good_kept[-1])
-    rejected = n_good - good_kept[:-1]
-    p_values = binomial_tails(n_good, risk, rejected)
+    rejected = n_good - good_kept
+    p_values = np.append(binomial_tails(n_good, risk, rejected[:NO_CUTOFF]), 0.0)
     certified = np.flatnonzero(np.logical_and.accumulate(p_values[::-1] <= level)[::-1])
     errors = rejected[certified] + bad_kept[certified]
-    best = certified[errors == errors.min(initial=np.iinfo(np.int64).max)]
+    best = certified[errors == errors.min()]
     # The middle of equally good rungs leaves a margin on both sides.
-    rung = best[len(best) // 2 :][:1]
+    rung = best[[len(best) // 2]]
     return pa.table(
         {
-            "stratum": histogram["stratum"][: len(rung)],
+            "stratum": histogram["stratum"][:1],
             "rung": rung.astype(np.int32),
-            "n_good": np.full(len(rung), n_good),
+            "n_good": [n_good],
             "n_good_rejected": rejected[rung],
             "p_value": p_values[rung],
         }
