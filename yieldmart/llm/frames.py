@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import byte_sizes, slices
@@ -16,6 +16,7 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 # A kernel sees about this much text at once, which bounds its memory. No text is ever cut.
 SLICE_BYTES = 2 << 20
+_TASKS_PER_PARTITION = 8
 
 
 def corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -58,6 +59,12 @@ def parts_for(total: int | None, each: int) -> int:
     return max(1, math.ceil((total or 0) / each))
 
 
+def costly_groups(rows: DataFrame, groups: int, *key: str) -> GroupedData:
+    """Group rows whose work far exceeds their bytes, by which Spark would size the tasks."""
+    tasks = min(groups, _TASKS_PER_PARTITION * shuffle_partitions(rows))
+    return rows.repartition(tasks, *key).groupBy(*key)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,7 +46,14 @@ from yieldmart.llm.arrays import (
     sliding,
     structs,
 )
-from yieldmart.llm.frames import corpus_table, named, parts_for, shuffle_partitions, spare_name
+from yieldmart.llm.frames import (
+    corpus_table,
+    costly_groups,
+    named,
+    parts_for,
+    shuffle_partitions,
+    spare_name,
+)
 
 _WINDOWS_AT_ONCE = 1 << 15
 _UNIQUE, _SHARED, _HOT = range(3)
@@ -135,7 +142,7 @@ def without_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> D
     return recounted.select(*map(named, docs.columns))
 
 
-def _inputs() -> list:
+def _inputs() -> list[Column]:
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return [F.col("doc_id").cast("long"), text.alias("text")]
 
@@ -152,7 +159,7 @@ def _search(
     busy = min(shuffle_partitions(rows), parts_for(total, search.block_bytes // 8 + 1))
     parts = max(parts_for(total, search.block_bytes), busy)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
-    blocks = rows.withColumn("block", block).repartition(parts, "block").groupBy("block")
+    blocks = costly_groups(rows.withColumn("block", block), parts, "block")
 
     def send_anchors(docs: pa.Table) -> pa.Table:
         return _Block(docs, search, parts).anchor_messages()
@@ -169,8 +176,8 @@ def _search(
     def finish_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(_Block(docs, search, parts), answers)
 
-    def by(key: str, messages: DataFrame):
-        return messages.repartition(parts, key).groupBy(key)
+    def by(key: str, messages: DataFrame) -> GroupedData:
+        return costly_groups(messages, parts, key)
 
     anchors = blocks.applyInArrow(send_anchors, _message_type(*_ANCHORS))
     statuses = by("bucket", anchors).applyInArrow(rate_anchors, _message_type(*_STATUSES))

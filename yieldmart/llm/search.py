@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import numbers, runs
-from yieldmart.llm.frames import corpus_table, parts_for
+from yieldmart.llm.frames import corpus_table, costly_groups, parts_for
 from yieldmart.sources.scratch import materialize
 
 # So many scores are accumulated at once; they stay in the processor's cache.
@@ -71,10 +71,8 @@ def top_k(
         return _search(block, shard.sort_by("vec_id"), k)
 
     best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")
-    # The work is the product of the sizes, so tasks are not left to be merged by their bytes.
     asked, offered = (
-        side.repartition(blocks * shards, "block", "shard").groupBy("block", "shard")
-        for side in (asked, offered)
+        costly_groups(side, blocks * shards, "block", "shard") for side in (asked, offered)
     )
     return (
         asked.cogroup(offered)
@@ -95,7 +93,7 @@ def _parts(vectors: DataFrame, terms: int) -> int:
 
 
 def _own(name: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)
+    return F.pmod(F.xxhash64("vec_id", "terms"), F.lit(parts)).cast("int").alias(name)
 
 
 def _every(name: str, parts: int) -> Column:

@@ -66,9 +66,9 @@ class ToxicityModel:
             return structs(hits=hits, length=length)
 
         described = per_text(lambda: describe, "hits array<int>, length double").alias("features")
-        examples = sample.select(F.xxhash64("text", "label").alias("order"), "label", described)
-        examples = examples.select("order", "label", "features.*").toArrow().sort_by("order")
-        return cls(characters, terms, _fit_weights(examples, len(terms)))
+        examples = sample.select(F.xxhash64("text", "label").alias("lot"), "label", described)
+        examples = examples.orderBy("lot").limit(sample_size).select("label", "features.*")
+        return cls(characters, terms, _fit_weights(examples.toArrow(), len(terms)))
 
     def score(self, column: str = "text") -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null text is scored as an empty one."""
