@@ -77,6 +77,12 @@ def test_families_larger_than_a_task_match_brute_force(spark, many_partitions):
     assert ordered(found.collect()) == classes_by_brute_force(rows)
 
 
+def test_texts_longer_than_a_block_are_linked_once(spark):
+    rows = [(number, numbered(10 * number, 300)) for number in range(12)]
+    found = similarity_classes(documents(spark, rows), block_shingles=250)
+    assert ordered(found.collect()) == classes_by_brute_force(rows)
+
+
 def test_odd_rows_and_borderline_pairs_match_brute_force(spark):
     borderline = [numbered(0, 90), numbered(10, 90), numbered(1000, 90), numbered(1010, 91)]
     rows = odd_rows() + list(enumerate([*borderline, "two words", "Two\nWORDS", "two words more"]))

@@ -120,7 +120,7 @@ def _links(members: DataFrame, forest: Forest, block_shingles: int) -> DataFrame
 
     def verified(tiles: DataFrame) -> DataFrame:
         return (
-            tiles.select("family", "tile", "block", "leaf", "copies", "text")
+            tiles.select("family", "tile", "block", "partner", "leaf", "copies", "text")
             .groupBy("family", "tile")
             .applyInArrow(verify, "leaf long, root long, links long")
         )
@@ -128,7 +128,7 @@ def _links(members: DataFrame, forest: Forest, block_shingles: int) -> DataFrame
     sizes = members.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"))
     large = materialize(sizes.where("blocks > 1"), "large-families")
     small = members.join(large, "family", "left_anti")
-    links = verified(small.withColumns({"block": F.lit(0), "tile": F.lit(0)}))
+    links = verified(small.withColumns(dict.fromkeys(("block", "partner", "tile"), F.lit(0))))
     if large.isEmpty():
         return links
 
@@ -202,10 +202,10 @@ def _sets(rows: pa.Table, forest: Forest) -> ShingleSets:
 
 
 def _verify(tile: pa.Table, forest: Forest) -> pa.Table:
-    """Compare one block with itself, or two with each other."""
+    """Compare one block with itself, or two with each other, of which one may be empty."""
     leaf, copies, block = (numbers(tile[name]) for name in ("leaf", "copies", "block"))
-    left = slice(0, np.searchsorted(block, block[0], "right"))
-    right = slice(np.searchsorted(block, block[-1]), len(block))
+    pair = (block[0], tile["partner"][0].as_py())
+    left, right = (slice(*np.searchsorted(block, [number, number + 1])) for number in pair)
     sets = _sets(tile, forest)
     both_sizes = np.add.outer(sets.sizes[left], sets.sizes[right])
     linked = np.zeros((len(tile), len(tile)), bool)
