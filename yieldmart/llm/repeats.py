@@ -24,7 +24,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,7 +39,6 @@ from yieldmart.llm.arrays import (
     offsets_of,
     owners,
     ranges,
-    runs,
     scramble,
     slices,
     sliding,
@@ -54,16 +52,16 @@ from yieldmart.llm.frames import (
     shuffle_partitions,
     spare_name,
 )
+from yieldmart.llm.messages import Layout, packed, run_offsets
 
 _WINDOWS_AT_ONCE = 1 << 15
 _UNIQUE, _SHARED, _HOT = range(3)
 
-# Messages between a block and a bucket. Each column holds a packed array of the given type.
-_ANCHORS = {"anchor": "<u4", "count": "<u4"}
-_STATUSES = {"status": "u1"}
-_EXCERPTS = {"size": "<u2", "first_doc": "<i8", "has_copies": "?"}
-_CUTS = {"start": "u1", "length": "<u2"}
-_GROUPS = {"slot": "<i4", "start": "u1", "length": "<u2", "first_doc": "<i8", "group": "<i4"}
+_ANCHORS = Layout(anchor="<u4", count="<u4")
+_STATUSES = Layout(status="u1")
+_EXCERPTS = Layout(size="<u2", first_doc="<i8", has_copies="?")
+_CUTS = Layout(start="u1", length="<u2")
+_GROUPS = Layout(slot="<i4", start="u1", length="<u2", first_doc="<i8", group="<i4")
 
 
 @dataclass(frozen=True)
@@ -151,7 +149,7 @@ def _search(
     rows: DataFrame,
     search: RepeatSearch,
     answer: Callable[[_Bucket], pa.Table],
-    answer_layout: dict,
+    answer_layout: Layout,
     finish: Callable[[_Block, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
@@ -179,12 +177,12 @@ def _search(
     def by(key: str, messages: DataFrame) -> GroupedData:
         return costly_groups(messages, parts, key)
 
-    anchors = blocks.applyInArrow(send_anchors, _message_type(*_ANCHORS))
-    statuses = by("bucket", anchors).applyInArrow(rate_anchors, _message_type(*_STATUSES))
+    anchors = blocks.applyInArrow(send_anchors, _ANCHORS.schema())
+    statuses = by("bucket", anchors).applyInArrow(rate_anchors, _STATUSES.schema())
     excerpts = blocks.cogroup(by("block", statuses)).applyInArrow(
-        send_excerpts, _message_type(*_EXCERPTS, "data")
+        send_excerpts, _EXCERPTS.schema("data")
     )
-    repeats = by("bucket", excerpts).applyInArrow(find_repeats, _message_type(*answer_layout))
+    repeats = by("bucket", excerpts).applyInArrow(find_repeats, answer_layout.schema())
     answers = statuses.unionByName(repeats, allowMissingColumns=True)
     return blocks.cogroup(by("block", answers)).applyInArrow(finish_block, schema)
 
@@ -211,32 +209,30 @@ class _Block:
     def anchor_messages(self) -> pa.Table:
         """For each bucket, the block's distinct anchors and how many excerpts they have."""
         keys, counts = np.unique(self._keys, return_counts=True)
-        return self._messages(keys >> 32, _ANCHORS, anchor=keys, count=counts)
+        return _ANCHORS.pack(self._number, keys >> 32, anchor=keys, count=counts)
 
     def excerpt_messages(self, answers: pa.Table) -> pa.Table:
         """For each bucket, the distinct excerpts that may hold a repeat."""
         buckets, excerpts, starts, copies = self._candidates(answers)
         data, offsets = flat_bytes(excerpts)
-        messages = self._messages(
+        messages = _EXCERPTS.pack(
+            self._number,
             buckets,
-            _EXCERPTS,
             size=np.diff(offsets),
             first_doc=self.ids[self.row_at(starts[copies[:-1]])],
             has_copies=np.diff(copies) > 1,
         )
-        return messages.append_column("data", _packed(data, offsets[_run_offsets(buckets)]))
+        return messages.append_column("data", packed(data, offsets[run_offsets(buckets)]))
 
     def occurrences(self, answers: pa.Table) -> tuple[np.ndarray, ...]:
         """The group, position, length and first document of every repeat's occurrences here."""
         buckets, _, starts, copies = self._candidates(answers)
-        answers = answers.filter(pc.field("slot").is_valid())
-        found = _unpack(answers, _GROUPS)
-        bucket = _senders(answers, "bucket", _GROUPS)
-        excerpt = np.searchsorted(buckets, bucket) + found["slot"]
+        found = _GROUPS.unpack(answers, "bucket")
+        excerpt = np.searchsorted(buckets, found["bucket"]) + found["slot"]
         counts = np.diff(copies)[excerpt]
         each = owners(offsets_of(counts))
         return (
-            (bucket << 32 | found["group"])[each],
+            (found["bucket"] << 32 | found["group"])[each],
             starts[ranges(copies[excerpt], counts)] + found["start"][each],
             found["length"][each].astype(np.int64),
             found["first_doc"][each],
@@ -245,7 +241,7 @@ class _Block:
     def cuts(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of each range that an earlier document has; they may overlap."""
         _, excerpts, starts, copies = self._candidates(answers)
-        found = _unpack(answers.filter(pc.field("start").is_valid()).sort_by("bucket"), _CUTS)
+        found = _CUTS.unpack(answers, "bucket")
         excerpt, doc = owners(copies), self.ids[self.row_at(starts)]
         # The answer is for the block's first document with the excerpt. Later ones lose all of it.
         is_first = doc == doc[copies[excerpt]]
@@ -277,7 +273,7 @@ class _Block:
             {
                 "n_bytes": np.diff(self.offsets),
                 "spans": lists(spans, spans_before),
-                "kept": _packed(self.data[stays], kept_offsets),
+                "kept": packed(self.data[stays], kept_offsets),
             }
         )
 
@@ -286,13 +282,9 @@ class _Block:
         bucket = (hashes >> np.uint64(32)).astype(np.int64) % self._buckets
         return bucket << 32 | hashes.astype(np.uint32)
 
-    def _messages(self, buckets: np.ndarray, layout: dict, **values: np.ndarray) -> pa.Table:
-        return _pack(np.full(len(buckets), self._number), buckets, layout, values)
-
     def _candidates(self, answers: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """Distinct excerpts in order of bucket, and as a ragged array where their copies start."""
-        answers = answers.filter(pc.field("status").is_valid()).sort_by("bucket")
-        status = _unpack(answers, _STATUSES)["status"]
+        status = _STATUSES.unpack(answers, "bucket")["status"]
         status = status[np.unique(self._keys, return_inverse=True)[1]]
         shared, hot, width = status == _SHARED, status == _HOT, self._search.min_bytes
         single = ranges(self._starts[hot], self._windows[hot])
@@ -355,21 +347,20 @@ def _distinct_substrings(
 
 
 def _rate_anchors(messages: pa.Table, hot_excerpts: int) -> pa.Table:
-    sent = _unpack(messages, _ANCHORS)
+    sent = _ANCHORS.unpack(messages, "block")
     anchor = np.unique(sent["anchor"], return_inverse=True)[1]
     total = np.bincount(anchor, sent["count"])
     status = np.select([total < 2, total <= hot_excerpts], [_UNIQUE, _SHARED], _HOT)[anchor]
-    return _answer(messages, _senders(messages, "block", _ANCHORS), _STATUSES, status=status)
+    return _STATUSES.pack(sent["block"], messages["bucket"][0].as_py(), status=status)
 
 
 class _Bucket:
     """The maximal repeats among the excerpts that all blocks have sent to one bucket."""
 
     def __init__(self, messages: pa.Table, min_bytes: int) -> None:
-        self._messages = messages = messages.sort_by("block")
-        self._sent = _unpack(messages, _EXCERPTS)
-        self._blocks = _senders(messages, "block", _EXCERPTS)
-        data, _ = flat_bytes(messages["data"].combine_chunks())
+        self._number = messages["bucket"][0].as_py()
+        self._sent = _EXCERPTS.unpack(messages, "block")
+        data, _ = flat_bytes(messages.sort_by("block")["data"].combine_chunks())
         coded = binaries(data, offsets_of(self._sent["size"])).dictionary_encode()
         self._excerpt, self._distinct = numbers(coded.indices), len(coded.dictionary)
         has_copies = np.bincount(self._excerpt, 1 + self._sent["has_copies"]) > 1
@@ -380,14 +371,13 @@ class _Bucket:
 
     def groups(self) -> pa.Table:
         """For each block, every group's occurrences in the excerpts that it sent."""
-        found, excerpt, blocks = self._found, self._excerpt, self._blocks
+        found, excerpt, blocks = self._found, self._excerpt, self._sent["block"]
         counts = np.bincount(found.string, minlength=self._distinct)
         asker = owners(offsets_of(counts[excerpt]))
         each = np.argsort(found.string)[ranges(offsets_of(counts)[excerpt], counts[excerpt])]
-        return _answer(
-            self._messages,
+        return _GROUPS.pack(
             blocks[asker],
-            _GROUPS,
+            self._number,
             slot=(np.arange(len(blocks)) - np.searchsorted(blocks, blocks))[asker],
             start=found.start[each],
             length=found.length[each],
@@ -405,7 +395,7 @@ class _Bucket:
         is_first = self._sent["first_doc"] == self._excerpt_doc[excerpt]
         end = np.where(is_first, end[excerpt], self._sent["size"])
         start = np.minimum(start, end) * is_first
-        return _answer(self._messages, self._blocks, _CUTS, start=start, length=end - start)
+        return _CUTS.pack(self._sent["block"], self._number, start=start, length=end - start)
 
 
 def _least(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -414,43 +404,6 @@ def _least(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def _message_type(*columns: str) -> str:
-    return ", ".join(["block long", "bucket long", *(f"{name} binary" for name in columns)])
-
-
-def _run_offsets(keys: np.ndarray) -> np.ndarray:
-    return np.array([0, *(part.stop for _, part in runs(keys))])
-
-
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return binaries(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
-
-
-def _pack(blocks: np.ndarray, buckets: np.ndarray, layout: dict, values: dict) -> pa.Table:
-    """One message for each run of records with the same block and bucket."""
-    offsets = _run_offsets(blocks << 32 | buckets)
-    columns = {name: _packed(values[name].astype(kind), offsets) for name, kind in layout.items()}
-    return pa.table({"block": blocks[offsets[:-1]], "bucket": buckets[offsets[:-1]], **columns})
-
-
-def _answer(messages: pa.Table, blocks: np.ndarray, layout: dict, **values: np.ndarray) -> pa.Table:
-    return _pack(blocks, np.full(len(blocks), messages["bucket"][0].as_py()), layout, values)
-
-
-def _unpack(messages: pa.Table, layout: dict) -> dict[str, np.ndarray]:
-    return {
-        name: np.frombuffer(b"".join(messages[name].to_pylist()), kind)
-        for name, kind in layout.items()
-    }
-
-
-def _senders(messages: pa.Table, column: str, layout: dict) -> np.ndarray:
-    """For each record, the block or bucket of its message."""
-    name, kind = next(iter(layout.items()))
-    counts = numbers(pc.binary_length(messages[name])) // np.dtype(kind).itemsize
-    return np.repeat(numbers(messages[column]), counts)
-
-
 def removed_repeats(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document repeats earlier ones, with a digest of what remains."""
     docs = corpus_table(spark, location, "documents").select("doc_id", "text")
