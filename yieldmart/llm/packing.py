@@ -21,6 +21,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from yieldmart.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges
 from yieldmart.llm.frames import (
     corpus_table,
+    named,
     shuffle_partitions,
     spare_name,
     text_slices,
@@ -115,19 +116,20 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and ``offset``; both count from 0 without gaps.
 
-    Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``. Those of one length
-    are ranked in salted groups, because most pieces of a corpus may be equally long.
+    Pieces need a ``length`` from 1 to ``capacity``. Most of them may be equally long, so they are
+    ranked in salted groups, and by a hash of the whole row, which a repeated task computes alike.
     """
-    salt, before, rank, place = (spare_name() for _ in range(4))
-    salted = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(pieces)))
-    pieces = materialize(pieces.withColumn(salt, salted), "pieces")
+    lot, salt, before, rank, place = (spare_name() for _ in range(5))
+    row_hash = F.xxhash64(*(named(column).cast("string") for column in pieces.columns))
+    pieces = materialize(pieces.withColumn(lot, row_hash), "pieces")
+    pieces = pieces.withColumn(salt, F.pmod(lot, F.lit(shuffle_partitions(pieces))))
     histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens")
 
     size = F.count("*")
     earlier = F.sum(size).over(Window.partitionBy("length").orderBy(salt)) - size
-    in_group = F.row_number().over(Window.partitionBy("length", salt).orderBy("doc_id", "start"))
+    in_group = F.row_number().over(Window.partitionBy("length", salt).orderBy(lot))
     ranked = pieces.join(
         pieces.groupBy("length", salt).agg(earlier.alias(before)), ["length", salt]
     ).withColumn(rank, F.col(before) + in_group - 1)
