@@ -17,9 +17,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, ordered, stored
 from yieldmart.llm import packing
+from yieldmart.llm.byte_pairs import WordwiseTokenizer
 from yieldmart.llm.packing import Placement, plan_packs
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\r", " ", " ", "\x1c", "\x85", "a", "'s", "é", "7"]
+FRAGMENTS = [*" \n\t\r\u00a0\u2003\x1c\x85!aé7", "  ", "'s", "A B", "<|endoftext|>", "xy" * 300]
 
 
 @pytest.fixture(scope="module")
@@ -28,8 +29,8 @@ def tokenizer() -> Tokenizer:
 
 
 @pytest.fixture(scope="module")
-def by_word(tokenizer) -> packing.WordwiseTokenizer:
-    return packing.WordwiseTokenizer(tokenizer.to_str().encode())
+def by_word(tokenizer) -> WordwiseTokenizer:
+    return WordwiseTokenizer(tokenizer.to_str().encode())
 
 
 def ids_of(tokenizer, text):
@@ -82,7 +83,7 @@ def test_every_piece_gets_one_place(histogram):
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "!"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, by_word, texts):
     ids, offsets = by_word(pa.array(texts, pa.string()))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]

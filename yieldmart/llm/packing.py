@@ -8,7 +8,6 @@ then find their places in it by their rank among those of the same length.
 from __future__ import annotations
 
 import heapq
-import os
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -16,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
-from yieldmart.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges
+from yieldmart.llm.arrays import binaries, offsets_of, owners, ranges
+from yieldmart.llm.byte_pairs import WordwiseTokenizer
 from yieldmart.llm.frames import (
     corpus_table,
     named,
@@ -28,16 +27,13 @@ from yieldmart.llm.frames import (
     whole_text,
 )
 from yieldmart.llm.vocabularies import read_vocabulary
-from yieldmart.llm.words import WordEncoder, byte_set
 from yieldmart.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_WORDS_PER_CALL = 4096
-_BLANK = byte_set(b" \t\n\v\f\r")
-# The first UTF-8 bytes of all white space beyond ASCII.
-_MAY_BE_BLANK = _BLANK | byte_set(b"\xc2\xe1\xe2\xe3")
+# The more text is tokenized at once, the more of its words repeat.
+_SLICE_BYTES = 8 << 20
 
 
 class Placement(NamedTuple):
@@ -63,11 +59,11 @@ def cut_documents(
     Every row is a document, also one that is repeated or has no id. Other columns are ignored.
     """
     definition = read_vocabulary(docs.sparkSession, tokenizer_file, "byte_bpe_50k.json")
-    _require_byte_level(Tokenizer.from_buffer(definition.value))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = WordwiseTokenizer(definition.value)
-        for batch in text_slices(batches):
+        tokenize = None
+        for batch in text_slices(batches, _SLICE_BYTES):
+            tokenize = tokenize or WordwiseTokenizer(definition.value)
             ids, offsets = tokenize(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
@@ -169,47 +165,6 @@ def assemble(packed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
     )
 
 
-class WordwiseTokenizer:
-    """Gives the tokenizer's own ids, but asks it only once about each distinct word.
-
-    Its split pattern always starts anew at the last blank before a visible character, and again
-    after that blank unless it is a space. Texts are cut only there, and not before added tokens.
-    """
-
-    def __init__(self, definition: bytes) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._visible = ~(_MAY_BE_BLANK | byte_set(token.content.encode()[0] for token in added))
-        self._encoder = WordEncoder(self._encode)
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(texts)
-        blanks = np.flatnonzero(data[:-1] <= ord(" "))
-        blanks = blanks[_BLANK[data[blanks]] & self._visible[data[blanks + 1]]]
-        blanks = blanks[~np.isin(blanks + 1, offsets)]
-        starts_word = np.zeros(len(data), bool)
-        starts_word[blanks] = True
-        starts_word[blanks[data[blanks] != ord(" ")] + 1] = True
-        return self._encoder(data, offsets, starts_word)
-
-    def _encode(self, words: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            for encoded in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoded.ids
-
-
-def _require_byte_level(tokenizer: Tokenizer) -> None:
-    splitter = tokenizer.pre_tokenizer
-    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
-    if not (is_plain and splitter.use_regex and not splitter.add_prefix_space):
-        raise ValueError("The tokenizer must be byte-level, without normalizer or prefix space")
-
-
 def _plan_frame(spark: SparkSession, placements: list[Placement]) -> DataFrame:
     columns = np.array(placements, np.int64).reshape(-1, len(Placement._fields)).T
     return spark.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))

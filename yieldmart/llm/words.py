@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -103,37 +102,6 @@ class Lines(NamedTuple):
         return pd.Index(keys).duplicated() & (np.diff(self.words.offsets) > 0)
 
 
-class WordEncoder:
-    """Turns texts into token ids word by word, and remembers up to ``capacity`` words."""
-
-    def __init__(
-        self, encode: Callable[[list[str]], Iterable[Sequence[int]]], capacity: int = 400_000
-    ) -> None:
-        self._encode = encode
-        self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(
-        self, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, and each text's offsets in them, given the bytes at which words begin."""
-        is_cut = np.append(starts_word, True)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binaries(data, cuts).dictionary_encode()
-        ids, ends = flat_bytes(self._ids_of(numbers(words.dictionary)).take(words.indices))
-        return ids.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4
-
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode([words[place].decode() for place in new])):
-            found[place] = np.array(ids, "<i4").tobytes()
-        room = self._capacity - len(self._known)
-        self._known.update((words[place], found[place]) for place in islice(new, room))
-        return pa.array(found, pa.large_binary())
-
-
 def encode_by_word(
     data: np.ndarray,
     offsets: np.ndarray,
