@@ -78,12 +78,13 @@ class RatingModel:
         self.levels.write.parquet(folder)
 
     def rate(self, tokens: DataFrame) -> DataFrame:
-        """Add the six ratings to the fitted tokens, by the range that each value lies in."""
+        """Add the fitted tokens' six ratings, by the range of each value, and their ``levels``."""
         ratings = [
             f"{_rating_by_range(feature, self.scale)} as {column}"
             for feature, column in RATING_COLUMNS.items()
         ]
-        return self._beside(tokens).selectExpr("* except (model)", *ratings)
+        levels = f"{self.scale} as levels"
+        return self._beside(tokens).selectExpr("* except (model)", *ratings, levels)
 
     def score(self, tokens: DataFrame, *key: str) -> DataFrame:
         """Rate any tokens by the nearest centre, ties to the lower: a row per key and feature."""

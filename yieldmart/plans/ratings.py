@@ -29,8 +29,7 @@ def store_ratings(warehouse: Warehouse, run_day: date, settings: Settings = DEFA
         tokens = tokens.where(F.col("date_") == run_day)
         stored = warehouse.read_partitions(SCALED_RATINGS, [run_day])
         spared = absent_rows(stored, tokens, ["rew_token_id"])
-    rated = model.rate(tokens).withColumn("levels", F.lit(model.scale))
-    warehouse.replace_day(SCALED_RATINGS, run_day, rated, spared)
+    warehouse.replace_day(SCALED_RATINGS, run_day, model.rate(tokens), spared)
 
 
 def _trial_ratings(spark: SparkSession, location: str, settings: Settings) -> DataFrame:
