@@ -22,9 +22,11 @@ from yieldmart.llm.bit_mixer import PARAMETERS, Mixer, bit_counts, cells_of, eve
 from yieldmart.llm.frames import parts_for, text_slices, whole_text
 from yieldmart.sources.scratch import materialize
 
-_TALLY_EVENTS = 1 << 21
+_TALLY_EVENTS = 1 << 20
 _SHARD_EVENTS = 1 << 18
-_CACHE_BITS = 21
+_CELLS_PER_BATCH = 1 << 18
+_CODED_AT_ONCE = 1 << 18
+_CACHE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,7 @@ def text_coder(mixer: Mixer) -> Callable[[pa.Array], np.ndarray]:
     def slots_of(events: np.ndarray) -> np.ndarray:
         return (events * GOLDEN >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
 
-    def total_bits(texts: pa.Array) -> np.ndarray:
-        events, offsets = events_of(texts)
+    def code_lengths(events: np.ndarray) -> np.ndarray:
         slots = slots_of(events)
         lengths, missed = known_lengths[slots], np.flatnonzero(known[slots] != events)
         new, which = np.unique(events[missed], return_inverse=True)
@@ -68,6 +69,12 @@ def text_coder(mixer: Mixer) -> Callable[[pa.Array], np.ndarray]:
         lengths[missed] = fresh[which]
         free, first = np.unique(slots_of(new), return_index=True)
         known[free], known_lengths[free] = new[first], fresh[first]
+        return lengths
+
+    def total_bits(texts: pa.Array) -> np.ndarray:
+        events, offsets = events_of(texts)
+        parts = np.array_split(events, parts_for(len(events), _CODED_AT_ONCE))
+        lengths = np.concatenate([code_lengths(part) for part in parts])
         return np.add.reduceat(lengths, offsets[:-1], dtype=np.float64)
 
     return total_bits
@@ -75,7 +82,7 @@ def text_coder(mixer: Mixer) -> Callable[[pa.Array], np.ndarray]:
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     events, counts = np.zeros((2, 0), np.int64)
-    for batch in text_slices(batches, 4 << 20):
+    for batch in text_slices(batches):
         more, times = np.unique(events_of(batch["text"])[0].view(np.int64), return_counts=True)
         events = np.append(events, more)
         order = np.argsort(events, kind="stable")
@@ -94,8 +101,9 @@ def _hashed_counts(events: DataFrame, table_bits: int) -> np.ndarray:
         for batch in batches:
             for cells in cells_of(numbers(batch["event"]).view(np.uint64), table_bits):
                 np.add.at(table, cells, numbers(batch["count"]))
-        used = np.flatnonzero(table).astype(np.int32)
-        yield pa.record_batch({"cell": used, "count": table[used]})
+        for first in range(0, len(table), _CELLS_PER_BATCH):
+            used = first + np.flatnonzero(table[first : first + _CELLS_PER_BATCH])
+            yield pa.record_batch({"cell": used.astype(np.int32), "count": table[used]})
 
     totals = (
         events.mapInArrow(count_cells, "cell int, count long")
