@@ -142,6 +142,10 @@ def test_unsafe_days_are_refused_and_change_nothing(spark, tmp_path):
     ]
 
 
+def test_without_responses_no_run_is_requested(spark, empty):
+    assert tuples(daily.refuse_unsafe_runs(spark, empty)) == []
+
+
 def test_refused_cut_off_and_empty_pool_lists_are_not_usable(spark, tmp_path):
     tables = Tables()
     tables.add(t.STAGED_POOLS)

@@ -220,7 +220,7 @@ def refuse_unsafe_runs(spark: SparkSession, location: str) -> DataFrame:
     warehouse, days = _branch_for_runs(spark, location)
     refresh_marts(warehouse, highest(warehouse.read(POOLS), "date_"))
     if not days:
-        return _stock_after(warehouse, 0, date.min, "").limit(0)
+        return _stock_after(warehouse, 0, None, "").limit(0)
     stocks = []
     for attempt, day in enumerate([*days, days[-1] + timedelta(days=1), days[0]], 1):
         try:
@@ -232,7 +232,7 @@ def refuse_unsafe_runs(spark: SparkSession, location: str) -> DataFrame:
     return union_all(stocks)
 
 
-def _stock_after(warehouse: Warehouse, attempt: int, day: date, outcome: str) -> DataFrame:
+def _stock_after(warehouse: Warehouse, attempt: int, day: date | None, outcome: str) -> DataFrame:
     mart = warehouse.read(POOL_YIELD_MART)
     return row_counts(
         pool_snapshots=warehouse.read(POOLS),
@@ -242,7 +242,7 @@ def _stock_after(warehouse: Warehouse, attempt: int, day: date, outcome: str) ->
         token_mart_rows=warehouse.read(REWARD_TOKEN_MART),
     ).select(
         F.lit(attempt).alias("attempt"),
-        F.lit(day).alias("run_day"),
+        F.lit(day).cast("date").alias("run_day"),
         F.lit(outcome).alias("outcome"),
         "*",
         mart.selectExpr("sum(cast(tvllag7d as decimal(38,0)))").scalar().alias("lag_total"),
