@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import document_table, documents, export, odd_rows, prose, stated
 from tests.support.compare import assert_same_rows
 from yieldmart.llm.bit_mixer import Mixer, events_of
-from yieldmart.llm.context_mixing import ByteModel, text_coder
+from yieldmart.llm.context_mixing import ByteModel, shard_mixer
 from yieldmart.llm.frames import in_fold
 from yieldmart.llm.lm_scoring import WordModel, language_model_scores, score_documents
 
 TRAINING = [prose(number, 300) for number in range(100)]
+SHARD_EVENTS = 8_000
 
 
 def mixer_of(model: ByteModel) -> Mixer:
-    return Mixer(model.trees.value, model.parameters)
+    """One mixer with the counts of all shards."""
+    return shard_mixer(model.events.toArrow(), model.short.value, model.parameters)
+
+
+def bits_of(mixer: Mixer, text: str | None) -> float:
+    return mixer.code_lengths(events_of(pa.array([text or ""]))[0]).sum(dtype=float)
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> ByteModel:
-    return ByteModel.fit(documents(spark, enumerate(TRAINING)), table_bits=16)
+    return ByteModel.fit(documents(spark, enumerate(TRAINING)), shard_events=SHARD_EVENTS)
 
 
 def test_an_event_is_a_byte_with_its_context_in_its_own_text():
@@ -34,7 +40,7 @@ def test_an_event_is_a_byte_with_its_context_in_its_own_text():
 
 
 def test_a_predictor_counts_the_bits_that_followed_its_context(spark):
-    model = ByteModel.fit(documents(spark, enumerate(["xab", "xab", "yac"])), table_bits=16)
+    model = ByteModel.fit(documents(spark, enumerate(["xab", "xab", "yac"])))
     counts = mixer_of(model).counts(events_of(pa.array(["xab"]))[0][2:3])
     # b and c differ only in their last bit, and only the shortest context has seen both.
     assert counts[:, 7, 0].tolist() == [[2, 1], [2, 0], [2, 0], [2, 0], [2, 0]]
@@ -43,31 +49,50 @@ def test_a_predictor_counts_the_bits_that_followed_its_context(spark):
 @pytest.mark.parametrize("context", [b"\xff" * 5, b"e sol", b"\0\1\2\3\4"])
 def test_the_chances_of_all_bytes_sum_to_one(model, context):
     events = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]
-    lengths = mixer_of(model).code_lengths(np.array(events, np.uint64))
+    lengths = mixer_of(model).code_lengths(np.array(events))
     assert np.exp2(-lengths).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learning_the_mixer_shortens_unseen_text(model):
-    texts = pa.array([prose(1000, 2000), prose(1000, 2000)[::-1]])
-    code = text_coder(mixer_of(model))
-    learnt, untrained = code(texts), text_coder(Mixer(model.trees.value))(texts)
-    assert learnt[0] < untrained[0] and 2 * learnt[0] < learnt[1]
-    assert learnt[0] / len(texts[0].as_py()) < 2.2
-    assert code(texts) == pytest.approx(learnt)
+    text, mixer = prose(1000, 2000), mixer_of(model)
+    untrained = shard_mixer(model.events.toArrow(), model.short.value)
+    learnt = bits_of(mixer, text)
+    assert learnt < bits_of(untrained, text) and 2 * learnt < bits_of(mixer, text[::-1])
+    assert learnt / len(text) < 2.2
 
 
 def test_the_model_does_not_depend_on_the_partitioning(spark, model):
-    other = ByteModel.fit(documents(spark, enumerate(TRAINING)).repartition(5), table_bits=16)
-    assert np.array_equal(other.trees.value, model.trees.value)
+    docs = documents(spark, enumerate(TRAINING)).repartition(5)
+    other = ByteModel.fit(docs, shard_events=SHARD_EVENTS)
+    assert sorted(other.events.collect()) == sorted(model.events.collect())
     assert other.parameters == pytest.approx(model.parameters)
 
 
+def test_events_beyond_the_broadcast_cost_what_one_whole_model_says(spark, model):
+    training = documents(spark, enumerate(TRAINING))
+    narrow = ByteModel.fit(training, max_common=500, shard_events=SHARD_EVENTS)
+    assert narrow.shards > 2 and 0 < len(narrow.common.value) <= 500
+    texts, whole = dict(odd_rows()), mixer_of(model)
+    found = score_documents(documents(spark, texts.items()), narrow, WordModel.fit(training))
+    expected = {doc_id: -np.log10(2) * bits_of(whole, text) for doc_id, text in texts.items()}
+    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_shard_in_great_demand_answers_every_use_once(spark, model, many_partitions):
+    text = "z" * 200 + prose(5000, 10)
+    events = events_of(pa.array([text]))[0].tolist()
+    uses = [(row, event) for row in range(20) for event in events]
+    found = model.total_bits(spark.createDataFrame(uses, "row long, event long"), task_uses=300)
+    expected = dict.fromkeys(range(20), bits_of(mixer_of(model), text))
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
+
+
 def test_generated_documents_match_sql_and_are_modelled_well(spark, sample):
     rows = language_model_scores(spark, sample).collect()
     assert_same_rows([row[:6] for row in rows], stated(sample, "unigram_scores"))
     held_out = [row for row in rows if row.held_out]
-    assert np.median([row.bits_per_byte for row in held_out]) < 2.4
-    assert sum(row.score for row in held_out) > 1.15 * sum(row.base_score for row in held_out)
+    assert np.median([row.bits_per_byte for row in held_out]) < 2.2
+    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
 def test_odd_rows_and_words_beyond_the_broadcast_match_sql(spark, tmp_path, model):

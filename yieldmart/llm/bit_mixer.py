@@ -1,17 +1,18 @@
 """Logistic mixing of hashed-context bit predictors (Mahoney 2005), on arrays of events.
 
 An *event* is a byte with the five before it, packed into one integer. Its eight bits are predicted
-one after the other. For each context length, a hashed table holds how often a 0 and a 1 came next.
-Their log-odds are added with weights from a set that a *gate* selects by the bit's place and by how
-well the longest context is known. An adaptive probability map then refines the sum.
+one after the other. For each context length, a hash table holds how often a 0 and a 1 came next.
+Their log-odds are added with weights that a *gate* selects by the bit's place and by how well the
+predictor's own context and the longest one are known. An adaptive probability map refines the sum.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,7 +24,8 @@ ORDERS = range(1, CONTEXT_BYTES + 1)
 # UTF-8 never has this byte, so it can stand before a text's start and for its end.
 _BORDER = 0xFF
 _LEVELS, _KNOTS, _REACH = 8, 13, 12.0
-_WEIGHTS = len(ORDERS) * _LEVELS * 8
+_GATES = _LEVELS * _LEVELS * 8
+_WEIGHTS = len(ORDERS) * _GATES
 PARAMETERS = _WEIGHTS + 256 * _KNOTS
 _EVENTS_AT_ONCE = 4096
 _LEARNING_STEPS, _LEARNING_RATE = 256, 0.04
@@ -34,43 +36,62 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     gap = CONTEXT_BYTES
     padded = np.append(np.insert(data, np.repeat(offsets, gap), _BORDER), np.zeros(8, np.uint8))
-    windows = np.ndarray(len(data) + gap * len(texts), "<u8", padded, strides=(1,))
+    windows = np.ndarray(len(data) + gap * len(texts), "<i8", padded, strides=(1,))
     is_event = np.ones(len(windows), bool)
     ends = offsets[1:] + gap * np.arange(len(texts))
     is_event[ranges(ends + 1, np.full(len(texts), gap - 1))] = False
     events = windows[is_event]
-    events &= np.uint64((1 << 8 * (gap + 1)) - 1)
+    events &= (1 << 8 * (gap + 1)) - 1
     return events, offsets + np.arange(len(offsets))
 
 
-def cells_of(events: np.ndarray, table_bits: int) -> Iterator[np.ndarray]:
-    """For each order, the cells of the high and then the low half byte: context * 16 + value."""
-    byte = events >> np.uint64(8 * CONTEXT_BYTES)
-    high, low = byte >> np.uint64(4), byte & np.uint64(15)
-    for order in ORDERS:
-        context = events << np.uint64(64 - 8 * CONTEXT_BYTES) >> np.uint64(64 - 8 * order)
-        context = context << np.uint64(8) | np.uint64(order << 5)
-        for known, value in ((np.uint64(16), high), (high, low)):
-            slot = scramble(context | known) >> np.uint64(64 - table_bits)
-            yield (slot << np.uint64(4) | value).astype(np.int64)
-
+class Predictors:
+    """For the hashed contexts of some ``orders``, how often each half byte came next.
+
+    A context's 16 counts form a binary tree, in which node n has the children 2n and 2n + 1. Every
+    context has a slot of its own, and unknown ones share the empty slot 0.
+    """
+
+    def __init__(self, events: np.ndarray, counts: np.ndarray, orders: Sequence[int]) -> None:
+        self._orders = orders
+        hashes, halves = self._contexts(events)
+        slots, known = pd.factorize(hashes.ravel())
+        self._known = pd.Index(known)
+        cells, uses = (slots + 1) * 16 + halves.ravel(), np.tile(counts, len(hashes))
+        trees = np.zeros((len(known) + 1, 32), np.float32)
+        trees[:, 16:] = np.bincount(cells, uses, 16 * len(trees)).reshape(-1, 16)
+        for width in (8, 4, 2, 1):
+            children = trees[:, 2 * width : 4 * width]
+            trees[:, width : 2 * width] = children[:, ::2] + children[:, 1::2]
+        self._children = trees.reshape(-1, 2)
 
-def bit_counts(cells: np.ndarray, counts: np.ndarray, table_bits: int) -> np.ndarray:
-    """Each context's 16 counts as a binary tree, in which node n has the children 2n and 2n + 1."""
-    trees = np.zeros((1 << table_bits, 32), np.float32)
-    trees[cells >> 4, 16 + (cells & 15)] = counts
-    for width in (8, 4, 2, 1):
-        children = trees[:, 2 * width : 4 * width]
-        trees[:, width : 2 * width] = children[:, ::2] + children[:, 1::2]
-    return trees
+    def counts(self, events: np.ndarray) -> np.ndarray:
+        """How often each bit value followed, as ``[order, bit, event, value]``."""
+        hashes, halves = self._contexts(events)
+        slots = self._known.get_indexer(hashes.ravel()).reshape(hashes.shape) + 1
+        nodes = slots[:, None] << 4 | (halves[:, None] | 16) >> np.arange(4, 0, -1)[:, None]
+        return self._children.take(nodes.reshape(len(self._orders), 8, -1), axis=0)
+
+    def _contexts(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each order, the hashed context and value of the high and then the low half byte."""
+        byte = events >> 8 * CONTEXT_BYTES
+        high, low, before = byte >> 4, byte & 15, events & (1 << 8 * CONTEXT_BYTES) - 1
+        contexts = [
+            before >> 8 * (CONTEXT_BYTES - order) << 8 | order << 5 | known
+            for order in self._orders
+            for known in (16, high)
+        ]
+        hashes = scramble(np.stack(contexts).view(np.uint64))
+        return hashes, np.stack([high, low] * len(self._orders))
 
 
 class Mixer:
     """Predicts bits from fixed counts, with gated weights and a refinement that it can learn."""
 
-    def __init__(self, trees: np.ndarray, parameters: np.ndarray | None = None) -> None:
-        self._table_bits = len(trees).bit_length() - 1
-        self._children = trees.reshape(-1, 2)
+    def __init__(
+        self, predictors: Sequence[Predictors], parameters: np.ndarray | None = None
+    ) -> None:
+        self._predictors = predictors
         if parameters is None:
             parameters = np.where(np.arange(PARAMETERS) < _WEIGHTS, 1.2 / len(ORDERS), 0)
         self.parameters = parameters.astype(np.float32)
@@ -86,22 +107,22 @@ class Mixer:
             lengths[part] = sum(nats) / math.log(2)
         return lengths
 
-    def learn(self, events: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Go through counted events once, predicting a few and then updating by AdaGrad.
 
         Each is first taken out of the counts, or the longest context would seem infallible.
+        Returns the weight of the evidence that each parameter has seen.
         """
         squares = np.full(PARAMETERS, 1.0)
         for part in np.array_split(np.arange(len(events)), min(_LEARNING_STEPS, len(events))):
             slope = _Prediction(self, events[part], leave_out=True).gradient(counts[part])
             squares += slope**2
             self.parameters -= _LEARNING_RATE * slope / np.sqrt(squares)
+        return np.sqrt(squares)
 
     def counts(self, events: np.ndarray) -> np.ndarray:
         """How often each bit value followed, as ``[order, bit, event, value]``."""
-        cells = np.stack(list(cells_of(events, self._table_bits)))[:, None]
-        nodes = cells & ~15 | (cells & 15 | 16) >> np.arange(4, 0, -1)[:, None]
-        return self._children.take(nodes.reshape(len(ORDERS), 8, -1), axis=0)
+        return np.concatenate([predictors.counts(events) for predictors in self._predictors])
 
 
 class _Prediction:
@@ -109,16 +130,16 @@ class _Prediction:
 
     def __init__(self, mixer: Mixer, events: np.ndarray, leave_out: bool) -> None:
         place = np.arange(8)[:, None]
-        path = ((events >> np.uint64(8 * CONTEXT_BYTES)).astype(np.int64) | 256) >> (7 - place)
+        path = (events >> 8 * CONTEXT_BYTES | 256) >> (7 - place)
         self.bits = (path & 1).astype(np.float32)
         zeros, ones = np.moveaxis(mixer.counts(events), -1, 0)
         if leave_out:
             zeros, ones = zeros - (1 - self.bits), ones - self.bits
         self._inputs = np.log((ones + 0.1) / (zeros + 0.1))
-        level = np.minimum(np.log(1.5 * (zeros[-1] + ones[-1]) + 1.5) * 0.92, _LEVELS - 1)
-        self._gate = level.astype(np.int64) * 8 + place
-        weights = mixer.parameters[:_WEIGHTS].reshape(len(ORDERS), -1)
-        mixed = sum(weights.take(self._gate, axis=1) * self._inputs)
+        level = np.minimum(np.log(1.5 * (zeros + ones) + 1.5) * 0.92, _LEVELS - 1).astype(np.int64)
+        first_weights = np.arange(0, _WEIGHTS, _GATES)[:, None, None]
+        self._weight = first_weights + level * (_LEVELS * 8) + (level[-1] * 8 + place)
+        mixed = sum(mixer.parameters.take(self._weight) * self._inputs)
 
         position = (mixed.clip(-_REACH, _REACH - 1e-3) + _REACH) * ((_KNOTS - 1) / (2 * _REACH))
         self._between = position - np.floor(position)
@@ -128,9 +149,8 @@ class _Prediction:
 
     def gradient(self, counts: np.ndarray) -> np.ndarray:
         error = (sigmoid(self.logit) - self.bits) * counts
-        weights = self._gate + np.arange(0, _WEIGHTS, _LEVELS * 8)[:, None, None]
         parts = [
-            (weights, self._inputs),
+            (self._weight, self._inputs),
             (self._knot, 1 - self._between),
             (self._knot + 1, self._between),
         ]

@@ -1,47 +1,61 @@
-"""A byte-level language model of a corpus, by context mixing.
+"""A byte-level language model of a corpus, by context mixing, that grows with the corpus.
 
-One pass counts every distinct event of all training texts into a distributed table. Spark sums that
-table into the predictors' hashed counts. Shards of it then each train a mixer online, and the
-mixers are averaged (Zinkevich et al. 2010). Shards are dealt by hash, so the model does not depend
-on how the corpus is partitioned. Scoring changes nothing, so no scored text informs another.
+One pass counts every distinct event of all training texts into a distributed table. It is cut into
+shards by the last three bytes of the context, so a shard has all counts of its contexts of three
+bytes and more. Only those of the two shortest orders, which the alphabet bounds, are broadcast.
+
+Each shard trains a mixer online, and the mixers are averaged (Zinkevich et al. 2010), each
+parameter by the evidence behind it. The code lengths of the commonest events are then broadcast,
+and all other events are sent to their shards. The model does not depend on how the corpus is
+partitioned, and scoring changes nothing, so no scored text informs another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from yieldmart.llm.arrays import GOLDEN, numbers, scramble
-from yieldmart.llm.bit_mixer import PARAMETERS, Mixer, bit_counts, cells_of, events_of
-from yieldmart.llm.frames import parts_for, text_slices, whole_text
+from yieldmart.llm.arrays import lists, numbers
+from yieldmart.llm.bit_mixer import CONTEXT_BYTES, ORDERS, PARAMETERS, Mixer, Predictors, events_of
+from yieldmart.llm.frames import (
+    among_commonest,
+    costly_groups,
+    parts_for,
+    text_slices,
+    whole_text,
+)
 from yieldmart.sources.scratch import materialize
 
+_BROADCAST_ORDERS = 2
 _TALLY_EVENTS = 1 << 20
-_SHARD_EVENTS = 1 << 18
-_CELLS_PER_BATCH = 1 << 18
-_CODED_AT_ONCE = 1 << 18
-_CACHE_BITS = 20
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """The predictors' counts and the mixer's parameters."""
+    """The counted ``events`` in ``shards``, the mixer, and the bits of the ``common`` events."""
 
-    trees: Broadcast[np.ndarray]
+    events: DataFrame
+    shards: int
+    short: Broadcast[Predictors]
     parameters: np.ndarray | None
+    common: Broadcast[pd.Series]
 
     @classmethod
-    def fit(cls, docs: DataFrame, table_bits: int = 18) -> ByteModel:
-        """Learn from every ``text``. The broadcast counts take 128 * 2^``table_bits`` bytes.
+    def fit(
+        cls, docs: DataFrame, max_common: int = 1 << 21, shard_events: int = 1 << 17
+    ) -> ByteModel:
+        """Learn from every ``text``. ``max_common`` bounds a broadcast and changes no score.
 
         Without any text, every bit is as likely 0 as 1.
         """
+        broadcast = docs.sparkSession.sparkContext.broadcast
         events = materialize(
             docs.select(whole_text().alias("text"))
             .mapInArrow(_count_events, "event long, count long")
@@ -49,41 +63,84 @@ class ByteModel:
             .agg(F.sum("count").alias("count")),
             "byte-events",
         )
-        trees = docs.sparkSession.sparkContext.broadcast(_hashed_counts(events, table_bits))
-        return cls(trees, _mean_parameters(events, trees))
+        shards = parts_for(events.count(), shard_events)
+        events = events.withColumn("shard", _shard(shards))
+        short = broadcast(_short_predictors(events))
+        marked = events.withColumn("is_common", among_commonest(events, max_common))
+        by_shard = costly_groups(marked, shards, "shard")
+        parameters = _mean_parameters(by_shard, short)
+
+        def code_common(shard: pa.Table) -> pa.Table:
+            asked = numbers(shard["event"].filter(shard["is_common"]))
+            bits = shard_mixer(shard, short.value, parameters).code_lengths(asked)
+            return pa.table({"event": asked, "bits": bits})
+
+        coded = by_shard.applyInArrow(code_common, "event long, bits float").toArrow()
+        common = pd.Series(numbers(coded["bits"]), numbers(coded["event"]))
+        return cls(events, shards, short, parameters, broadcast(common))
+
+    def total_bits(self, uses: DataFrame, task_uses: int = 1 << 20) -> DataFrame:
+        """For rows of ``row`` and ``event``, the sum of the ``bits`` of each ``row``.
+
+        A shard that is asked more than ``task_uses`` times is copied to several tasks.
+        """
+        short, parameters = self.short, self.parameters
+
+        def code_uses(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            which, events = pd.factorize(numbers(asked["event"]))
+            bits = shard_mixer(shard, short.value, parameters).code_lengths(events)[which]
+            owner, rows = pd.factorize(numbers(asked["row"]))
+            return pa.table({"row": rows, "bits": np.bincount(owner, bits).astype(float)})
+
+        uses = uses.withColumn("shard", _shard(self.shards))
+        needed = F.ceil(F.count("*") / task_uses).alias("copies")
+        demand = materialize(uses.groupBy("shard").agg(needed), "shard-demand")
+        groups = demand.agg(F.sum("copies")).first()[0] or 1
+        one_copy = F.pmod(F.xxhash64("row", "event"), F.col("copies")).alias("copy")
+        all_copies = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+        asked = uses.join(demand, "shard").select("shard", one_copy, "row", "event")
+        known = self.events.join(demand, "shard").select("shard", all_copies, "event", "count")
+        asked, known = (costly_groups(side, groups, "shard", "copy") for side in (asked, known))
+        return (
+            asked.cogroup(known)
+            .applyInArrow(code_uses, "row long, bits double")
+            .groupBy("row")
+            .agg(F.sum("bits").alias("bits"))
+        )
+
+
+def code_common_events(texts: pa.Array, common: pd.Series) -> tuple[np.ndarray, pa.Array]:
+    """For each text with its end, the bits of its common events and a list of the others."""
+    events, offsets = events_of(texts)
+    places = common.index.get_indexer(events)
+    bits = pd.api.extensions.take(common.to_numpy(), places, allow_fill=True, fill_value=0.0)
+    rare = np.flatnonzero(places < 0)
+    return (
+        np.add.reduceat(bits, offsets[:-1], dtype=np.float64),
+        lists(events[rare], np.searchsorted(rare, offsets)),
+    )
 
 
-def text_coder(mixer: Mixer) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives the bits of each text with its end, and remembers recent events."""
-    known = np.full(1 << _CACHE_BITS, np.iinfo(np.uint64).max)
-    known_lengths = np.zeros(len(known), np.float32)
+def shard_mixer(shard: pa.Table, short: Predictors, parameters: np.ndarray | None = None) -> Mixer:
+    """A mixer for the events that belong to a shard of counted ones."""
+    long = Predictors(numbers(shard["event"]), numbers(shard["count"]), ORDERS[_BROADCAST_ORDERS:])
+    return Mixer([short, long], parameters)
 
-    def slots_of(events: np.ndarray) -> np.ndarray:
-        return (events * GOLDEN >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
 
-    def code_lengths(events: np.ndarray) -> np.ndarray:
-        slots = slots_of(events)
-        lengths, missed = known_lengths[slots], np.flatnonzero(known[slots] != events)
-        new, which = np.unique(events[missed], return_inverse=True)
-        fresh = mixer.code_lengths(new)
-        lengths[missed] = fresh[which]
-        free, first = np.unique(slots_of(new), return_index=True)
-        known[free], known_lengths[free] = new[first], fresh[first]
-        return lengths
+def _context_mask(order: int) -> int:
+    """The bits of an event that hold the last ``order`` bytes of its context."""
+    return (1 << 8 * order) - 1 << 8 * (CONTEXT_BYTES - order)
 
-    def total_bits(texts: pa.Array) -> np.ndarray:
-        events, offsets = events_of(texts)
-        parts = np.array_split(events, parts_for(len(events), _CODED_AT_ONCE))
-        lengths = np.concatenate([code_lengths(part) for part in parts])
-        return np.add.reduceat(lengths, offsets[:-1], dtype=np.float64)
 
-    return total_bits
+def _shard(shards: int) -> Column:
+    context = F.col("event").bitwiseAND(_context_mask(_BROADCAST_ORDERS + 1))
+    return F.pmod(F.xxhash64(context), F.lit(shards))
 
 
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     events, counts = np.zeros((2, 0), np.int64)
     for batch in text_slices(batches):
-        more, times = np.unique(events_of(batch["text"])[0].view(np.int64), return_counts=True)
+        more, times = np.unique(events_of(batch["text"])[0], return_counts=True)
         events = np.append(events, more)
         order = np.argsort(events, kind="stable")
         firsts = np.flatnonzero(np.diff(events[order], prepend=-1))
@@ -95,40 +152,29 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"event": events, "count": counts})
 
 
-def _hashed_counts(events: DataFrame, table_bits: int) -> np.ndarray:
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(16 << table_bits, np.int64)
-        for batch in batches:
-            for cells in cells_of(numbers(batch["event"]).view(np.uint64), table_bits):
-                np.add.at(table, cells, numbers(batch["count"]))
-        for first in range(0, len(table), _CELLS_PER_BATCH):
-            used = first + np.flatnonzero(table[first : first + _CELLS_PER_BATCH])
-            yield pa.record_batch({"cell": used.astype(np.int32), "count": table[used]})
-
-    totals = (
-        events.mapInArrow(count_cells, "cell int, count long")
-        .groupBy("cell")
-        .agg(F.sum("count").cast("float").alias("count"))
+def _short_predictors(events: DataFrame) -> Predictors:
+    """Collects the counts of byte triples, of which there are at most 2^24."""
+    forgotten = _context_mask(CONTEXT_BYTES) ^ _context_mask(_BROADCAST_ORDERS)
+    triples = (
+        events.groupBy(F.col("event").bitwiseAND(~forgotten).alias("event"))
+        .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    return bit_counts(numbers(totals["cell"]), numbers(totals["count"]), table_bits)
+    return Predictors(*map(numbers, triples.columns), ORDERS[:_BROADCAST_ORDERS])
 
 
-def _mean_parameters(events: DataFrame, trees: Broadcast[np.ndarray]) -> np.ndarray | None:
+def _mean_parameters(by_shard: GroupedData, short: Broadcast[Predictors]) -> np.ndarray | None:
     def train_mixer(shard: pa.Table) -> pa.Table:
-        events = numbers(shard["event"]).view(np.uint64)
-        order, mixer = np.argsort(scramble(events)), Mixer(trees.value)
-        mixer.learn(events[order], numbers(shard["count"])[order])
-        return pa.table({"place": np.arange(PARAMETERS), "value": mixer.parameters})
+        shard = shard.sort_by("event").take(np.random.default_rng(0).permutation(len(shard)))
+        mixer = shard_mixer(shard, short.value)
+        evidence = mixer.learn(numbers(shard["event"]), numbers(shard["count"]))
+        learnt = {"place": np.arange(PARAMETERS), "value": mixer.parameters, "evidence": evidence}
+        return pa.table(learnt)
 
-    shards = parts_for(events.count(), _SHARD_EVENTS)
     means = (
-        events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(shards)))
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(train_mixer, "place long, value float")
+        by_shard.applyInArrow(train_mixer, "place long, value float, evidence double")
         .groupBy("place")
-        .agg(F.avg("value").alias("value"))
+        .agg(F.expr("sum(value * evidence) / sum(evidence)").alias("value"))
         .toArrow()
     )
     return numbers(means.sort_by("place")["value"]) if len(means) else None

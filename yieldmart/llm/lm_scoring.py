@@ -1,7 +1,7 @@
 """Language-model scores of documents, beside a word unigram model as their yardstick.
 
-The vocabulary grows with the corpus and stays in a distributed table. Only its most frequent words
-are broadcast. They cover nearly all tokens, and the others are looked up by a join.
+Both models grow with the corpus and stay in distributed tables. Only their most frequent entries
+are broadcast. Those cover nearly all of a text, and the others are looked up through a shuffle.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import byte_sizes, lists, numbers, offsets_of, owners, structs
-from yieldmart.llm.bit_mixer import Mixer
-from yieldmart.llm.context_mixing import ByteModel, text_coder
-from yieldmart.llm.frames import corpus_table, in_fold, per_text, text_slices, whole_text
+from yieldmart.llm.context_mixing import ByteModel, code_common_events
+from yieldmart.llm.frames import (
+    among_commonest,
+    corpus_table,
+    in_fold,
+    per_text,
+    text_slices,
+    whole_text,
+)
 from yieldmart.llm.words import Words
 from yieldmart.sources.scratch import materialize
 
@@ -31,7 +36,8 @@ SMOOTHING = 0.1
 _END = ""
 _MAX_COMMON_BYTES = 32
 _SCORED = (
-    "n_bytes long, bits double, n_words long, n_common long, common_sum double, rare array<string>"
+    "n_bytes long, common_bits double, rare_events array<long>, "
+    "n_words long, n_common long, common_sum double, rare array<string>"
 )
 
 
@@ -55,18 +61,14 @@ class WordModel:
             .agg(F.sum("count").alias("count")),
             "word-counts",
         )
-        octave = F.floor(F.log2("count")).alias("octave")
-        ends = F.sum(F.when(F.col("word") == _END, F.col("count")).otherwise(0)).alias("ends")
-        totals = [F.count("*").alias("words"), F.sum("count").alias("tokens"), ends]
-        octaves = sorted(counts.groupBy(octave).agg(*totals).collect(), reverse=True)
-        sizes = accumulate(row.words for row in octaves)
-        fitting = [row.octave for row, size in zip(octaves, sizes) if size <= max_common]
-        is_common = octave.isin(fitting) & (F.octet_length("word") <= _MAX_COMMON_BYTES)
-        common = dict(zip(*counts.where(is_common).toArrow().to_pydict().values()))
+        ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
+        totals = counts.agg(F.sum("count"), F.count("*"), ends).first()
+        short = counts.where(F.octet_length("word") <= _MAX_COMMON_BYTES)
+        common = short.where(among_commonest(short, max_common)).toArrow().to_pydict()
         return cls(
             counts,
-            docs.sparkSession.sparkContext.broadcast(common),
-            *(sum(row[name] for row in octaves) for name in ("tokens", "words", "ends")),
+            docs.sparkSession.sparkContext.broadcast(dict(zip(common["word"], common["count"]))),
+            *(total or 0 for total in totals),
         )
 
 
@@ -78,19 +80,21 @@ def score_documents(docs: DataFrame, by_byte: ByteModel, by_word: WordModel) ->
     ``n_tokens``. A null or empty text is its end alone. Repeated rows and rows without an id are
     scored like any other, and further columns are ignored.
     """
-    trees, parameters, common = by_byte.trees, by_byte.parameters, by_word.common
+    common_events, common_words = by_byte.common, by_word.common
 
-    def make_kernel():
-        total_bits = text_coder(Mixer(trees.value, parameters))
-        return lambda texts: structs(
+    def score_common(texts: pa.Array) -> pa.Array:
+        common_bits, rare_events = code_common_events(texts, common_events.value)
+        return structs(
             n_bytes=byte_sizes(texts).astype(np.int64),
-            bits=total_bits(texts),
-            **_score_common_words(texts, common.value),
+            common_bits=common_bits,
+            rare_events=rare_events,
+            **_score_common_words(texts, common_words.value),
         )
 
-    scored = docs.select("doc_id", per_text(make_kernel, _SCORED).alias("scored"))
+    scored = docs.select("doc_id", per_text(lambda: score_common, _SCORED).alias("scored"))
     numbered = scored.select("doc_id", "scored.*", F.monotonically_increasing_id().alias("row"))
     scored = materialize(numbered, "scored-texts")
+    rare_bits = by_byte.total_bits(scored.select("row", F.explode("rare_events").alias("event")))
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
         .join(by_word.counts, "word")
@@ -104,18 +108,19 @@ def score_documents(docs: DataFrame, by_byte: ByteModel, by_word: WordModel) ->
     unknown = math.log10(SMOOTHING / (by_word.tokens + SMOOTHING * (by_word.distinct + 1)))
     gain = F.col("common_sum") + F.col("rare_sum") + math.log10(by_word.ends / SMOOTHING + 1)
     n_tokens = F.col("n_words") + 1
+    bits = F.col("common_bits") + F.col("bits")
     return (
-        scored.drop("rare")
-        .join(rare, "row", "left")
-        .fillna(0, ["n_rare", "rare_sum"])
+        scored.join(rare, "row", "left")
+        .join(rare_bits, "row", "left")
+        .fillna(0, ["n_rare", "rare_sum", "bits"])
         .select(
             "doc_id",
             n_tokens.alias("n_tokens"),
             (F.col("n_common") + F.col("n_rare") + int(by_word.ends > 0)).alias("n_known"),
             F.lit(by_word.tokens).cast("long").alias("train_tokens"),
             (gain + n_tokens * unknown).alias("base_score"),
-            (F.col("bits") * -math.log10(2)).alias("score"),
-            (F.col("bits") / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+            (bits * -math.log10(2)).alias("score"),
+            (bits / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
         )
     )
 
