@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ordered, prose, stored
+from yieldmart.llm.frames import corpus_table
 from yieldmart.llm.html_outline import Outline
 from yieldmart.llm.style_tree import extract_main_text, main_texts, node_importance
 
@@ -64,13 +66,36 @@ def test_any_tag_soup_gives_trimmed_text(page):
     assert text == " ".join(text.split())
 
 
-def test_generated_pages_give_exactly_their_article(spark, sample):
+def articles(location: str) -> list[tuple]:
     expected = []
-    for page in stored(sample, "pages"):
+    for page in stored(location, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page["page_id"], page["url"], text, len(text)))
-    assert ordered(main_texts(spark, sample).collect()) == ordered(expected)
+    return ordered(expected)
+
+
+def test_generated_pages_give_exactly_their_article(spark, sample):
+    assert ordered(main_texts(spark, sample).collect()) == articles(sample)
+
+
+def test_with_enough_pages_the_tree_needs_no_help_from_the_markup(spark, sample):
+    larger = str(Path(sample).with_name("sf0.1"))
+    found = extract_main_text(corpus_table(spark, larger, "pages"), trust_markup=False)
+    assert not set(map(tuple, found.collect())) ^ set(articles(larger))
+
+
+def test_notices_that_many_sites_show_go_and_copied_articles_stay(spark):
+    rows, expected = [], []
+    for number in range(12):
+        title, notice = prose(100 + number, 5), prose(200 + number % 2, 15)
+        parts = [prose(10 * max(number, 2) + part, 20) for part in range(3)]
+        body = "".join(f"<div>{part}</div>" for part in parts)
+        page = f'<div class="n">{notice}</div><div class="t">{title}</div><div class="c">{body}'
+        rows.append((number, f"https://site{number}.example/", page))
+        expected.append(" ".join([title, *parts]))
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.text for row in found] == expected
 
 
 def test_entropy_alone_finds_the_template_of_a_site(spark, many_partitions):
@@ -86,9 +111,12 @@ def test_importance_is_an_entropy_over_the_pages(spark):
     styles = [(1, style, 0, 0) for style in (-1, -1, -2)]
     blocks = [(1, 7, 11, 0)] * 3 + [(1, 8, 66, 50)]
     schema = "node long, feature long, chars long, link_chars long"
-    (node,) = node_importance(spark.createDataFrame(styles + blocks, schema)).collect()
+    elsewhere = [(2, -1, 0, 0), (2, 8, 66, 0)] * 2
+    features = spark.createDataFrame(styles + blocks + elsewhere, schema)
+    node = node_importance(features).where("node = 1").first()
     entropy = -(2 / 3 * math.log(2 / 3, 4) + 1 / 3 * math.log(1 / 3, 4))
-    assert tuple(node) == pytest.approx((1, 2, entropy, (1 - 0.33 * math.log(3, 4)) / 2, 33))
+    content, ownership = (1 - 0.33 * math.log(3, 4)) / 2, (11 + 66 / 3) / (11 + 66)
+    assert tuple(node) == pytest.approx((1, 2, entropy, content, ownership, 33))
 
 
 def test_odd_pages_have_defined_results(spark):

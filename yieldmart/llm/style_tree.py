@@ -5,17 +5,21 @@ is named by a hash of its host and path, so merging the pages' trees is an aggre
 with a third of all pages is no larger a group than any other. A node of the merged tree has:
 
 - *presentation importance*: the entropy of the ways in which pages arrange its children;
-- *content importance*: one minus the mean entropy of its text blocks over the pages, for the share
-  of its text that is not links.
-
-Both are combined from the leaves up, once per distinct page layout, and branches far less important
-than the layout's main text are removed. Entropy needs several pages and cannot see rotating adverts
-or reader comments, so what the markup declares about a node enters its importance as a prior.
+- *content importance*: one minus the mean entropy of its phrases over the pages, for the share of
+  its text that is not links;
+- *ownership*: the site's share of all uses of those phrases at this path. Adverts and notices that
+  rotate seem new on every page of a small site, but other sites show the same ones.
+
+They are combined from the leaves up, once per distinct page layout, and branches far less important
+than the layout's main text are removed. Counts need several pages and cannot tell reader comments
+from an article, so what the markup declares about a node enters its importance as a prior.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from yieldmart.sources.scratch import materialize
 # With l styles, a node's children count for this to the power l, and its presentation for the rest.
 _ATTENUATION = 0.9
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+_PHRASE_BREAK = re.compile(" [|·•] ")
 _SKETCH = (
     "layout long, nodes array<struct<node: long, parent: int, prior: boolean>>, "
     "features array<struct<node: long, feature: long, chars: long, link_chars: long>>"
@@ -53,7 +58,8 @@ def extract_main_text(
     site = F.xxhash64(F.coalesce(host, whole_text("html"))).alias("site")
     pages = pages.select("page_id", "url", site, whole_text("html").alias("text"))
 
-    sketches = _parsed(pages.select("site", "text"), _sketch, _SKETCH, trust_markup)
+    sketch = partial(_sketch, trust_markup=trust_markup)
+    sketches = _parsed(pages.select("site", "text"), sketch, _SKETCH, trust_markup)
     sketches = materialize(sketches, "page-sketches")
     tree = materialize(node_importance(sketches.select(F.inline("features"))), "style-tree")
 
@@ -86,24 +92,36 @@ def extract_main_text(
 
 
 def node_importance(features: DataFrame) -> DataFrame:
-    """Each ``node``'s ``styles``, ``presentation`` and ``content`` importance and mean ``size``.
+    """Each ``node``'s ``styles``, ``presentation``, ``content``, ``ownership`` and mean ``size``.
 
     ``features`` has a row for each page's style of a node, without ``chars``, and one for each of
-    its distinct blocks. Entropies are taken to the base pages + 1, so one page proves nothing.
+    its distinct phrases. Entropies are taken to the base pages + 1, so one page proves nothing.
     """
-    return (
-        features.groupBy("node", "feature")
-        .agg(
+    uses = materialize(
+        features.groupBy("node", "feature").agg(
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
             F.sum("link_chars").alias("link_chars"),
-        )
+        ),
+        "feature-uses",
+    )
+    shared = materialize(
+        uses.where("chars > 0")
+        .groupBy("feature")
+        .agg(F.sum("pages").alias("all_pages"), F.count("*").alias("sites"))
+        .where("sites > 1"),
+        "shared-phrases",
+    )
+    return (
+        uses.join(shared, "feature", "left")
         .groupBy("node")
         .agg(
             F.expr("sum(pages) filter (where chars = 0)").alias("pages"),
             F.expr("count_if(chars = 0)").alias("styles"),
             F.expr("sum(pages * ln(pages)) filter (where chars = 0)").alias("style_logs"),
             F.expr("sum(chars * ln(pages))").alias("text_logs"),
+            F.expr("sum(chars / pages)").alias("distinct_chars"),
+            F.expr("sum(chars / coalesce(all_pages, pages))").alias("owned_chars"),
             F.sum("chars").alias("chars"),
             F.sum("link_chars").alias("link_chars"),
         )
@@ -113,6 +131,7 @@ def node_importance(features: DataFrame) -> DataFrame:
             "round((ln(pages) - style_logs / pages) / ln(pages + 1), 9) as presentation",
             "round((1 - text_logs / (chars + 1) / ln(pages + 1)) * (1 - link_chars / (chars + 1)),"
             " 9) as content",
+            "round(coalesce(try_divide(owned_chars, distinct_chars), 1), 9) as ownership",
             "chars / pages as size",
         )
     )
@@ -138,8 +157,8 @@ def _parsed(pages: DataFrame, describe: Callable, columns: str, trust_markup: bo
     return pages.mapInArrow(parse, StructType([*pages.drop("site", "text").schema, *added]))
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+def _hash(text: str, scope: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), scope) >> 1
 
 
 def _nodes(site: int, outline: Outline, trust_markup: bool) -> list[tuple[int, int, bool]]:
@@ -151,15 +170,34 @@ def _nodes(site: int, outline: Outline, trust_markup: bool) -> list[tuple[int, i
     return nodes
 
 
-def _sketch(outline: Outline, nodes: list) -> tuple[list, list]:
-    # Styles are negative and blocks are not, so the two never share a feature.
+def _scopes(outline: Outline, nodes: list, trust_markup: bool) -> list[int]:
+    """Where each container's phrases are compared: at its path on all sites, or in its node alone.
+
+    Articles are copied between sites too. So the parts of a declared one, and like siblings, which
+    may be the paragraphs of one, are judged only by their own site.
+    """
+    scopes = [0]
+    for container, (node, _, _) in zip(outline.containers[1:], nodes[1:]):
+        has_like_siblings = outline.containers[container.parent].children[container.label] > 1
+        is_local = has_like_siblings or trust_markup and container.in_article
+        scopes.append(node if is_local else _hash(container.label, scopes[container.parent]))
+    return scopes
+
+
+def _sketch(outline: Outline, nodes: list, trust_markup: bool) -> tuple[list, list]:
+    # Styles are negative and phrases are not, so the two never share a feature.
     features = [
         (node, ~_hash(repr(container.style)), 0, 0)
         for (node, _, _), container in zip(nodes, outline.containers)
     ]
-    blocks = {(block.container, block.text): block.link_chars for block in outline.blocks}
-    for (container, text), link_chars in blocks.items():
-        features.append((nodes[container][0], _hash(text), len(text), link_chars))
+    phrases = {
+        (block.container, phrase): len(phrase) * block.link_chars // len(block.text)
+        for block in outline.blocks
+        for phrase in _PHRASE_BREAK.split(block.text)
+    }
+    scopes = _scopes(outline, nodes, trust_markup)
+    for (place, phrase), link_chars in phrases.items():
+        features.append((nodes[place][0], _hash(phrase, scopes[place]), len(phrase), link_chars))
     return nodes, features
 
 
@@ -169,11 +207,12 @@ def _content(outline: Outline, nodes: list) -> tuple[list, list]:
 
 def _surviving(nodes: pa.StructArray, least_importance: float) -> np.ndarray:
     """For each node of one layout, whether its own text stays."""
-    _, parent, prior, styles, presentation, content, size = map(np.array, nodes.flatten())
+    _, parent, prior, styles, presentation, content, owned, size = map(np.array, nodes.flatten())
     importance, size = content * prior, size * prior
     main = int(np.argmax((importance + 1e-6) * size))
     if not size[main]:
         return prior
+    importance *= np.divide(owned, owned[main], out=np.ones(len(nodes)), where=owned < owned[main])
 
     composite, mass, total = np.zeros(len(nodes)), importance * size, size.copy()
     holds_main = np.arange(len(nodes)) == main
