@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,19 @@ def test_families_larger_than_a_task_match_brute_force(spark, many_partitions):
     assert ordered(found.collect()) == classes_by_brute_force(rows)
 
 
+def test_texts_that_share_only_boilerplate_are_never_compared_block_against_block(
+    spark, monkeypatch
+):
+    texts = [f"{prose(0, 220)} {prose(number, 80)}" for number in range(1, 150)]
+    texts += [edited(text, 1 + number % 7, number) for number, text in enumerate(texts[:40])]
+    parted = Mock(wraps=near_duplicates.prefix_edges)
+    monkeypatch.setattr(near_duplicates, "prefix_edges", parted)
+    monkeypatch.setattr(near_duplicates, "_tiles", Mock(side_effect=AssertionError))
+    found = similarity_classes(documents(spark, enumerate(texts)), block_shingles=6000)
+    assert ordered(found.collect()) == classes_by_brute_force(list(enumerate(texts)))
+    assert parted.call_args.args[0].count() > 150
+
+
 def test_texts_longer_than_a_block_are_linked_once(spark):
     rows = [(number, numbered(10 * number, 300)) for number in range(12)]
     found = similarity_classes(documents(spark, rows), block_shingles=250)

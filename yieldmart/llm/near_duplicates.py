@@ -4,10 +4,11 @@ Identical texts are folded into one *leaf*. The LSH forest joins leaves into *fa
 candidates, and within a family every link is then decided exactly, so each text is shipped to one
 family rather than once per pair, and no pair ever becomes a row.
 
-A family too large for one task gets a centre, the shingles that most of a block of it has. Jaccard
+A family too large for one task is first taken apart by its texts' rarest shingles, which loses no
+link. One that stays large gets a centre, the shingles that most of a block of it has. Jaccard
 distance is a metric, so the texts within half the allowed distance of the centre, the *core*, are
 all linked without being compared. Only the others are compared with the rest, block against block.
-A flood of close copies therefore costs linear time.
+Both a flood of close copies and a flood of texts with the same boilerplate thus cost linear time.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from yieldmart.llm.arrays import lists, numbers
 from yieldmart.llm.frames import corpus_table, spare_name, whole_text
 from yieldmart.llm.lsh_forest import Forest, candidate_edges, signature
+from yieldmart.llm.prefix_filter import prefix_edges
 from yieldmart.llm.shingles import ShingleSets
 from yieldmart.operators.components import connected_components
 from yieldmart.sources.scratch import materialize
@@ -77,7 +79,7 @@ def _classes(docs: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
         ),
         "leaves",
     )
-    members = _members(docs, leaves, connected_components(candidate_edges(leaves, forest)))
+    members = _members(docs, leaves, _families(candidate_edges(leaves, forest)))
     links = materialize(_links(members, forest, block_shingles), "verified-links")
     classes = connected_components(links.select("leaf", "root")).toDF("leaf", "class_id")
     outcomes = materialize(
@@ -93,15 +95,19 @@ def _classes(docs: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
     return signed.join(outcomes, "digest").select("doc_id", "class_id", "n_links", "digest")
 
 
-def _members(docs: DataFrame, leaves: DataFrame, components: DataFrame) -> DataFrame:
-    """The leaves that have candidates, with their ``family``, ``weight`` and ``text``."""
+def _families(edges: DataFrame) -> DataFrame:
+    """Each ``leaf`` that has an edge to another, and the least one of its ``family``."""
+    components = connected_components(edges)
     founders = components.select("component", "component").distinct()
+    return components.union(founders).toDF("leaf", "family")
+
+
+def _members(docs: DataFrame, leaves: DataFrame, families: DataFrame) -> DataFrame:
+    """The leaves that have candidates, with their ``family``, ``weight`` and ``text``."""
     texts = docs.select(F.col("doc_id").alias("leaf"), whole_text().alias("text"))
     weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
     return materialize(
-        components.union(founders)
-        .toDF("leaf", "family")
-        .join(leaves.select("leaf", "digest", "copies", weight), "leaf")
+        families.join(leaves.select("leaf", "digest", "copies", weight), "leaf")
         .join(texts.withColumn("digest", _digest()), ["leaf", "digest"])
         .dropDuplicates(["leaf", "digest"])
         .drop("digest"),
@@ -125,14 +131,27 @@ def _links(members: DataFrame, forest: Forest, block_shingles: int) -> DataFrame
             .applyInArrow(verify, "leaf long, root long, links long")
         )
 
-    sizes = members.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"))
-    large = materialize(sizes.where("blocks > 1"), "large-families")
-    small = members.join(large, "family", "left_anti")
-    links = verified(small.withColumns(dict.fromkeys(("block", "partner", "tile"), F.lit(0))))
-    if large.isEmpty():
+    def verify_small(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The links in families of one block, and the other families, dealt into blocks."""
+        sizes = rows.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"))
+        large = materialize(sizes.where("blocks > 1"), "large-families")
+        small = rows.join(large, "family", "left_anti")
+        found = verified(small.withColumns(dict.fromkeys(("block", "partner", "tile"), F.lit(0))))
+        if large.isEmpty():
+            return found, None
+        block = F.pmod(F.xxhash64("leaf"), F.col("blocks"))
+        return found, rows.join(large, "family").withColumn("block", block)
+
+    links, dealt = verify_small(members)
+    if dealt is not None:
+        parts = _families(prefix_edges(dealt, forest.shingle_words, _exact(forest.threshold)))
+        parted = dealt.drop("family", "blocks", "block").join(parts, "leaf")
+        more, dealt = verify_small(materialize(parted, "parted-families"))
+        links = links.unionByName(more)
+    if dealt is None:
         return links
 
-    placed = _with_cores(members.join(large, "family"), forest)
+    placed = _with_cores(dealt, forest)
     in_core = F.col("in_core")
     shapes = placed.groupBy("family").agg(
         blocks(~in_core).alias("rim_blocks"),
@@ -145,7 +164,7 @@ def _links(members: DataFrame, forest: Forest, block_shingles: int) -> DataFrame
     return links.unionByName(core).unionByName(verified(_tiles(placed)))
 
 
-def _with_cores(members: DataFrame, forest: Forest) -> DataFrame:
+def _with_cores(dealt: DataFrame, forest: Forest) -> DataFrame:
     closeness = (1 + _exact(forest.threshold)) / 2
 
     def find_centre(block: pa.Table) -> pa.Table:
@@ -161,7 +180,6 @@ def _with_cores(members: DataFrame, forest: Forest) -> DataFrame:
             in_core = _is_similar(shared, sets.sizes + len(centre), closeness)
         return block.append_column("in_core", pa.array(in_core))
 
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("leaf"), F.col("blocks")))
     centres = (
         dealt.where("block = 0")
         .groupBy("family")
