@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import document_table, documents, export, odd_rows, prose, stated
 from tests.support.compare import assert_same_rows
 from yieldmart.llm.bit_mixer import Mixer, events_of
-from yieldmart.llm.context_mixing import ByteModel, shard_mixer
+from yieldmart.llm.context_mixing import ByteModel, CodeTable, shard_mixer
 from yieldmart.llm.frames import in_fold
 from yieldmart.llm.lm_scoring import WordModel, language_model_scores, score_documents
 
@@ -68,6 +68,13 @@ def test_the_model_does_not_depend_on_the_partitioning(spark, model):
     assert other.parameters == pytest.approx(model.parameters)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 5_000])
+def test_the_code_table_finds_exactly_its_events(size):
+    events = np.random.default_rng(size).choice(1 << 48, size + 100, replace=False)
+    table = CodeTable(events[:size], np.arange(size))
+    assert table.bits(events).tolist() == [*range(size), *[-1] * 100]
+
+
 def test_events_beyond_the_broadcast_cost_what_one_whole_model_says(spark, model):
     training = documents(spark, enumerate(TRAINING))
     narrow = ByteModel.fit(training, max_common=500, shard_events=SHARD_EVENTS)

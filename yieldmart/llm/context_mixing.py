@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from yieldmart.llm.arrays import lists, numbers
+from yieldmart.llm.arrays import GOLDEN, lists, numbers
 from yieldmart.llm.bit_mixer import CONTEXT_BYTES, ORDERS, PARAMETERS, Mixer, Predictors, events_of
 from yieldmart.llm.frames import (
     among_commonest,
@@ -35,6 +35,39 @@ from yieldmart.sources.scratch import materialize
 
 _BROADCAST_ORDERS = 2
 _TALLY_EVENTS = 1 << 20
+_CODED_AT_ONCE = 1 << 16
+_ENTRY = np.dtype([("event", np.int64), ("bits", np.float32)])
+
+
+class CodeTable:
+    """The bits of some events, commonest first, in layers of hash slots that hold one each.
+
+    An event whose slot a commoner one has taken goes to the next layer, so nearly every look-up
+    ends in the first.
+    """
+
+    def __init__(self, events: np.ndarray, bits: np.ndarray) -> None:
+        self._size, self._layers = len(events), []
+        while len(events):
+            layer = np.full(2 << (len(events) - 1).bit_length(), -1, _ENTRY)
+            slots = _slots(events, len(self._layers), len(layer))
+            slots, first = np.unique(slots, return_index=True)
+            layer["event"][slots], layer["bits"][slots] = events[first], bits[first]
+            self._layers.append(layer)
+            events, bits = np.delete(events, first), np.delete(bits, first)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def bits(self, events: np.ndarray, depth: int = 0) -> np.ndarray:
+        """The bits of each event, or -1 if it is not in the table."""
+        if depth == len(self._layers):
+            return np.full(len(events), -1, np.float32)
+        layer = self._layers[depth]
+        found = layer.take(_slots(events, depth, len(layer)))
+        bits, missed = found["bits"].copy(), np.flatnonzero(found["event"] != events)
+        bits[missed] = self.bits(events[missed], depth + 1)
+        return bits
 
 
 @dataclass(frozen=True)
@@ -45,11 +78,11 @@ class ByteModel:
     shards: int
     short: Broadcast[Predictors]
     parameters: np.ndarray | None
-    common: Broadcast[pd.Series]
+    common: Broadcast[CodeTable]
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_common: int = 1 << 21, shard_events: int = 1 << 17
+        cls, docs: DataFrame, max_common: int = 1 << 20, shard_events: int = 1 << 16
     ) -> ByteModel:
         """Learn from every ``text``. ``max_common`` bounds a broadcast and changes no score.
 
@@ -71,15 +104,16 @@ class ByteModel:
         parameters = _mean_parameters(by_shard, short)
 
         def code_common(shard: pa.Table) -> pa.Table:
-            asked = numbers(shard["event"].filter(shard["is_common"]))
-            bits = shard_mixer(shard, short.value, parameters).code_lengths(asked)
-            return pa.table({"event": asked, "bits": bits})
+            asked = shard.filter(shard["is_common"]).select(["event", "count"])
+            bits = shard_mixer(shard, short.value, parameters).code_lengths(numbers(asked["event"]))
+            return asked.append_column("bits", pa.array(bits))
 
-        coded = by_shard.applyInArrow(code_common, "event long, bits float").toArrow()
-        common = pd.Series(numbers(coded["bits"]), numbers(coded["event"]))
+        coded = by_shard.applyInArrow(code_common, "event long, count long, bits float").toArrow()
+        coded = coded.sort_by([("count", "descending")])
+        common = CodeTable(numbers(coded["event"]), numbers(coded["bits"]))
         return cls(events, shards, short, parameters, broadcast(common))
 
-    def total_bits(self, uses: DataFrame, task_uses: int = 1 << 20) -> DataFrame:
+    def total_bits(self, uses: DataFrame, task_uses: int = 1 << 19) -> DataFrame:
         """For rows of ``row`` and ``event``, the sum of the ``bits`` of each ``row``.
 
         A shard that is asked more than ``task_uses`` times is copied to several tasks.
@@ -109,12 +143,13 @@ class ByteModel:
         )
 
 
-def code_common_events(texts: pa.Array, common: pd.Series) -> tuple[np.ndarray, pa.Array]:
+def code_common_events(texts: pa.Array, common: CodeTable) -> tuple[np.ndarray, pa.Array]:
     """For each text with its end, the bits of its common events and a list of the others."""
     events, offsets = events_of(texts)
-    places = common.index.get_indexer(events)
-    bits = pd.api.extensions.take(common.to_numpy(), places, allow_fill=True, fill_value=0.0)
-    rare = np.flatnonzero(places < 0)
+    parts = np.array_split(events, parts_for(len(events), _CODED_AT_ONCE))
+    bits = np.concatenate([common.bits(part) for part in parts])
+    rare = np.flatnonzero(bits < 0)
+    bits[rare] = 0
     return (
         np.add.reduceat(bits, offsets[:-1], dtype=np.float64),
         lists(events[rare], np.searchsorted(rare, offsets)),
@@ -127,6 +162,12 @@ def shard_mixer(shard: pa.Table, short: Predictors, parameters: np.ndarray | Non
     return Mixer([short, long], parameters)
 
 
+def _slots(events: np.ndarray, depth: int, size: int) -> np.ndarray:
+    """Each layer hashes with a multiplier of its own into ``size`` slots, a power of two."""
+    hashes = events.view(np.uint64) * np.uint64(pow(int(GOLDEN), depth + 1, 1 << 64))
+    return (hashes >> np.uint64(65 - size.bit_length())).view(np.int64)
+
+
 def _context_mask(order: int) -> int:
     """The bits of an event that hold the last ``order`` bytes of its context."""
     return (1 << 8 * order) - 1 << 8 * (CONTEXT_BYTES - order)
