@@ -77,8 +77,8 @@ def test_the_code_table_finds_exactly_its_events(size):
 
 def test_events_beyond_the_broadcast_cost_what_one_whole_model_says(spark, model):
     training = documents(spark, enumerate(TRAINING))
-    narrow = ByteModel.fit(training, max_common=500, shard_events=SHARD_EVENTS)
-    assert narrow.shards > 2 and 0 < len(narrow.common.value) <= 500
+    narrow = ByteModel.fit(training, max_common=5_000, shard_events=SHARD_EVENTS)
+    assert narrow.shards > 2 and 0 < len(narrow.common.value) <= 5_000 < narrow.events.count()
     texts, whole = dict(odd_rows()), mixer_of(model)
     found = score_documents(documents(spark, texts.items()), narrow, WordModel.fit(training))
     expected = {doc_id: -np.log10(2) * bits_of(whole, text) for doc_id, text in texts.items()}

@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import GOLDEN, lists, numbers
 from yieldmart.llm.bit_mixer import CONTEXT_BYTES, ORDERS, PARAMETERS, Mixer, Predictors, events_of
-from yieldmart.llm.frames import (
-    among_commonest,
-    costly_groups,
-    parts_for,
-    text_slices,
-    whole_text,
-)
+from yieldmart.llm.frames import costly_groups, parts_for, text_slices, whole_text
 from yieldmart.sources.scratch import materialize
 
 _BROADCAST_ORDERS = 2
@@ -82,11 +76,13 @@ class ByteModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_common: int = 1 << 20, shard_events: int = 1 << 16
+        cls, docs: DataFrame, max_common: int = 1 << 23, shard_events: int = 1 << 16
     ) -> ByteModel:
-        """Learn from every ``text``. ``max_common`` bounds a broadcast and changes no score.
+        """Learn from every ``text``. Without any, every bit is as likely 0 as 1.
 
-        Without any text, every bit is as likely 0 as 1.
+        An event is common if it comes once in ``max_common`` bytes. At most so many are therefore
+        broadcast, and about the same share of a text is left to the shards at any corpus size.
+        Scores do not depend on it.
         """
         broadcast = docs.sparkSession.sparkContext.broadcast
         events = materialize(
@@ -96,10 +92,11 @@ class ByteModel:
             .agg(F.sum("count").alias("count")),
             "byte-events",
         )
-        shards = parts_for(events.count(), shard_events)
+        distinct, total = events.agg(F.count("*"), F.sum("count")).first()
+        shards = parts_for(distinct, shard_events)
         events = events.withColumn("shard", _shard(shards))
         short = broadcast(_short_predictors(events))
-        marked = events.withColumn("is_common", among_commonest(events, max_common))
+        marked = events.withColumn("is_common", F.col("count") >= parts_for(total, max_common))
         by_shard = costly_groups(marked, shards, "shard")
         parameters = _mean_parameters(by_shard, short)
 

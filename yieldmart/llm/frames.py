@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -66,14 +65,6 @@ def costly_groups(rows: DataFrame, groups: int, *key: str) -> GroupedData:
     return rows.repartition(tasks, *key).groupBy(*key)
 
 
-def among_commonest(counted: DataFrame, most: int) -> Column:
-    """A condition that at most ``most`` rows meet: their ``count`` reaches some power of two."""
-    octave = F.floor(F.log2("count"))
-    octaves = sorted(counted.groupBy(octave).agg(F.count("*")).collect(), reverse=True)
-    sizes = accumulate(rows for _, rows in octaves)
-    return octave.isin([number for (number, _), size in zip(octaves, sizes) if size <= most])
-
-
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -9,24 +9,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import byte_sizes, lists, numbers, offsets_of, owners, structs
 from yieldmart.llm.context_mixing import ByteModel, code_common_events
-from yieldmart.llm.frames import (
-    among_commonest,
-    corpus_table,
-    in_fold,
-    per_text,
-    text_slices,
-    whole_text,
-)
+from yieldmart.llm.frames import corpus_table, in_fold, per_text, text_slices, whole_text
 from yieldmart.llm.words import Words
 from yieldmart.sources.scratch import materialize
 
@@ -64,7 +58,7 @@ class WordModel:
         ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
         totals = counts.agg(F.sum("count"), F.count("*"), ends).first()
         short = counts.where(F.octet_length("word") <= _MAX_COMMON_BYTES)
-        common = short.where(among_commonest(short, max_common)).toArrow().to_pydict()
+        common = short.where(_among_commonest(short, max_common)).toArrow().to_pydict()
         return cls(
             counts,
             docs.sparkSession.sparkContext.broadcast(dict(zip(common["word"], common["count"]))),
@@ -125,6 +119,14 @@ def score_documents(docs: DataFrame, by_byte: ByteModel, by_word: WordModel) ->
     )
 
 
+def _among_commonest(counted: DataFrame, most: int) -> Column:
+    """A condition that at most ``most`` rows meet: their ``count`` reaches some power of two."""
+    octave = F.floor(F.log2("count"))
+    octaves = sorted(counted.groupBy(octave).agg(F.count("*")).collect(), reverse=True)
+    sizes = accumulate(rows for _, rows in octaves)
+    return octave.isin([number for (number, _), size in zip(octaves, sizes) if size <= most])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 4 << 20):
         words = Words.of(pc.ascii_lower(batch["text"]))
