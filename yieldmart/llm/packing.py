@@ -138,7 +138,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         ranked.join(F.broadcast(plan.select(F.struct("*").alias(place))), fits)
         .withColumn("sequence_id", placement["first_sequence"] + step)
         .withColumn("offset", placement["offset"])
-        .drop(salt, before, rank, place)
+        .drop(lot, salt, before, rank, place)
     )
 
 
