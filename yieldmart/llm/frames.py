@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import byte_sizes, slices
+from yieldmart.sources.scratch import materialize
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -65,6 +66,29 @@ def costly_groups(rows: DataFrame, groups: int, *key: str) -> GroupedData:
     return rows.repartition(tasks, *key).groupBy(*key)
 
 
+def spread_copies(rows: DataFrame, lot: str, weight: Column, most: int) -> tuple[DataFrame, int]:
+    """Even out the hash column ``lot`` by which rows are dealt, and sum their ``weight``.
+
+    No hash of the content can part equal rows. Where they together weigh more than ``most``, each
+    draws a lot of its own. Those rows are written down, so a repeated task deals them alike.
+    """
+    is_flood = (F.count("*") > 1) & (F.sum(weight) > most)
+    tally = materialize(
+        rows.groupBy(lot)
+        .agg(F.sum(weight).alias("weight"), is_flood.alias("is_flood"))
+        .groupBy(F.when(F.col("is_flood"), F.col(lot)).alias(lot))
+        .agg(F.sum("weight").alias("weight")),
+        "floods",
+    )
+    total, floods = tally.agg(F.sum("weight"), F.count(lot)).first()
+    if floods:
+        copies = rows.join(tally.select(lot), lot, "left_semi")
+        copies = copies.withColumn(lot, F.xxhash64(F.monotonically_increasing_id()))
+        others = rows.join(tally.select(lot), lot, "left_anti")
+        rows = others.unionByName(materialize(copies, "spread-copies"))
+    return rows, total or 0
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from yieldmart.llm.frames import (
     named,
     shuffle_partitions,
     spare_name,
+    spread_copies,
     text_slices,
     whole_text,
 )
@@ -34,6 +35,8 @@ SEQUENCE_TOKENS = 1024
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # The more text is tokenized at once, the more of its words repeat.
 _SLICE_BYTES = 8 << 20
+# More equal pieces than this are ranked in several groups.
+_MOST_TIES = 1 << 16
 
 
 class Placement(NamedTuple):
@@ -114,10 +117,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Pieces need a ``length`` from 1 to ``capacity``. Most of them may be equally long, so they are
     ranked in salted groups, and by a hash of the whole row, which a repeated task computes alike.
+    Equal rows each get a place, and a flood of them is spread over all groups.
     """
     lot, salt, before, rank, place = (spare_name() for _ in range(5))
     row_hash = F.xxhash64(*(named(column).cast("string") for column in pieces.columns))
     pieces = materialize(pieces.withColumn(lot, row_hash), "pieces")
+    pieces, _ = spread_copies(pieces, lot, F.lit(1), _MOST_TIES)
     pieces = pieces.withColumn(salt, F.pmod(lot, F.lit(shuffle_partitions(pieces))))
     histogram = dict(pieces.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):

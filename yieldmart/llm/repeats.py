@@ -51,6 +51,7 @@ from yieldmart.llm.frames import (
     parts_for,
     shuffle_partitions,
     spare_name,
+    spread_copies,
 )
 from yieldmart.llm.messages import Layout, packed, run_offsets
 
@@ -122,7 +123,6 @@ def cut_repeats(
         return block.without(start, end).append_column(rest, block.rows[rest])
 
     schema = "n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
-    schema = StructType.fromDDL(schema).add(rows.schema[rest])
     cut = _search(rows, search, _Bucket.cuts, _CUTS, cut_block, schema)
     return cut.select(f"{rest}.*", "n_bytes", "spans", "kept")
 
@@ -151,13 +151,15 @@ def _search(
     answer: Callable[[_Bucket], pa.Table],
     answer_layout: Layout,
     finish: Callable[[_Block, pa.Table], pa.Table],
-    schema: StructType | str,
+    schema: str,
 ) -> DataFrame:
-    total = rows.agg(F.sum(F.length("text") + 64)).first()[0]
+    """Run the three steps. ``finish`` gives ``schema``, then any further columns of ``rows``."""
+    rows = rows.withColumn("lot", F.xxhash64("doc_id", "text"))
+    rows, total = spread_copies(rows, "lot", F.length("text") + 64, search.block_bytes)
     busy = min(shuffle_partitions(rows), parts_for(total, search.block_bytes // 8 + 1))
     parts = max(parts_for(total, search.block_bytes), busy)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
-    blocks = costly_groups(rows.withColumn("block", block), parts, "block")
+    dealt = rows.withColumn("block", F.pmod("lot", F.lit(parts))).drop("lot")
+    blocks = costly_groups(dealt, parts, "block")
 
     def send_anchors(docs: pa.Table) -> pa.Table:
         return _Block(docs, search, parts).anchor_messages()
@@ -184,7 +186,9 @@ def _search(
     )
     repeats = by("bucket", excerpts).applyInArrow(find_repeats, answer_layout.schema())
     answers = statuses.unionByName(repeats, allowMissingColumns=True)
-    return blocks.cogroup(by("block", answers)).applyInArrow(finish_block, schema)
+    carried = dealt.drop("doc_id", "text", "block").schema
+    result = StructType([*StructType.fromDDL(schema), *carried])
+    return blocks.cogroup(by("block", answers)).applyInArrow(finish_block, result)
 
 
 class _Block:

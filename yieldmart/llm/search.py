@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import numbers, runs
-from yieldmart.llm.frames import corpus_table, costly_groups, parts_for
+from yieldmart.llm.frames import corpus_table, costly_groups, parts_for, spread_copies
 from yieldmart.sources.scratch import materialize
 
 # So many scores are accumulated at once; they stay in the processor's cache.
@@ -61,11 +61,13 @@ def top_k(
     candidate takes a rank each time. Scores are exact, and stop at the ends of the long range.
     """
     queries, candidates = _vectors(queries).distinct(), _vectors(candidates)
-    blocks, shards = _parts(queries, block_terms), _parts(candidates, shard_terms)
-    asked = queries.select(
-        "*", F.xxhash64("terms").alias("variant"), _own("block", blocks), _every("shard", shards)
-    )
-    offered = candidates.select("*", _every("block", blocks), _own("shard", shards))
+    size = F.size("terms") + 1
+    blocks = parts_for(queries.agg(F.sum(size)).first()[0], block_terms)
+    candidates, total = spread_copies(candidates, "lot", size, shard_terms)
+    shards = parts_for(total, shard_terms)
+    asked = queries.select("*", _own("block", blocks), _every("shard", shards))
+    asked = asked.withColumnRenamed("lot", "variant")
+    offered = candidates.select("vec_id", "terms", _every("block", blocks), _own("shard", shards))
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search(block, shard.sort_by("vec_id"), k)
@@ -83,17 +85,14 @@ def top_k(
 
 
 def _vectors(rows: DataFrame) -> DataFrame:
-    return rows.select(
+    vectors = rows.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("terms").alias("terms")
-    ).dropna()
-
-
-def _parts(vectors: DataFrame, terms: int) -> int:
-    return parts_for(vectors.agg(F.sum(F.size("terms") + 1)).first()[0], terms)
+    )
+    return vectors.dropna().withColumn("lot", F.xxhash64("vec_id", "terms"))
 
 
 def _own(name: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "terms"), F.lit(parts)).cast("int").alias(name)
+    return F.pmod("lot", F.lit(parts)).cast("int").alias(name)
 
 
 def _every(name: str, parts: int) -> Column:
