@@ -200,6 +200,32 @@ def test_held_out_ratings_are_predicted_well(spark, sample):
     assert ((rows["label"] == rows["predicted"]).groupby(rows["feature"]).mean() > 0.6).all()
 
 
+def test_learnt_borders_predict_held_out_ratings_better_than_the_nearest_median(spark, sample):
+    def accuracy(rows: pd.DataFrame) -> pd.Series:
+        rows = rows[rows["split"] == "test"]
+        return (rows["label"] == rows["predicted"]).groupby(rows["feature"]).mean()
+
+    learnt = accuracy(prediction.predict_stored_ratings(spark, sample).toPandas())
+    gains = learnt - accuracy(expected_table(sample, "nearest_median_ratings").to_pandas())
+    assert gains.mean() > 0 and gains.min() >= -0.05
+
+
+def test_a_border_leaves_the_middle_only_on_enough_evidence(spark):
+    def examples(feature: str, strays: int, value: float, label: int) -> list[tuple]:
+        return [(feature, 5, 0.0), (feature, 2, 64.0)] * 9 + [(feature, label, value)] * strays
+
+    rows = [*examples("up", 5, 40.5, 5), *examples("down", 5, 9.5, 2), *examples("few", 4, 40.5, 5)]
+    rows += [("tied", 4, 1.0), ("tied", 3, 1.0)]
+    given = spark.createDataFrame(rows, "feature string, label short, value double").coalesce(2)
+    assert set(tuples(prediction.label_borders(given), "feature", "label", "border")) == {
+        *((feature, 5, None) for feature in ("up", "down", "few")),
+        ("up", 2, 41.0),
+        ("down", 2, 9.0),
+        ("few", 2, 32.0),
+        ("tied", 3, None),
+    }
+
+
 def test_lag_regression_equals_least_squares(spark, sample):
     points = expected_table(sample, "series_with_symbol").to_pandas().sort_values("date_")
     points["apy"] = points["apy"].astype(float)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yieldmart.functions.trust import RATING_LEVELS
@@ -16,13 +16,15 @@ from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import read_tables
 from yieldmart.tables import LAGS, STAGED_HISTORY, STAGED_POOLS, TOKEN_RATINGS, TOKENS
 
+# The gap between the medians of two labels is cut into so many steps, each a possible border.
+_STEPS = 64
+
 
 def predicted_ratings(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     """Learn the stored labels of each feature, and predict one for every snapshot.
 
-    The model is a nearest-prototype classifier. Its prototypes are the labels' medians, because
-    the stored labels are noisy and the price changes have heavy tails. The newest rated day is
-    held out as 'test'. With nothing to learn from, the middle rating is predicted.
+    Each label gets one range of the feature's values; see ``label_borders``. The newest rated day
+    is held out as 'test'. With nothing to learn from, the middle rating is predicted.
     """
     labelled = materialize(features.with_newest_ratings(tokens, ratings, "left"), "labelled-tokens")
     is_rated = F.col("mcap_rating").isNotNull()
@@ -32,13 +34,10 @@ def predicted_ratings(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
 
     values, labels = features.VALUES, features.LABELS
     training = examples.where(F.col("split") == "train")
-    prototypes = exact_medians(
-        training.select(features.per_feature(label=labels, value=values)),
-        ["feature", "label"],
-        "value",
-    ).collect()
+    training = training.select(features.per_feature(label=labels, value=values))
+    borders = label_borders(training).orderBy(F.desc("median")).collect()
     predicted = {
-        name: _nearest_label(value, {p.label: p.median for p in prototypes if p.feature == name})
+        name: _label_of(value, [border for border in borders if border.feature == name])
         for name, value in values.items()
     }
     return examples.select(
@@ -46,14 +45,62 @@ def predicted_ratings(tokens: DataFrame, ratings: DataFrame) -> DataFrame:
     ).selectExpr("id as rew_token_id", "feature", "split", "label", "predicted")
 
 
-def _nearest_label(value: str, prototypes: dict[int, float]) -> str:
-    if not prototypes:
-        return f"{(1 + RATING_LEVELS) // 2}S"
-    candidates = ", ".join(
-        f"struct(abs({value} - {prototype!r}D) as distance, {label}S as label)"
-        for label, prototype in prototypes.items()
+def label_borders(examples: DataFrame) -> DataFrame:
+    """Per ``feature``, each ``label`` with its ``median`` and the ``border`` where it begins.
+
+    Labels are put in order by the median of their ``value``, which noisy labels and heavy tails
+    hardly move; of two with one median the lower stays. The first has no border. Any other lies
+    halfway to the median before, unless the step that parts the two labels best gets more examples
+    right by over two standard deviations of a sign test.
+    """
+    in_order = Window.partitionBy("feature").orderBy("median")
+    gaps = materialize(
+        exact_medians(examples, ["feature", "label"], "value")
+        .groupBy("feature", "median")
+        .agg(F.min("label").alias("label"))
+        .withColumn("low", F.lag("median").over(in_order))
+        .withColumn("low_label", F.lag("label").over(in_order)),
+        "label-gaps",
+    )
+    return gaps.join(_better_steps(examples, gaps), ["feature", "label"], "left").selectExpr(
+        "feature",
+        "label",
+        "median",
+        f"low + (median - low) * coalesce(step, {_STEPS // 2}) / {_STEPS} as border",
     )
-    return f"array_min(array({candidates})).label"
+
+
+def _better_steps(examples: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The best ``step`` of each gap in which it beats the middle; of equals, the nearest to it."""
+    middle = _STEPS // 2
+    cell = F.expr(f"floor((value - low) / (median - low) * {_STEPS})").alias("cell")
+    is_above = F.col("cell") >= middle
+    reach = F.abs(F.col("step") - middle)
+    outwards = Window.partitionBy("feature", "label", is_above).orderBy(reach)
+    return (
+        examples.withColumnRenamed("label", "given")
+        .join(gaps, "feature")
+        .where("value >= low and value < median and given in (low_label, label)")
+        .groupBy("feature", "label", cell)
+        .agg(F.expr("sum(if(given = label, 1, -1))").alias("lead"), F.count("*").alias("votes"))
+        # A border that moves outwards past a cell hands its examples to the other label.
+        .withColumn("step", F.col("cell") + is_above.cast("int"))
+        .where(reach < middle)
+        .withColumn("gain", F.sum(F.when(is_above, -1).otherwise(1) * F.col("lead")).over(outwards))
+        .withColumn("moved", F.sum("votes").over(outwards))
+        .groupBy("feature", "label")
+        .agg(F.max(F.struct("gain", (-reach).alias("nearness"), "step", "moved")).alias("best"))
+        .where("best.gain > 2 * sqrt(best.moved)")
+        .select("feature", "label", "best.step")
+    )
+
+
+def _label_of(value: str, borders: list[Row]) -> str:
+    """SQL for the label of a value, given the borders from the highest down."""
+    if not borders:
+        return f"{(1 + RATING_LEVELS) // 2}S"
+    reached = (f"if({value} >= {row.border!r}D, {row.label}S, null), " for row in borders[:-1])
+    return f"coalesce({''.join(reached)}{borders[-1].label}S)"
 
 
 def lag_regressions(series: DataFrame, last_day: Column, test_days: int = 30) -> DataFrame:
