@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import byte_sizes, slices
+from yieldmart.llm.memory import release_freed_memory
 from yieldmart.sources.scratch import materialize
 
 Kernel = Callable[[pa.Array], pa.Array]
@@ -93,9 +94,11 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in parts with a bounded amount of ``text``."""
+    release_freed_memory()
     for batch in batches:
         for part in slices(byte_sizes(batch["text"]), slice_bytes):
             yield batch[part]
+    release_freed_memory()
 
 
 def per_text(
@@ -107,11 +110,13 @@ def per_text(
     """One value per text, computed in Arrow batches by a kernel that each task makes once."""
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_freed_memory()
         kernel = None
         for texts in batches:
             kernel = kernel or make_kernel()
             for part in slices(byte_sizes(texts), slice_bytes):
                 yield kernel(texts[part])
+        release_freed_memory()
 
     # Kernels are deterministic; the mark only keeps the optimizer from copying them into filters.
     return F.arrow_udf(apply_kernel, result_type).asNondeterministic()(whole_text(column))
