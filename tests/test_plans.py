@@ -22,6 +22,11 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def parses(text: str) -> int:
+    """How often a plan parses a body. Each parse has a fallback, which only misfits reach."""
+    return text.count("from_json(StructField(seal")
+
+
 def operators(rows: DataFrame) -> list[str]:
     """The plan's operators, from the result down to the scans."""
     return re.findall(r"(?m)^[\s:+-]*(\w+)", plan(rows))
@@ -29,7 +34,7 @@ def operators(rows: DataFrame) -> list[str]:
 
 def test_a_body_is_parsed_once_however_many_filters_use_it(spark, sample):
     kept = staging.kept_entries(read_table(spark, sample, t.FEED_RESPONSES))
-    assert plan(kept).count("from_json") == 1
+    assert parses(plan(kept)) == 1
     assert "EqualTo(feed,pools)" in plan(kept)
 
 
@@ -46,7 +51,7 @@ def test_history_bodies_are_shuffled_and_parsed_once(spark, sample, many_partiti
     # The first scan is that of the bodies, so the lines up to it are all that they go through.
     above, scans = plan(staging.check_history(series)).split("FileScan", 1)
     assert "body#" in scans.splitlines()[0] and "body#" not in scans.split("\n", 1)[1]
-    assert (above.count("Exchange"), above.count("from_json")) == (1, 1)
+    assert (above.count("Exchange"), parses(above)) == (1, 1)
 
 
 def test_a_run_reads_only_the_stored_responses_of_its_day_and_feed(spark, awkward, warehouse):

@@ -7,14 +7,17 @@ from __future__ import annotations
 
 import re
 import uuid
+from functools import cache
+
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 # No text can know this, so none can end the envelope that it is parsed in.
 _SEAL = f"seal{uuid.uuid4().hex}"
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'misfit'
-)"""
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+# A JSON string, which may be cut off, and a JSON number that doesn't stand in the place of a key.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)'
+_NUMBER = r"(?<!\d)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+_MARKED = r'(")s((?:[^"\\]++|\\.)*+")|"([^"]*+)"'
 # Sixteen digits around a decimal point. Whole numbers are read exactly at any length.
 _SIXTEEN_DIGITS = r"\.\d++(?<=[\d.]{17})"
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -30,31 +33,68 @@ def parse_json(text: str, schema: str, exact: bool = False) -> str:
     so the text is parsed as the first of two list items, of which the second has to be a seal. The
     seal takes the place of the schema's first value, which must be a string.
 
-    Two kinds of text are read through a variant, which is slower. For one element of
-    the wrong type ``from_json`` drops a whole array, where a variant nulls only that element. And
-    it reads numbers into string fields by way of a double, which keeps only 15 digits for certain;
-    with ``exact``, longer numbers keep theirs too.
+    Two kinds of text are read layer by layer, which is slower. For one value of the wrong type
+    ``from_json`` drops a whole array, where that way nulls only the value. And it reads numbers
+    into string fields by way of a double, which keeps only 15 digits for certain; with ``exact``,
+    longer numbers keep theirs too. Either way, a key that an object repeats has its last value.
 
     The result is a generator of exactly one row. The optimizer cannot copy a generator into the
     filters above it, so each text is parsed once.
     """
     is_list, field = re.match(r"(array<)?(?:struct<\s*(\w+): )?string", schema).groups()
-    seal, sealed = f'"{_SEAL}"', "get(items, 1)"
+    seal, sealed = f'"{_SEAL}"', f"get(typed.{_SEAL}, 1)"
     if field:
         seal, sealed = f'{{"{field}":{seal}}}', f"{sealed}.{field}"
     if is_list:
         seal, sealed = f"[{seal}]", f"get({sealed}, 0)"
-    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{seal}]}}')"""
+    quick = f"if({text} rlike r'{_SIXTEEN_DIGITS}', null, {text})" if exact else text
+    envelope = f"""concat('{{"{_SEAL}":[', {quick}, ',{seal}]}}')"""
     shape = f"'struct<{_SEAL}: array<{schema}>, misfit: string>'"
-    as_variant = f"try_variant_get(try_parse_json({envelope}), '$', {shape})"
-    parsed = f"""transform(
-        array(from_json({envelope}, {shape}, {_STRICT_JSON})),
-        typed -> if(typed.misfit is null, typed, {as_variant})
-    )[0]"""
-    if exact:
-        parsed = f"coalesce(if({text} rlike r'{_SIXTEEN_DIGITS}', {as_variant}, null), {parsed})"
-    only_item = f"if({sealed} = '{_SEAL}', items[0], null)"
-    return f"explode(transform(array(({parsed}).{_SEAL}), items -> {only_item}))"
+    options = f"map({_STRICT}, 'columnNameOfCorruptRecord', 'misfit')"
+    return f"""explode(transform(array(from_json({envelope}, {shape}, {options})), typed -> case
+        when typed is null or typed.misfit is not null then {_parse_by_layers(text, schema)}
+        when {sealed} = '{_SEAL}' then typed.{_SEAL}[0]
+    end))"""
+
+
+@cache
+def _parse_by_layers(text: str, schema: str) -> str:
+    """Read each object and array with all its members as text, which no valid JSON can misfit.
+
+    As text, the string "[]" and an array look alike, and a long number loses digits. So every
+    string, key or value, first gets the mark s, and every number is put in quotes.
+    """
+    marked = f"""regexp_replace({text}, r'{_STRING}', '"s$1"')"""
+    marked = f"""regexp_replace({marked}, r'{_STRING}|{_NUMBER}', '"$1$2"')"""
+    items = f"""from_json(concat('[', {marked}, ',"end"]'), 'array<string>', map({_STRICT}))"""
+    value = _read_layer("items[0]", DataType.fromDDL(schema), 0)
+    return f"transform(array({items}), items -> if(get(items, 1) = 'end', {value}, null))[0]"
+
+
+def _read_layer(marked: str, kind: DataType, depth: int) -> str:
+    """The value of some marked text, or null if it is not of that kind."""
+    inner = f"layer{depth}"
+    if isinstance(kind, ArrayType):
+        elements = f"from_json(if(startswith({marked}, '['), {marked}, null), 'array<string>')"
+        element = _read_layer(inner, kind.elementType, depth + 1)
+        return f"transform({elements}, {inner} -> {element})"
+    if isinstance(kind, StructType):
+        members = []
+        for field in kind:
+            member = _read_layer(f"{inner}.s{field.name}", field.dataType, depth + 1)
+            if isinstance(field.dataType, VariantType):
+                has_key = f"array_contains(json_object_keys({marked}), 's{field.name}')"
+                member = f"if({has_key}, cast(coalesce({member}, 'null') as variant), null)"
+            members.append(f"'{field.name}', {member}")
+        texts = ", ".join(f"s{name}: string" for name in kind.names)
+        parsed = f"array(from_json({marked}, 'struct<{texts}>'))"
+        built = f"transform({parsed}, {inner} -> named_struct({', '.join(members)}))[0]"
+        return f"if(startswith({marked}, '{{'), {built}, null)"
+    if isinstance(kind, (StringType, VariantType)):
+        unmarked = f"regexp_replace({marked}, r'{_MARKED}', '$1$2$3')"
+        return f"if(startswith({marked}, 's'), substr({marked}, 2), {unmarked})"
+    digits = numeric_text(f"substr({marked}, if(startswith({marked}, 's'), 2, 1))")
+    return f"try_cast({digits} as {kind.simpleString()})"
 
 
 def numeric_text(text: str) -> str:
