@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import DAY, Tables, day
 from tests.support.compare import tuples
+from yieldmart.functions.yields import repaired_split, split_is_incomplete
 from yieldmart.session import cached
 from yieldmart.sources.files import Files, Journal
-from yieldmart.sources.mutations import insert_if_absent, update_where
+from yieldmart.sources.mutations import delete_where, insert_if_absent, update_where
 from yieldmart.sources.scratch import scratch_folder
 from yieldmart.sources.warehouse import Warehouse
-from yieldmart.tables import BY_DAY, CHAINS, Table
+from yieldmart.tables import BY_DAY, CHAINS, HISTORY, Table
 
 NOTES = Table(
     "notes", "dds", {"id": "bigint", "date_": "date", "text": "string"}, ("text",), (), BY_DAY
@@ -150,3 +151,50 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(cluster, "work")
     settings["spark.checkpoint.dir"] = "hdfs:///shared/"
     assert scratch_folder(cluster, "work").startswith("hdfs:///shared/yieldmart/work-")
+
+
+@pytest.fixture
+def history(spark, warehouse):
+    """Three days under each of eight snapshots, two to a partition; one base yield is missing."""
+    measures = ("id as tvlusd", "5 as apy", "if(id = 13, -1, 2) as apybase", "3 as apyreward")
+    keys = ("id", "id div 3 * 32768 as pool_id", f"date '{DAY}' + int(id % 3) as date_")
+    warehouse.append(HISTORY, spark.range(24).selectExpr(*keys, *measures))
+    return warehouse.read(HISTORY)
+
+
+def rewritten(warehouse: Warehouse, before) -> list[str]:
+    """The partitions of the history whose files are no longer those of ``before``."""
+    files = set(before.inputFiles()) ^ set(warehouse.read(HISTORY).inputFiles())
+    return sorted({file.split("/")[-2] for file in files})
+
+
+def test_one_matching_point_rewrites_one_partition(warehouse, history):
+    update_where(warehouse, HISTORY, split_is_incomplete(), repaired_split())
+    repaired = warehouse.read(HISTORY)
+    assert rewritten(warehouse, history) == ["snapshots=2"]
+    assert tuples(repaired.exceptAll(history), "id", "apybase") == [(13, 0)]
+    assert repaired.count() == 24
+    update_where(warehouse, HISTORY, split_is_incomplete(), repaired_split())
+    assert rewritten(warehouse, repaired) == []
+
+
+def test_an_update_moves_a_row_to_its_new_partition(warehouse, notes):
+    exported = notes("a", "b").union(notes("c", on=day(1)))
+    exported.write.parquet(f"{warehouse.location}/notes.parquet")
+    branch = warehouse.branch([NOTES])
+    update_where(branch, NOTES, F.col("text") == "b", {"date_": F.lit(day(1))})
+    assert tuples(branch.read_partitions(NOTES, [day(1)]), "text") == [("b",), ("c",)]
+    assert texts(branch) == "abc"
+
+
+def test_a_failed_update_loses_no_row(warehouse, history):
+    with pytest.raises(Exception, match="must not be null"):
+        update_where(warehouse, HISTORY, F.col("id") == 7, {"apy": F.lit(None)})
+    assert rewritten(warehouse, history) == []
+
+
+def test_a_delete_rewrites_only_the_partitions_that_lose_rows(spark, warehouse, history):
+    only_the_last = F.when(F.col("id") == 23, True)
+    delete_where(warehouse, HISTORY, only_the_last, spark.range(1).toDF("pool_id"))
+    assert rewritten(warehouse, history) == ["snapshots=0", "snapshots=3"]
+    assert sorted(tuples(warehouse.read(HISTORY), "id")) == [(n,) for n in range(3, 23)]

@@ -30,14 +30,43 @@ def update_where(
 ) -> None:
     """Set ``values``, all computed from the old row, in the rows that meet ``condition``.
 
-    The table is not rewritten if no row does.
+    One scan of the condition's columns finds the partitions that hold such a row, and only those
+    are rewritten. A row whose partition changes moves to its new one.
     """
-    stored = warehouse.read(table)
-    if not stored.where(condition).isEmpty():
-        updates = {
-            name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
-        }
-        warehouse.replace(table, stored.withColumns(updates))
+    updates = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
+    matches = warehouse.read(table).where(condition)
+    _rewrite_around(warehouse, table, matches, lambda stored: stored.withColumns(updates))
+
+
+def delete_where(
+    warehouse: Warehouse, table: Table, condition: Column, keys: DataFrame | None = None
+) -> None:
+    """Delete the rows that meet ``condition``, and those that match a row of ``keys``.
+
+    Only the partitions that lose a row are rewritten. A null condition is not met.
+    """
+    stored, is_met = warehouse.read(table), condition.eqNullSafe(True)
+    matches = stored.where(is_met)
+    if keys is not None:
+        matches = matches.unionByName(stored.join(keys, keys.columns, "left_semi"))
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        rows = rows.where(~is_met)
+        return rows if keys is None else absent_rows(rows, keys, keys.columns)
+
+    _rewrite_around(warehouse, table, matches, remaining)
+
+
+def _rewrite_around(
+    warehouse: Warehouse, table: Table, matches: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Change the partitions that hold ``matches``. A table without partitions is one."""
+    if table.partitioning is None:
+        if not matches.isEmpty():
+            warehouse.replace(table, change(warehouse.read(table)))
+    elif touched := partitions_of(table, matches):
+        changed = change(warehouse.read_partitions(table, touched))
+        warehouse.replace_partitions(table, touched, changed)
 
 
 def partitions_of(table: Table, rows: DataFrame) -> list:
