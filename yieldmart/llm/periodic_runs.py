@@ -46,8 +46,9 @@ def with_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     )
     found = stitch(_solve(tiles(docs, rule), rule)).groupBy(F.col("document").alias(key))
     found = materialize(found.agg(runs.alias("runs")), "periodic-runs")
-    # Both sides are plain shuffles, so adaptive execution splits a flood of one row.
-    joined = docs.drop("runs").withColumn(key, _document()).join(found, key, "left")
+    # The runs grow with the corpus, so they are never broadcast. Both sides are plain shuffles, in
+    # which adaptive execution splits a flood of one row.
+    joined = docs.drop("runs").withColumn(key, _document()).join(found.hint("merge"), key, "left")
     return joined.withColumn("runs", F.coalesce("runs", F.array())).drop(key)
 
 
