@@ -108,6 +108,16 @@ def test_a_rating_run_replaces_its_own_day_and_keeps_the_others(spark, tmp_path)
         assert stored == [(day(-1), 1, 5), (DAY, 1, 2), (DAY, 2, 3), (DAY, 3, 1)]
 
 
+def test_a_saved_model_keeps_a_scale_that_its_tokens_do_not_fill(spark, tmp_path):
+    tables = Tables()
+    for mcap in (10, 10**4, 10**8):
+        tables.add(t.TOKENS, mcap=mcap)
+    tokens, folder = tables.frame(spark, t.TOKENS), str(tmp_path / "model")
+    rating.RatingModel.fit(tokens, scale=7).save(folder)
+    rated = rating.RatingModel.load(spark, folder).rate(tokens)
+    assert tuples(rated, "id", "mcap_rating", "levels") == [(1, 1, 7), (2, 2, 7), (3, 3, 7)]
+
+
 def test_saved_model_scores_stored_and_staged_tokens_by_the_nearest_centre(spark, location):
     scores = rating.score_staged_tokens(spark, location).toPandas().sort_values("id")
     origins = {"stored": t.TOKENS, "staged": t.STAGED_TOKENS}

@@ -69,13 +69,14 @@ class RatingModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RatingModel:
         """Read a saved model."""
-        levels = spark.read.parquet(folder)
+        saved = spark.read.parquet(folder)
+        levels, scale = saved.drop("scale"), saved.agg(F.max("scale")).first()[0]
         by = tuple(name for name in levels.columns if name not in _LEVEL)
-        return cls(levels, by, levels.selectExpr("greatest(max(rating), 2)").first()[0])
+        return cls(levels, by, scale or trust.RATING_LEVELS)
 
     def save(self, folder: str) -> None:
-        """Write the model to a new folder."""
-        self.levels.write.parquet(folder)
+        """Write the model to a new folder, with its scale, which few tokens may not fill."""
+        self.levels.withColumn("scale", F.lit(self.scale)).write.parquet(folder)
 
     def rate(self, tokens: DataFrame) -> DataFrame:
         """Add the fitted tokens' six ratings, by the range of each value, and their ``levels``."""
