@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -140,3 +141,79 @@ def test_an_upsert_neither_reads_nor_writes_untouched_partitions(spark, warehous
 
     assert sorted(tuples(warehouse.read(table))) == [(1, 5), (2, 4), (3, 1), (11, 1)]
     assert [folder.rpartition("/")[2] for folder in warehouse.unused_folders(table)] == ["tens=0"]
+
+
+@pytest.fixture
+def feed(spark, warehouse, tmp_path):
+    """Land some rows and run a job on them, as one batch."""
+
+    def run(job, rows):
+        arrivals = str(tmp_path / "arrivals")
+        rows.write.mode("append").parquet(arrivals)
+        query = job(spark.readStream.schema(rows.schema).parquet(arrivals), warehouse)
+        query.awaitTermination()
+        return query.lastProgress
+
+    return run
+
+
+def staged_points(spark, ids: range, pool: str, day: str = "id"):
+    return spark.range(ids.start, ids.stop, ids.step).selectExpr(
+        "id",
+        f"string({pool}) as pool_id",
+        f"timestamp_ntz '2024-01-01' + make_dt_interval({day}) as ts",
+        "id as tvlusd",
+        *(f"cast(id % 7 as {t.PERCENT}) as {name}" for name in ("apy", "apybase", "apyreward")),
+    )
+
+
+def token_responses(spark, ids: range, address: str):
+    return spark.range(ids.start, ids.stop, ids.step).selectExpr(
+        "id as response_id",
+        "timestamp_ntz '2024-01-01' as fetched_at",
+        "'token' as feed",
+        "'' as platform",
+        f"string({address}) as address",
+        "to_json(named_struct('symbol', string(id))) as body",
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "target", "rows", "keys"),
+    [
+        (responses.track_token_market, responses.TOKEN_MARKET, token_responses, 100_000),
+        (history.track_lags, history.CURRENT_LAGS, staged_points, 7_000),
+    ],
+    ids=["token market", "lags"],
+)
+def test_a_batch_with_a_thousandth_of_the_keys_rewrites_few_rows(
+    spark, warehouse, feed, job, target, rows, keys
+):
+    newest = "tvlusd" if "tvlusd" in target.columns else "response_id"
+    feed(job, rows(spark, range(keys), "id"))
+    before = set(warehouse.read(target).inputFiles())
+    feed(job, rows(spark, range(keys, 2 * keys, 1_000), f"id - {keys}"))
+    stored = warehouse.read(target)
+    written = set(stored.inputFiles()) - before
+    assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in written) < keys / 8
+    expected = [number + keys * (number % 1_000 == 0) for number in range(keys)]
+    assert sorted(stored.select(newest).toArrow()[0].to_pylist()) == sorted(expected)
+
+
+def test_buckets_split_as_a_table_grows_and_keep_one_row_per_key(spark, warehouse, feed):
+    buckets = []
+    for first, last in ((0, 50), (50, 500), (500, 2_500), (2_500, 2_502)):
+        feed(responses.track_token_market, token_responses(spark, range(first, last), "id % 2000"))
+        buckets.append(len(warehouse.partitions(responses.TOKEN_MARKET)))
+    assert buckets == [1, 4, 16, 16]
+    stored = tuples(warehouse.read(responses.TOKEN_MARKET), "response_id")
+    assert sorted(stored) == [(number,) for number in range(502, 2_502)]
+
+
+@pytest.mark.parametrize("job", [history.ingest_history, history.track_lags])
+def test_a_batch_changes_only_the_state_of_pools_with_a_new_point(spark, feed, job):
+    feed(job, staged_points(spark, range(3_000), "id % 100", "id div 100"))
+    # All hundred pools repeat a day, of which one floods the batch, and three have a new day.
+    pool, day = "if(id < 3100, id % 100, 50)", "if(id < 3003, 40, id % 30)"
+    (state,) = feed(job, staged_points(spark, range(3_000, 60_000), pool, day)).stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (100, 3)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.operators.keyed import absent_rows
 from yieldmart.session import cached
-from yieldmart.sources.warehouse import Warehouse
-from yieldmart.tables import Table
+from yieldmart.sources.warehouse import Warehouse, by_partition
+from yieldmart.tables import Table, key_buckets
+
+_LEAST_BUCKET_ROWS, _BUCKETS_PER_ROOT = 96, 4
 
 
 def insert_if_absent(
@@ -82,9 +86,40 @@ def merge_into(
 ) -> None:
     """Replace the partitions that ``rows`` fall into by ``merge(their stored rows, rows)``.
 
-    All other partitions are neither read nor written.
+    All other partitions are neither read nor written. Only when a table has outgrown its buckets
+    is all of it dealt into more, which costs each row a constant share over time.
     """
     with cached(rows) as arrived:
-        if touched := partitions_of(table, arrived):
-            stored = warehouse.read_partitions(table, touched)
-            warehouse.replace_partitions(table, touched, merge(stored, arrived))
+        buckets = _stored_buckets(warehouse, table)
+        table = _in_buckets(table, buckets)
+        arrivals = dict(arrived.groupBy(F.expr(table.partitioning.sql)).count().collect())
+        if not arrivals:
+            return
+        stored = warehouse.read_partitions(table, list(arrivals))
+        # The touched buckets are a fair sample of all.
+        size = buckets and max(stored.count() * buckets // len(arrivals), sum(arrivals.values()))
+        if buckets and buckets_for(size) > buckets:
+            finer = _in_buckets(table, buckets_for(size))
+            warehouse.replace(finer, by_partition(finer, merge(warehouse.read(table), arrived)))
+        else:
+            warehouse.replace_partitions(table, list(arrivals), merge(stored, arrived))
+
+
+def buckets_for(rows: int) -> int:
+    """Buckets grow in number as they do in size, so that neither files nor rewrites get too many.
+
+    A batch of k keys thus rewrites about k times the root of the table's size, at most.
+    """
+    wanted = min(rows // _LEAST_BUCKET_ROWS, _BUCKETS_PER_ROOT * math.isqrt(rows))
+    return 1 << max(wanted.bit_length() - 1, 0)
+
+
+def _stored_buckets(warehouse: Warehouse, table: Table) -> int | None:
+    if not table.partitioning.hashed:
+        return None
+    return 1 << int(min(warehouse.partitions(table), default=1)).bit_length() - 1
+
+
+def _in_buckets(table: Table, count: int | None) -> Table:
+    key = table.partitioning.hashed
+    return replace(table, partitioning=key_buckets(*key, count=count)) if key else table

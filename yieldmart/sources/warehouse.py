@@ -177,6 +177,10 @@ class Warehouse:
         """How many writes the table's rows are spread over."""
         return len({write.name.partition("/")[0] for write in self._current(table).writes})
 
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions that have been written and still hold rows."""
+        return {write.partition for write in self._current(table).writes if write.partition}
+
     def stored_tables(self) -> list[Table]:
         """Every table that has been written here, with its stored columns."""
         tables = []

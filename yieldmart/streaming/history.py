@@ -1,31 +1,23 @@
 """Streaming jobs over staged history points.
 
-Each batch is first reduced to one point per pool and day, so a pool that reports all day long
-weighs no more on the later steps than any other.
+Each pool's memory is in Spark's keyed state (``pool_state``), so a batch costs its own pools and
+never reads the history that is stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmart.functions.yields import repaired_split
-from yieldmart.operators.series import (
-    LAGGED_MEASURES,
-    daily_series,
-    day_bits,
-    day_is_new,
-    days_held,
-)
-from yieldmart.session import cached
-from yieldmart.sources.mutations import merge_into, partitions_of
 from yieldmart.sources.warehouse import Warehouse, read_table
+from yieldmart.streaming.pool_state import changed_lags, new_days
 from yieldmart.streaming.replay import replay
-from yieldmart.streaming.sinks import append_batch, start
+from yieldmart.streaming.sinks import append_batch, put, start
 from yieldmart.tables import (
     LAG_COLUMNS,
-    LAGS,
     PERCENT,
     POINT_MEASURES,
     STAGED_HISTORY,
@@ -39,21 +31,6 @@ DAILY_HISTORY = Table(
     {"pool_id": "string", "date_": "date", "source_id": "bigint", **POINT_MEASURES},
     key=("pool_id", "date_"),
 )
-# The days that are stored, as bitmaps, so that no batch has to read the history itself.
-DAYS_HELD = Table(
-    "live_pool_days",
-    "live",
-    {"pool_id": "string", "word": "int", "bits": "bigint", "batch_id": "bigint"},
-    key=("pool_id", "word"),
-    partitioning=key_buckets("pool_id"),
-)
-
-# What a pool's row must remember to take in late points: its days, and the points within reach of
-# the longest lag. Days are only ever added, so a point that is out of reach stays there.
-_MEMORY = {
-    "days": "array<date>",
-    "recent": f"array<struct<date_: date, precedence: bigint, tvlusd: bigint, apy: {PERCENT}>>",
-}
 CURRENT_LAGS = Table(
     "live_pool_lags",
     "live",
@@ -64,7 +41,6 @@ CURRENT_LAGS = Table(
         "tvlusd": "bigint",
         "apy": PERCENT,
         **LAG_COLUMNS,
-        **_MEMORY,
     },
     key=("pool_id",),
     nullable=tuple(LAG_COLUMNS),
@@ -76,74 +52,18 @@ def ingest_history(
     points: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Add each pool's days as they first arrive, however old, and ignore later revisions."""
-    warehouse.create([DAYS_HELD])
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse.read_partitions(DAYS_HELD, partitions_of(DAYS_HELD, batch))
-        # The days are written last, so a replayed batch that finds its own has nothing left to do.
-        if not stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            return
-        own = stored.join(batch.select("pool_id").distinct(), "pool_id", "left_semi")
-        held = daily_series(batch).join(days_held(own, "pool_id"), "pool_id", "left")
-        new = held.where(day_is_new()).withColumnRenamed("id", "source_id")
-        with cached(new.withColumns(repaired_split()).select(*DAILY_HISTORY.columns)) as added:
-            append_batch(warehouse, DAILY_HISTORY, added, batch_id)
-            days = day_bits(added, "pool_id").withColumn("batch_id", F.lit(batch_id))
-            merge_into(warehouse, DAYS_HELD, days, _combine_days)
-
-    return start(points, warehouse, DAILY_HISTORY, write_batch, every)
-
-
-def _combine_days(stored: DataFrame, added: DataFrame) -> DataFrame:
-    words = stored.unionByName(added).groupBy(*DAYS_HELD.key)
-    return words.agg(F.bit_or("bits").alias("bits"), F.max("batch_id").alias("batch_id"))
+    added = new_days(points).withColumnRenamed("id", "source_id").withColumns(repaired_split())
+    write_batch = partial(append_batch, warehouse, DAILY_HISTORY)
+    return start(added, warehouse, DAILY_HISTORY, write_batch, every)
 
 
 def track_lags(points: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep each pool's newest point and its lags, rewriting only the buckets of a batch's pools."""
-
-    def write_batch(batch: DataFrame, _: int) -> None:
-        point = F.struct("date_", F.bitwise_not("id").alias("precedence"), "tvlusd", "apy")
-        arrived = daily_series(batch).groupBy("pool_id").agg(F.collect_list(point).alias("arrived"))
-        merge_into(warehouse, CURRENT_LAGS, arrived, _take_in_points)
-
-    return start(points, warehouse, CURRENT_LAGS, write_batch, every)
-
-
-def _take_in_points(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    merged = stored.join(arrived, "pool_id", "full").select(
-        "pool_id",
-        F.array_union(_or_empty("days"), _or_empty("arrived.date_")).alias("days"),
-        _newest_points(F.concat(_or_empty("recent"), _or_empty("arrived"))).alias("recent"),
-    )
-    return merged.withColumns(_current_figures())
-
-
-def _or_empty(array: str) -> Column:
-    return F.coalesce(array, F.array())
-
-
-def _newest_points(points: Column) -> Column:
-    """The winning point of each day within reach, newest first."""
-
-    def one_per_day(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda point, i: ~point["date_"].eqNullSafe(F.get(ordered, i - 1)["date_"])
-        )
-
-    # Passing the sorted array through a lambda has it sorted once, not once per element.
-    winners = F.transform(F.array(F.sort_array(points, asc=False)), one_per_day)[0]
-    return F.slice(winners, 1, max(LAGS) + 1)
+    """Keep each pool's newest point and its lags, rewriting only the buckets of changed pools."""
 
+    def write_batch(changed: DataFrame, _: int) -> None:
+        put(warehouse, CURRENT_LAGS, changed)
 
-def _current_figures() -> dict[str, Column]:
-    newest = {name: F.get("recent", 0)[name] for name in ("date_", *LAGGED_MEASURES.values())}
-    earlier = {
-        f"{prefix}lag{lag}d": F.get("recent", lag)[measure]
-        for lag in LAGS
-        for prefix, measure in LAGGED_MEASURES.items()
-    }
-    return {"points": F.size("days"), **newest, **earlier}
+    return start(changed_lags(points), warehouse, CURRENT_LAGS, write_batch, every, mode="update")
 
 
 def stream_history_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -155,4 +75,4 @@ def stream_history_ingest(spark: SparkSession, location: str) -> DataFrame:
 def stream_history_lags(spark: SparkSession, location: str) -> DataFrame:
     """Each pool's newest point and its lags after streaming all staged points."""
     points = read_table(spark, location, STAGED_HISTORY)
-    return replay(points, "id", track_lags).read(CURRENT_LAGS).drop(*_MEMORY)
+    return replay(points, "id", track_lags).read(CURRENT_LAGS)

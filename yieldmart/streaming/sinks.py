@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldmart.operators.keyed import last_per_key
+from yieldmart.operators.keyed import absent_rows, last_per_key
 from yieldmart.sources.mutations import merge_into
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import Table
@@ -42,6 +42,15 @@ def append_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id:
     warehouse.append(table, rows, f"batch {batch_id}")
 
 
+def put(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Store ``rows``, which are unique by the table's key, in place of those with their keys."""
+
+    def replaced(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return absent_rows(stored, arrived, table.key).unionByName(arrived)
+
+    merge_into(warehouse, table, rows.select(*table.columns), replaced)
+
+
 def upsert(
     warehouse: Warehouse,
     table: Table,

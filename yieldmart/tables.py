@@ -24,11 +24,13 @@ class Partitioning(NamedTuple):
         column: A date or number column of the table, or the name for ``formula``.
         formula: SQL that computes the partition from a row's columns.
         within: Columns by which each partition is divided further.
+        hashed: For buckets, which split as the table grows, the columns that are hashed.
     """
 
     column: str
     formula: str | None = None
     within: tuple[str, ...] = ()
+    hashed: tuple[str, ...] = ()
 
     @property
     def sql(self) -> str:
@@ -39,9 +41,13 @@ class Partitioning(NamedTuple):
 BY_DAY = Partitioning("date_")
 
 
-def key_buckets(*key: str, count: int = 16) -> Partitioning:
-    """Partitions by a hash of the key, for tables that have no time or range to go by."""
-    return Partitioning("bucket", f"pmod(xxhash64({', '.join(key)}), {count})")
+def key_buckets(*key: str, count: int = 1) -> Partitioning:
+    """Partitions by a hash of the key, for tables that have no time or range to go by.
+
+    ``count`` is a power of two. Buckets are numbered from it, so each tells how many there are.
+    """
+    formula = f"{count} + pmod(xxhash64({', '.join(key)}), {count})"
+    return Partitioning("bucket", formula, hashed=key)
 
 
 @dataclass(frozen=True, eq=False)
@@ -303,3 +309,8 @@ FOREIGN_KEYS = (
     ForeignKey(TOKENS, "chain", CHAINS),
     ForeignKey(TOKEN_RATINGS, "rew_token_id", TOKENS),
 )
+# The rows that belong to a snapshot, and go wherever it goes.
+SNAPSHOT_DEPENDENTS = (
+    ForeignKey(HISTORY, "pool_id", POOLS),
+    ForeignKey(SCALED_RATINGS, "rew_token_id", TOKENS),
+)
