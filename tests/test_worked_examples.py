@@ -5,7 +5,8 @@ from __future__ import annotations
 from tests.support.builders import DAY, Tables, day, noon, ratings
 from tests.support.compare import assert_same_rows, tuples
 from yieldmart import tables as t
-from yieldmart.reports import drift, history, pools
+from yieldmart.models.backtest import backtest_ratings
+from yieldmart.reports import drift, earnings, history, pools
 
 
 def test_drawdowns_take_the_earliest_of_equal_peaks_and_troughs(spark, tmp_path):
@@ -107,3 +108,44 @@ def test_drift_tells_quoted_values_apart_and_reads_a_repeated_key_last(spark):
         ("name", "absent", True, 2),
         ("name", "array", True, 1),
     ]
+
+
+def test_a_yield_holds_through_gaps_and_months_until_the_deposit_is_gone(spark, tmp_path):
+    tables = Tables()
+    for offset, apy, base in ((0, 5, -1), (0, 900, 900), (32, -1, 2), (62, -150, 0)):
+        tables.add(t.STAGED_HISTORY, ts=noon(offset), apy=apy, apybase=base)
+    gain, loss = 1.05 ** (1 / 365), 0.99 ** (1 / 365)
+    march = gain * loss**30
+    assert_same_rows(
+        tuples(earnings.realised_yields(spark, tables.export(tmp_path)).drop("pool_id")),
+        [
+            (day(-29), 2, 1, 5, gain**2, 1.0, 1.05, gain**2),
+            (day(2), 29, 29, 5, gain**29, 1.0, 1.05, gain**31),
+            (day(31), 31, 30, 5, march, 1.02 ** (30 / 365), march ** (365 / 31), gain**31 * march),
+            (day(62), 1, 0, -150, 0.0, 1.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_a_rating_is_tested_by_the_move_in_the_next_snapshot(spark, tmp_path):
+    tables = Tables()
+    cases = [(1, -8), (1, 4), (3, 4), (3, 0), (3, None), (5, None)]
+    for address, (rating, change) in zip("abcdef", cases):
+        old, rated = (tables.add(t.TOKENS, contract_addr=address, date_=day(n)) for n in (-1, 0))
+        for snapshot, label in ((rated, 2), (rated, rating), (old, 4)):
+            tables.add(t.TOKEN_RATINGS, rew_token_id=snapshot, **ratings(*[2] * 5, label))
+        for offset, move in () if change is None else ((2, change), (3, 99)):
+            tables.add(t.TOKENS, contract_addr=address, date_=day(offset), price_change_24h=move)
+    found = backtest_ratings(spark, tables.export(tmp_path))
+    assert_same_rows(
+        tuples(found.where("feature in ('mcap', '7d', 'blend')")),
+        [
+            ("7d", 2, 6, 4, 4.0, 4.0, -8.0, None),
+            ("mcap", 1, 2, 2, 6.0, 6.0, -8.0, -(0.5**0.5)),
+            ("mcap", 3, 3, 2, 2.0, 2.0, 0.0, -(0.5**0.5)),
+            ("mcap", 5, 1, 0, None, None, None, -(0.5**0.5)),
+            ("blend", 2, 2, 2, 6.0, 6.0, -8.0, -(0.5**0.5)),
+            ("blend", 3, 3, 2, 2.0, 2.0, 0.0, -(0.5**0.5)),
+            ("blend", 4, 1, 0, None, None, None, -(0.5**0.5)),
+        ],
+    )

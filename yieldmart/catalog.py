@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldmart.models import clusters, prediction, rating, segments
+from yieldmart.models import backtest, clusters, prediction, rating, segments
 from yieldmart.plans import (
     archive,
     core,
@@ -20,10 +20,11 @@ from yieldmart.plans import (
     marts,
     publish,
     ratings,
+    rollback,
     setup,
     staging,
 )
-from yieldmart.reports import drift, history, pools, quality, sketches, tokens
+from yieldmart.reports import drift, earnings, history, pools, quality, sketches, tokens
 from yieldmart.reports import feeds as feed_reports
 from yieldmart.sources import feeds, landing
 from yieldmart.streaming import history as history_streams
@@ -65,6 +66,7 @@ _ALL: tuple[Query, ...] = (
     maintenance.upsert_history_revisions,
     maintenance.sync_pool_token_bridge,
     archive.archive_old_snapshots,
+    rollback.roll_back_runs,
     feeds.read_pool_feed,
     feeds.read_history_feed,
     feeds.read_platform_feed,
@@ -103,6 +105,7 @@ _ALL: tuple[Query, ...] = (
     history.late_and_revised_points,
     history.pool_momentum,
     history.daily_yield_index,
+    earnings.realised_yields,
     sketches.approx_apy_quantiles,
     sketches.approx_active_pools,
     sketches.approx_frequent_reward_tokens,
@@ -115,6 +118,7 @@ _ALL: tuple[Query, ...] = (
     segments.token_risk_segments,
     prediction.predict_stored_ratings,
     prediction.apy_lag_regression,
+    backtest.backtest_ratings,
     response_streams.stream_pool_snapshots,
     response_streams.stream_latest_token_market,
     response_streams.stream_feed_health,

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from yieldmart.catalog import QUERIES
-from yieldmart.plans import archive, daily, importing, maintenance, publish, setup
+from yieldmart.plans import archive, daily, importing, maintenance, publish, rollback, setup
 from yieldmart.session import build_session
 from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources.landing import stream_landed
@@ -20,6 +20,7 @@ Command = Callable[[Warehouse, argparse.Namespace], None]
 
 MAINTENANCE = {
     "revise-history": maintenance.apply_history_revisions,
+    "repair-yields": maintenance.repair_yields,
     "expire-tokens": maintenance.expire_reward_tokens,
     "drop-old-ratings": maintenance.drop_superseded_ratings,
     "compact-files": maintenance.compact_files,
@@ -61,6 +62,11 @@ def _recover(warehouse: Warehouse, _: argparse.Namespace) -> None:
     daily.recover_backlog(warehouse)
 
 
+def _roll_back(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Undo the runs after a good day, so that their days can be loaded again."""
+    rollback.roll_back(warehouse.spark, warehouse.location, args.good_day)
+
+
 def _maintain(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Correct or shrink the core tables."""
     MAINTENANCE[args.job](warehouse)
@@ -125,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--levels", type=int, default=DEFAULTS.rating_levels, help="of each rating")
 
     add("recover", _recover)
+    add("roll-back", _roll_back).add_argument("good_day", type=date.fromisoformat)
     add("maintain", _maintain).add_argument("job", choices=MAINTENANCE)
     add("archive", _archive).add_argument("retention_days", type=int, help="days that stay live")
     add("publish", _publish)

@@ -42,6 +42,12 @@ def size_score() -> Column:
     return F.expr(_SIZE_POINTS) / _POINTS_PER_HALF
 
 
+def blended() -> Column:
+    """The blend on the scale of the ratings themselves, rounded half up to a whole level."""
+    steps = f"{_STABILITY_STEPS} + {_TOTAL_WEIGHT} * (mcap_rating - 1)"
+    return F.round(1 + F.expr(steps) / (2 * _TOTAL_WEIGHT)).cast("smallint")
+
+
 def trust_points() -> Column:
     """A rating row's blend as a whole number, 0 for the worst possible ratings."""
     return F.expr(f"{_STABILITY_POINTS} + {_SIZE_POINTS}")

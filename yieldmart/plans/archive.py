@@ -18,12 +18,7 @@ from yieldmart.session import run_together
 from yieldmart.sources.mutations import partitions_of
 from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import Warehouse, by_partition
-from yieldmart.tables import ARCHIVES, HISTORY, POOLS, SCALED_RATINGS, TOKENS, ForeignKey, Table
-
-_DEPENDENTS = (
-    ForeignKey(HISTORY, "pool_id", POOLS),
-    ForeignKey(SCALED_RATINGS, "rew_token_id", TOKENS),
-)
+from yieldmart.tables import ARCHIVES, POOLS, SNAPSHOT_DEPENDENTS, ForeignKey, Table
 
 
 def archive_snapshots(warehouse: Warehouse, retention_days: int) -> None:
@@ -34,7 +29,7 @@ def archive_snapshots(warehouse: Warehouse, retention_days: int) -> None:
     warehouse.create(ARCHIVES.values())
     if newest := warehouse.read(POOLS).select(F.max("date_")).first()[0]:
         cutoff = newest - timedelta(days=retention_days)
-        moves = [partial(_move, warehouse, link, cutoff) for link in _DEPENDENTS]
+        moves = [partial(_move, warehouse, link, cutoff) for link in SNAPSHOT_DEPENDENTS]
         run_together(warehouse.spark, moves)
 
 
@@ -61,7 +56,7 @@ def _copy(warehouse: Warehouse, table: Table, keys: DataFrame) -> list:
 
 def archive_old_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """Archive a stored copy of the snapshots after three days, and show where each row ends up."""
-    tables = [table for link in _DEPENDENTS for table in (link.target, link.table)]
+    tables = [table for link in SNAPSHOT_DEPENDENTS for table in (link.target, link.table)]
     warehouse = Warehouse.scratch(spark)
     copy_tables(Warehouse(spark, location), warehouse, tables)
     archive_snapshots(warehouse, retention_days=3)

@@ -46,6 +46,7 @@ from yieldmart.tables import (
 log = logging.getLogger(__name__)
 
 STEPS = ("staging", "dimensions", "snapshots", "history", "clearing", "ratings", "marts")
+_RUNS = "_runs"
 
 
 class RefusedRunError(ValueError):
@@ -94,7 +95,7 @@ def run_day(
         "ratings": partial(store_ratings, warehouse, day, settings),
         "marts": partial(refresh_marts, warehouse, day),
     }
-    progress = warehouse.journal("_runs")
+    progress = warehouse.journal(_RUNS)
     last = progress.newest().content
     finished = last and last.get("finished") or ""
 
@@ -123,6 +124,16 @@ def run_day(
         note_done(position + 1)
 
 
+def forget_runs_after(warehouse: Warehouse, day: date) -> None:
+    """Strike later runs from the record, so that none is resumed and none bars an earlier day."""
+    progress = warehouse.journal(_RUNS)
+    number, last = progress.newest()
+    finished = last and last.get("finished") or ""
+    if last and max(last["day"], finished) > str(day):
+        entry = {"day": str(day), "done": STEPS, "finished": min(finished, str(day))}
+        progress.record(entry, after=number)
+
+
 def _refuse_older_day(warehouse: Warehouse, day: date, finished: str) -> None:
     loaded = warehouse.read(POOLS).where(F.col("date_") > day).select("date_").first()
     if loaded or finished > str(day):
