@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
 import html
 import math
+import random
 import re
+from collections import Counter, defaultdict
+from itertools import compress, product
 from pathlib import Path
 
 import pytest
@@ -14,20 +18,149 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ordered, prose, stored
 from yieldmart.llm.frames import corpus_table
-from yieldmart.llm.html_outline import Outline
+from yieldmart.llm.page_layout import page_nodes
+from yieldmart.llm.pruning import Layout, Node
 from yieldmart.llm.style_tree import extract_main_text, main_texts, node_importance
 
 SOUP = "<p> </p> <b> </b> <div </div> <nav> <li> <td> <tr> <a> </a> <!-- --> > < \" = x &".split()
 
 
+# In these layouts, {n} stands for n new words, (...)* for one to four copies, and [...] is wanted.
+FRAME = """<div class="top"><a>Home</a> <a>News</a></div><div class="bar">We use cookies.</div>
+    %s<div class="more"><a>{6}</a><br><a>{6}</a></div><div class="end">All rights reserved</div>"""
+START = "<h1>{5}</h1><p>{40}</p><p>{30}</p>"
+PARTS = {
+    "section named like a widget": '<section id="market-share"><p>{50}</p></section>',
+    "class named like a widget": '<div class="market-share"><h2>{3}</h2><p>{60}</p></div>',
+    "heading named like a widget": '<h2 id="social-impact">Social impact</h2>',
+    "shared header cells": "<table><tr><th>Name<th>Amount</tr>(<tr><td>{2}<td>{3}</tr>)*</table>",
+    "recurring heading": '<h2 class="sub">Ingredients</h2><ul><li>salt(<li>{3})*</ul>',
+    "lead that is a link": '<p class="lead"><a href="/">{12}</a> {2}</p>',
+    "like sections": "<div>(<div class='qa'><h3>{6}</h3><p>{30}</p></div>)*</div>",
+    "steps": '<h2>Method</h2><ol class="steps">(<li><b>{1}</b> {20}</li>)*</ol>',
+}
+SIGNED = '(<div class="r"><span class="who">{2}</span><p>{90}</p><a>Reply</a></div>)*'
+THREADS = {
+    "signed comments": f'<div class="responses"><h3>Responses to {{4}}</h3>{SIGNED}</div>',
+    "bare comments": '<div class="responses">(<div class="r"><p>{25}</p></div>)*</div>',
+    "listed comments": "<h3>Your views</h3><ol>(<li><b>{2}</b><p>{25}</p></li>)*</ol>",
+    "loose comments": SIGNED,
+}
+LAYOUTS = {
+    **{f"{name} within": f"<article>[{START}{p}<p>{{30}}]</article>" for name, p in PARTS.items()},
+    **{f"{name} last": f"<article>[{START}{part}]</article>" for name, part in PARTS.items()},
+    **{f"{name} within": f"<article>[{START}]{own}</article>" for name, own in THREADS.items()},
+    **{f"{name} after": f'<div class="post">[{START}]</div>{t}' for name, t in THREADS.items()},
+    "discussion": f"""<main><article>[{START}]</article>
+        <div id="discussion">(<p>{{15}})*</div></main>""",
+    "notices within": f"""<article>[{START}]<div class="x">Subscribe now!</div>[<p>{{20}}</p>]
+        <h3>See also</h3><ul class="y">(<li><a>{{5}}</a>)*</ul></article>""",
+    "unique sidebar": f'<div class="post">[{START}]</div><div class="sidebar"><p>{{30}}</div>',
+    "paragraphs as records": "[<div><h1>{5}</h1><p>{25}</div><div>(<div>{40}</div>)*</div>]",
+    "body named like a widget": '[<h1>{5}</h1><div class="social"><p>{60}<p>{60}</div>]',
+    "title apart": "[<header><h1>{5}</h1></header><article><p>{60}<p>{60}</article>]",
+    "quotes within": f"<article>[{START}<div>{SIGNED}</div><p>{{30}}]</article>",
+    "table for layout": f"<table><tr><td><a>{{3}}</a><td>[{START}]<td>Our motto</table>",
+}
+
+
 def pages(spark, rows):
     return spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
 
 
+def merged_tree(site: list[str], trust_markup: bool = True) -> list[tuple[list, list[Node]]]:
+    """Merge a site's pages one by one, in dictionaries. Gives each page's nodes and figures."""
+    tree, paths = defaultdict(list), []
+    parsed = [page_nodes(page) for page in site]
+    for nodes in parsed:
+        paths.append([])
+        for node in nodes:
+            above = paths[-1][node.parent] if paths[-1] else ()
+            paths[-1].append((*above, (node.label, node.ordinal, bool(node.blocks))))
+            tree[paths[-1][-1]].append(node)
+
+    def entropy(counts, base: int) -> float:
+        return -sum(n / sum(counts) * math.log(n / sum(counts), base) for n in counts)
+
+    def figures(node, merged: list) -> Node:
+        count, box = len(merged), node.container
+        styles = Counter(tuple(own.style()) for own in merged)
+        blocks = [block for own in merged for block in {b.text: b for b in own.blocks}.values()]
+        uses, chars = Counter(b.text for b in blocks), sum(len(b.text) for b in blocks)
+        spread = sum(len(b.text) * entropy([1] * uses[b.text], count + 1) for b in blocks)
+        return Node(
+            node.parent,
+            node.kind,
+            *((box.hint, box.is_article) if box and trust_markup else (0, False)),
+            bool(box and node.alike > 1 and (box.names or box.tag == "section")),
+            pages=count,
+            styles=len(styles),
+            presentation=entropy(styles.values(), count + 1),
+            novelty=1 - spread / max(chars, 1),
+            links=sum(block.link_chars for block in blocks) / max(chars, 1),
+            ownership=1,
+            size=chars / count,
+            records=sum(own.record > 0 for own in merged) / count,
+            signed=sum(own.record > 1 for own in merged) / count,
+        )
+
+    return [
+        (nodes, [figures(node, tree[path]) for node, path in zip(nodes, own)])
+        for nodes, own in zip(parsed, paths)
+    ]
+
+
+def text_of(nodes: list, kept: list[bool]) -> str:
+    return " ".join(block.text for node in compress(nodes, kept) for block in node.blocks)
+
+
 def declared_text(page: str) -> str:
-    outline = Outline(page)
-    priors = outline.priors()
-    return " ".join(block.text for block in outline.blocks if priors[block.container])
+    """The text of a page that is alone on its site."""
+    ((nodes, figures),) = merged_tree([page])
+    return text_of(nodes, Layout(figures, 0.5).kept())
+
+
+def naive_pruning(figures: list[Node]) -> list[bool]:
+    """Composite importance by recursion, for pages of nothing but branches."""
+
+    def weigh(place: int) -> tuple[float, float]:
+        node = figures[place]
+        parts = [weigh(child) for child, own in enumerate(figures) if own.parent == place]
+        if not parts:
+            return min(1, node.content / figures[main].content), node.size
+        size, inner = sum(own for _, own in parts), 0.9**node.styles
+        below = sum(importance * own for importance, own in parts) / size
+        return max(below, (1 - inner) * node.presentation + inner * below), size
+
+    def path(place: int) -> set[int]:
+        return {place, *path(figures[place].parent)} if place >= 0 else set()
+
+    places = range(len(figures))
+    main = max(places, key=lambda place: figures[place].content * figures[place].size)
+    return [all(weigh(above)[0] >= 0.5 for above in path(place) - path(main)) for place in places]
+
+
+def random_branch(site: int, page: int, path: str = "") -> str:
+    """The site decides the shape, and how many pages share each leaf's text."""
+    draw = random.Random(f"{site} {path}")
+    if len(path) < 3 and draw.random() < 1 - len(path) / 4:
+        names = [name for name in "klm" if random.Random(f"{page} {path} {name}").random() < 0.9]
+        inner = "".join(random_branch(site, page, path + name) for name in names or "k")
+    else:
+        seed = f"{site} {path} {page // draw.choice([1, 1, 2, 5, 99, 99])}"
+        inner = draw.choice(["{}", "{}", "<a>{}</a>"]).format(prose(seed, draw.randint(3, 40)))
+    return f'<div class="{path}">{inner}</div>'
+
+
+def filled(template: str, number: int, has_names: bool) -> tuple[str, str]:
+    """A page of one of the ``LAYOUTS``, and the text between its brackets."""
+    seeds = (f"{template} {has_names} {number} {place}" for place in range(999))
+    page = re.sub(r"\((.*?)\)\*", lambda part: part[1] * (1 + number % 4), template, flags=re.S)
+    page = re.sub(r"{(\d+)}", lambda size: prose(next(seeds), int(size[1])), FRAME % page)
+    if not has_names:
+        page = re.sub(r'(?<==")[a-z -]+', lambda name: codecs.encode(name[0], "rot13"), page)
+    wanted = re.sub("<[^>]*>", " ", " ".join(re.findall(r"\[(.*?)]", page, re.DOTALL)))
+    return re.sub(r"[][]", "", page), " ".join(wanted.split())
 
 
 def unlabelled_page(number: int) -> tuple[str, str]:
@@ -107,26 +240,68 @@ def test_entropy_alone_finds_the_template_of_a_site(spark, many_partitions):
     assert "Welcome" in found[12].text
 
 
+@pytest.fixture(scope="module")
+def layout_texts(spark) -> dict[tuple, list[tuple[str, str]]]:
+    """What is found and what is wanted on the 30 pages of a site for each variant of a layout."""
+    sites = list(product(LAYOUTS, [True, False]))
+    made = [(site, *filled(LAYOUTS[site[0]], n, site[1])) for site in sites for n in range(30)]
+    rows = [(n, f"https://site{n // 30}.example/", page) for n, (_, page, _) in enumerate(made)]
+    texts = defaultdict(list)
+    for trust_markup in (True, False):
+        for row in extract_main_text(pages(spark, rows), trust_markup=trust_markup).collect():
+            site, _, wanted = made[row.page_id]
+            texts[(*site, trust_markup)].append((row.text, wanted))
+    return texts
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_a_layout_gives_exactly_its_article_whatever_its_markup_says(layout_texts, name):
+    for has_names, trust_markup in product([True, False], repeat=2):
+        for found, wanted in layout_texts[name, has_names, trust_markup]:
+            assert found == wanted, (has_names, trust_markup)
+
+
+def test_a_hint_outweighs_a_little_new_text_but_not_much():
+    within = '<div class="ad">{50}</div><div class="ad-slot">{15}</div>[<div class="ad-hoc">{70}]'
+    made = [filled(f"<article>[{START}]{within}</div></article>", n, True) for n in range(30)]
+    for (nodes, figures), (_, wanted) in zip(merged_tree([page for page, _ in made]), made):
+        assert text_of(nodes, Layout(figures, 0.5).kept()) == wanted
+
+
+def test_pruning_equals_that_of_a_tree_merged_page_by_page(spark):
+    rows, expected, whole = [], [], 0
+    for site in range(40):
+        own = [random_branch(site, page) for page in range(1 + site // 2)]
+        rows += [(len(rows) + n, f"//site{site}.example", page) for n, page in enumerate(own)]
+        for nodes, figures in merged_tree(own):
+            expected.append(text_of(nodes, naive_pruning(figures)))
+            whole += all(naive_pruning(figures))
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.text for row in found] == expected and whole < len(rows) / 4
+
+
 def test_importance_is_an_entropy_over_the_pages(spark):
-    styles = [(1, style, 0, 0) for style in (-1, -1, -2)]
-    blocks = [(1, 7, 11, 0)] * 3 + [(1, 8, 66, 50)]
-    schema = "node long, feature long, chars long, link_chars long"
-    elsewhere = [(2, -1, 0, 0), (2, 8, 66, 0)] * 2
+    styles = [(1, -1, 0, 0, 0), (1, -1, 0, 0, 1), (1, -2, 0, 0, 2)]
+    blocks = [(1, 7, 11, 0, 0)] * 3 + [(1, 8, 66, 33, 0)]
+    schema = "node long, feature long, chars long, link_chars long, record int"
+    elsewhere = [(2, -1, 0, 0, 0), (2, 8, 66, 0, 0)] * 2
     features = spark.createDataFrame(styles + blocks + elsewhere, schema)
     node = node_importance(features).where("node = 1").first()
     entropy = -(2 / 3 * math.log(2 / 3, 4) + 1 / 3 * math.log(1 / 3, 4))
-    content, ownership = (1 - 0.33 * math.log(3, 4)) / 2, (11 + 66 / 3) / (11 + 66)
-    assert tuple(node) == pytest.approx((1, 2, entropy, content, ownership, 33))
+    novelty, ownership = 1 - math.log(3, 4) / 3, (11 + 66 / 3) / (11 + 66)
+    expected = (1, 3, 2, entropy, novelty, 1 / 3, ownership, 33, 2 / 3, 1 / 3)
+    assert tuple(node) == pytest.approx(expected)
 
 
 def test_odd_pages_have_defined_results(spark):
-    long = prose(1, 50_000, 50_000)
+    long = prose(1, 400_000, 400_000)
     cases = [
         (1, "http://a.example/", None, ""),
         (2, "http://a.example/", "", ""),
         (3, "http://a.example/", "<nav>only a menu</nav>", ""),
         (None, None, "bare text", "bare text"),
         (5, "not a url", "<div>" * 3000 + long, long),
+        (7, "http://b.example/", "<div><b>x</b><p>y</div>" * 20_000, " ".join("xy" * 20_000)),
         *[(6, "http://copies.example/", "<p>the same story", "the same story")] * 40,
     ]
     rows = pages(spark, [case[:3] for case in cases])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -27,9 +27,9 @@ _INLINE = frozenset(
 _WITHOUT_EFFECT = frozenset(
     "area base body col embed head html img input link meta param picture source track wbr".split()
 )
-_PROSE = frozenset(
-    "blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()
-)
+_WITHOUT_TEXT = frozenset("audio button canvas object select svg template video".split())
+PARAGRAPH_TAGS = frozenset("blockquote dd dl dt figcaption figure hgroup p pre".split())
+HEADING_TAGS = frozenset("caption h1 h2 h3 h4 h5 h6 summary th thead".split())
 _ENDS_OPEN = {
     "li": ("li",),
     "dd": ("dd", "dt"),
@@ -39,11 +39,8 @@ _ENDS_OPEN = {
     "tr": ("td", "th", "tr"),
 }
 
-# What tags, ARIA roles and the words of class names declare about an element.
-PLAIN, ARTICLE, DOUBTFUL, CHROME = range(4)
-_CHROME_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg template video".split()
-)
+# The tags, ARIA roles and words of class names by which markup hints at a site's furniture.
+_CHROME_TAGS = frozenset("aside dialog footer form menu nav".split())
 _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
@@ -53,19 +50,27 @@ _CHROME_WORDS = frozenset(
     "promo related share sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# The log-odds that such a hint costs an element. One word of a longer name may mean anything, as in
+# "market-share", and all the more in an id, which is often made from a heading.
+OUTRIGHT, IN_CLASS, IN_ID = -4.0, -2.0, -0.75
+
 
-@dataclass
+@dataclass(slots=True)
 class Container:
-    """An element that arranges content. Its ``label`` is its tag and names, without numbers."""
+    """An element that arranges content, with the ``names`` of its class and id, without numbers.
+
+    ``hint`` is what the markup holds against it. Its blocks are those from ``first`` to ``end``.
+    """
 
     parent: int
-    label: str
-    kind: int
+    tag: str
+    names: str = ""
+    hint: float = 0.0
+    is_article: bool = False
     in_article: bool = False
-    has_title: bool = False
-    style: list[str] = field(default_factory=list)
-    children: dict[str, int] = field(default_factory=dict)
-    ordinal: int = 0
+    is_hidden: bool = False
+    first: int = 0
+    end: int = 0
 
 
 class Block(NamedTuple):
@@ -74,13 +79,14 @@ class Block(NamedTuple):
     container: int
     text: str
     link_chars: int
+    is_paragraph: bool
 
 
 class Outline:
     """A page's ``containers``, parents first and the root at 0, and its ``blocks`` in order."""
 
     def __init__(self, html: str) -> None:
-        self.containers = [Container(-1, "", PLAIN)]
+        self.containers = [Container(-1, "")]
         self.blocks: list[Block] = []
         # Each open element's tag, container, and the place here of the innermost open block.
         self._open = [("", 0, 0)]
@@ -99,42 +105,23 @@ class Outline:
             if text:
                 self._add_text(text)
         self._end_block()
-
-    def priors(self) -> list[bool]:
-        """Whether the markup leaves each container's own text a chance of being the article.
-
-        A doubtful container keeps its chance if it wraps the title and most of the text. If the
-        page declares an article with the title or most of the text, nothing outside it has one.
-        """
-        own = [0] * len(self.containers)
-        for block in self.blocks:
-            own[block.container] += len(block.text)
-        size, titled = own.copy(), [container.has_title for container in self.containers]
-        is_story = [container.has_title and container.in_article for container in self.containers]
-        for place in range(len(own) - 1, 0, -1):
-            container = self.containers[place]
-            if container.kind != CHROME:
-                size[container.parent] += size[place]
-                titled[container.parent] |= titled[place]
-                is_story[container.parent] |= is_story[place]
-        possible = [True]
-        for place, container in enumerate(self.containers[1:], 1):
-            wraps = is_story[place] or titled[place] and 2 * size[place] > size[0]
-            is_noise = container.kind == CHROME or container.kind == DOUBTFUL and not wraps
-            possible.append(possible[container.parent] and not is_noise)
-        declared = [chance and box.in_article for chance, box in zip(possible, self.containers)]
-        inside, everywhere = (sum(map(int.__mul__, own, kept)) for kept in (declared, possible))
-        return declared if is_story[0] or 2 * inside > everywhere else possible
+        for container in self.containers[:0:-1]:
+            parent = self.containers[container.parent]
+            parent.end = max(parent.end, container.end)
 
     def _add_text(self, text: str) -> None:
-        self._pending.append(_decoded(text) if "&" in text else text)
-        if self._places["a"]:
-            self._link_chars += len(text)
+        if not self.containers[self._open[-1][1]].is_hidden:
+            self._pending.append(_decoded(text) if "&" in text else text)
+            if self._places["a"]:
+                self._link_chars += len(text)
 
     def _end_block(self) -> None:
         if self._pending:
             if text := " ".join("".join(self._pending).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
+                _, place, block = self._open[-1]
+                links, tag = min(self._link_chars, len(text)), self._open[block][0]
+                self.blocks.append(Block(place, text, links, tag in PARAGRAPH_TAGS))
+                self.containers[place].end = len(self.blocks)
             self._pending, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -147,17 +134,16 @@ class Outline:
                 self._end(block)
         if attributes.endswith("/") and tag == "svg":
             return
-        _, container, block = self._open[-1]
-        names, kind = _declaration(tag, attributes, self.containers[container].in_article)
-        if kind != PLAIN or not is_inline and (names or tag not in _PROSE):
-            self._end_block()
-            container = self._add_container(container, f"{tag} {names}", kind)
-        elif not is_inline:
-            _note_child(self.containers[container], tag)
-        if tag == "h1":
-            self.containers[container].has_title = True
+        _, place, block = self._open[-1]
+        if attributes or tag in _WITHOUT_TEXT or not is_inline and tag not in PARAGRAPH_TAGS:
+            new = _declared(tag, attributes, place, self.containers[place])
+            stands_out = new.hint or new.is_hidden > self.containers[place].is_hidden
+            if stands_out or not is_inline and (new.names or tag not in PARAGRAPH_TAGS):
+                self._end_block()
+                new.first, place = len(self.blocks), len(self.containers)
+                self.containers.append(new)
         self._places[tag].append(len(self._open))
-        self._open.append((tag, container, block if is_inline else len(self._open)))
+        self._open.append((tag, place, block if is_inline else len(self._open)))
 
     def _end(self, tag: str) -> None:
         places, is_inline = self._places[tag], tag in _INLINE
@@ -176,40 +162,37 @@ class Outline:
                     self._places[name].pop()
             del self._open[place:]
 
-    def _add_container(self, place: int, label: str, kind: int) -> int:
-        parent = self.containers[place]
-        _note_child(parent, label)
-        ordinal = parent.children[label] = parent.children.get(label, 0) + 1
-        in_article = parent.in_article or kind == ARTICLE
-        self.containers.append(Container(place, label, kind, in_article, ordinal=ordinal))
-        return len(self.containers) - 1
-
 
 def _decoded(text: str) -> str:
     # No character has so long a number, and Python refuses to read thousands of digits.
     return unescape(re.sub(r"&#\d{20,};?", "\ufffd", text))
 
 
-def _note_child(container: Container, label: str) -> None:
-    if container.style[-1:] != [label]:
-        container.style.append(label)
-
-
-def _declaration(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
-    """The words of an element's class and id, and what kind of element it claims to be."""
-    words, role = [], None
-    if attributes:
-        values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
-        names = f"{values.get('class', '')} {values.get('id', '')}"
-        words, role = [word.lower() for word in _NAME_WORDS.findall(names)], values.get("role")
-        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-            return " ".join(words), CHROME
+def _declared(tag: str, attributes: str, place: int, parent: Container) -> Container:
+    """An element, with all that its markup claims about it."""
+    values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    role, words, hint = values.get("role"), [], 0.0
+    if tag not in _INLINE:
+        names = [(name, IN_CLASS) for name in values.get("class", "").split()]
+        if "id" in values and tag not in HEADING_TAGS:
+            names.append((values["id"], IN_ID))
+        for name, weight in names:
+            own = [word.lower() for word in _NAME_WORDS.findall(name)]
+            if not _CHROME_WORDS.isdisjoint(own):
+                hint = min(hint, OUTRIGHT if _CHROME_WORDS.issuperset(own) else weight)
+            words += own
     if tag in _CHROME_TAGS or role in _CHROME_ROLES:
-        kind = CHROME
-    elif tag == "main" or role == "main" or tag == "article" and "comment" not in words:
-        kind = ARTICLE
-    elif tag == "form" or tag not in _INLINE and not _CHROME_WORDS.isdisjoint(words):
-        kind = DOUBTFUL
-    else:
-        kind = DOUBTFUL if (tag == "header" or "header" in words) and not in_article else PLAIN
-    return " ".join(words), kind
+        hint = OUTRIGHT
+    elif (tag == "header" or "header" in words) and not parent.in_article:
+        hint = min(hint, IN_ID)
+    is_article = (tag in ("article", "main") or role == "main") and hint > OUTRIGHT
+    is_hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
+    return Container(
+        place,
+        tag,
+        " ".join(words),
+        hint,
+        is_article,
+        is_article or parent.in_article,
+        is_hidden or parent.is_hidden or tag in _WITHOUT_TEXT,
+    )

@@ -5,23 +5,21 @@ is named by a hash of its host and path, so merging the pages' trees is an aggre
 with a third of all pages is no larger a group than any other. A node of the merged tree has:
 
 - *presentation importance*: the entropy of the ways in which pages arrange its children;
-- *content importance*: one minus the mean entropy of its phrases over the pages, for the share of
-  its text that is not links;
+- *content importance*: its *novelty*, one minus the mean entropy of its phrases over the pages, for
+  the share of its text that is not links;
 - *ownership*: the site's share of all uses of those phrases at this path. Adverts and notices that
-  rotate seem new on every page of a small site, but other sites show the same ones.
+  rotate seem new on every page of a small site, but other sites show the same ones;
+- the share of the pages on which it is one of a run of like records, as reader comments are.
 
 They are combined from the leaves up, once per distinct page layout, and branches far less important
-than the layout's main text are removed. Counts need several pages and cannot tell reader comments
-from an article, so what the markup declares about a node enters its importance as a prior.
+than the layout's main text are removed (``pruning``).
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +28,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yieldmart.llm.frames import corpus_table, text_slices, whole_text
-from yieldmart.llm.html_outline import Outline
+from yieldmart.llm.page_layout import BARE_RECORD, SIGNED_RECORD, PageNode, page_nodes
+from yieldmart.llm.pruning import Layout, Node
 from yieldmart.sources.scratch import materialize
 
-# With l styles, a node's children count for this to the power l, and its presentation for the rest.
-_ATTENUATION = 0.9
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PHRASE_BREAK = re.compile(" [|·•] ")
-_SKETCH = (
-    "layout long, nodes array<struct<node: long, parent: int, prior: boolean>>, "
-    "features array<struct<node: long, feature: long, chars: long, link_chars: long>>"
-)
-_CONTENT = "layout long, containers array<int>, blocks array<string>"
+_SKETCH = """layout long,
+    nodes array<struct<
+        node: long, parent: int, kind: int, hint: float, is_article: boolean, is_part: boolean>>,
+    features array<struct<node: long, feature: long, chars: long, link_chars: long, record: int>>"""
+_CONTENT = "layout long, texts array<string>"
 
 
 def extract_main_text(
@@ -49,23 +46,27 @@ def extract_main_text(
 ) -> DataFrame:
     """Each page's ``page_id``, ``url``, main ``text`` and its ``n_chars``.
 
-    A branch goes if it has less than ``least_importance`` times that of the main text. Without
-    ``trust_markup``, entropy decides alone. Null or empty ``html`` gives the empty text, a page
-    without a host is a site of its own, and every row is a page, repeated or not. Other columns
-    are ignored. Pages are parsed twice rather than stored between the two passes.
+    A branch is noise if it has less than ``least_importance`` times that of the main text; of two
+    equal candidates for that, the first is taken. Without ``trust_markup``, no tag, role or class
+    name counts for or against a branch. Null or empty ``html`` gives the empty text, a page without
+    a host is a site of its own, and every row is a page, repeated or not. A very long page is read
+    whole, in linear time. Other columns are ignored, and an empty table gives no rows. Pages are
+    parsed twice rather than stored between the two passes.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     site = F.xxhash64(F.coalesce(host, whole_text("html"))).alias("site")
     pages = pages.select("page_id", "url", site, whole_text("html").alias("text"))
 
-    sketch = partial(_sketch, trust_markup=trust_markup)
-    sketches = _parsed(pages.select("site", "text"), sketch, _SKETCH, trust_markup)
+    sketches = _parsed(pages.select("site", "text"), _sketch, _SKETCH, trust_markup)
     sketches = materialize(sketches, "page-sketches")
     tree = materialize(node_importance(sketches.select(F.inline("features"))), "style-tree")
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [_surviving(nodes.values, least_importance) for nodes in batch["nodes"]]
+            kept = []
+            for nodes in batch["nodes"]:
+                fields = (nodes.values.field(name).to_pylist() for name in Node._fields)
+                kept.append(Layout(list(map(Node, *fields)), least_importance).kept())
             column = pa.array(kept, pa.list_(pa.bool_()))
             yield pa.record_batch({"layout": batch["layout"], "kept": column})
 
@@ -77,12 +78,11 @@ def extract_main_text(
         .select("layout", "place", "entry.*")
         .join(tree, "node")
         .groupBy("layout")
-        .agg(F.collect_list(F.struct("place", "parent", "prior", *tree.columns[1:])).alias("nodes"))
-        .withColumn("nodes", F.sort_array("nodes"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", *Node._fields))).alias("nodes"))
         .mapInArrow(prune, "layout long, kept array<boolean>"),
         "kept-branches",
     )
-    kept = F.filter("blocks", lambda _, place: F.col("kept")[F.col("containers")[place]])
+    kept = F.filter("texts", lambda _, place: F.col("kept")[place])
     return (
         _parsed(pages, _content, _CONTENT, trust_markup)
         .join(verdicts, "layout")
@@ -92,7 +92,7 @@ def extract_main_text(
 
 
 def node_importance(features: DataFrame) -> DataFrame:
-    """Each ``node``'s ``styles``, ``presentation``, ``content``, ``ownership`` and mean ``size``.
+    """The merged tree: each ``node`` with the figures that ``pruning.Node`` has of it.
 
     ``features`` has a row for each page's style of a node, without ``chars``, and one for each of
     its distinct phrases. Entropies are taken to the base pages + 1, so one page proves nothing.
@@ -102,6 +102,8 @@ def node_importance(features: DataFrame) -> DataFrame:
             F.count("*").alias("pages"),
             F.sum("chars").alias("chars"),
             F.sum("link_chars").alias("link_chars"),
+            F.count_if(F.col("record") >= BARE_RECORD).alias("records"),
+            F.count_if(F.col("record") == SIGNED_RECORD).alias("signed"),
         ),
         "feature-uses",
     )
@@ -122,17 +124,19 @@ def node_importance(features: DataFrame) -> DataFrame:
             F.expr("sum(chars * ln(pages))").alias("text_logs"),
             F.expr("sum(chars / pages)").alias("distinct_chars"),
             F.expr("sum(chars / coalesce(all_pages, pages))").alias("owned_chars"),
-            F.sum("chars").alias("chars"),
-            F.sum("link_chars").alias("link_chars"),
+            *(F.sum(name).alias(name) for name in ("chars", "link_chars", "records", "signed")),
         )
         .selectExpr(
             "node",
+            "pages",
             "styles",
             "round((ln(pages) - style_logs / pages) / ln(pages + 1), 9) as presentation",
-            "round((1 - text_logs / (chars + 1) / ln(pages + 1)) * (1 - link_chars / (chars + 1)),"
-            " 9) as content",
-            "round(coalesce(try_divide(owned_chars, distinct_chars), 1), 9) as ownership",
+            "round(1 - text_logs / greatest(chars, 1) / ln(pages + 1), 9) as novelty",
+            "link_chars / greatest(chars, 1) as links",
+            "float(coalesce(try_divide(owned_chars, distinct_chars), 1)) as ownership",
             "chars / pages as size",
+            "records / pages as records",
+            "signed / pages as signed",
         )
     )
 
@@ -146,9 +150,9 @@ def _parsed(pages: DataFrame, describe: Callable, columns: str, trust_markup: bo
         for batch in text_slices(batches):
             rows = []
             for site, html in zip(batch["site"].to_pylist(), batch["text"].to_pylist()):
-                outline = Outline(html)
-                nodes = _nodes(site, outline, trust_markup)
-                rows.append((_hash(repr(nodes)), *describe(outline, nodes)))
+                nodes = page_nodes(html)
+                layout = _layout(site, nodes, trust_markup)
+                rows.append((_hash(repr(layout)), *describe(nodes, layout)))
             result = batch.drop_columns(["site", "text"])
             for field, column in zip(row_type, pa.array(rows, row_type).flatten()):
                 result = result.append_column(field, column)
@@ -161,74 +165,47 @@ def _hash(text: str, scope: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), scope) >> 1
 
 
-def _nodes(site: int, outline: Outline, trust_markup: bool) -> list[tuple[int, int, bool]]:
-    nodes = []
-    for container, prior in zip(outline.containers, outline.priors()):
-        above = nodes[container.parent][0] if nodes else site
-        node = _hash(f"{above} {container.label} {container.ordinal}")
-        nodes.append((node, container.parent, prior or not trust_markup))
-    return nodes
+def _layout(site: int, nodes: list[PageNode], trust_markup: bool) -> list[tuple]:
+    """Each node's name in the site's tree, and the fields of ``Node`` that the page decides."""
+    layout = []
+    for node in nodes:
+        above, box = layout[node.parent][0] if layout else site, node.container
+        name = _hash(f"{above} {node.label} {node.ordinal} {bool(node.blocks)}")
+        claims = (box.hint, box.is_article) if box and trust_markup else (0.0, False)
+        is_part = bool(box and node.alike > 1 and (box.names or box.tag == "section"))
+        layout.append((name, node.parent, node.kind, *claims, is_part))
+    return layout
 
 
-def _scopes(outline: Outline, nodes: list, trust_markup: bool) -> list[int]:
-    """Where each container's phrases are compared: at its path on all sites, or in its node alone.
+def _scopes(nodes: list[PageNode], layout: list[tuple]) -> list[int]:
+    """Where each node's phrases are compared: at its path on all sites, or on its own site alone.
 
     Articles are copied between sites too. So the parts of a declared one, and like siblings, which
     may be the paragraphs of one, are judged only by their own site.
     """
     scopes = [0]
-    for container, (node, _, _) in zip(outline.containers[1:], nodes[1:]):
-        has_like_siblings = outline.containers[container.parent].children[container.label] > 1
-        is_local = has_like_siblings or trust_markup and container.in_article
-        scopes.append(node if is_local else _hash(container.label, scopes[container.parent]))
+    for node, (name, _, _, _, is_article, _) in zip(nodes[1:], layout[1:]):
+        is_local = node.alike > 1 or is_article
+        scopes.append(name if is_local else _hash(node.label, scopes[node.parent]))
     return scopes
 
 
-def _sketch(outline: Outline, nodes: list, trust_markup: bool) -> tuple[list, list]:
-    # Styles are negative and phrases are not, so the two never share a feature.
-    features = [
-        (node, ~_hash(repr(container.style)), 0, 0)
-        for (node, _, _), container in zip(nodes, outline.containers)
-    ]
-    phrases = {
-        (block.container, phrase): len(phrase) * block.link_chars // len(block.text)
-        for block in outline.blocks
-        for phrase in _PHRASE_BREAK.split(block.text)
-    }
-    scopes = _scopes(outline, nodes, trust_markup)
-    for (place, phrase), link_chars in phrases.items():
-        features.append((nodes[place][0], _hash(phrase, scopes[place]), len(phrase), link_chars))
-    return nodes, features
-
-
-def _content(outline: Outline, nodes: list) -> tuple[list, list]:
-    return [block.container for block in outline.blocks], [block.text for block in outline.blocks]
-
-
-def _surviving(nodes: pa.StructArray, least_importance: float) -> np.ndarray:
-    """For each node of one layout, whether its own text stays."""
-    _, parent, prior, styles, presentation, content, owned, size = map(np.array, nodes.flatten())
-    importance, size = content * prior, size * prior
-    main = int(np.argmax((importance + 1e-6) * size))
-    if not size[main]:
-        return prior
-    importance *= np.divide(owned, owned[main], out=np.ones(len(nodes)), where=owned < owned[main])
-
-    composite, mass, total = np.zeros(len(nodes)), importance * size, size.copy()
-    holds_main = np.arange(len(nodes)) == main
-    for place in range(len(nodes) - 1, 0, -1):
-        inner = _ATTENUATION ** styles[place]
-        below = mass[place] / total[place] if total[place] else 0.0
-        composite[place] = (1 - inner) * presentation[place] + inner * below
-        mass[parent[place]] += composite[place] * total[place]
-        total[parent[place]] += total[place]
-        holds_main[parent[place]] |= holds_main[place]
-
-    least = least_importance * importance[main]
-    stands = holds_main | (composite >= least)
-    for place in range(1, len(nodes)):
-        stands[place] &= stands[parent[place]]
-    return stands & prior & (importance >= least)
+def _sketch(nodes: list[PageNode], layout: list[tuple]) -> tuple[list, list]:
+    features = []
+    for node, (name, *_), scope in zip(nodes, layout, _scopes(nodes, layout)):
+        # Styles are negative and phrases are not, so the two never share a feature.
+        features.append((name, ~_hash(repr(node.style())), 0, 0, node.record))
+        phrases = {
+            phrase: len(phrase) * block.link_chars // len(block.text)
+            for block in node.blocks
+            for phrase in _PHRASE_BREAK.split(block.text)
+        }
+        features += [(name, _hash(p, scope), len(p), links, 0) for p, links in phrases.items()]
+    return layout, features
+
+
+def _content(nodes: list[PageNode], _: list[tuple]) -> tuple[list]:
+    return ([" ".join(block.text for block in node.blocks) or None for node in nodes],)
 
 
 def main_texts(spark: SparkSession, location: str) -> DataFrame:
