@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from yieldmart.llm.anchor_tree import LARGEST, Anchor, TreeWalk, spanning_tree
 from yieldmart.llm.arrays import numbers
-from yieldmart.llm.frames import costly_groups, parts_for, spread_copies
+from yieldmart.llm.frames import costly_groups, parts_for, shuffle_partitions, spread_copies
 from yieldmart.operators.skew import salted_join
 from yieldmart.sources.scratch import materialize
 
@@ -79,9 +79,12 @@ def mine_negatives(
     """
     candidates = materialize(_vectors(candidates), "candidates")
     candidates, total = spread_copies(candidates, "lot", _weight(), mining.shard_components)
-    shards = parts_for(total, mining.shard_components)
-    candidates = candidates.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
     trees, blocks = _trees(_vectors(anchors).distinct(), mining.block_components)
+    # Where there are few blocks, smaller shards keep the cluster busy.
+    busy = parts_for(shuffle_partitions(trees), blocks)
+    finest = parts_for(total, mining.shard_components // 8 + 1)
+    shards = max(parts_for(total, mining.shard_components), min(busy, finest))
+    candidates = candidates.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
 
     def best(asked: DataFrame, offered: DataFrame, search: Callable, k: int) -> DataFrame:
         asked, offered = (
@@ -155,6 +158,7 @@ def _trees(anchors: DataFrame, block_components: int) -> tuple[DataFrame, int]:
     dealt = anchors.repartitionByRange(blocks, "label", direction, "variant")
     # Range boundaries are sampled, so the blocks are written down before they are used.
     dealt = materialize(dealt.withColumn("block", F.spark_partition_id()), "anchor-blocks")
+    blocks = 1 + (dealt.agg(F.max("block")).first()[0] or 0)
     schema = f"{dealt.schema.toDDL()}, step long, parent long, distance double"
     trees = costly_groups(dealt, blocks, "block").applyInArrow(plant, schema)
     return materialize(trees, "anchor-trees"), blocks
