@@ -144,9 +144,11 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
     """``text`` and ``label`` of at most ``size`` labelled documents, picked by a hash of the id.
 
-    Copies count once. The ids are broadcast, so the rest of the corpus is not shuffled.
+    Labels of absent documents take no place in it, and copies count once. The picked ids are
+    broadcast, so no other text is shuffled.
     """
-    picked = known_labels(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    present = known_labels(labels, column).join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    picked = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(picked), "doc_id")
