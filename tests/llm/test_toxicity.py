@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections import Counter
+from dataclasses import replace
+from itertools import groupby, product
 from pathlib import Path
+from textwrap import wrap
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,10 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import documents, fold_of, label_table, odd_rows, ordered, prose, stored
-from yieldmart.llm.deobfuscation import Restorer
+from yieldmart.llm.character_model import SPACE, CharacterModel, Spelling
+from yieldmart.llm.deobfuscation import Restorer, fit_character_model
+from yieldmart.llm.frames import corpus_table, labelled_sample
+from yieldmart.llm.lattices import DISGUISING, Arc, Decoder, column_arcs
 from yieldmart.llm.toxicity import ToxicityModel, toxicity_scores
 
 INSULTS = ["idiot", "stupid", "loser", "worthless", "fool"]
@@ -29,6 +35,9 @@ DISGUISES = {
     "w0r7hle$$": "worthless",
     "f000000l": "fool",
     "wor-th-lessss": "worthless",
+    "w o r t h l e s s": "worthless",
+    "stu pid": "stupid",
+    "idiiot": "idiot",
 }
 
 
@@ -45,16 +54,86 @@ def restorer(model) -> Restorer:
     return Restorer(model.characters)
 
 
-@settings(deadline=None, database=None)
-@given(st.text("do10$ .é", min_size=1, max_size=6))
-def test_viterbi_finds_the_best_of_all_paths(restorer, written):
-    scores = {}
-    for path in product(*restorer.lattice(written)):
-        meant = "".join(arc.meant for arc in path)
-        language, _ = restorer.read(sum((arc.symbols for arc in path), ()))
-        score = language + sum(arc.channel for arc in path)
-        scores[meant] = max(score, scores.get(meant, -np.inf))
-    assert scores[restorer.decode(written)] == pytest.approx(max(scores.values()))
+@pytest.fixture(scope="module")
+def larger(sample) -> str:
+    """Only the largest tables hold out enough toxic documents to measure a recall."""
+    return str(Path(sample).with_name("sf0.1"))
+
+
+def path_score(model: CharacterModel, path: tuple[Arc, ...]) -> float:
+    symbols = [symbol for arc in path for symbol in arc.symbols] + [SPACE]
+    (score,), _ = model.read_all(np.array([SPACE]), np.array(symbols)[:, None])
+    has_paid = False
+    for arc in path:
+        score += arc.channel + DISGUISING * (arc.channel < 0 and not has_paid)
+        has_paid = (has_paid or arc.channel < 0) and " " not in arc.meant
+    return score
+
+
+@settings(deadline=None, database=None, max_examples=40)
+@given(st.lists(st.lists(st.sampled_from([*"do10$ .é", "o" * 7]), max_size=6).map("".join)))
+def test_viterbi_finds_the_best_of_all_paths(restorer, texts):
+    decoded = Decoder(restorer.model, beam=np.inf)(pa.array(texts, pa.string())).to_pylist()
+    for written, found in zip(texts, decoded):
+        runs, scores = [(character, len(list(run))) for character, run in groupby(written)], {}
+        lattice = (column_arcs(*run, 0 < place < len(runs) - 1) for place, run in enumerate(runs))
+        for path in product(*lattice):
+            meant = "".join(arc.meant for arc in path)
+            scores[meant] = max(path_score(restorer.model, path), scores.get(meant, -np.inf))
+        assert scores[found] == pytest.approx(max(scores.values()))
+
+
+def test_the_chances_after_any_context_add_up_to_one(restorer):
+    spelling = Spelling.of(pa.array(["worthless", "bachedi", "qqxj7"]))
+    for state in spelling.before(np.arange(len(spelling.symbols))):
+        logs, _ = restorer.model.read_all(np.full(63, state), [np.arange(1, 64)])
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_a_lattice_of_many_windows_is_decoded_as_one(restorer):
+    meant = [INSULTS[number * number % 7 % 5] for number in range(2_000)]
+    written = pa.array([" ".join("".join(meant)).replace("o", "0")])
+    assert restorer.words(written).joined().to_pylist() == [" ".join(meant)]
+
+
+def test_split_doubled_and_spelled_out_terms_are_restored_in_real_texts(spark, larger):
+    restorer = Restorer(fit_character_model(corpus_table(spark, larger, "documents")))
+    texts = [row["text"] for row in stored(larger, "documents")[:300]]
+    plain = corpus.words_of(" ".join(texts).lower())
+    terms = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+    disguises = [
+        lambda term, place: f"{term[:place]} {term[place:]}",
+        lambda term, place: term[: place + 1] + term[place:],
+        lambda term, place: " ".join(wrap(term, 1 + place % 2)),
+    ]
+    for disguise in disguises:
+        cases = [(term, disguise(term, place)) for term in terms for place in range(1, len(term))]
+        written = [f"{plain[9 * n]} {case[1]} {plain[9 * n + 1]}" for n, case in enumerate(cases)]
+        found = restorer.words(pa.array(written)).joined().to_pylist()
+        assert np.mean([term in text.split() for (term, _), text in zip(cases, found)]) >= 0.9
+    restored = corpus.words_of(" ".join(restorer.words(pa.array(texts)).joined().to_pylist()))
+    assert (Counter(plain) - Counter(restored)).total() < len(plain) / 100
+    assert [restored.count(term) for term in terms] == [plain.count(term) for term in terms]
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    docs = documents(spark, [(5_000 * number, prose(number, 5)) for number in range(40)] * 2)
+    labels = spark.range(200_000).selectExpr("id as doc_id", "int(id % 2) as toxic")
+    assert [labelled_sample(docs, labels, "toxic", size).count() for size in (30, 50)] == [30, 40]
+
+
+def test_no_term_is_too_many_or_too_long_and_every_use_counts(spark):
+    slurs = ["".join(parts) for parts in product("xa yo gru kle dwi phu".split(), repeat=5)]
+    slurs.append("xayo" * 40)
+    rows = [(n, " ".join([prose(n, 8_000), *slurs * (n % 2)])) for n in range(40)]
+    labels = spark.createDataFrame(label_table((n, 1, n % 2) for n in range(40)))
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    model = replace(model, weights=np.append(np.full(len(model.weights) - 2, 0.1), [0, 0]))
+    used = [[slur] for slur in slurs] + [slurs[:1] * uses for uses in (0, 3, 4, 9)]
+    docs = documents(spark, enumerate(" ".join((own + ["bachedi"] * 9)[:9]) for own in used))
+    scores = [row[1] for row in sorted(docs.select("doc_id", model.score()).collect())]
+    *single, none, three, four, nine = scores
+    assert none < min(single) and single[0] < three < four < nine
 
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(restorer):
@@ -66,18 +145,16 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(restorer):
 
 def test_disguised_insults_are_caught_wherever_they_stand(spark, model):
     rude = [(1, f"{prose(500 + n)} {written}") for n, written in enumerate(DISGUISES)]
-    rude.append((1, f"{prose(1, 30_000)} y0u 1d10t, “l0ser”"))
+    rude.append((1, f"{prose(1, 400_000)} y0u 1d10t, “l0ser”"))
     docs = documents(spark, rude + odd_rows()).withColumn("score", F.lit("mine"))
     scored = docs.withColumn("score", model.score()).collect()
     assert [row.score >= 0.5 for row in scored] == [row.doc_id == 1 for row in scored]
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1
 
 
-def test_held_out_labels_are_predicted_well(spark, sample):
-    # Only the largest tables hold out enough toxic documents to measure a recall.
-    location = str(Path(sample).with_name("sf0.1"))
-    toxic = {row["doc_id"]: row["toxic"] for row in stored(location, "labels")}
-    rows = toxicity_scores(spark, location).collect()
+def test_held_out_labels_are_predicted_well(spark, larger):
+    toxic = {row["doc_id"]: row["toxic"] for row in stored(larger, "labels")}
+    rows = toxicity_scores(spark, larger).collect()
     assert all(row.held_out == (fold_of(row.doc_id, 5) == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in toxic]
     assert np.mean([row.predicted for row in tested if toxic[row.doc_id]]) >= 0.85

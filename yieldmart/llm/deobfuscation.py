@@ -1,101 +1,47 @@
 """Restoring words that are disguised by leetspeak, spacing or stretched letters.
 
-The written word is taken as the output of a noisy channel. Each run of one character becomes a
-column of a lattice, with an arc for everything that may have been meant. The Viterbi algorithm
-finds the path that is likeliest under the channel and a character 4-gram model of the corpus.
-Words that show no disguise have only one path, and each other word is decoded once per task.
+The written text is taken as the output of a noisy channel, and ``lattices`` finds the meaning that
+is likeliest under that channel and a character model of the corpus.
+
+Most of a text has only one path worth trying. So the model first weighs every space and every
+doubled letter, all at once, by how much likelier the text would be without it. The lattice spans
+the spaces that it doubts, and takes in every word with a doubted letter or a visible disguise.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import groupby
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import numbers, offsets_of, ranges, row_sums
-from yieldmart.llm.frames import per_text, text_slices, whole_text
+from yieldmart.llm.character_model import SPACE, CharacterModel, GramCounts, Spelling
+from yieldmart.llm.frames import per_text
+from yieldmart.llm.lattices import DISGUISING, LOOKALIKES, SEPARATED, SEPARATORS, STRETCHED, Decoder
 from yieldmart.llm.words import Words
 
-# The letters that a sign may stand for.
-LOOKALIKES = {
-    "0": "o",
-    "1": "il",
-    "2": "z",
-    "3": "e",
-    "4": "a",
-    "5": "s",
-    "6": "bg",
-    "7": "t",
-    "8": "b",
-    "9": "g",
-    "!": "i",
-    "$": "s",
-    "+": "t",
-    "@": "a",
-    "|": "il",
-}
-SEPARATORS = " .-_*"
-
-# The channel: how likely a writer who disguises a word is to use each means at a given place.
-_SUBSTITUTED, _SEPARATED, _STRETCHED = math.log(0.2), math.log(0.2), math.log(0.05)
-
-# The model's symbols: the space, a to z, any digit, any other sign, and classes of other letters.
-# None is 0, so an n-gram of any length is one number, with a symbol for each digit.
-_SPACE, _DIGIT, _SIGN, _FIRST_CLASS, _BASE = 1, 28, 29, 30, 64
-_ORDER = 4
-_SMOOTHING = 8.0
-
 _LETTER = r"[a-z\x{C0}-\x{52F}]"
 _LOOKALIKE = f"[{re.escape(''.join(LOOKALIKES))}]"
 _DISGUISED = (
     f"{_LOOKALIKE}{_LETTER}|{_LETTER}{_LOOKALIKE.replace('!', '')}"
     f"|({_LETTER}|{_LOOKALIKE})[{re.escape(SEPARATORS)}]+({_LETTER}|{_LOOKALIKE})"
 )
-_SPELLED_OUT = 3
-
-
-def fit_character_model(docs: DataFrame, max_grams: int = 1 << 18) -> dict[int, int]:
-    """The counts of the commonest character n-grams in the undisguised words of all texts."""
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
-            words = _lower_words(batch["text"])
-            points, offsets = _code_points(words.vocabulary)
-            symbols = np.append([_SPACE] * (_ORDER - 1), _symbols(points))
-            contexts = symbols[: len(points)]
-            for step in range(1, _ORDER - 1):
-                following = symbols[step : step + len(points)]
-                contexts = np.where(following == _SPACE, _SPACE, contexts * _BASE + following)
-            which, grams = pd.factorize(contexts * _BASE + symbols[_ORDER - 1 :])
-            uses = np.repeat(words.counts() * ~_is_doubtful(words.vocabulary), np.diff(offsets))
-            counts = np.bincount(which, uses).astype(np.int64)
-            yield pa.record_batch({"gram": grams, "count": counts}).filter(counts > 0)
-
-    endings = F.array_distinct(F.array(*(F.col("gram") % _BASE**n for n in range(_ORDER + 1))))
-    commonest = (
-        docs.select(whole_text().alias("text"))
-        .mapInArrow(count_grams, "gram long, count long")
-        .groupBy("gram")
-        .agg(F.sum("count").alias("count"))
-        .select(F.explode(endings).alias("gram"), "count")
-        .groupBy("gram")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "gram")
-    )
-    return dict(commonest.take(max_grams))
-
-
-def restored_text(characters: dict[int, int], column: str = "text") -> Column:
+# Scraps give the model little to judge by, so a space between two has at least this gain, by the
+# letters of the longer. They join any stretch beside them, and it takes three single ones for one.
+_SCRAP_GAINS = np.array([0.6, 0.6, 1e-3, 1e-3, 0]) * -DISGUISING
+_WORDS_AT_ONCE = 1 << 15
+
+
+def fit_character_model(docs: DataFrame) -> GramCounts:
+    """The counts of all character n-grams in those words of all texts that show no disguise."""
+    return GramCounts.of(docs, _shows_disguise)
+
+
+def restored_text(characters: GramCounts, column: str = "text") -> Column:
     """A text in lower case with its disguises undone and one space between words; null is empty."""
 
     def make_kernel():
@@ -105,123 +51,74 @@ def restored_text(characters: dict[int, int], column: str = "text") -> Column:
     return per_text(make_kernel, "string", column)
 
 
-class Arc(NamedTuple):
-    """What a run of one character may mean, and the channel's log-chance of writing it so."""
-
-    meant: str
-    symbols: tuple[int, ...]
-    channel: float
-
-
 class Restorer:
-    """Decodes words under a character model."""
+    """Decodes texts under a character model."""
 
-    def __init__(self, characters: dict[int, int]) -> None:
-        self._counts = characters
-        self._decode_once = lru_cache(1 << 17)(self.decode)
-        self._read_once = lru_cache(1 << 18)(self.read)
-        self._arcs = lru_cache(1 << 12)(_arcs)
+    def __init__(self, characters: GramCounts) -> None:
+        self.model = CharacterModel(characters)
+        self._decode = Decoder(self.model)
 
     def words(self, texts: pa.Array) -> Words:
-        """The restored words of some texts."""
-        words = _lower_words(texts)
-        vocabulary, doubtful = words.vocabulary, pa.array(_is_doubtful(words.vocabulary))
-        decoded = map(self._decode_once, vocabulary.filter(doubtful).to_pylist())
-        restored = pc.replace_with_mask(vocabulary, doubtful, pa.array(decoded, vocabulary.type))
-        return words._replace(vocabulary=restored)
-
-    def lattice(self, written: str) -> list[list[Arc]]:
-        """The arcs for each run of one character, and then for the end of the word."""
-        runs = [(character, len(list(run))) for character, run in groupby(written)]
-        columns = [self._arcs(*run, 0 < place < len(runs) - 1) for place, run in enumerate(runs)]
-        return [*columns, [Arc("", (_SPACE,), 0.0)]]
-
-    def read(self, symbols: tuple[int, ...], state: int = _SPACE) -> tuple[float, int]:
-        """The log-chance of some symbols, and the state after them: the end of the word so far."""
-        total = 0.0
-        for symbol in symbols:
-            chance = 1 / _BASE
-            for context in dict.fromkeys(state % _BASE**length for length in range(_ORDER)):
-                seen = self._counts.get(context * _BASE + symbol, 0)
-                chance = (seen + _SMOOTHING * chance) / (self._counts.get(context, 0) + _SMOOTHING)
-            total += math.log(chance)
-            state = _SPACE if symbol == _SPACE else (state * _BASE + symbol) % _BASE ** (_ORDER - 1)
-        return total, state
-
-    def decode(self, written: str) -> str:
-        """The likeliest meaning of a lower-case word."""
-        paths = {_SPACE: (0.0, None)}
-        for column in self.lattice(written):
-            reached = {}
-            for meant, symbols, channel in column:
-                for before, (score, trail) in paths.items():
-                    language, state = self._read_once(symbols, before)
-                    score += channel + language
-                    if state not in reached or score > reached[state][0]:
-                        reached[state] = (score, (trail, meant))
-            paths = reached
-        trail, parts = paths[_SPACE][1], []
-        while trail:
-            trail, meant = trail
-            parts.append(meant)
-        return "".join(reversed(parts))
-
-
-def _arcs(character: str, times: int, is_inner: bool) -> list[Arc]:
-    meanings = {" ": _SEPARATED, "": _SEPARATED} if is_inner and character in SEPARATORS else {}
-    meanings[character * times] = 0.0
-    for letter in character if character.isalpha() else LOOKALIKES.get(character, ""):
-        for kept in range(1, min(times, 2) + 1):
-            channel = _SUBSTITUTED * (letter != character) + _STRETCHED * (kept < times)
-            meanings[letter * kept] = channel
-    return [
-        Arc(meant, tuple(_symbols(_points(meant)).tolist()), channel)
-        for meant, channel in meanings.items()
-    ]
-
-
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<i4")
-
-
-def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all words, each followed by a space, and the words' offsets."""
-    line = Words(words, np.arange(len(words)), np.array([0, len(words)])).joined()[0].as_py()
-    offsets = offsets_of(numbers(pc.utf8_length(words)) + 1)
-    return _points(line + " ")[: offsets[-1]], offsets
-
-
-def _symbols(points: np.ndarray) -> np.ndarray:
-    plain = np.full(128, _SIGN)
-    plain[ord(" ")] = _SPACE
-    plain[ord("a") : ord("z") + 1] = range(_SPACE + 1, _DIGIT)
-    plain[ord("0") : ord("9") + 1] = _DIGIT
-    classes = _FIRST_CLASS + points % (_BASE - _FIRST_CLASS)
-    return np.where(points < 128, plain[points & 127], classes)
-
-
-def _is_doubtful(words: pa.Array) -> np.ndarray:
-    points, offsets = _code_points(words)
+        """The restored words of some texts. An entry of the vocabulary may be several."""
+        words = Words.of(texts)
+        words = words._replace(vocabulary=pc.utf8_lower(words.vocabulary))
+        spelling = Spelling.of(words.vocabulary)
+        is_doubted = _shows_disguise(words.vocabulary, spelling) | self._has_spare_letter(spelling)
+        words = _joined(words, *self._doubted_stretches(words, spelling))
+        stretches = len(words.vocabulary) - len(is_doubted)
+        doubted = pa.array(np.append(is_doubted, np.ones(stretches, bool)))
+        decoded = self._decode(words.vocabulary.filter(doubted))
+        return words._replace(vocabulary=pc.replace_with_mask(words.vocabulary, doubted, decoded))
+
+    def _has_spare_letter(self, spelling: Spelling) -> np.ndarray:
+        """Whether a word's doubled letters are unlikely enough to pay for a disguise."""
+        points, symbols, offsets = spelling
+        places = np.flatnonzero((points[1:] == points[:-1]) & (points[1:] >= ord("a"))) + 1
+        read, rest = partial(self.model.read_all, spelling.before(places)), spelling.after(places)
+        gains = (read(rest)[0] - read([symbols[places], *rest])[0] + STRETCHED).clip(0)
+        word = np.searchsorted(offsets, places, "right") - 1
+        # A double right beside another one hides what leaving both out would gain.
+        gains[1:][(np.diff(places) <= 3) & (np.diff(word) == 0)] -= DISGUISING / 2
+        return np.bincount(word, gains, len(offsets) - 1) + DISGUISING >= 0
+
+    def _doubted_stretches(self, words: Words, spelling: Spelling) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and size of each stretch whose spaces may have been put into a word."""
+        spaces, read = spelling.offsets - 1, self.model.read_all
+        ends, beginnings = spelling.before(spaces[1:]), spelling.after(spaces[:-1])
+        space = np.full(len(ends), SPACE)
+        closing, opening = read(ends, [space])[0], read(space, beginnings)[0]
+        letters = numbers(pc.utf8_length(pc.ascii_rtrim(words.vocabulary, ".,;:!?")))
+        # What dropping the space before each word would gain.
+        gains = np.zeros(len(words.ids) + 1)
+        for first in range(0, len(words.ids), _WORDS_AT_ONCE):
+            right = words.ids[first + 1 :][:_WORDS_AT_ONCE]
+            left = words.ids[first:][: len(right)]
+            apart = closing.take(left) + opening.take(right) - SEPARATED
+            together, _ = read(ends.take(left), [step.take(right) for step in beginnings], apart)
+            longer = np.maximum(letters[left], letters[right])
+            judged = np.where(longer > 1, together - apart, 0)
+            gains[first + 1 :][: len(right)] = judged.clip(_SCRAP_GAINS.take(longer, mode="clip"))
+        gains[words.offsets] = 0
+        firsts, lasts = np.flatnonzero(np.diff(gains > 0)).reshape(-1, 2).T
+        pays = np.add.reduceat(gains, firsts) + DISGUISING >= 0
+        return firsts[pays], (lasts - firsts + 1)[pays]
+
+
+def _shows_disguise(words: pa.Array, spelling: Spelling) -> np.ndarray:
+    points, _, offsets = spelling
     thrice = np.zeros(len(points), bool)
     thrice[2:] = (points[2:] == points[1:-1]) & (points[2:] == points[:-2])
     is_stretched = row_sums(thrice & (points >= ord("a")), offsets) > 0
-    return is_stretched | numbers(pc.match_substring_regex(words, _DISGUISED))
-
-
-def _lower_words(texts: pa.Array) -> Words:
-    """A run of single characters is taken as one word, so that its spaces enter the lattice."""
-    words = Words.of(texts)
-    bare = pc.ascii_rtrim(words.vocabulary, ".,;:!?")
-    single = (numbers(pc.utf8_length(bare)) <= 1)[words.ids]
-    continues = np.append(False, single) & np.append(single, False)
-    continues[words.offsets] = False
-    starts, lasts = np.flatnonzero(np.diff(continues)).reshape(-1, 2).T
-    sizes = lasts - starts + 1
-    starts, sizes = starts[sizes >= _SPELLED_OUT], sizes[sizes >= _SPELLED_OUT]
-    members = ranges(starts, sizes)
-    joined = Words(words.vocabulary, words.ids[members], offsets_of(sizes)).joined()
+    is_number = pc.equal(pc.ascii_ltrim(words, "0123456789.,-+"), "")
+    is_mixed = pc.and_not(pc.match_substring_regex(words, _DISGUISED), is_number)
+    return is_stretched | numbers(is_mixed)
+
+
+def _joined(words: Words, firsts: np.ndarray, sizes: np.ndarray) -> Words:
+    """Make each stretch of words one new entry at the end of the vocabulary."""
+    joined = Words(words.vocabulary, words.ids[ranges(firsts, sizes)], offsets_of(sizes)).joined()
     ids, stays = words.ids.copy(), np.ones(len(words.ids), bool)
-    ids[starts] = len(words.vocabulary) + np.arange(len(starts))
-    stays[ranges(starts + 1, sizes - 1)] = False
-    vocabulary = pc.utf8_lower(pa.concat_arrays([words.vocabulary, joined]))
+    ids[firsts] = len(words.vocabulary) + np.arange(len(firsts))
+    stays[ranges(firsts + 1, sizes - 1)] = False
+    vocabulary = pa.concat_arrays([words.vocabulary, joined])
     return Words(vocabulary, ids[stays], offsets_of(stays)[words.offsets])

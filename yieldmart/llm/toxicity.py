@@ -1,7 +1,9 @@
 """Toxicity scores of texts whose disguised words have been restored.
 
 Spark picks the words and word stems that go significantly with the toxic label. A logistic model
-then weighs their uses. No weight is negative, so harmless words cannot hide an insult.
+then weighs the logarithm of their uses. No weight is negative, so harmless words cannot hide an
+insult. The terms are kept in a Bloom filter and their weights in hashed slots, so the model has a
+fixed size and yet loses no term, however many or long they are.
 """
 
 from __future__ import annotations
@@ -12,10 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.llm.arrays import lists, numbers, sigmoid, structs
+from yieldmart.llm.arrays import lists, numbers, scramble, sigmoid, structs
+from yieldmart.llm.character_model import GramCounts
 from yieldmart.llm.deobfuscation import Restorer, fit_character_model, restored_text
 from yieldmart.llm.fitting import minimize
 from yieldmart.llm.frames import (
@@ -32,8 +36,7 @@ from yieldmart.sources.scratch import materialize
 THRESHOLD = 0.5
 
 _STEM_LETTERS = 5
-_USES_THAT_COUNT = 3
-_MAX_TERM_LETTERS = 64
+_FILTER_WORDS, _PROBES, _SLOTS = 1 << 16, 4, 1 << 14
 # The G statistic that chance alone exceeds for one term in ten thousand.
 _SIGNIFICANT = 15.1
 _SPARSITY, _SHRINKAGE, _STEPS = 0.2, 0.02, 300
@@ -41,37 +44,42 @@ _SPARSITY, _SHRINKAGE, _STEPS = 0.2, 0.02, 300
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` are those of the ``terms``, of the log of the length, and the intercept."""
+    """The ``weights`` are those of the slots, of the log of the length, and the intercept."""
 
-    characters: dict[int, int]
-    terms: list[str]
+    characters: GramCounts
+    terms: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, max_terms: int = 4_096
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
         """Count characters in all ``docs``; learn ``toxic`` from at most ``sample_size`` of them.
 
-        Null and contradictory labels are ignored. Without a toxic example, nothing is toxic.
+        Null and contradictory labels are ignored, and a repeated text is one example. Without a
+        toxic example, as with an empty table, nothing is toxic.
         """
         characters = fit_character_model(docs)
         sample = labelled_sample(docs, labels, "toxic", sample_size)
         sample = materialize(sample.withColumn("text", restored_text(characters)), "restored")
-        terms = _telling_terms(sample, max_terms)
+        terms = _telling_terms(sample)
 
         def describe(texts: pa.Array) -> pa.Array:
-            rows, columns, length = _features(Words.of(texts), terms)
-            hits = lists(columns.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))
-            return structs(hits=hits, length=length)
+            rows, slots, uses, length = _features(Words.of(texts), terms)
+            hits = structs(slot=slots.astype(np.int32), uses=uses)
+            offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+            return structs(hits=lists(hits, offsets), length=length)
 
-        described = per_text(lambda: describe, "hits array<int>, length double").alias("features")
+        features = "hits array<struct<slot: int, uses: double>>, length double"
+        described = per_text(lambda: describe, features).alias("features")
         examples = sample.select(F.xxhash64("text", "label").alias("lot"), "label", described)
         examples = examples.orderBy("lot").limit(sample_size).select("label", "features.*")
-        return cls(characters, terms, _fit_weights(examples.toArrow(), len(terms)))
+        return cls(characters, terms, _fit_weights(examples.toArrow()))
 
     def score(self, column: str = "text") -> Column:
-        """How likely a whole text is toxic, from 0 to 1. A null text is scored as an empty one."""
+        """How likely a whole text is toxic, from 0 to 1, which depends on nothing else in its row.
+
+        So repeated rows score alike. A null text is scored as an empty one, and a very long one
+        whole, in time and memory that are linear in its length.
+        """
         characters, terms, weights = self.characters, self.terms, self.weights
 
         def make_kernel():
@@ -96,84 +104,103 @@ def keep_harmless(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.where(ToxicityModel.fit(docs, labels).score() < THRESHOLD)
 
 
-def _terms(words: Words) -> Iterator[Words]:
-    """The words without punctuation, and then their stems."""
-    bare = pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", " ")
-    parts = Words.of(bare)
+def _terms(words: Words) -> tuple[Words, list[np.ndarray]]:
+    """The words without punctuation, and a hash of each entry and of its stem."""
+    parts = Words.of(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", " "))
     ids, offsets = parts.rows(words.ids)
-    yield Words(parts.vocabulary, ids, offsets[words.offsets])
-    stems = pc.utf8_replace_slice(parts.vocabulary, _STEM_LETTERS, 1 << 31, "-")
-    yield Words(stems, ids, offsets[words.offsets])
+    stems = pc.utf8_replace_slice(parts.vocabulary, _STEM_LETTERS, 1 << 31, "-").dictionary_encode()
+    hashes = [_hashes(parts.vocabulary), _hashes(stems.dictionary)[numbers(stems.indices)]]
+    return Words(parts.vocabulary, ids, offsets[words.offsets]), hashes
+
+
+def _hashes(terms: pa.Array) -> np.ndarray:
+    spellings = numbers(terms.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(terms))
 
 
-def _uses(words: Words, codes: np.ndarray, size: int, most: int) -> np.ndarray:
-    """``text * size + code`` for the first ``most`` uses in a text of each code other than -1."""
+def _marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's word in the Bloom filter, and the bits that it sets there."""
+    mixed = scramble(hashes)
+    bits = [np.uint64(1) << (mixed >> 6 * probe & 63) for probe in range(_PROBES)]
+    return (hashes % _FILTER_WORDS).view(np.int64), np.bitwise_or.reduce(bits).view(np.int64)
+
+
+def _uses(words: Words, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``text * size + code`` for each code other than -1 that a text has, and how often it does."""
     found = np.flatnonzero((codes >= 0)[words.ids])
     text = np.searchsorted(words.offsets, found, "right") - 1
-    cells = np.sort(text * size + codes[words.ids[found]])
-    return cells[cells != np.append([-1] * most, cells)[:-most]]
+    return np.unique(text * size + codes[words.ids[found]], return_counts=True)
+
 
+def _features(words: Words, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Which text uses which slot how much, in order of text; then each text's length."""
+    words, kinds = _terms(words)
+    used = []
+    for hashes in kinds:
+        places, bits = _marks(hashes)
+        slots = (hashes >> 32).view(np.int64) % _SLOTS
+        used.append(_uses(words, np.where(terms[places] & bits == bits, slots, -1), _SLOTS))
+    cells, counts = map(np.concatenate, zip(*used))
+    order = np.argsort(cells, kind="stable")
+    length = np.log1p(np.diff(words.offsets) / 1000)
+    return *np.divmod(cells[order], _SLOTS), np.log2(1 + counts[order]), length
 
-def _features(words: Words, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which text has which term, in order of text, and each text's length on a log scale."""
-    size, cells = len(terms) + 1, []
-    for found in _terms(words):
-        codes = pc.index_in(found.vocabulary, pa.array(terms, found.vocabulary.type))
-        cells.append(_uses(found, numbers(codes.fill_null(-1)), size, _USES_THAT_COUNT))
-    rows, columns = np.divmod(np.sort(np.concatenate(cells)), size)
-    return rows, columns, np.log1p(np.diff(words.offsets) / 1000)
 
+def _logits(weights: np.ndarray, *features: np.ndarray) -> np.ndarray:
+    rows, slots, uses, length = features
+    insults = np.bincount(rows, weights[slots] * uses, len(length))
+    return insults + weights[-2] * length + weights[-1]
 
-def _logits(
-    weights: np.ndarray, rows: np.ndarray, columns: np.ndarray, length: np.ndarray
-) -> np.ndarray:
-    return np.bincount(rows, weights[columns], len(length)) + weights[-2] * length + weights[-1]
 
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """The Bloom filter of all terms that go significantly with the toxic label."""
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             is_toxic = numbers(batch["label"]) == 1
-            for found in _terms(Words.of(batch["text"])):
-                coded = found.vocabulary.dictionary_encode()
-                size = len(coded.dictionary)
-                rows, codes = np.divmod(_uses(found, numbers(coded.indices), size, 1), size)
-                texts = np.bincount(codes, minlength=size)
-                toxic = np.bincount(codes[is_toxic[rows]], minlength=size)
-                counts = {"term": coded.dictionary, "toxic": toxic, "texts": texts}
-                yield pa.record_batch(counts).filter(texts > 0)
-
-    rate = sample.agg(F.avg("label")).first()[0]
+            words, kinds = _terms(Words.of(batch["text"]))
+            for hashes in kinds:
+                hashes, codes = np.unique(hashes, return_inverse=True)
+                rows, codes = np.divmod(_uses(words, codes, len(hashes))[0], len(hashes))
+                texts = np.bincount(codes, minlength=len(hashes))
+                toxic = np.bincount(codes[is_toxic[rows]], minlength=len(hashes))
+                counts = [*_marks(hashes), toxic, texts]
+                yield pa.record_batch(counts, ["place", "bits", "toxic", "texts"]).filter(texts > 0)
+
+    terms, rate = np.zeros(_FILTER_WORDS, np.int64), sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
-        return []
+        return terms
     toxic, texts = F.col("toxic"), F.col("texts")
     cells = [(toxic, rate), (texts - toxic, 1 - rate)]
     surprise = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / (texts * p)) for seen, p in cells)
-    ranked = (
-        sample.mapInArrow(count_terms, "term string, toxic long, texts long")
-        .groupBy("term")
+    marked = (
+        sample.mapInArrow(count_terms, "place long, bits long, toxic long, texts long")
+        .groupBy("place", "bits")
         .agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         # A term must at least treble the odds; common words of a rude language do not.
-        .where(toxic * (1 - rate) >= 3 * rate * (texts - toxic))
-        .where((surprise >= _SIGNIFICANT) & (F.length("term") <= _MAX_TERM_LETTERS))
-        .orderBy(surprise.desc(), "term")
+        .where((toxic * (1 - rate) >= 3 * rate * (texts - toxic)) & (surprise >= _SIGNIFICANT))
+        .groupBy("place")
+        .agg(F.bit_or("bits").alias("bits"))
+        .toArrow()
     )
-    return [row.term for row in ranked.take(limit)]
+    terms[numbers(marked["place"])] = numbers(marked["bits"])
+    return terms
 
 
-def _fit_weights(examples: pa.Table, n_terms: int) -> np.ndarray:
+def _fit_weights(examples: pa.Table) -> np.ndarray:
     hits = examples["hits"].combine_chunks()
-    rows, columns = numbers(hits.value_parent_indices()), numbers(hits.flatten())
+    rows, slots, uses = map(numbers, (hits.value_parent_indices(), *hits.flatten().flatten()))
     label, length = numbers(examples["label"]), numbers(examples["length"])
-    is_term = np.arange(n_terms + 2) < n_terms
-    prior = np.append(np.zeros(n_terms + 1), -2.0)
+    is_slot = np.arange(_SLOTS + 2) < _SLOTS
+    prior = np.append(np.zeros(_SLOTS + 1), -2.0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        error = sigmoid(_logits(weights, rows, columns, length)) - label
-        slope = np.append(np.bincount(columns, error[rows], n_terms), [error @ length, error.sum()])
-        return slope + _SHRINKAGE * (weights - prior) + _SPARSITY * is_term
+        error = sigmoid(_logits(weights, rows, slots, uses, length)) - label
+        of_slots = np.bincount(slots, error[rows] * uses, _SLOTS)
+        slope = np.append(of_slots, [error @ length, error.sum()])
+        return slope + _SHRINKAGE * (weights - prior) + _SPARSITY * is_slot
 
-    return minimize(gradient, prior, _STEPS, lowest=np.where(is_term, 0, -np.inf))
+    return minimize(gradient, prior, _STEPS, lowest=np.where(is_slot, 0, -np.inf))
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
