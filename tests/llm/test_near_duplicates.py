@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -12,19 +13,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, ordered, prose, stored, words_of
-from yieldmart.llm import near_duplicates
+from yieldmart.llm import large_families, near_duplicates
 from yieldmart.llm.lsh_forest import Forest, depth_needed, signature, trie_neighbours
 from yieldmart.llm.near_duplicates import keep_one_per_class, similarity_classes
-from yieldmart.llm.shingles import minhash_digits, shingle_hashes
+from yieldmart.llm.prefix_filter import shared_shingles
+from yieldmart.llm.set_links import link_sets, surplus_of
+from yieldmart.llm.shingles import ShingleSets, minhash_digits, shingle_hashes
 
 
 def classes_by_brute_force(rows) -> list[tuple]:
     sets = {}
     for doc_id, text in rows:
         words = [word.lower() for word in words_of(text)]
-        sets[doc_id] = {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))}
-    sets.pop(None, None)
-    members, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
+        if doc_id is not None:
+            starts = range(max(len(words) - 4, 1))
+            sets[doc_id, text or ""] = {" ".join(words[n : n + 5]) for n in starts}
+    members, links = {doc: {doc} for doc in sets}, dict.fromkeys(sets, 0)
     for first, second in combinations(sets, 2):
         if 9 * len(sets[first] & sets[second]) >= 4 * (len(sets[first]) + len(sets[second])):
             links[first] += 1
@@ -32,7 +36,7 @@ def classes_by_brute_force(rows) -> list[tuple]:
             joined = members[first] | members[second]
             members.update(dict.fromkeys(joined, joined))
     nameless = [(None, None, 0) for doc_id, _ in rows if doc_id is None]
-    return ordered([(doc_id, min(members[doc_id]), links[doc_id]) for doc_id in sets] + nameless)
+    return ordered([(doc[0], min(members[doc])[0], links[doc]) for doc in sets] + nameless)
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -73,22 +77,75 @@ def test_families_larger_than_a_task_match_brute_force(spark, many_partitions):
     texts = [edited(prose(0, 200), number % 5, number) for number in range(150)]
     texts += [edited(prose(1, 200), 1, number) for number in range(60)]
     texts += [numbered(10 * number, 90) for number in range(40)]
+    # Texts of one profile that are linked only through shorter ones, and a second centre.
+    texts += [f"{prose(2, 100)} {numbered(99 * n, 1 if n < 3 else 14)}" for n in range(30)]
+    texts += [edited(texts[2], 1, 1_000 + number) for number in range(40)] + texts[:200:9]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
-    found = similarity_classes(documents(spark, rows), block_shingles=8000)
-    assert ordered(found.collect()) == classes_by_brute_force(rows)
-
-
-def test_texts_that_share_only_boilerplate_are_never_compared_block_against_block(
-    spark, monkeypatch
-):
+    docs, expected = documents(spark, rows), classes_by_brute_force(rows)
+    assert ordered(similarity_classes(docs, block_shingles=1_500).collect()) == expected
+    kept = keep_one_per_class(docs, block_shingles=1_500).select("doc_id")
+    assert ordered(kept.collect()) == ordered({(class_id,) for _, class_id, _ in expected})
+
+
+@pytest.mark.parametrize("split", [0, 70])
+def test_links_between_differences_are_those_between_the_sets(split):
+    draw, threshold = np.random.default_rng(split), Fraction(4, 5)
+    centre = np.arange(200) < 30
+    has = centre ^ (draw.random((200, 200)) < np.where(np.arange(200) % 10, 0.015, 0.15))
+    overlaps, sizes, copies = has.astype(int) @ has.T, has.sum(axis=1), draw.integers(1, 4, 200)
+    linked = (9 * overlaps >= 4 * np.add.outer(sizes, sizes)) & ~np.eye(200, dtype=bool)
+    if split:
+        linked[:split, :split] = linked[split:, split:] = False
+    rows, members = np.nonzero(has ^ centre)
+    sets = ShingleSets.of_hashes(members, np.searchsorted(rows, np.arange(201)))
+    surplus = surplus_of(sizes, 30, (centre & ~has).sum(axis=1), threshold)
+    root, links = link_sets(sets, surplus, copies, split, threshold)
+    assert linked.sum() > 200 and list(links) == list(linked @ copies)
+    reaches = np.linalg.matrix_power(linked | np.eye(200, dtype=bool), 256)
+    assert list(root) == list(reaches.argmax(axis=1))
+
+
+@pytest.fixture
+def shipments(monkeypatch) -> tuple[Mock, Mock]:
+    """Record the texts of large families that are dealt to blocks, and the blocks sent to tiles."""
+    parted, tiled = Mock(wraps=shared_shingles), Mock(wraps=large_families.costly_groups)
+    monkeypatch.setattr(large_families, "shared_shingles", parted)
+    monkeypatch.setattr(large_families, "costly_groups", tiled)
+    return parted, tiled
+
+
+def near_copies(spark, copies: int, words: int):
+    text = prose(0, words)
+    return documents(spark, ((number, edited(text, 3, number)) for number in range(copies)))
+
+
+def test_four_times_the_near_copies_ship_about_four_times_as_much(spark, shipments):
+    def rows_and_bytes(copies: int) -> np.ndarray:
+        found = similarity_classes(near_copies(spark, copies, 200))
+        assert found.where("class_id = 0").count() == copies
+        texts, blocks = (recorder.call_args.args[0] for recorder in shipments)
+        packed = "sum(24 * size(sets) + 8 * size(flatten(sets.difference)))"
+        sizes = ((texts, "sum(octet_length(text))"), (blocks, packed))
+        return np.sum([rows.selectExpr("count(*)", size).first() for rows, size in sizes], axis=0)
+
+    assert list(rows_and_bytes(16_000) / rows_and_bytes(4_000)) == pytest.approx([4, 4], abs=0.5)
+
+
+def test_without_link_counts_connected_texts_are_not_compared_again(spark, shipments):
+    assert keep_one_per_class(near_copies(spark, 3_000, 230), block_shingles=4_000).count() == 1
+    sent = [call.args[0].select(F.explode("sets")).count() for call in shipments[1].call_args_list]
+    # Each of two dozen blocks would otherwise meet all the others.
+    assert sum(sent) < 4 * 3_000
+
+
+def test_texts_that_share_only_boilerplate_are_never_compared_block_against_block(spark, shipments):
     texts = [f"{prose(0, 220)} {prose(number, 80)}" for number in range(1, 150)]
     texts += [edited(text, 1 + number % 7, number) for number, text in enumerate(texts[:40])]
-    parted = Mock(wraps=near_duplicates.prefix_edges)
-    monkeypatch.setattr(near_duplicates, "prefix_edges", parted)
-    monkeypatch.setattr(near_duplicates, "_tiles", Mock(side_effect=AssertionError))
+    parted, tiled = shipments
     found = similarity_classes(documents(spark, enumerate(texts)), block_shingles=6000)
     assert ordered(found.collect()) == classes_by_brute_force(list(enumerate(texts)))
     assert parted.call_args.args[0].count() > 150
+    assert tiled.call_args.args[0].where("high > 0 or size(sets) > 2").isEmpty()
 
 
 def test_texts_longer_than_a_block_are_linked_once(spark):
@@ -104,13 +161,22 @@ def test_odd_rows_and_borderline_pairs_match_brute_force(spark):
     assert ordered(found.collect()) == classes_by_brute_force(rows)
 
 
+def test_texts_that_share_an_id_keep_all_their_links(spark):
+    first, second = prose(1, 200), prose(2, 200)
+    rows = [(1, first), (1, second), (2, first), (3, edited(second, 1, 1)), (3, prose(3))]
+    expected = [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (3, 3, 0)]
+    assert ordered(similarity_classes(documents(spark, rows)).collect()) == expected
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(1, 200)
-    rows = [(1, text), (1, text), (2, edited(text, 1, 1)), (3, "a"), (3, "b"), (None, text)]
+    rows = [(1, text, "fr"), (1, text, "de"), (2, edited(text, 1, 1)), (None, text)]
+    rows += [(3, "a"), (3, "b"), (4, "b")]
     docs = documents(spark, rows).withColumns({name: F.lit(7) for name in ("digest", "leaf")})
     docs = docs.select(*reversed(docs.columns))
     kept = keep_one_per_class(docs).collect()
-    assert ordered((row.doc_id,) for row in kept) == [(1,), (3,), (None,)]
+    expected = [(1, text, "de"), (3, "a", None), (3, "b", None), (None, text, None)]
+    assert ordered((row.doc_id, row.text, row.lang) for row in kept) == expected
     assert set(kept) < set(docs.collect())
 
 

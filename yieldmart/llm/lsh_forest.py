@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
@@ -36,6 +37,11 @@ class Forest:
     trees: int = 32
     recall: float = 0.9999
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as the fraction that it was meant to be."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def depth_for(self, similarity: float) -> int:
         """The longest prefix at which pairs of this similarity meet with the target recall."""
         for depth in range(DEPTH, 0, -1):

@@ -2,30 +2,22 @@
 
 Identical texts are folded into one *leaf*. The LSH forest joins leaves into *families* of
 candidates, and within a family every link is then decided exactly, so each text is shipped to one
-family rather than once per pair, and no pair ever becomes a row.
-
-A family too large for one task is first taken apart by its texts' rarest shingles, which loses no
-link. One that stays large gets a centre, the shingles that most of a block of it has. Jaccard
-distance is a metric, so the texts within half the allowed distance of the centre, the *core*, are
-all linked without being compared. Only the others are compared with the rest, block against block.
-Both a flood of close copies and a flood of texts with the same boilerplate thus cost linear time.
+family rather than once per pair, and no pair ever becomes a row. A family too large for one task is
+left to ``large_families``.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldmart.llm.arrays import lists, numbers
-from yieldmart.llm.frames import corpus_table, spare_name, whole_text
+from yieldmart.llm.arrays import numbers
+from yieldmart.llm.frames import corpus_table, named, spare_name, whole_text
+from yieldmart.llm.large_families import LINKS, families, large_family_links
 from yieldmart.llm.lsh_forest import Forest, candidate_edges, signature
-from yieldmart.llm.prefix_filter import prefix_edges
+from yieldmart.llm.set_links import link_sets, surplus_of
 from yieldmart.llm.shingles import ShingleSets
-from yieldmart.operators.components import connected_components
 from yieldmart.sources.scratch import materialize
 
 BLOCK_SHINGLES = 1 << 18
@@ -39,22 +31,30 @@ def similarity_classes(
     """Each ``doc_id``, the least id that links lead to (``class_id``), and its ``n_links``.
 
     Two documents are linked if the Jaccard similarity of their lower-cased shingles reaches the
-    threshold. A text shorter than a shingle is one shingle, and null, empty and blank texts are
-    all alike. Rows that share an id are one document, for which the text with the least digest
-    stands. A row without an id has no class and no links. Other columns are ignored.
+    threshold. A text shorter than a shingle is one shingle, a very long one counts whole, and null,
+    empty and blank texts are all alike. Rows with the same id and text are one document, while each
+    other text under that id is a document of its own. A row without an id has no class and no
+    links. Other columns are ignored, and an empty table gives no rows.
     """
     nameless = docs.where(F.col("doc_id").isNull()).select(F.lit(0).cast("long").alias("n_links"))
-    classes = _classes(docs, forest, block_shingles).drop("digest")
-    return classes.unionByName(nameless, allowMissingColumns=True)
+    corpus = _Corpus(docs, forest)
+    classes = materialize(corpus.classes(block_shingles, count_links=True), "classes")
+    found = corpus.signed.join(classes, "digest")
+    found = found.select("doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
+    return found.unionByName(nameless, allowMissingColumns=True)
+
 
+def keep_one_per_class(
+    docs: DataFrame, forest: Forest = Forest(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """One row of each class, and all rows without an id.
 
-def keep_one_per_class(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row of the first document of each class, and all rows without an id."""
-    digest = spare_name()
-    firsts = _classes(docs, forest, BLOCK_SHINGLES).where("doc_id = class_id")
-    firsts = materialize(firsts.select("doc_id", F.col("digest").alias(digest)), "first-documents")
-    kept = docs.withColumn(digest, _digest()).join(firsts, ["doc_id", digest], "left_semi")
-    kept = kept.dropDuplicates(["doc_id", digest]).drop(digest)
+    It is the row with the least id, then the least MD5 of the text, and then the least other
+    columns, read as text. Unrelated texts that share an id all stay.
+    """
+    corpus = _Corpus(docs, forest)
+    firsts = corpus.classes(block_shingles, count_links=False).where("digest = first.digest")
+    kept = corpus.rows_of(docs, materialize(firsts.select("first.*"), "first-documents"))
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
@@ -62,188 +62,84 @@ def _digest() -> Column:
     return F.unhex(F.md5(whole_text()))
 
 
-def _classes(docs: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
-    # Both sides of every join on a digest or family are written tables, which lets adaptive
-    # execution split a hot key.
-    docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    signed = materialize(
-        docs.select("doc_id", _digest().alias("digest"), signature(forest).alias("signature"))
-        .groupBy("doc_id")
-        .agg(F.min(F.struct("digest", "signature")).alias("text"))
-        .select("doc_id", "text.digest", "text.signature.*"),
-        "signatures",
-    )
-    leaves = materialize(
-        signed.groupBy("digest", "size", "labels").agg(
-            F.min("doc_id").alias("leaf"), F.count("*").alias("copies")
-        ),
-        "leaves",
-    )
-    members = _members(docs, leaves, _families(candidate_edges(leaves, forest)))
-    links = materialize(_links(members, forest, block_shingles), "verified-links")
-    classes = connected_components(links.select("leaf", "root")).toDF("leaf", "class_id")
-    outcomes = materialize(
-        leaves.join(links.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf", "left")
-        .join(classes, "leaf", "left")
-        .select(
-            "digest",
-            F.coalesce("class_id", "leaf").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        ),
-        "classes",
-    )
-    return signed.join(outcomes, "digest").select("doc_id", "class_id", "n_links", "digest")
+class _Corpus:
+    """The ``signed`` documents, and their distinct texts as ``leaves``.
 
+    Both sides of every join on a digest or family are written tables, which lets adaptive
+    execution split a hot key.
+    """
 
-def _families(edges: DataFrame) -> DataFrame:
-    """Each ``leaf`` that has an edge to another, and the least one of its ``family``."""
-    components = connected_components(edges)
-    founders = components.select("component", "component").distinct()
-    return components.union(founders).toDF("leaf", "family")
-
+    def __init__(self, docs: DataFrame, forest: Forest) -> None:
+        self._forest = forest
+        self._texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
+        signed = self._texts.withColumns({"digest": _digest(), "signature": signature(forest)})
+        signed = signed.groupBy("doc_id", "digest", "signature.size", "signature.labels").count()
+        self.signed = materialize(signed, "signatures")
+        self._has_repeats = not self.signed.where("count > 1").isEmpty()
+        self.leaves = materialize(
+            self.signed.groupBy("digest", "size", "labels")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+            .withColumn("leaf", F.monotonically_increasing_id()),
+            "leaves",
+        )
 
-def _members(docs: DataFrame, leaves: DataFrame, families: DataFrame) -> DataFrame:
-    """The leaves that have candidates, with their ``family``, ``weight`` and ``text``."""
-    texts = docs.select(F.col("doc_id").alias("leaf"), whole_text().alias("text"))
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
-    return materialize(
-        families.join(leaves.select("leaf", "digest", "copies", weight), "leaf")
-        .join(texts.withColumn("digest", _digest()), ["leaf", "digest"])
-        .dropDuplicates(["leaf", "digest"])
-        .drop("digest"),
-        "candidates",
-    )
+    def classes(self, block_shingles: int, count_links: bool) -> DataFrame:
+        """Each text's ``digest``, the ``first`` document of its class and its ``n_links``."""
+        links = _links(self._members(), self._forest, block_shingles, count_links)
+        links = materialize(links, "verified-links")
+        own = F.struct("doc_id", "digest")
+        linked = materialize(
+            families(links.select("leaf", "root"))
+            .join(links.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf")
+            .join(self.leaves.select("leaf", own.alias("own")), "leaf"),
+            "linked-leaves",
+        )
+        firsts = materialize(linked.groupBy("family").agg(F.min("own").alias("first")), "firsts")
+        return self.leaves.join(linked.join(firsts, "family"), "leaf", "left").select(
+            "digest",
+            F.coalesce("first", own).alias("first"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
 
+    def rows_of(self, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+        """One row of ``docs`` for each ``doc_id`` and ``digest``, with the rest of ``wanted``.
 
-def _links(members: DataFrame, forest: Forest, block_shingles: int) -> DataFrame:
-    """Rows of a ``leaf``, a ``root`` that it is connected to, and a part of its ``links``."""
+        Repeated rows are folded before they are shuffled, so a flood of one meets in no task.
+        """
+        digest, row = spare_name(), spare_name()
+        keyed, key = docs.withColumn(digest, _digest()), ["doc_id", digest]
+        if self._has_repeats:
+            others = F.struct(*map(named, docs.drop("text").columns)).cast("string")
+            least = F.min_by(F.struct(*map(named, docs.drop("doc_id").columns)), others)
+            keyed = keyed.groupBy(*key).agg(least.alias(row)).select(*key, f"{row}.*")
+        return keyed.join(wanted.withColumnRenamed("digest", digest), key).drop(digest)
 
-    def blocks(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("weight")).otherwise(0)) / block_shingles)
+    def _members(self) -> DataFrame:
+        """The leaves that have candidates, with their ``family``, ``weight`` and ``text``."""
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+        leaves = self.leaves.select("leaf", "doc_id", "digest", "copies", weight)
+        wanted = families(candidate_edges(self.leaves, self._forest)).join(leaves, "leaf")
+        return materialize(self.rows_of(self._texts, wanted).drop("doc_id"), "candidates")
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile.sort_by("block"), forest)
 
-    def verified(tiles: DataFrame) -> DataFrame:
-        return (
-            tiles.select("family", "tile", "block", "partner", "leaf", "copies", "text")
-            .groupBy("family", "tile")
-            .applyInArrow(verify, "leaf long, root long, links long")
-        )
+def _links(members: DataFrame, forest: Forest, block_shingles: int, count_links: bool) -> DataFrame:
+    """Rows of a ``leaf``, a ``root`` that it is connected to, and a part of its ``links``."""
 
-    def verify_small(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The links in families of one block, and the other families, dealt into blocks."""
-        sizes = rows.groupBy("family").agg(blocks(F.lit(True)).alias("blocks"))
-        large = materialize(sizes.where("blocks > 1"), "large-families")
-        small = rows.join(large, "family", "left_anti")
-        found = verified(small.withColumns(dict.fromkeys(("block", "partner", "tile"), F.lit(0))))
-        if large.isEmpty():
-            return found, None
-        block = F.pmod(F.xxhash64("leaf"), F.col("blocks"))
-        return found, rows.join(large, "family").withColumn("block", block)
-
-    links, dealt = verify_small(members)
-    if dealt is not None:
-        parts = _families(prefix_edges(dealt, forest.shingle_words, _exact(forest.threshold)))
-        parted = dealt.drop("family", "blocks", "block").join(parts, "leaf")
-        more, dealt = verify_small(materialize(parted, "parted-families"))
-        links = links.unionByName(more)
-    if dealt is None:
+    def verify(family: pa.Table) -> pa.Table:
+        family, threshold = family.sort_by("leaf"), forest.exact_threshold
+        sets = ShingleSets.of(family["text"].combine_chunks(), forest.shingle_words)
+        surplus = surplus_of(sets.sizes, 0, 0, threshold)
+        root, links = link_sets(sets, surplus, numbers(family["copies"]), 0, threshold)
+        return pa.table({"leaf": family["leaf"], "root": family["leaf"].take(root), "links": links})
+
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"), "large-families")
+    small = members.join(large, "family", "left_anti").drop("weight")
+    links = small.groupBy("family").applyInArrow(verify, LINKS)
+    if large.isEmpty():
         return links
-
-    placed = _with_cores(dealt, forest)
-    in_core = F.col("in_core")
-    shapes = placed.groupBy("family").agg(
-        blocks(~in_core).alias("rim_blocks"),
-        blocks(in_core).alias("core_blocks"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(in_core, F.col("leaf"))).alias("root"),
-    )
-    placed = placed.join(materialize(shapes, "family-shapes"), "family")
-    core = placed.where(in_core).selectExpr("leaf", "root", "core_copies - copies as links")
-    return links.unionByName(core).unionByName(verified(_tiles(placed)))
-
-
-def _with_cores(dealt: DataFrame, forest: Forest) -> DataFrame:
-    closeness = (1 + _exact(forest.threshold)) / 2
-
-    def find_centre(block: pa.Table) -> pa.Table:
-        centre = _sets(block, forest).majority().view(np.int64)
-        first = block.select(["family", "blocks"]).slice(0, 1)
-        return first.append_column("centre", lists(centre, [0, len(centre)]))
-
-    def mark_core(block: pa.Table, centres: pa.Table) -> pa.Table:
-        in_core = np.zeros(len(block), bool)
-        if len(block) and len(centres):
-            centre, sets = numbers(centres["centre"][0].values), _sets(block, forest)
-            shared = sets.overlap_with(centre.view(np.uint64))
-            in_core = _is_similar(shared, sets.sizes + len(centre), closeness)
-        return block.append_column("in_core", pa.array(in_core))
-
-    centres = (
-        dealt.where("block = 0")
-        .groupBy("family")
-        .applyInArrow(find_centre, "family long, blocks long, centre array<long>")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    marked = dealt.groupBy("family", "block").cogroup(centres.groupBy("family", "block"))
-    schema = dealt.withColumn("in_core", F.lit(None).cast("boolean")).schema
-    return materialize(marked.applyInArrow(mark_core, schema), "cores")
-
-
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Send each text to the pairs of blocks that it is in. Core blocks follow those of the rim."""
-    in_core, rim, core = F.col("in_core"), F.col("rim_blocks"), F.col("core_blocks")
-    lot = F.xxhash64("leaf")
-    block = F.when(in_core, rim + F.pmod(lot, core)).otherwise(F.pmod(lot, rim))
-    partners = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)
-    tile = F.greatest("block", "partner") * rim + F.least("block", "partner")
-    return (
-        placed.where(rim > 0)
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(partners))
-        .withColumn("tile", tile)
-    )
-
-
-def _exact(threshold: float) -> Fraction:
-    return Fraction(threshold).limit_denominator(10**6)
-
-
-def _is_similar(shared: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    top, bottom = threshold.as_integer_ratio()
-    return shared * np.int64(top + bottom) >= both_sizes * top
-
-
-def _sets(rows: pa.Table, forest: Forest) -> ShingleSets:
-    return ShingleSets.of(rows["text"].combine_chunks(), forest.shingle_words)
-
-
-def _verify(tile: pa.Table, forest: Forest) -> pa.Table:
-    """Compare one block with itself, or two with each other, of which one may be empty."""
-    leaf, copies, block = (numbers(tile[name]) for name in ("leaf", "copies", "block"))
-    pair = (block[0], tile["partner"][0].as_py())
-    left, right = (slice(*np.searchsorted(block, [number, number + 1])) for number in pair)
-    sets = _sets(tile, forest)
-    both_sizes = np.add.outer(sets.sizes[left], sets.sizes[right])
-    linked = np.zeros((len(tile), len(tile)), bool)
-    linked[left, right] = _is_similar(
-        sets.overlaps(left, right), both_sizes, _exact(forest.threshold)
-    )
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
-    root = _least_reachable(linked, leaf)
-    return pa.table({"leaf": leaf, "root": root, "links": linked @ copies})
-
-
-def _least_reachable(linked: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-    root, waiting = leaf.copy(), linked.any(axis=1)
-    for start in np.argsort(leaf):
-        reached = [start] if waiting[start] else []
-        while len(reached):
-            root[reached], waiting[reached] = leaf[start], False
-            reached = np.flatnonzero(linked[reached].any(axis=0) & waiting)
-    return root
+    dealt = members.join(large, "family").withColumn("block", F.pmod(F.xxhash64("leaf"), "blocks"))
+    return links.unionByName(large_family_links(dealt, forest, block_shingles, count_links))
 
 
 def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:

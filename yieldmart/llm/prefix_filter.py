@@ -16,17 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldmart.llm.arrays import numbers, offsets_of, ranges
+from yieldmart.llm.arrays import lists, numbers, offsets_of, ranges
 from yieldmart.llm.shingles import ShingleSets
 from yieldmart.sources.scratch import materialize
 
 _TALLY = "family long, block long, shingle long, holders long, first long"
+_TEXTS = "leaf long, copies long, size long, shared array<long>, ties array<long>"
 
 
-def prefix_edges(dealt: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Edges ``leaf``, ``other`` that connect any two texts of a family which reach ``threshold``.
+def shared_shingles(dealt: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Each ``leaf`` with its ``copies``, its ``size`` and the shingles ``shared`` in its family.
 
-    ``dealt`` has ``family``, ``leaf`` and ``text``, and a ``block`` of bounded size in the family.
+    Its ``ties`` are other leaves, and connect any two texts that reach ``threshold``. ``dealt`` has
+    ``family``, ``leaf``, ``copies`` and ``text``, and a ``block`` of bounded size in the family.
     """
 
     def count_holders(block: pa.Table) -> tuple[ShingleSets, np.ndarray, np.ndarray]:
@@ -50,10 +52,22 @@ def prefix_edges(dealt: DataFrame, shingle_words: int, threshold: Fraction) -> D
         spare, whole = (1 - threshold).as_integer_ratio()
         prefixes = ranges(offsets_of(sets.sizes)[:-1], sets.sizes * spare // whole + 1)
         cells = rarest_first[prefixes]
-        ends = {"leaf": block["leaf"].take(sets.rows[cells]), "other": first[sets.columns[cells]]}
-        return pa.table(ends).group_by(list(ends), use_threads=False).aggregate([])
+        others, which = np.unique(first[sets.columns[cells]], return_inverse=True)
+        rows, which = np.divmod(np.unique(sets.rows[cells] * len(others) + which), len(others))
+        columns = sets.columns[rarest_first]
+        is_shared = holders[columns] > 1
+        shared = sets.shingles.view(np.int64)[columns[is_shared]]
+        return pa.table(
+            {
+                "leaf": block["leaf"].combine_chunks(),
+                "copies": block["copies"].combine_chunks(),
+                "size": sets.sizes,
+                "shared": lists(shared, offsets_of(is_shared)[offsets_of(sets.sizes)]),
+                "ties": lists(others[which], offsets_of(np.bincount(rows))),
+            }
+        )
 
-    blocks = dealt.select("family", "block", "leaf", "text").groupBy("family", "block")
+    blocks = dealt.select("family", "block", "leaf", "copies", "text").groupBy("family", "block")
     tallies = materialize(blocks.applyInArrow(tally, _TALLY), "shingle-tallies")
     # A block knows its own counts, so only shingles that several blocks have are answered.
     spread = materialize(
@@ -69,4 +83,4 @@ def prefix_edges(dealt: DataFrame, shingle_words: int, threshold: Fraction) -> D
     )
     answers = tallies.select("family", "block", "shingle").join(spread, ["family", "shingle"])
     with_totals = blocks.cogroup(answers.groupBy("family", "block"))
-    return with_totals.applyInArrow(tie_prefixes, "leaf long, other long")
+    return with_totals.applyInArrow(tie_prefixes, _TEXTS)

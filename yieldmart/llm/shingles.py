@@ -15,7 +15,6 @@ from yieldmart.llm.arrays import (
     offsets_of,
     owners,
     ranges,
-    runs,
     scramble,
     slices,
     sliding,
@@ -23,7 +22,6 @@ from yieldmart.llm.arrays import (
 from yieldmart.llm.words import Words
 
 _SHINGLES_AT_ONCE = 1 << 16
-_COLUMNS_AT_ONCE = 2048
 
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,30 +62,13 @@ class ShingleSets(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
         """The sets of some texts."""
-        hashes, offsets = shingle_hashes(texts, width)
-        shingles, columns = np.unique(hashes, return_inverse=True)
-        cells = np.sort(columns * len(texts) + owners(offsets))
-        columns, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
-        return cls(shingles, columns, rows, np.bincount(rows))
-
-    def majority(self) -> np.ndarray:
-        """The shingles that most of the texts have."""
-        return self.shingles[2 * np.bincount(self.columns) > len(self.sizes)]
-
-    def overlap_with(self, shingles: np.ndarray) -> np.ndarray:
-        """How many of some shingles each text has."""
-        is_shared = np.isin(self.shingles, shingles)[self.columns]
-        return np.bincount(self.rows[is_shared], minlength=len(self.sizes))
+        return cls.of_hashes(*shingle_hashes(texts, width))
 
-    def overlaps(self, left: slice, right: slice) -> np.ndarray:
-        """How many shingles each left text shares with each right text other than itself."""
-        is_shared = np.bincount(self.columns) > 1
-        cells = is_shared[self.columns]
-        rows, columns = self.rows[cells], offsets_of(is_shared)[self.columns[cells]]
-        counts = np.zeros((len(self.sizes[left]), len(self.sizes[right])), np.int32)
-        for _, part in runs(columns // _COLUMNS_AT_ONCE):
-            places = columns[part] % _COLUMNS_AT_ONCE
-            has = np.zeros((len(self.sizes), places[-1] + 1), np.float32)
-            has[rows[part], places] = 1
-            counts += (has[left] @ has[right].T).astype(np.int32)
-        return counts
+    @classmethod
+    def of_hashes(cls, hashes: np.ndarray, offsets: np.ndarray) -> ShingleSets:
+        """The sets of the rows of a ragged array."""
+        count = len(offsets) - 1
+        shingles, columns = np.unique(hashes, return_inverse=True)
+        cells = np.sort(columns * count + owners(offsets))
+        columns, rows = np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)
+        return cls(shingles, columns, rows, np.bincount(rows, minlength=count))
