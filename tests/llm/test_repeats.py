@@ -116,20 +116,62 @@ def test_the_division_of_work_changes_nothing(spark, search):
     assert cut(documents(spark, rows), search) == expected
 
 
-def test_a_group_lists_every_document_that_has_its_repeat(spark):
-    passage = prose(0, 25, 25)
-    texts = {number: f"{prose(number, 9)}{passage}{number}".encode() for number in range(1, 30)}
-    docs = documents(spark, [(number, text.decode()) for number, text in texts.items()])
+def groups_by_brute_force(rows, width: int) -> list[list[tuple]]:
+    """Grow every repeated window byte by byte, and note where its occurrences part."""
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None]
+
+    def parted(places, offset: int) -> list[list]:
+        parts = defaultdict(list)
+        for row, start in places:
+            text, at = texts[row][1], start + offset
+            parts[text[at] if 0 <= at < len(text) else (row, start)].append((row, start))
+        return list(parts.values())
+
+    windows, groups = defaultdict(list), []
+    for row, (_, text) in enumerate(texts):
+        for start in range(len(text) - width + 1):
+            windows[text[start : start + width]].append((row, start))
+    waiting = [(places, width) for places in windows.values()]
+    while waiting:
+        places, length = waiting.pop()
+        if len(parted(places, -1)) > 1:
+            parts = parted(places, length)
+            waiting += [(part, length + 1) for part in parts]
+            if len(parts) > 1:
+                first = min(texts[row][0] for row, _ in places)
+                groups.append(sorted((texts[row][0], at, length, first) for row, at in places))
+    return sorted(groups)
+
+
+def groups_of(docs, search: RepeatSearch) -> list[list[tuple]]:
     groups = defaultdict(list)
-    for row in repeat_groups(docs, RepeatSearch(block_bytes=2_000)).collect():
-        groups[row.group_id].append(row)
-    for rows in groups.values():
-        assert len({texts[r.doc_id][r.start : r.start + r.length] for r in rows}) == 1
-        assert {r.first_doc_id for r in rows} == {min(r.doc_id for r in rows)}
-    everywhere = [rows[0] for rows in groups.values() if len(rows) == len(texts)]
-    found = [texts[r.doc_id][r.start : r.start + r.length] for r in everywhere]
-    windows = (passage.encode()[start:][:50] for start in range(len(passage.encode()) - 49))
-    assert all(any(window in repeat for repeat in found) for window in windows)
+    for group, *occurrence in repeat_groups(docs, search).collect():
+        groups[group].append(tuple(occurrence))
+    return sorted(map(sorted, groups.values()))
+
+
+@pytest.mark.parametrize(
+    "search",
+    [RepeatSearch(), RepeatSearch(50, 9_000, hot_excerpts=1), RepeatSearch(12, 9_000, 30)],
+    ids=["one block", "all anchors hot", "some anchors hot"],
+)
+def test_groups_are_the_maximal_repeats_of_whole_documents(spark, search):
+    draw, passage, quoted = random.Random(2), prose(0, 400), prose(1, 300)
+    stock = ["".join(draw.choices("ab\0é", k=draw.randint(3, 40))) for _ in range(6)]
+    rows = [(number, f"{prose(9 + number, 9)}{number}{passage}{number}") for number in (1, 2, 3)]
+    rows += [(4, quoted)] * 2 + [(5, quoted[:700] * 2), (6, "ab" * 60), (7, None), (None, quoted)]
+    rows += [(n, quoted[draw.randrange(1_500) :][: draw.randrange(300)]) for n in range(10, 50)]
+    rows += [(n, "".join(draw.choices(stock, k=draw.randint(0, 6)))) for n in range(50, 90)]
+    groups = groups_of(documents(spark, rows).withColumn("starts", F.lit("mine")), search)
+    assert groups == groups_by_brute_force(rows, search.min_bytes)
+    (whole,) = [group for group in groups if group[0][0] < 4 and group[0][2] >= 50]
+    assert [own[::2] for own in whole] == [(n, len(passage.encode())) for n in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("rows", [[(1, prose(1)), (2, None)], []], ids=["no repeat", "no rows"])
+def test_without_repeats_there_are_no_groups_and_no_cuts(spark, rows):
+    assert cut(documents(spark, rows), RepeatSearch()) == ordered(cut_by_brute_force(rows))
+    assert groups_of(documents(spark, rows), RepeatSearch()) == []
 
 
 def test_whole_characters_go_and_other_columns_stay(spark):

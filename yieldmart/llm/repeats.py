@@ -7,14 +7,15 @@ shorter substrings. Equal windows have equal anchors, so they meet in the anchor
 
 1. Blocks send their anchors to the buckets, which answer whether each occurs again anywhere.
 2. Blocks send the distinct excerpts of those anchors. Each bucket builds their enhanced suffix
-   array, finds the maximal repeats and the first document of each, and answers with those groups
-   or with just what they cut from each excerpt.
+   array, finds the maximal repeats and the first document of each, and answers with what those
+   groups cut from each excerpt, or with where they begin and end in it.
 3. Blocks spread the answers over all their copies of each excerpt.
 
-Hashes only route; every match is one of bytes. A repeat is maximal within its excerpts, so a long
-passage is reported as a chain of overlapping groups. However common an excerpt is, a block sends it
-once. An anchor with too many excerpts for one bucket is given up, and its windows go by their own
-hashes. The texts are shuffled once, and all three steps read that shuffle.
+Hashes only route; every cut rests on a match of bytes. A bucket sees a long passage as a chain of
+groups, which cut the same as the whole, and which ``repeat_stitching`` joins where the passages
+themselves are wanted. However common an excerpt is, a block sends it once. An anchor with too many
+excerpts for one bucket is given up, and its windows go by their own hashes. The texts are shuffled
+once, and all three steps read that shuffle.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ from yieldmart.llm.frames import (
     spread_copies,
 )
 from yieldmart.llm.messages import Layout, packed, run_offsets
+from yieldmart.llm.repeat_stitching import EDGE, stitch_repeats
 
 _WINDOWS_AT_ONCE = 1 << 15
 _UNIQUE, _SHARED, _HOT = range(3)
@@ -62,12 +64,13 @@ _ANCHORS = Layout(anchor="<u4", count="<u4")
 _STATUSES = Layout(status="u1")
 _EXCERPTS = Layout(size="<u2", first_doc="<i8", has_copies="?")
 _CUTS = Layout(start="u1", length="<u2")
-_GROUPS = Layout(slot="<i4", start="u1", length="<u2", first_doc="<i8", group="<i4")
+# A bit for each window of an excerpt.
+_BORDERS = Layout(starts="<u4", ends="<u4")
 
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """What counts as a repeat, and how the work is divided. Only ``min_bytes`` changes the cuts."""
+    """What counts as a repeat, and how the work is divided. Only ``min_bytes`` changes results."""
 
     min_bytes: int = 50
     block_bytes: int = 4 << 20
@@ -85,20 +88,22 @@ class RepeatSearch:
 
 
 def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """All occurrences of all repeats: ``group_id``, ``doc_id``, ``start`` and ``length`` in bytes.
+    """All occurrences of all maximal repeats: ``group_id``, ``doc_id``, ``start`` and ``length``.
 
-    ``first_doc_id`` is the least id of the group. Repeats within one document are included.
+    Such a repeat has ``min_bytes`` or more, occurs twice or more, also within one document, and
+    loses an occurrence if it is extended to either side. ``first_doc_id`` is the least id of its
+    group. Every row with an id is a document, repeated or not; null texts, other columns and an
+    empty table give nothing. Groups nest, so a periodic stretch has as many occurrences as the
+    square of its length: collapse such runs first.
     """
 
-    def list_occurrences(block: _Block, answers: pa.Table) -> pa.Table:
-        group, start, length, first_doc = block.occurrences(answers)
-        row = block.row_at(start)
-        columns = [group, block.ids[row], start - block.offsets[row], length, first_doc]
-        return pa.table(columns, names=["group_id", "doc_id", "start", "length", "first_doc_id"])
+    def mark_block(block: _Block, answers: pa.Table) -> pa.Table:
+        return block.marked_texts(answers)
 
-    schema = "group_id long, doc_id long, start long, length long, first_doc_id long"
+    schema = "doc_id long, text binary, starts array<long>, ends array<long>"
     rows = docs.select(*_inputs())
-    return _search(rows, search, _Bucket.groups, _GROUPS, list_occurrences, schema)
+    marked = _search(rows, search, _Bucket.borders, _BORDERS, mark_block, schema, with_flanks=True)
+    return stitch_repeats(marked.where("size(starts) > 0"), search.min_bytes)
 
 
 def cut_repeats(
@@ -109,8 +114,9 @@ def cut_repeats(
     ``text`` gives way to ``n_bytes``, the removed ``spans`` (maximal runs, as ``start`` and
     ``length``) and the ``kept`` bytes; columns of those names are replaced and all others stay.
     With ``whole_characters`` a character that is cut into goes entirely, so ``kept`` is valid text.
-    A null text is empty. Rows with the same id never cut each other, and a row without an id
-    neither cuts nor is cut.
+    A null text is empty, and a very long one is searched whole, in one block. Rows with the same id
+    never cut each other, and a row without an id neither cuts nor is cut. An empty table gives no
+    rows.
     """
     carried = F.struct(*map(named, docs.drop("text", "n_bytes", "spans", "kept").columns))
     rest = spare_name()
@@ -152,8 +158,12 @@ def _search(
     answer_layout: Layout,
     finish: Callable[[_Block, pa.Table], pa.Table],
     schema: str,
+    with_flanks: bool = False,
 ) -> DataFrame:
-    """Run the three steps. ``finish`` gives ``schema``, then any further columns of ``rows``."""
+    """Run the three steps. ``finish`` gives ``schema``, then any further columns of ``rows``.
+
+    ``with_flanks``, the buckets also learn the bytes on both sides of each excerpt.
+    """
     rows = rows.withColumn("lot", F.xxhash64("doc_id", "text"))
     rows, total = spread_copies(rows, "lot", F.length("text") + 64, search.block_bytes)
     busy = min(shuffle_partitions(rows), parts_for(total, search.block_bytes // 8 + 1))
@@ -168,7 +178,7 @@ def _search(
         return _rate_anchors(messages, search.hot_excerpts)
 
     def send_excerpts(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Block(docs, search, parts).excerpt_messages(answers)
+        return _Block(docs, search, parts).excerpt_messages(answers, with_flanks)
 
     def find_repeats(messages: pa.Table) -> pa.Table:
         return answer(_Bucket(messages, search.min_bytes))
@@ -182,7 +192,7 @@ def _search(
     anchors = blocks.applyInArrow(send_anchors, _ANCHORS.schema())
     statuses = by("bucket", anchors).applyInArrow(rate_anchors, _STATUSES.schema())
     excerpts = blocks.cogroup(by("block", statuses)).applyInArrow(
-        send_excerpts, _EXCERPTS.schema("data")
+        send_excerpts, _EXCERPTS.schema("data", *["flanks"] * with_flanks)
     )
     repeats = by("bucket", excerpts).applyInArrow(find_repeats, answer_layout.schema())
     answers = statuses.unionByName(repeats, allowMissingColumns=True)
@@ -215,7 +225,7 @@ class _Block:
         keys, counts = np.unique(self._keys, return_counts=True)
         return _ANCHORS.pack(self._number, keys >> 32, anchor=keys, count=counts)
 
-    def excerpt_messages(self, answers: pa.Table) -> pa.Table:
+    def excerpt_messages(self, answers: pa.Table, with_flanks: bool) -> pa.Table:
         """For each bucket, the distinct excerpts that may hold a repeat."""
         buckets, excerpts, starts, copies = self._candidates(answers)
         data, offsets = flat_bytes(excerpts)
@@ -226,21 +236,24 @@ class _Block:
             first_doc=self.ids[self.row_at(starts[copies[:-1]])],
             has_copies=np.diff(copies) > 1,
         )
-        return messages.append_column("data", packed(data, offsets[run_offsets(buckets)]))
-
-    def occurrences(self, answers: pa.Table) -> tuple[np.ndarray, ...]:
-        """The group, position, length and first document of every repeat's occurrences here."""
-        buckets, _, starts, copies = self._candidates(answers)
-        found = _GROUPS.unpack(answers, "bucket")
-        excerpt = np.searchsorted(buckets, found["bucket"]) + found["slot"]
-        counts = np.diff(copies)[excerpt]
-        each = owners(offsets_of(counts))
-        return (
-            (found["bucket"] << 32 | found["group"])[each],
-            starts[ranges(copies[excerpt], counts)] + found["start"][each],
-            found["length"][each].astype(np.int64),
-            found["first_doc"][each],
-        )
+        bounds = run_offsets(buckets)
+        messages = messages.append_column("data", packed(data, offsets[bounds]))
+        if with_flanks:
+            flanks = self._flanks(starts, np.diff(offsets), owners(copies))
+            messages = messages.append_column("flanks", packed(flanks.ravel(), 2 * bounds))
+        return messages
+
+    def marked_texts(self, answers: pa.Table) -> pa.Table:
+        """Each row with the ``starts`` and ``ends`` that a maximal repeat may have in its text."""
+        _, _, starts, copies = self._candidates(answers)
+        found, marked = _BORDERS.unpack(answers, "bucket"), self.rows.select(["doc_id", "text"])
+        for side, shift in (("starts", 0), ("ends", self._search.min_bytes)):
+            bits = np.unpackbits(found[side][owners(copies)].view(np.uint8), bitorder="little")
+            copy, window = np.divmod(np.flatnonzero(bits), 32)
+            places = np.sort(starts[copy] + window)
+            within = places - self.offsets[self.row_at(places)] + shift
+            marked = marked.append_column(side, lists(within, places.searchsorted(self.offsets)))
+        return marked
 
     def cuts(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of each range that an earlier document has; they may overlap."""
@@ -281,6 +294,16 @@ class _Block:
             }
         )
 
+    def _flanks(self, starts: np.ndarray, sizes: np.ndarray, excerpt: np.ndarray) -> np.ndarray:
+        """The byte before and after each excerpt, where all its copies agree on one."""
+        row, ends = self.row_at(starts), starts + sizes[excerpt]
+        sides = ((starts - 1, starts > self.offsets[row]), (ends, ends < self.offsets[row + 1]))
+        flanks = [
+            np.where(is_inside, self.data.take(places, mode="clip").astype(np.int64), EDGE)
+            for places, is_inside in sides
+        ]
+        return np.column_stack([_agreed(excerpt, own, len(sizes)) for own in flanks]).astype("<i2")
+
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
         """A bucket in the high half, and in the low half a key that is all but unique in it."""
         bucket = (hashes >> np.uint64(32)).astype(np.int64) % self._buckets
@@ -341,7 +364,7 @@ def _anchored_runs(
 def _distinct_substrings(
     data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> pa.DictionaryArray:
-    parts = []
+    parts = [pa.array([], pa.large_binary()).dictionary_encode()]
     for part in slices(sizes, 4 << 20):
         width = int(sizes[part].max())
         rows, inside = suffix_array.padded_rows(data, starts[part], sizes[part], width)
@@ -363,31 +386,37 @@ class _Bucket:
 
     def __init__(self, messages: pa.Table, min_bytes: int) -> None:
         self._number = messages["bucket"][0].as_py()
+        self._messages, self._min_bytes = messages, min_bytes
         self._sent = _EXCERPTS.unpack(messages, "block")
         data, _ = flat_bytes(messages.sort_by("block")["data"].combine_chunks())
         coded = binaries(data, offsets_of(self._sent["size"])).dictionary_encode()
         self._excerpt, self._distinct = numbers(coded.indices), len(coded.dictionary)
         has_copies = np.bincount(self._excerpt, 1 + self._sent["has_copies"]) > 1
-        found = suffix_array.maximal_repeats(*flat_bytes(coded.dictionary), has_copies, min_bytes)
+        self._data, self._offsets = flat_bytes(coded.dictionary)
+        found = suffix_array.maximal_repeats(self._data, self._offsets, has_copies, min_bytes)
         self._found = found
         self._excerpt_doc = _least(self._excerpt, self._sent["first_doc"], self._distinct)
         self._group_doc = _least(found.group, self._excerpt_doc[found.string], len(found.group))
 
-    def groups(self) -> pa.Table:
-        """For each block, every group's occurrences in the excerpts that it sent."""
-        found, excerpt, blocks = self._found, self._excerpt, self._sent["block"]
-        counts = np.bincount(found.string, minlength=self._distinct)
-        asker = owners(offsets_of(counts[excerpt]))
-        each = np.argsort(found.string)[ranges(offsets_of(counts)[excerpt], counts[excerpt])]
-        return _GROUPS.pack(
-            blocks[asker],
-            self._number,
-            slot=(np.arange(len(blocks)) - np.searchsorted(blocks, blocks))[asker],
-            start=found.start[each],
-            length=found.length[each],
-            first_doc=self._group_doc[found.group[each]],
-            group=found.group[each],
-        )
+    def borders(self) -> pa.Table:
+        """For each block, the windows at which a group cannot be extended even in the documents."""
+        found, marks = self._found, {}
+        flanks, _ = flat_bytes(self._messages.sort_by("block")["flanks"].combine_chunks())
+        before, after = flanks.view("<i2").reshape(-1, 2).T
+        first, sizes = self._offsets[found.string], np.diff(self._offsets)[found.string]
+        end = found.start + found.length
+        for side, flank, beside, window in (
+            ("starts", before, found.start - 1, found.start),
+            ("ends", after, end, end - self._min_bytes),
+        ):
+            outer = _agreed(self._excerpt, flank, self._distinct)[found.string]
+            inner = self._data.take(first + beside, mode="clip")
+            neighbour = np.where((beside >= 0) & (beside < sizes), inner, outer)
+            differs = _agreed(found.group, neighbour, len(found.group))[found.group] == EDGE
+            bits = np.zeros(self._distinct, np.int64)
+            np.bitwise_or.at(bits, found.string[differs], 1 << window[differs])
+            marks[side] = bits[self._excerpt]
+        return _BORDERS.pack(self._sent["block"], self._number, **marks)
 
     def cuts(self) -> pa.Table:
         """For each block, the part of each excerpt that lies in groups of earlier documents."""
@@ -408,6 +437,12 @@ def _least(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
+def _agreed(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Each group's only value, or ``EDGE`` if it has several."""
+    least = _least(groups, values, size)
+    return np.where(least == -_least(groups, -values, size), least, EDGE)
+
+
 def removed_repeats(spark: SparkSession, location: str) -> DataFrame:
     """How much of each document repeats earlier ones, with a digest of what remains."""
     docs = corpus_table(spark, location, "documents").select("doc_id", "text")
