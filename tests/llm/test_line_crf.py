@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import random
+import tracemalloc
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import documents, fold_of, label_table, odd_rows, ordered, prose, stored
-from yieldmart.llm.line_crf import LineModel, forward_backward, quality_scores
+from yieldmart.llm import line_crf
+from yieldmart.llm.line_crf import LineModel, forward_backward, quality_scores, score_texts
+from yieldmart.llm.line_features import features_in_pieces, line_features
 
 
 def junk(seed: int, words: int = 80) -> str:
@@ -47,6 +52,52 @@ def test_a_long_chain_of_extreme_evidence_does_not_overflow():
     assert pairs[:, 1, -5:].sum(axis=0) == pytest.approx([1, 0, 0.5, 1, 0], abs=1e-6)
 
 
+def short_lines(seed: int, count: int) -> str:
+    """Lines of few words, so that many lines and windows of words recur far apart."""
+    draw, words = random.Random(seed), junk(seed, 30).split() + prose(seed, 30).split()
+    return "\n".join(" ".join(draw.choices(words, k=draw.randrange(4))) for _ in range(count))
+
+
+@pytest.mark.parametrize("run", [1, 2, 7, 64])
+def test_runs_with_carried_messages_give_the_marginals_of_whole_chains(run):
+    draw = np.random.default_rng(run)
+    evidence, transitions = draw.standard_cauchy(200) * 2, draw.normal(0, 3, (2, 2))
+    is_first = np.isin(np.arange(200), [0, 7, 8, 128, 199])
+    expected = forward_backward(evidence, transitions, is_first)[:, 1].sum(axis=0)
+    line_crf.to_marginals(evidence, transitions, is_first, run)
+    assert evidence == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("text", ["", "\n\n", "a", "a\na\na\na\n", short_lines(1, 900)], ids=len)
+def test_pieces_of_a_text_have_the_features_of_the_whole(text):
+    expected, _ = line_features(pa.array([text]))
+    for size in (1, 500):
+        assert np.array_equal(np.vstack(list(features_in_pieces(text.encode(), size))), expected)
+
+
+def test_long_texts_score_as_they_would_in_one_piece(model):
+    texts = pa.array([prose(1), short_lines(2, 70_000), "", short_lines(3, 40_000), junk(4)])
+    chain = line_crf._Chain(*line_features(texts))
+    good = chain.pair_marginals(model.weights)[:, 1].sum(axis=0)
+    scores, line_scores = score_texts(texts, model.weights).flatten()
+    assert np.allclose(line_scores.flatten(), good, rtol=1e-6, atol=1e-30)
+    assert scores.to_pylist() == pytest.approx(chain.quality(good), abs=1e-9)
+
+
+def test_ten_megabytes_of_short_lines_take_little_memory(model):
+    texts, pool = pa.array(["a\nb\n" * 2_500_000]), pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(pool)
+    pa.set_memory_pool(counted)
+    tracemalloc.start()
+    try:
+        lines = len(score_texts(texts, model.weights)[0]["line_scores"])
+        peak = tracemalloc.get_traced_memory()[1] + counted.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(pool)
+    assert lines == 5_000_001 and peak < 200e6
+
+
 def test_lines_are_labelled_one_by_one_and_weighted_by_length(spark, model):
     text = f"{prose(900, 120)}\n{junk(901, 60)}"
     row = model.apply(documents(spark, [(1, text)])).first()

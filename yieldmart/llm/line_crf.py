@@ -9,8 +9,10 @@ weights minimise the cross-entropy of that mean. Junk may thus hold good lines,
 
 from __future__ import annotations
 
-import string
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldmart.llm.arrays import lists, numbers, offsets_of, owners, row_sums, structs
+from yieldmart.llm.arrays import byte_sizes, lists, numbers, offsets_of, owners, slices, structs
 from yieldmart.llm.fitting import minimize
 from yieldmart.llm.frames import (
     corpus_table,
@@ -28,17 +30,19 @@ from yieldmart.llm.frames import (
     verdicts,
     with_fields,
 )
-from yieldmart.llm.words import Lines
+from yieldmart.llm.line_features import FEATURES, features_in_pieces, line_features
 from yieldmart.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
-_FEATURES = 13
 # A line's features, those of both neighbours, whether it is first or last, and a constant.
-_INPUTS = 3 * _FEATURES + 3
+_INPUTS = 3 * FEATURES + 3
 _SHRINKAGE, _STEPS, _NUDGE, _LABEL_NOISE = 0.05, 80, 1e-5, 1e-3
-# Short lines take far more memory as features than as text.
-_SLICE_BYTES = 1 << 19
+# No line's own evidence counts for more than these log-odds.
+_SURE = 30
+# Short lines take far more memory as features than as text, so each counts for some more bytes.
+_SLICE_BYTES, _LINE_BYTES = 1 << 19, 16
+_LINES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -56,64 +60,101 @@ class LineModel:
         Null and contradictory labels are ignored. Without any label, every score is 0.5.
         """
         features = per_text(lambda: _flat_features, "array<double>", slice_bytes=_SLICE_BYTES)
+        one_line = F.replace("text", F.lit("\n"))
         sample = materialize(
-            labelled_sample(docs, labels, "quality", sample_size).select(
-                F.xxhash64("text", "label").alias("lot"), "label", features.alias("features")
-            ),
+            labelled_sample(docs, labels, "quality", sample_size)
+            .where(F.octet_length("text") - F.octet_length(one_line) < max_lines)
+            .select(F.xxhash64("text", "label").alias("lot"), "label", features.alias("features")),
             "line-features",
         )
-        lines = F.size("features") / _FEATURES
+        lines = F.size("features") / FEATURES
         running = F.sum("lines").over(Window.orderBy("lot"))
-        drawn = sample.where(lines <= max_lines).select("lot", lines.alias("lines"))
+        drawn = sample.select("lot", lines.alias("lines"))
         drawn = drawn.orderBy("lot").limit(sample_size).withColumn("running", running)
         last = drawn.where(F.col("running") <= max_lines).agg(F.max("lot")).first()[0]
-        examples = sample.where((lines <= max_lines) & (F.col("lot") <= F.lit(last))).toArrow()
+        examples = sample.where(F.col("lot") <= F.lit(last)).toArrow()
         return cls(_fit_weights(examples.sort_by("lot")))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Add each text's ``score`` and ``line_scores``, the chance of each line being good.
 
-        A null or empty text is one empty line. Columns of the same names are replaced.
+        A null or empty text is one empty line, and a very long one is scored whole, in runs of
+        lines. Repeated rows score alike, and an empty table gives no rows. Columns of the same
+        names are replaced.
         """
-        weights = self.weights
+        kernel = partial(score_texts, weights=self.weights)
+        result = "score double, line_scores array<float>"
+        return with_fields(docs, per_text(lambda: kernel, result, slice_bytes=_SLICE_BYTES))
 
-        def score_texts(texts: pa.Array) -> pa.Array:
-            chain = _Chain(*line_features(texts))
-            good = chain.pair_marginals(weights)[:, 1].sum(axis=0)
-            # The last digits depend on where in its batch a text stands.
-            scores = chain.quality(good).round(10).clip(0, 1)
-            return structs(score=scores, line_scores=lists(good.astype(np.float32), chain.offsets))
 
-        result = "score double, line_scores array<float>"
-        return with_fields(docs, per_text(lambda: score_texts, result, slice_bytes=_SLICE_BYTES))
-
-
-def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row of features for every line, and each text's offsets. The first is the log length."""
-    lines = Lines.of(texts)
-    words, by_text = lines.words, lines.words_by_text()
-    size = numbers(pc.utf8_length(lines.lines)) + 1.0
-    n_words = np.maximum(np.diff(words.offsets), 1)
-    letters = numbers(pc.utf8_length(words.vocabulary))
-    echoes = np.append(np.diff(words.ids, prepend=-1) == 0, False)
-    echoes[words.offsets] = False
-    text_words = np.diff(by_text.offsets)[owners(lines.offsets)]
-    features = [
-        np.log(size),
-        np.log1p(words.total(letters) / n_words),
-        words.total(numbers(pc.utf8_is_upper(words.vocabulary))) / n_words,
-        words.total(words.characters("!#$%&*+<=>@^_|~{}") > 0) / n_words,
-        words.total(words.characters(string.digits) > 0) / n_words,
-        words.total(words.characters(".,;:?") > 0) / n_words,
-        words.total(words.characters(string.punctuation) == letters) / n_words,
-        words.total((letters > 1) & (letters < 4)) / n_words,
-        row_sums(echoes[:-1], words.offsets) / n_words,
-        row_sums(by_text.in_repeated_window(3), words.offsets) / n_words,
-        lines.repeats(),
-        np.diff(words.offsets) == 0,
-        np.log(np.minimum(text_words + 1, 100) / 100),
-    ]
-    return np.column_stack(features), lines.offsets
+def score_texts(texts: pa.Array, weights: np.ndarray) -> pa.Array:
+    """Each text's ``score`` and ``line_scores``.
+
+    Features are reduced to evidence a bounded number of lines at a time, so beside the text itself
+    only some twenty bytes are held for each of its lines and words.
+    """
+    counts = numbers(pc.count_substring(texts, "\n")).astype(np.int64) + 1
+    costs, offsets = byte_sizes(texts) + _LINE_BYTES * counts, offsets_of(counts)
+    is_first = np.zeros(offsets[-1] + 1, bool)
+    is_first[offsets] = True
+    # One spare place at each end takes what the outermost lines tell no neighbour.
+    evidence, sizes, done = np.zeros(offsets[-1] + 2), np.zeros(offsets[-1], np.int32), 0
+    for features in _feature_runs(texts, costs):
+        own, of_next, of_previous = weights[: 3 * FEATURES].reshape(3, -1) @ features.T
+        starts, ends = (is_first[done + step :][: len(own)] for step in (0, 1))
+        own += np.column_stack([starts, ends, np.ones(len(own))]) @ weights[3 * FEATURES : _INPUTS]
+        for step, part in enumerate([of_previous * ~starts, own, of_next * ~ends]):
+            evidence[done + step :][: len(own)] += part
+        sizes[done:][: len(own)] = np.exp(features[:, 0]).round()
+        done += len(own)
+    good = evidence[1:-1]
+    to_marginals(good, weights[_INPUTS:].reshape(2, 2), is_first[:-1])
+    line_scores = lists(good.astype(np.float32), offsets)
+    good *= sizes
+    scores = np.add.reduceat(good, offsets[:-1]) / (numbers(pc.utf8_length(texts)) + 1)
+    # The last digits depend on where in its batch a text stands.
+    return structs(score=scores.round(10).clip(0, 1), line_scores=line_scores)
+
+
+def _feature_runs(texts: pa.Array, costs: np.ndarray) -> Iterator[np.ndarray]:
+    for part in slices(costs, _SLICE_BYTES):
+        # Only a part's last text can be too much for it.
+        is_long = costs[part.stop - 1] > _SLICE_BYTES
+        if short := texts[part.start : part.stop - is_long]:
+            yield line_features(short)[0]
+        if is_long:
+            yield from features_in_pieces(texts[part.stop - 1].as_buffer().to_pybytes())
+
+
+def to_marginals(
+    evidence: np.ndarray, transitions: np.ndarray, is_first: np.ndarray, run: int = _LINES_AT_ONCE
+) -> None:
+    """Overwrite each line's evidence with its chance of label 1, ``run`` lines at a time.
+
+    All that a run must know of the lines beyond it is a message from each side, which adds to the
+    evidence of its outermost line. A first sweep carries those from the front.
+    """
+    evidence.clip(-_SURE, _SURE, out=evidence)
+    starts, moves = range(0, len(evidence), run), np.exp(transitions)
+
+    def chances(start: int, from_front: float, from_back: float) -> np.ndarray:
+        own, opens = evidence[start : start + run].copy(), is_first[start : start + run].copy()
+        own[0] += from_front
+        own[-1] += from_back
+        opens[0] = True
+        return _pair_chances(own, transitions, opens).sum(axis=0)
+
+    def log_odds(message: np.ndarray) -> float:
+        return math.log(message[1] / message[0])
+
+    ahead, behind = [0.0], 0.0
+    for start in starts[1:]:
+        is_tied = not is_first[start]
+        ahead.append(log_odds(chances(start - run, ahead[-1], 0)[:, -1] @ moves) if is_tied else 0)
+    for start in reversed(starts):
+        good = chances(start, ahead.pop(), behind)[1]
+        behind = 0 if is_first[start] else log_odds(moves @ chances(start, 0, behind)[:, 0])
+        evidence[start : start + run] = good
 
 
 def forward_backward(
@@ -124,8 +165,12 @@ def forward_backward(
     ``evidence`` is the log-potential of label 1. Many chains are solved as one, since no transition
     weight leads into a line that ``is_first``.
     """
-    steps = np.exp(transitions[:, :, None] * ~is_first)
-    steps[:, 1] *= np.exp(evidence.clip(-30, 30))
+    return _pair_chances(evidence.clip(-_SURE, _SURE), transitions, is_first)
+
+
+def _pair_chances(evidence: np.ndarray, transitions: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    steps = np.exp(transitions[:, :, None] * ~opens)
+    steps[:, 1] *= np.exp(evidence)
     forward = _running_products(steps)[0]
     backward = _running_products(steps.transpose(1, 0, 2)[:, :, ::-1]).sum(axis=0)[:, ::-1]
     edge = np.ones((2, 1))
@@ -174,7 +219,7 @@ class _Chain:
 
 def _flat_features(texts: pa.Array) -> pa.Array:
     features, offsets = line_features(texts)
-    return lists(features.ravel(), offsets * _FEATURES)
+    return lists(features.ravel(), offsets * FEATURES)
 
 
 def _fit_weights(examples: pa.Table) -> np.ndarray:
@@ -182,11 +227,11 @@ def _fit_weights(examples: pa.Table) -> np.ndarray:
     if not len(examples):
         return start
     column, label = examples["features"].combine_chunks(), numbers(examples["label"])
-    offsets = offsets_of(numbers(column.value_lengths()) // _FEATURES)
-    chain = _Chain(numbers(column.flatten()).reshape(-1, _FEATURES), offsets)
+    offsets = offsets_of(numbers(column.value_lengths()) // FEATURES)
+    chain = _Chain(numbers(column.flatten()).reshape(-1, FEATURES), offsets)
     # Neighbours should inform a line's label, not outweigh the line itself.
     shrinkage = np.full(len(start), _SHRINKAGE)
-    shrinkage[_FEATURES : 3 * _FEATURES] *= 20
+    shrinkage[FEATURES : 3 * FEATURES] *= 20
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         pairs = chain.pair_marginals(weights)

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ from yieldmart.llm.frames import (
     text_slices,
     verdicts,
 )
-from yieldmart.llm.words import Words
+from yieldmart.llm.words import Words, string_hashes
 from yieldmart.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -109,15 +108,11 @@ def _terms(words: Words) -> tuple[Words, list[np.ndarray]]:
     parts = Words.of(pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", " "))
     ids, offsets = parts.rows(words.ids)
     stems = pc.utf8_replace_slice(parts.vocabulary, _STEM_LETTERS, 1 << 31, "-").dictionary_encode()
-    hashes = [_hashes(parts.vocabulary), _hashes(stems.dictionary)[numbers(stems.indices)]]
+    of_stems = string_hashes(stems.dictionary)[numbers(stems.indices)]
+    hashes = [string_hashes(parts.vocabulary), of_stems]
     return Words(parts.vocabulary, ids, offsets[words.offsets]), hashes
 
 
-def _hashes(terms: pa.Array) -> np.ndarray:
-    spellings = numbers(terms.cast(pa.large_binary()))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(terms))
-
-
 def _marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each term's word in the Bloom filter, and the bits that it sets there."""
     mixed = scramble(hashes)

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from yieldmart.llm.arrays import (
     binaries,
@@ -120,6 +121,12 @@ def encode_by_word(
     return ids.view("<i4"), ends[np.searchsorted(cuts, offsets)] // 4
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spellings = numbers(strings.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(strings))
+
+
 def byte_set(members: Iterable[int]) -> np.ndarray:
     """A lookup table that tells whether a byte is one of ``members``."""
     table = np.zeros(256, bool)
