@@ -22,7 +22,7 @@ from yieldmart.llm.sentence_pieces import PieceModel, decode, encode, piece_enco
 FRAGMENTS = [*" \n\r\0abc.”é漢🦩▁", "   ", "the", "ing"]
 
 
-def unigram_model() -> bytes:
+def unigram_model(steps: int = 256) -> bytes:
     """A made-up unigram model file: a protocol buffer of pieces, scores and an empty normalizer."""
 
     def piece(name: str, score: float, kind: int = 1) -> bytes:
@@ -31,7 +31,7 @@ def unigram_model() -> bytes:
 
     draw, pack = random.Random(7), struct.Struct("<f").pack
     names = "▁ a b c t h e ab bc abc ca ▁a ▁ab ▁the th he ing aa".split()
-    scored = (piece(name, -draw.randrange(256, 4096) / 256) for name in names)
+    scored = (piece(name, -draw.randrange(steps, 16 * steps) / steps) for name in names)
     return piece("<unk>", 0.0, 2) + b"".join(scored) + b"\x1a\x00"
 
 
@@ -40,9 +40,10 @@ def bpe_model() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "unigram", "unigram with whole scores"])
 def both(request, bpe_model) -> tuple[PieceModel, SentencePieceProcessor]:
-    definition = bpe_model if request.param == "bpe" else unigram_model()
+    models = {"bpe": bpe_model, "unigram": unigram_model()}
+    definition = models.get(request.param) or unigram_model(steps=1)
     return PieceModel(definition), SentencePieceProcessor(model_proto=definition)
 
 

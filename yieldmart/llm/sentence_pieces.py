@@ -6,6 +6,7 @@ the shared-prefix Viterbi search of ``piece_trie``, and spreads the ids over its
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from itertools import filterfalse
 
@@ -35,6 +36,9 @@ from yieldmart.llm.words import encode_by_word
 
 MARK = "▁"
 
+# The numbers of the fields in which a model file states its type, and the search for each type.
+_TRAINER_SPEC, _MODEL_TYPE = 2, 3
+_SEGMENTERS = {1: Segmenter, 2: MergeSegmenter}
 _WORDS_REMEMBERED = 600_000
 _SLICE_BYTES = 4 << 20
 
@@ -43,7 +47,8 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add the ``ids`` of each ``text``, ``n_tokens``, and whether they decode to it: ``lossless``.
 
     The model is a unigram or BPE model without user-defined symbols. A null or empty text has no
-    ids. Rows are encoded one by one, and columns of the same names are replaced.
+    ids, and a very long one is encoded whole. Rows are encoded one by one, repeated or not, and an
+    empty table gives none. Columns of the same names are replaced.
     """
     definition = _definition(docs, model_file)
 
@@ -113,9 +118,10 @@ class PieceModel:
             self._may_lead[ids[MARK]] = True
         # Without byte pieces, neighbouring unknown characters share one id and must stay together.
         self._is_cut = _safe_cuts(scores) & bool(byte_ids)
-        has_ranks = all(score.is_integer() for score in scores.values())
-        search = MergeSegmenter if has_ranks else Segmenter
-        self._segmenter = search(ids, scores, byte_ids, self._unknown)
+        kind = _field(_field(definition, _TRAINER_SPEC, b""), _MODEL_TYPE, 1)
+        if kind not in _SEGMENTERS:
+            raise ValueError("The model must be a unigram or a BPE model")
+        self._segmenter = _SEGMENTERS[kind](ids, scores, byte_ids, self._unknown)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,6 +154,21 @@ class PieceModel:
         return pa.array(list(map(self._known.get, words)), pa.large_binary())
 
 
+def _field(message: bytes, wanted: int, value: bytes | int) -> bytes | int:
+    """A field of a protocol buffer, or else ``value``. The library doesn't tell a model's type."""
+    stream = io.BytesIO(message)
+
+    def number() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte & 0x7F | number() << 7
+
+    while stream.tell() < len(message):
+        field, wire_type = divmod(number(), 8)
+        found = stream.read({1: 8, 5: 4}.get(wire_type) or number()) if wire_type else number()
+        value = found if field == wanted else value
+    return value
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
 
