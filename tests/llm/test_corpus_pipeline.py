@@ -12,6 +12,8 @@ from yieldmart.sources.scratch import materialize
 def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_path):
     passage = prose(5000, 60)
     clean = {n: prose(n, 200) for n in range(200)} | {0: f"{prose(0, 200)}({passage})"}
+    # Megabytes long, and not mostly repetition although it has few syllables.
+    clean[199] = prose(199, 700_000).replace("a ", "a").replace("o ", "o")
     junk = {n: prose(n).replace(" ", "### ") for n in range(200, 230)}
     rude = {n: f"{prose(n, 200)} you idiot" for n in range(230, 260)}
     rude[260] = f"{prose(260, 200)} y0u 1 d 1 0 t"

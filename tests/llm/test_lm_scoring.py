@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import corpus
 from tests.llm.corpus import document_table, documents, export, odd_rows, prose, stated
 from tests.support.compare import assert_same_rows
 from yieldmart.llm.bit_mixer import Mixer, events_of
@@ -94,6 +98,51 @@ def test_a_shard_in_great_demand_answers_every_use_once(spark, model, many_parti
     assert dict(found.collect()) == pytest.approx(expected, rel=1e-5)
 
 
+def decisions(text: str | None):
+    """Each bit of a text and of its end: the five bytes before, its byte's bits so far, itself."""
+    data = b"\xff" * 5 + (text or "").encode().lower() + b"\xff"
+    for place in range(5, len(data)):
+        bits = f"{data[place]:08b}"
+        yield from ((data[place - 5 : place], bits[:n], int(bits[n])) for n in range(8))
+
+
+def score_bit_by_bit(text: str | None, counts: Counter, parameters: list[float]) -> float:
+    total = 0.0
+    for before, known, bit in decisions(text):
+        seen = [[counts[before[-n:], known, value] for value in (0, 1)] for n in range(1, 6)]
+        levels = [min(int(0.92 * math.log(1.5 * sum(pair) + 1.5)), 7) for pair in seen]
+        mixed = 0.0
+        for order, (zeros, ones) in enumerate(seen):
+            gate = ((order * 8 + levels[order]) * 8 + levels[4]) * 8 + len(known)
+            mixed += parameters[gate] * math.log((ones + 0.1) / (zeros + 0.1))
+        knot, share = divmod((min(max(mixed, -12), 11.999) + 12) / 2, 1)
+        knot = 5 * 512 + 13 * int(f"1{known}", 2) + int(knot)
+        logit = mixed + (1 - share) * parameters[knot] + share * parameters[knot + 1]
+        total -= math.log10(1 + math.exp(-logit if bit else logit))
+    return total
+
+
+def test_the_query_equals_plain_counting_and_a_scalar_mixer(spark, tmp_path):
+    rows = list(enumerate([None, "", "Éa ÉA\tb", *(prose(n, 5 + 3 * n) for n in range(40))]))
+    training = [(doc_id, text) for doc_id, text in rows if corpus.fold_of(doc_id, 10)]
+    parameters = ByteModel.fit(documents(spark, training)).parameters.tolist()
+    made = [decision for _, text in training for decision in decisions(text)]
+    bits = Counter((before[-n:], known, bit) for before, known, bit in made for n in range(1, 6))
+
+    def tokens(text: str | None) -> list:
+        return [*(word.encode().lower() for word in corpus.words_of(text)), None]
+
+    words, expected = Counter(token for _, text in training for token in tokens(text)), []
+    for doc_id, text in rows:
+        uses, whole = [words[own] for own in tokens(text)], words.total() + 0.1 * (len(words) + 1)
+        counted = ((doc_id, text) not in training, len(uses), sum(map(bool, uses)), words.total())
+        base = sum(math.log10((count + 0.1) / whole) for count in uses)
+        expected.append((doc_id, *counted, base, score_bit_by_bit(text, bits, parameters)))
+    found = language_model_scores(spark, export(tmp_path, documents=document_table(rows)))
+    for row, wanted in zip(sorted(found.collect()), expected, strict=True):
+        assert row[:7] == pytest.approx(wanted, rel=1e-4)
+
+
 def test_generated_documents_match_sql_and_are_modelled_well(spark, sample):
     rows = language_model_scores(spark, sample).collect()
     assert_same_rows([row[:6] for row in rows], stated(sample, "unigram_scores"))

@@ -54,6 +54,27 @@ def filled_sequences(tokenizer, rows, pieces) -> list[int]:
     return list(filled.values())
 
 
+def packs_piece_by_piece(lengths, capacity: int) -> list[list[int]]:
+    """Longest first, each into the emptiest pack; if none has room, open all its length needs."""
+    waiting, packs = sorted(lengths), []
+    while waiting:
+        length = waiting[-1]
+        if all(sum(pack) + length > capacity for pack in packs):
+            packs += [[] for _ in range(0, waiting.count(length), capacity // length)]
+        min(packs, key=sum).append(waiting.pop())
+    return packs
+
+
+@settings(deadline=None, database=None)
+@given(st.dictionaries(st.integers(1, 16), st.integers(1, 40)))
+def test_the_histogram_plan_is_that_of_placing_each_piece(histogram):
+    packs = defaultdict(list)
+    for step in plan_packs(histogram, 16):
+        for sequence in range(step.first_sequence, step.first_sequence + step.pieces):
+            packs[sequence].append(step.length)
+    assert packs == dict(enumerate(packs_piece_by_piece(Counter(histogram).elements(), 16)))
+
+
 def test_the_emptiest_pack_is_filled_first():
     assert plan_packs({7: 1, 6: 2, 3: 1, 1: 2}, 10) == [
         Placement(7, 0, 1, first_sequence=0, offset=0),
@@ -92,7 +113,11 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, by_word, texts)
 
 def test_generated_documents_are_packed_tightly(spark, sample, tokenizer):
     rows = [(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
-    sizes = filled_sequences(tokenizer, rows, packing.packing_list(spark, sample).collect())
+    pieces, packs = packing.packing_list(spark, sample).sort("offset").collect(), defaultdict(list)
+    for piece in pieces:
+        packs[piece.sequence_id].append(piece.length)
+    assert packs == dict(enumerate(packs_piece_by_piece((piece.length for piece in pieces), 1024)))
+    sizes = filled_sequences(tokenizer, rows, pieces)
     assert sum(sizes) / (1024 * len(sizes)) > 0.995
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+from collections import Counter, defaultdict
 from fractions import Fraction
 from math import comb
 
@@ -43,6 +46,73 @@ def test_generated_junk_goes_and_prose_stays(spark, sample):
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def plain_counts(text: str) -> dict[str, int]:
+    words = corpus.words_of(text)
+    lines = [line for line in text.split("\n") if corpus.words_of(line)]
+    windows = list(zip(words, words[1:], words[2:]))
+    uses = Counter(windows)
+    covered = {n + step for n, own in enumerate(windows) if uses[own] > 1 for step in range(3)}
+    return {
+        "n_words": len(words),
+        "word_chars": len("".join(words)),
+        "n_symbols": sum(character in "#*$%&|<>" for character in text),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(covered),
+        "n_lines": len(lines),
+        "n_capital_words": sum(word.isupper() and len(word) > 1 for word in words),
+        "n_letterless_words": sum(not w.strip(string.punctuation + string.digits) for w in words),
+    }
+
+
+def passed_rungs(counts: dict[str, int]) -> set[int]:
+    rules = quality_rules.RULES.values()
+    height = max(Fraction(counts[own], counts[of]) / Fraction(top) for own, of, top in rules)
+    return {rung for rung in range(101) if height <= Fraction(rung, 100)} | {101}
+
+
+def rung_by_fractions(labelled: list[tuple[set[int], int]], level: Fraction) -> int:
+    """Go down the ladder while the exact tail certifies each rung, and take the best of them."""
+    n, errors = sum(good for _, good in labelled), {}
+    for rung in range(101, -1, -1):
+        rejected = sum(good and rung not in passed for passed, good in labelled)
+        tail = Fraction(sum(comb(n, k) * 19 ** (n - k) for k in range(rejected + 1)), 20**n)
+        if rung <= 100 and tail > level:
+            break
+        errors[rung] = sum((rung in passed) != good for passed, good in labelled)
+    best = sorted(rung for rung in errors if errors[rung] == min(errors.values()))
+    return best[len(best) // 2]
+
+
+def test_the_query_equals_plain_counts_and_exact_fractions(spark, tmp_path):
+    draw, rows, quality = random.Random(3), [], {}
+    flaws = ["#{}", "{}\nsame line\n", "LOUD{}", "{}.", "x{} go round again"]
+    for doc_id in range(2_500):
+        lang, good = draw.choices(["en", "de", "fr", "es", None], [30, 15, 3, 3, 3])[0], doc_id % 3
+        amount = int(draw.expovariate(0.3 if good else 0.1) * (2 if lang == "de" else 1))
+        noise = " ".join(map(draw.choice(flaws).format, range(amount)))
+        rows.append((doc_id, f"{prose(doc_id, draw.randrange(40, 120), 7)} {noise}", lang))
+        quality[doc_id] = int(good > 0) if doc_id % 10 else None
+
+    counts = [plain_counts(text) for _, text, _ in rows]
+    failed = [own["n_words"] < 50 or 2 * own["n_repeat_words"] > own["n_words"] for own in counts]
+    strata = defaultdict(list)
+    for doc_id, _, lang in rows:
+        if not failed[doc_id] and quality[doc_id] is not None:
+            strata[lang].append((passed_rungs(counts[doc_id]), quality[doc_id]))
+    level = Fraction(1, 20) / len(strata)
+    for lang in set(strata) - {None}:
+        if Fraction(19, 20) ** sum(good for _, good in strata[lang]) > level:
+            strata[None] += strata.pop(lang)
+    rungs = {lang: rung_by_fractions(labelled, level) for lang, labelled in strata.items()}
+    assert len(set(rungs.values()) - {101}) > 1
+
+    labels = label_table((doc_id, good, 0) for doc_id, good in quality.items())
+    location = corpus.export(tmp_path, documents=corpus.document_table(rows), labels=labels)
+    for row, (doc_id, _, lang) in zip(sorted(rule_verdicts(spark, location).collect()), rows):
+        kept = not failed[doc_id] and rungs.get(lang, rungs[None]) in passed_rungs(counts[doc_id])
+        assert row == (doc_id, *list(counts[doc_id].values())[:5], failed[doc_id], kept)
+
+
 def test_each_stratum_gets_a_cutoff_within_its_own_risk(spark):
     # Good "code" is full of symbols, and so often mixed with bad that only the risk protects it.
     kinds = (

@@ -72,7 +72,8 @@ def score_documents(docs: DataFrame, by_byte: ByteModel, by_word: WordModel) ->
     ``score`` is the byte model's log10 probability of the text and its end, and ``bits_per_byte``
     the same per coded byte. ``base_score`` is that of the word model, which knew ``n_known`` of the
     ``n_tokens``. A null or empty text is its end alone. Repeated rows and rows without an id are
-    scored like any other, and further columns are ignored.
+    scored like any other, as is a very long text. Further columns are ignored, and an empty table
+    gives no rows.
     """
     common_events, common_words = by_byte.common, by_word.common
 

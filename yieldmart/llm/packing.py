@@ -59,7 +59,8 @@ def cut_documents(
 
     A piece has ``doc_id``, ``start``, ``length``, ``doc_tokens`` and its ``ids`` as little-endian
     32-bit integers. The tokenizer is a byte-level BPE. A null or empty text is the end id alone.
-    Every row is a document, also one that is repeated or has no id. Other columns are ignored.
+    Every row is a document, also one that is repeated or has no id, and a very long one just has
+    more pieces. Other columns are ignored, and an empty table gives no rows.
     """
     definition = read_vocabulary(docs.sparkSession, tokenizer_file, "byte_bpe_50k.json")
 

@@ -56,7 +56,8 @@ _CHOICE = "stratum string, rung int, n_good long, n_good_rejected long, p_value
 def measure(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules read, and ``base_failed``: too short, or mostly repetition.
 
-    A null or empty ``text`` has no words and fails. Columns of the same names are replaced.
+    A null or empty ``text`` has no words and fails, and a very long one is counted whole. Repeated
+    rows are measured alike, and an empty table gives none. Columns of the same names are replaced.
     """
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = with_fields(docs, per_text(lambda: _measure, _MEASURES))
@@ -74,7 +75,8 @@ def calibrate(
 
     The risk is that of a document with ``quality`` 1 which passes the base rules. Strata with too
     few of those to certify anything, and rows without a stratum, are pooled under the null
-    stratum; the guarantee then holds for the pool. Without a certified rung, cutoffs are null.
+    stratum; the guarantee then holds for the pool. Without a certified rung, cutoffs are null, and
+    of equally good rungs the middle one is taken. A repeated row counts once.
     """
     passed = measured.where(~F.col("base_failed")).select(
         "doc_id", F.col(stratum).cast("string").alias("stratum"), _severity().alias("severity")

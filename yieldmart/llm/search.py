@@ -59,6 +59,7 @@ def top_k(
     ``weight``; other columns are ignored, as are rows in which either is null. Ties go to the
     smaller id, and no query finds its own id. A repeated query is answered once, while a repeated
     candidate takes a rank each time. Scores are exact, and stop at the ends of the long range.
+    If either input is empty, so is the result.
     """
     queries, candidates = _vectors(queries).distinct(), _vectors(candidates)
     size = F.size("terms") + 1
