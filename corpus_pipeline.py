@@ -4,9 +4,10 @@ Every stage takes the session, the documents that the one before kept and the co
 which it reads ``labels``. Its result is written as Parquet under ``spark.checkpoint.dir`` and read
 back, so a lost executor never sets the pipeline back by more than a stage.
 
-Null and empty texts fail the quality rules. Repeated rows are near duplicates, of which one stays.
-A row without an id is filtered like any other, but not deduplicated. Further columns are carried
-along whatever their names, and an empty table gives an empty result.
+Null and empty texts fail the quality rules, and very long ones pass through every stage whole.
+Repeated rows are near duplicates, of which the one with the least other columns stays; unrelated
+texts under one id all stay. A row without an id is filtered like any other, but not deduplicated.
+Further columns are carried along whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
