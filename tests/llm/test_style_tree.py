@@ -34,6 +34,8 @@ PARTS = {
     "class named like a widget": '<div class="market-share"><h2>{3}</h2><p>{60}</p></div>',
     "heading named like a widget": '<h2 id="social-impact">Social impact</h2>',
     "shared header cells": "<table><tr><th>Name<th>Amount</tr>(<tr><td>{2}<td>{3}</tr>)*</table>",
+    "table of labels": "<div><table><tr><th>Nutrient<th>Amount<tr><td>Fibre<td>{1}</table></div>",
+    "short section": "<section><h2>Ingredients</h2><ul><li>salt<li>pepper<li>{1}</ul></section>",
     "recurring heading": '<h2 class="sub">Ingredients</h2><ul><li>salt(<li>{3})*</ul>',
     "lead that is a link": '<p class="lead"><a href="/">{12}</a> {2}</p>',
     "like sections": "<div>(<div class='qa'><h3>{6}</h3><p>{30}</p></div>)*</div>",
@@ -43,6 +45,8 @@ SIGNED = '(<div class="r"><span class="who">{2}</span><p>{90}</p><a>Reply</a></d
 THREADS = {
     "signed comments": f'<div class="responses"><h3>Responses to {{4}}</h3>{SIGNED}</div>',
     "bare comments": '<div class="responses">(<div class="r"><p>{25}</p></div>)*</div>',
+    "comment paragraphs": '<div class="responses">(<p class="r">{25}</p>)*</div>',
+    "teasers": "<div>(<article><h3><a>{5}</a></h3><p>{25}</p></article>)*</div>",
     "listed comments": "<h3>Your views</h3><ol>(<li><b>{2}</b><p>{25}</p></li>)*</ol>",
     "loose comments": SIGNED,
 }
@@ -62,6 +66,14 @@ LAYOUTS = {
     "quotes within": f"<article>[{START}<div>{SIGNED}</div><p>{{30}}]</article>",
     "table for layout": f"<table><tr><td><a>{{3}}</a><td>[{START}]<td>Our motto</table>",
 }
+# Where plain paragraphs outweigh the article, only its declaration tells the two apart.
+DECLARED = {
+    "within main": f"<main><article>[{START}]</article><div>(<p>{{90}})*</div></main>",
+    "without a title": "<article>[<p>{40}<p>{30}]</article><div>(<p>{90})*</div>",
+    "after its title": "<main>[<h1>{5}</h1><article><p>{70}</article>]<div>(<p>{90})*</div></main>",
+    "hints against little and much text": f"""<article>[{START}]<div class="ad">{{50}}</div>
+        <div class="ad-slot">{{15}}</div>[<div class="ad-hoc">{{70}}</div>]</article>""",
+}
 
 
 def pages(spark, rows):
@@ -91,7 +103,7 @@ def merged_tree(site: list[str], trust_markup: bool = True) -> list[tuple[list,
         return Node(
             node.parent,
             node.kind,
-            *((box.hint, box.is_article) if box and trust_markup else (0, False)),
+            *((box.hint, box.declared) if box and trust_markup else (0, 0)),
             bool(box and node.alike > 1 and (box.names or box.tag == "section")),
             pages=count,
             styles=len(styles),
@@ -261,9 +273,9 @@ def test_a_layout_gives_exactly_its_article_whatever_its_markup_says(layout_text
             assert found == wanted, (has_names, trust_markup)
 
 
-def test_a_hint_outweighs_a_little_new_text_but_not_much():
-    within = '<div class="ad">{50}</div><div class="ad-slot">{15}</div>[<div class="ad-hoc">{70}]'
-    made = [filled(f"<article>[{START}]{within}</div></article>", n, True) for n in range(30)]
+@pytest.mark.parametrize("name", DECLARED)
+def test_markup_settles_what_the_tree_leaves_open(name):
+    made = [filled(DECLARED[name], number, has_names=True) for number in range(30)]
     for (nodes, figures), (_, wanted) in zip(merged_tree([page for page, _ in made]), made):
         assert text_of(nodes, Layout(figures, 0.5).kept()) == wanted
 

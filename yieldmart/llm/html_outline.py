@@ -53,6 +53,8 @@ _CHROME_WORDS = frozenset(
 # The log-odds that such a hint costs an element. One word of a longer name may mean anything, as in
 # "market-share", and all the more in an id, which is often made from a heading.
 OUTRIGHT, IN_CLASS, IN_ID = -4.0, -2.0, -0.75
+# An element may be declared the main part of its page, or more narrowly its article.
+UNDECLARED, MAIN, ARTICLE = range(3)
 
 
 @dataclass(slots=True)
@@ -66,7 +68,7 @@ class Container:
     tag: str
     names: str = ""
     hint: float = 0.0
-    is_article: bool = False
+    declared: int = UNDECLARED
     in_article: bool = False
     is_hidden: bool = False
     first: int = 0
@@ -185,14 +187,15 @@ def _declared(tag: str, attributes: str, place: int, parent: Container) -> Conta
         hint = OUTRIGHT
     elif (tag == "header" or "header" in words) and not parent.in_article:
         hint = min(hint, IN_ID)
-    is_article = (tag in ("article", "main") or role == "main") and hint > OUTRIGHT
+    declared = ARTICLE if "article" in (tag, role) else MAIN * ("main" in (tag, role))
+    declared = declared if hint > OUTRIGHT else UNDECLARED
     is_hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     return Container(
         place,
         tag,
         " ".join(words),
         hint,
-        is_article,
-        is_article or parent.in_article,
+        declared,
+        declared > UNDECLARED or parent.in_article,
         is_hidden or parent.is_hidden or tag in _WITHOUT_TEXT,
     )

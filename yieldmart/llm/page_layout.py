@@ -10,11 +10,11 @@ from yieldmart.llm.html_outline import HEADING_TAGS, PARAGRAPH_TAGS, Block, Cont
 
 # A branch arranges content. The other kinds belong to the flow of a text, as do lists and tables.
 BRANCH, FLOW, PARAGRAPH, HEADING, TITLE = range(5)
-# Records are like siblings without headings. Signed ones begin or end with a short line.
+# Records are like siblings that are no sections. Signed ones begin or end with a short line.
 NO_RECORD, BARE_RECORD, SIGNED_RECORD = range(3)
 
 _FLOW_TAGS = frozenset("li ol table tbody td tfoot tr ul".split())
-_RECORD_TAGS = frozenset("article div li".split())
+_RECORD_TAGS = frozenset("article blockquote div li p".split())
 _SECTION_HEADINGS = frozenset("h1 h2 h3 h4".split())
 _BYLINE_CHARS = 60
 
@@ -106,6 +106,11 @@ def _compare_siblings(siblings: list[PageNode], blocks: list[Block], sums: _Sums
         ends = (len(blocks[box.first].text), len(blocks[box.end - 1].text))
         return box.end - box.first > 1 and min(ends) <= _BYLINE_CHARS
 
+    def is_section(box: Container) -> bool:
+        opening = blocks[box.first]
+        is_teaser = box.tag == "article" and opening.link_chars == len(opening.text)
+        return sums.has_heading(box) and not is_teaser
+
     seen, families = Counter(), defaultdict(list)
     for node in siblings:
         node.ordinal = seen[node.label] = seen[node.label] + 1
@@ -116,7 +121,7 @@ def _compare_siblings(siblings: list[PageNode], blocks: list[Block], sums: _Sums
         node.alike = seen[node.label]
     for family in families.values():
         boxes = [node.container for node in family]
-        if len(boxes) > 1 and not any(map(sums.has_heading, boxes)):
+        if len(boxes) > 1 and not any(map(is_section, boxes)):
             is_bare = boxes[0].tag != "li" and all(box.end - box.first <= 3 for box in boxes)
             record = SIGNED_RECORD if all(map(is_signed, boxes)) else BARE_RECORD * is_bare
             for node in family:

@@ -11,12 +11,13 @@ and that no more of it follows, is a thread of comments.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from yieldmart.llm.html_outline import IN_CLASS, OUTRIGHT
-from yieldmart.llm.page_layout import BRANCH, HEADING, PARAGRAPH, TITLE
+from yieldmart.llm.html_outline import ARTICLE, IN_CLASS, OUTRIGHT
+from yieldmart.llm.page_layout import BRANCH, FLOW, HEADING, PARAGRAPH, TITLE
 
 # With l styles, a node's children count for this to the power l, and its presentation for the rest.
 _ATTENUATION = 0.9
@@ -36,7 +37,7 @@ class Node(NamedTuple):
     parent: int
     kind: int
     hint: float
-    is_article: bool
+    declared: int
     is_part: bool
     pages: int
     styles: int
@@ -69,14 +70,15 @@ class Layout:
             self._ends[above] = max(self._ends[above], self._ends[place])
         self._sizes = self._totals(node.size for node in nodes)
         titles = self._totals(node.kind == TITLE for node in nodes)
+        stories = self._stories(titles)
         self._hints, self._doubts, self._in_story = [0.0], [0.0], [False]
         for place, node in enumerate(nodes[1:], 1):
             wraps_all = titles[place] and 2 * self._sizes[place] > self._sizes[0]
-            is_story = node.is_article and titles[place] > 0
+            is_story = place in stories
             self._hints.append(0.0 if wraps_all or is_story else node.hint)
             self._doubts.append(min(self._doubts[node.parent] * (not is_story), self._hints[-1]))
             self._in_story.append(is_story or self._in_story[node.parent])
-        self._has_story = any(self._in_story)
+        self._has_story = bool(stories)
         self._masses = [self._mass(place) for place in range(len(nodes))]
 
     def kept(self) -> list[bool]:
@@ -111,6 +113,19 @@ class Layout:
             yield place
             place = self._nodes[place].parent
 
+    def _stories(self, titles: list[float]) -> set[int]:
+        """The innermost declared branches that have a title, or else the page's first prose."""
+        new = [node.size * (node.content >= self._least) for node in self._nodes]
+        before = [0, *accumulate(new)]
+        found = [
+            place
+            for place, end in enumerate(self._ends)
+            if self._nodes[place].declared
+            and (titles[place] or before[place] < _BODY <= before[end] - before[place])
+        ]
+        following = [*found[1:], len(self._nodes)]
+        return {place for place, later in zip(found, following) if later >= self._ends[place]}
+
     def _mass(self, place: int) -> float:
         """A leaf's claim to be the main one. Against the markup, it needs the tree's support."""
         node, doubt = self._nodes[place], self._doubts[place]
@@ -134,11 +149,17 @@ class Layout:
             for node in self._nodes
         ]
         weighted = [own * node.size for own, node in zip(self._importance, self._nodes)]
+        peaks, following = [0.0] * len(weighted), [0.0] * len(weighted)
         for place in range(len(self._nodes) - 1, 0, -1):
             node, below = self._nodes[place], weighted[place] / self._sizes[place]
             inner = _ATTENUATION**node.styles
-            self._importance[place] = max(below, (1 - inner) * node.presentation + inner * below)
-            weighted[node.parent] += self._importance[place] * self._sizes[place]
+            own = max(below, (1 - inner) * node.presentation + inner * below)
+            # A table or list is as important as its best part, whatever labels it repeats.
+            own = self._importance[place] = max(own, peaks[place] * (node.kind == FLOW))
+            peaks[node.parent] = max(peaks[node.parent], own)
+            # Nor does a heading that recurs count against what it heads.
+            following[node.parent] = max(own, following[node.parent] * (node.kind == HEADING))
+            weighted[node.parent] += following[node.parent] * self._sizes[place]
 
     def _title(self) -> int:
         """The top heading that is not the name of the site, or else the root."""
@@ -160,16 +181,18 @@ class Layout:
         """The branches that hold a run of records after prose.
 
         Bare records may just be the paragraphs after a lead. So they need a branch of their own,
-        and a body before them that is longer than one of them and is not itself made of records.
+        and a body before them that is longer than one of them and not made of their like.
         """
         nodes, runs = self._nodes, {}
         prose = [self._prose(place) * (place > title) for place in range(len(nodes))]
-        free = (own * (node.records < _RECORD_PAGES) for own, node in zip(prose, nodes))
-        before, body = (list(accumulate(chars, initial=0)) for chars in (prose, free))
+        unlike = defaultdict(prose.copy)
         for place, node in enumerate(nodes):
             if node.records >= _RECORD_PAGES:
-                runs.setdefault(node.parent, []).append(place)
-        for run in runs.values():
+                runs.setdefault((node.parent, node.kind), []).append(place)
+                unlike[node.kind][place] = 0.0
+        before = [0, *accumulate(prose)]
+        bodies = {kind: [0, *accumulate(chars)] for kind, chars in unlike.items()}
+        for (_, kind), run in runs.items():
             first = branch = run[0]
             if before[first] < _SENTENCE:
                 continue
@@ -179,7 +202,7 @@ class Layout:
             least = max(_BODY, size / len(run) if title else size / 2)
             if nodes[first].signed >= _RECORD_PAGES:
                 yield from run if branch == first else [branch]
-            elif branch != first and body[first] >= least:
+            elif branch != first and bodies[kind][first] >= least:
                 yield branch
 
     def _article(self, main: int, title: int) -> range:
@@ -188,8 +211,9 @@ class Layout:
         for place in self._lineage(main):
             node, end = self._nodes[place], self._ends[place]
             has_title, has_most = place <= title < end, 2 * masses[place] > masses[0]
-            if node.is_article and (has_title or has_most):
-                return range(min(place, title or place), end)
+            if node.declared and (has_title or has_most and not node.is_part):
+                whole = range(min(place, title or place), end)
+                return whole if node.declared == ARTICLE else found or whole
             if found is None and has_title and has_most and not node.is_part:
                 found = range(place, end)
         return found or range(len(self._nodes))

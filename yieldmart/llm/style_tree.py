@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from yieldmart.llm.frames import corpus_table, text_slices, whole_text
+from yieldmart.llm.html_outline import UNDECLARED
 from yieldmart.llm.page_layout import BARE_RECORD, SIGNED_RECORD, PageNode, page_nodes
 from yieldmart.llm.pruning import Layout, Node
 from yieldmart.sources.scratch import materialize
@@ -36,7 +37,7 @@ _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _PHRASE_BREAK = re.compile(" [|·•] ")
 _SKETCH = """layout long,
     nodes array<struct<
-        node: long, parent: int, kind: int, hint: float, is_article: boolean, is_part: boolean>>,
+        node: long, parent: int, kind: int, hint: float, declared: int, is_part: boolean>>,
     features array<struct<node: long, feature: long, chars: long, link_chars: long, record: int>>"""
 _CONTENT = "layout long, texts array<string>"
 
@@ -171,7 +172,7 @@ def _layout(site: int, nodes: list[PageNode], trust_markup: bool) -> list[tuple]
     for node in nodes:
         above, box = layout[node.parent][0] if layout else site, node.container
         name = _hash(f"{above} {node.label} {node.ordinal} {bool(node.blocks)}")
-        claims = (box.hint, box.is_article) if box and trust_markup else (0.0, False)
+        claims = (box.hint, box.declared) if box and trust_markup else (0.0, UNDECLARED)
         is_part = bool(box and node.alike > 1 and (box.names or box.tag == "section"))
         layout.append((name, node.parent, node.kind, *claims, is_part))
     return layout
@@ -184,8 +185,8 @@ def _scopes(nodes: list[PageNode], layout: list[tuple]) -> list[int]:
     may be the paragraphs of one, are judged only by their own site.
     """
     scopes = [0]
-    for node, (name, _, _, _, is_article, _) in zip(nodes[1:], layout[1:]):
-        is_local = node.alike > 1 or is_article
+    for node, (name, _, _, _, declared, _) in zip(nodes[1:], layout[1:]):
+        is_local = node.alike > 1 or declared
         scopes.append(name if is_local else _hash(node.label, scopes[node.parent]))
     return scopes
 
