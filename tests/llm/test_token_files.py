@@ -7,6 +7,7 @@ import zlib
 from functools import cache
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, ordered, prose, stored
-from yieldmart.llm import token_files
+from yieldmart.llm import token_files, word_pairs
 from yieldmart.llm.direct_codes import DirectCodes, best_levels, encode
 from yieldmart.llm.token_files import Shard, read_documents, read_index, tokens_at, write_tokens
 from yieldmart.llm.word_pairs import WordTokenizer
@@ -96,7 +97,8 @@ def test_a_value_is_read_without_the_chunks_and_marks_before_it():
 @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), max_size=4))
 def test_remembered_words_give_the_ids_of_the_library(name, texts):
     library, wordwise = tokenizers(name)
-    ids, offsets = wordwise(pa.array(texts, pa.string()))
+    with patch.object(word_pairs, "_CHARACTERS_AT_ONCE", 2):
+        ids, offsets = wordwise(pa.array(texts, pa.string()))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
 

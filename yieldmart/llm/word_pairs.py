@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -43,7 +45,10 @@ _WORDWISE_STEPS = {
 }
 # Those steps do nothing to a word of these letters but to lower it and to split off closing marks.
 _PLAIN, _MARKS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$", ".,;:!?"
-_WORDS_AT_ONCE = 128
+# They always split before a digit, and between such a letter and such a mark. The library takes
+# hundreds of bytes for each character, so a very long word is cut there.
+_SPLITS_HERE = re.compile("(?=[0-9])|(?<=[A-Za-zぁ-ゖ一-龥])(?=[.,;/=。、，])")
+_WORDS_AT_ONCE, _CHARACTERS_AT_ONCE = 128, 1 << 16
 _REMEMBERED_BYTES = 48 << 20
 
 
@@ -111,8 +116,19 @@ class WordTokenizer:
         return binaries(ids.view(np.uint8), 4 * np.append(0, ends))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encoded = (np.array(_ids(self._tokenizer, text), "<u4") for text in texts.to_pylist())
-        return pa.array([ids.tobytes() for ids in encoded], pa.large_binary())
+        def encode(text: str) -> bytes:
+            parts = _parts(text) if self._is_wordwise else [text]
+            return b"".join(np.array(_ids(self._tokenizer, part), "<u4") for part in parts)
+
+        return pa.array(map(encode, texts.to_pylist()), pa.large_binary())
+
+
+def _parts(word: str) -> Iterator[str]:
+    start = 0
+    while cut := _SPLITS_HERE.search(word, start + _CHARACTERS_AT_ONCE):
+        yield word[start : cut.start()]
+        start = cut.start()
+    yield word[start:]
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -121,8 +137,8 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
 
 
 def _is_bracketed(token: str) -> bool:
-    """Whether an added token can lie neither across words nor in a plain one."""
-    return token.startswith("<") and token.split() == [token]
+    """Whether an added token can lie neither across a cut nor in a plain word."""
+    return token.startswith("<") and token.split() == [token] and not _SPLITS_HERE.search(token)
 
 
 def _without_marks(words: pa.Array) -> pa.Array:
