@@ -6,6 +6,7 @@ rows. A response counts however late it lands, so no watermark ever clears that
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from functools import partial
 
@@ -37,8 +38,7 @@ from yieldmart.tables import (
 _VERDICTS = ("ok", "throttled", "failed")
 _MARKET_FIGURES = ("mcap", "price_change_24h", "price_change_200d")
 _ORIGIN = {"response_id": "bigint", "pos": "int"}
-# The series of a pool that is polled all day are spread over this many keys of the state.
-_SALTS = 8
+_FEWEST_SALTS = 8
 
 POOL_SNAPSHOTS = Table(
     "live_pool_snapshots",
@@ -156,24 +156,37 @@ def match_kept_series(
     settings: Settings = DEFAULTS,
 ) -> StreamingQuery:
     """Record the history responses whose pool is kept on their day, whichever lands first."""
-    key = ["fetch_day", "pool_id"]
+    key, salts = ["fetch_day", "pool_id"], _state_salts(warehouse)
     kept = (
         kept_entries(responses, settings)
         .select(*key)
         .dropDuplicates(key)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     series = (
         feeds.with_outcome(feeds.of_feed(responses, "history"))
         .where("outcome = 'ok'")
         .selectExpr("response_id", *key, "data_size as points")
         .transform(feeds.landed_once)
-        .withColumn("salt", F.pmod(F.hash("response_id"), F.lit(_SALTS)))
+        .withColumn("salt", F.pmod(F.hash("response_id"), F.lit(salts)))
     )
     write_batch = partial(append_batch, warehouse, KEPT_SERIES)
     return start(series.join(kept, [*key, "salt"]), warehouse, KEPT_SERIES, write_batch, every)
 
 
+def _state_salts(warehouse: Warehouse) -> int:
+    """Over how many keys of the state the series of a pool that is polled all day are spread.
+
+    Every kept pool is copied that often, so the number grows as the root of the state's partitions.
+    Like those, it is settled when the job first starts.
+    """
+    journal = warehouse.journal(f"_streams/{KEPT_SERIES.name}-salts")
+    if journal.newest().content is None:
+        partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        journal.record({"salts": max(_FEWEST_SALTS, 2 * math.isqrt(partitions))}, after=0)
+    return journal.newest().content["salts"]
+
+
 def _replayed(spark: SparkSession, location: str, job: StreamingJob) -> Warehouse:
     return replay(read_table(spark, location, FEED_RESPONSES), "response_id", job)
 
