@@ -72,7 +72,9 @@ DECLARED = {
     "without a title": "<article>[<p>{40}<p>{30}]</article><div>(<p>{90})*</div>",
     "after its title": "<main>[<h1>{5}</h1><article><p>{70}</article>]<div>(<p>{90})*</div></main>",
     "hints against little and much text": f"""<article>[{START}]<div class="ad">{{50}}</div>
-        <div class="ad-slot">{{15}}</div>[<div class="ad-hoc">{{70}}</div>]</article>""",
+        <div class="ad-slot">{{15}}</div>[<div class="ad-hoc">{{70}}</div>
+        <section id="cookies">{{400}}</section><p>{{30}}]</article>""",
+    "titled teaser": f"<article>[{START}]<aside><article><h1>{{5}}</h1>{{30}}</aside></article>",
 }
 
 

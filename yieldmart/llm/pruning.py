@@ -21,7 +21,8 @@ from yieldmart.llm.page_layout import BRANCH, FLOW, HEADING, PARAGRAPH, TITLE
 
 # With l styles, a node's children count for this to the power l, and its presentation for the rest.
 _ATTENUATION = 0.9
-# The log-odds against a branch without any importance, and the most that new text can say for one.
+# The log-odds against a branch without any importance, and the most that new text can say for one
+# at the ends of the article, where comments are just as new.
 _AGAINST, _IN_FAVOUR = 2.0, 3.0
 # The priors of a branch within the article, and of the flow at its ends.
 _INNER_BRANCH, _OUTER_FLOW = 1.0, 1.25
@@ -114,17 +115,20 @@ class Layout:
             place = self._nodes[place].parent
 
     def _stories(self, titles: list[float]) -> set[int]:
-        """The innermost declared branches that have a title, or else the page's first prose."""
-        new = [node.size * (node.content >= self._least) for node in self._nodes]
-        before = [0, *accumulate(new)]
-        found = [
-            place
-            for place, end in enumerate(self._ends)
-            if self._nodes[place].declared
-            and (titles[place] or before[place] < _BODY <= before[end] - before[place])
-        ]
-        following = [*found[1:], len(self._nodes)]
-        return {place for place, later in zip(found, following) if later >= self._ends[place]}
+        """The declared branches that have a title, or else the page's first prose.
+
+        Of two nested ones the inner counts, unless the outer has a body of its own before it.
+        """
+        before = [0, *accumulate(node.size * (node.content >= self._least) for node in self._nodes)]
+        stories = []
+        for place, (node, end) in enumerate(zip(self._nodes, self._ends)):
+            comes_first = before[place] < _BODY <= before[end] - before[place]
+            if node.declared and (titles[place] or comes_first):
+                if not stories or place >= self._ends[stories[-1]]:
+                    stories.append(place)
+                elif before[place] - before[stories[-1]] < _BODY:
+                    stories[-1] = place
+        return set(stories)
 
     def _mass(self, place: int) -> float:
         """A leaf's claim to be the main one. Against the markup, it needs the tree's support."""
@@ -237,7 +241,9 @@ class Layout:
             elif not stands[node.parent] or place not in article or place in threads:
                 stands.append(False)
             elif self._hints[place]:
-                stands.append(self._evidence(place, self._importance[place]) > -self._hints[place])
+                evidence = self._evidence(place, self._importance[place])
+                evidence = evidence if place in span else min(evidence, _IN_FAVOUR)
+                stands.append(evidence + self._hints[place] > 0)
             elif node.kind != BRANCH and (in_flow or place in span):
                 stands.append(True)
             else:
@@ -252,5 +258,5 @@ class Layout:
     def _evidence(self, place: int, importance: float) -> float:
         if importance <= self._least:
             return _AGAINST * (importance / self._least - 1)
-        support = min(_IN_FAVOUR, self._nodes[place].support(self._sizes[place]))
+        support = self._nodes[place].support(self._sizes[place])
         return support * (importance - self._least) / (1 - self._least)
