@@ -64,7 +64,9 @@ def _parse_by_layers(text: str, schema: str) -> str:
     As text, the string "[]" and an array look alike, and a long number loses digits. So every
     string, key or value, first gets the mark s, and every number is put in quotes.
     """
-    marked = f"""regexp_replace({text}, r'{_STRING}', '"s$1"')"""
+    # Most misfits are just cut off, which a lenient parse tells far sooner.
+    whole = f"if(json_array_length(concat('[', {text}, ']')) = 1, {text}, null)"
+    marked = f"""regexp_replace({whole}, r'{_STRING}', '"s$1"')"""
     marked = f"""regexp_replace({marked}, r'{_STRING}|{_NUMBER}', '"$1$2"')"""
     items = f"""from_json(concat('[', {marked}, ',"end"]'), 'array<string>', map({_STRICT}))"""
     value = _read_layer("items[0]", DataType.fromDDL(schema), 0)
