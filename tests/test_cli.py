@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support.builders import DAY, Tables
+from tests.support.builders import DAY, Tables, day
 from tests.support.compare import tuples
 from tests.support.scenario import scenario
 from yieldmart import tables as t
@@ -70,6 +70,16 @@ def test_init_refuses_or_quarantines_rows_that_break_the_rules(warehouse, tmp_pa
     assert tuples(import_outcomes(warehouse)) == sorted(expected)
 
 
+def test_stored_snapshots_are_repaired_and_rolled_back_in_place(spark, tmp_path):
+    tables = Tables()
+    for offset, base in enumerate([2, -1, 2]):
+        tables.add(t.POOLS, date_=day(offset), apybase=base)
+    location = tables.export(tmp_path)
+    main(["maintain", location, "repair-yields"])
+    main(["roll-back", location, str(day(1))])
+    assert tuples(read_table(spark, location, t.POOLS), "id", "apybase") == [(1, 2), (2, 0)]
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

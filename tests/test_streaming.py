@@ -179,17 +179,15 @@ def token_responses(spark, ids: range, address: str):
 
 
 @pytest.mark.parametrize(
-    ("job", "target", "rows", "keys"),
+    ("job", "target", "rows"),
     [
-        (responses.track_token_market, responses.TOKEN_MARKET, token_responses, 100_000),
-        (history.track_lags, history.CURRENT_LAGS, staged_points, 7_000),
+        (responses.track_token_market, responses.TOKEN_MARKET, token_responses),
+        (history.track_lags, history.CURRENT_LAGS, staged_points),
     ],
     ids=["token market", "lags"],
 )
-def test_a_batch_with_a_thousandth_of_the_keys_rewrites_few_rows(
-    spark, warehouse, feed, job, target, rows, keys
-):
-    newest = "tvlusd" if "tvlusd" in target.columns else "response_id"
+def test_a_thousandth_of_the_keys_rewrites_few_rows(spark, warehouse, feed, job, target, rows):
+    keys, newest = 100_000, "tvlusd" if "tvlusd" in target.columns else "response_id"
     feed(job, rows(spark, range(keys), "id"))
     before = set(warehouse.read(target).inputFiles())
     feed(job, rows(spark, range(keys, 2 * keys, 1_000), f"id - {keys}"))
