@@ -138,6 +138,38 @@ def test_without_link_counts_connected_texts_are_not_compared_again(spark, shipm
     assert sum(sent) < 4 * 3_000
 
 
+def revised_copies(starts: list[int], copies: int, edits: tuple[int, ...] = (2,)) -> list[str]:
+    """Edited copies of revisions that begin at ``starts``, and a thin chain that joins them."""
+    chain = [numbered(start, 900) for start in range(min(starts), max(starts), 45)]
+    return chain + [
+        edited(numbered(start, 900), edits[number % len(edits)], 100_000 * start + number)
+        for start in starts
+        for number in range(copies)
+    ]
+
+
+def test_revisions_that_are_linked_apart_or_in_doubt_match_brute_force(spark, many_partitions):
+    # Revisions up to 100 words apart are linked, and each edit takes about five of those.
+    texts = revised_copies([0, 60, 150, 400, 470], 70, (1, 2, 2, 3, 3, 14))
+    texts += texts[::11] + revised_copies([5_000, 5_095], 50)
+    rows = list(zip(random.Random(1).sample(range(2_000), len(texts)), texts))
+    docs, expected = documents(spark, rows), classes_by_brute_force(rows)
+    assert ordered(similarity_classes(docs, block_shingles=4_000).collect()) == expected
+    kept = keep_one_per_class(docs, block_shingles=4_000).select("doc_id")
+    assert ordered(kept.collect()) == ordered({(class_id,) for _, class_id, _ in expected})
+
+
+def test_any_number_of_copies_of_several_revisions_is_shipped_about_once(spark, shipments):
+    for copies in (250, 1_000):
+        texts = revised_copies([0, 55, 300, 600], copies)
+        found = similarity_classes(documents(spark, enumerate(texts)), block_shingles=20_000)
+        links = found.where("class_id = 0").groupBy(F.expr(f"n_links div {copies}")).count()
+        assert all(dict(links.collect())[revisions] >= 2 * copies for revisions in (1, 2))
+        sent = shipments[1].call_args.args[0].select(F.explode("sets")).count()
+        # With one centre, each of dozens of blocks would meet all the others.
+        assert sent < 1.5 * len(texts)
+
+
 def test_texts_that_share_only_boilerplate_are_never_compared_block_against_block(spark, shipments):
     texts = [f"{prose(0, 220)} {prose(number, 80)}" for number in range(1, 150)]
     texts += [edited(text, 1 + number % 7, number) for number, text in enumerate(texts[:40])]

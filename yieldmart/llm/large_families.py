@@ -6,12 +6,14 @@ Each text is read only where it lies, and what goes on is ever less:
    one text has are dropped, for they add to nothing but its size.
 2. Each part gets a centre, the shingles that most of it has. A text's *profile* is its difference
    from the centre and its surplus (``set_links``), and texts with one profile are folded.
-3. The profiles without a negative surplus, the *core*, are all linked without being compared.
-4. The others are packed by the thousand into blocks of one row each, and only those rows are sent
-   to meet each other and the core's.
-
-Counting all links of a dense family is work on pairs, however it is done. Where only the classes
-are wanted, each block meets just the first, and whatever that connects becomes the core.
+3. The profiles without a negative surplus, a *core*, are all linked without being compared. Crowds
+   around other centres become further cores, and bounds settle most links between two of those
+   (``family_cores``).
+4. The profiles are packed by the thousand into blocks of one row each, and those rows are sent only
+   to meet the blocks with which their links are still in doubt.
+
+Counting the links of a dense family without crowds is work on pairs. Where only the classes are
+wanted, each block first meets just one, and the large classes that this finds become the cores.
 """
 
 from __future__ import annotations
@@ -24,6 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldmart.llm.arrays import numbers, offsets_of
+from yieldmart.llm.family_cores import (
+    RIM,
+    SHELL,
+    Shells,
+    crowds_as_cores,
+    majorities,
+    with_further_cores,
+)
 from yieldmart.llm.frames import costly_groups
 from yieldmart.llm.lsh_forest import Forest
 from yieldmart.llm.prefix_filter import shared_shingles
@@ -34,8 +44,6 @@ from yieldmart.operators.skew import salted_join
 from yieldmart.sources.scratch import materialize
 
 LINKS = "leaf long, root long, links long"
-# A profile weighs at least this much, which bounds the number of them in a block.
-_LEAST_WEIGHT = 32
 
 
 def families(edges: DataFrame) -> DataFrame:
@@ -57,16 +65,22 @@ def large_family_links(
     profiles = materialize(
         texts.groupBy("profile", "family", "surplus", "difference")
         .agg(F.min("leaf").alias("leaf"), F.sum("copies").alias("copies"))
-        .withColumn("in_core", F.col("surplus") >= 0),
+        .withColumn("core", F.when(F.col("surplus") >= 0, 0).otherwise(RIM)),
         "profiles",
     )
-    threshold, blocks = forest.exact_threshold, _Blocks(profiles, block_shingles)
-    if count_links or blocks.most <= 1:
-        found = blocks.links(threshold)
-    else:
-        first = blocks.links(threshold, reach=1)
-        found = _Blocks(_largest_class_as_core(profiles, first), block_shingles).links(threshold)
-
+    threshold = forest.exact_threshold
+    blocks = _Blocks(Shells.of_one_core(profiles), block_shingles)
+    if blocks.widest_rim > 1:
+        if count_links:
+            cored = with_further_cores(profiles, threshold, block_shingles)
+        else:
+            first = blocks.links(threshold, first_only=True).select("leaf", "root")
+            classed = profiles.join(families(first).toDF("leaf", "crowd"), "leaf", "left")
+            cored = crowds_as_cores(materialize(classed, "classed-profiles"), block_shingles)
+        if cored is not None:
+            blocks = _Blocks(Shells.measured(cored, threshold), block_shingles)
+
+    found = blocks.links(threshold)
     totals = profiles.join(found.groupBy("leaf").agg(F.sum("links").alias("links")), "leaf").select(
         "profile",
         F.col("leaf").alias("root"),
@@ -91,19 +105,10 @@ def _with_profiles(dealt: DataFrame, forest: Forest) -> DataFrame:
     texts = materialize(shared_shingles(dealt, forest.shingle_words, threshold), "shared-shingles")
     parts = families(texts.select("leaf", F.explode("ties")))
     texts = materialize(texts.drop("ties").join(parts, "leaf"), "parted-families")
-    # A centre has less than twice the shingles of its family's mean text.
-    centres = (
-        texts.select("family", F.explode("shared").alias("shingle"))
-        .groupBy("family", "shingle")
-        .agg(F.count("*").alias("holders"))
-        .join(parts.groupBy("family").count(), "family")
-        .where("2 * holders > count")
-        .groupBy("family")
-        .agg(F.collect_list("shingle").alias("centre"))
-    )
-    centre, missing = F.coalesce("centre", F.array()), F.col("missing")
+    centres = majorities(texts, ["family"], "shared")
+    centre, missing = F.col("centre"), F.col("missing")
     profiled = (
-        salted_join(texts, centres, ["family"], "left")
+        salted_join(texts, centres, ["family"])
         .withColumn("missing", F.array_except(centre, "shared"))
         .select(
             "family",
@@ -117,56 +122,52 @@ def _with_profiles(dealt: DataFrame, forest: Forest) -> DataFrame:
     return materialize(profiled.withColumn("profile", profile), "profiled-texts")
 
 
-def _largest_class_as_core(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    classes = families(links.select("leaf", "root")).withColumnRenamed("family", "founder")
-    classed = materialize(profiles.join(classes, "leaf", "left"), "classed-profiles")
-    sizes = classed.dropna(subset="founder").groupBy("family", "founder").count()
-    largest = sizes.groupBy("family").agg(F.expr("max_by(founder, (count, founder)) as largest"))
-    in_core = F.expr("coalesce(founder = largest, false)")
-    marked = salted_join(classed, largest, ["family"], "left").withColumn("in_core", in_core)
-    return materialize(marked, "cores")
-
-
 class _Blocks:
-    """Each family's profiles in packed blocks, of which those of the core come last."""
-
-    def __init__(self, profiles: DataFrame, block_shingles: int) -> None:
-        in_core, weight = F.col("in_core"), F.greatest(F.size("difference"), F.lit(_LEAST_WEIGHT))
-
-        def blocks(condition: Column) -> Column:
-            return F.ceil(F.sum(F.when(condition, weight).otherwise(0)) / block_shingles)
-
-        shapes = profiles.groupBy("family").agg(
-            blocks(~in_core).alias("rim"),
-            blocks(in_core).alias("core"),
-            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-            F.min(F.when(in_core, F.col("leaf"))).alias("root"),
+    """Each family's profiles in packed blocks, and which of those have to meet."""
+
+    def __init__(self, shells: Shells, block_shingles: int) -> None:
+        plan = (
+            shells.pairs(block_shingles)
+            .groupBy(*SHELL, "blocks", "root")
+            .agg(
+                F.expr("sum(other.copies) filter (where linked) as linked_copies"),
+                F.expr("collect_list(other.root) filter (where linked) as linked_roots"),
+                F.expr("flatten(collect_list(other.blocks) filter (where in_doubt)) as partners"),
+            )
+        )
+        self._plan = materialize(plan, "family-plans")
+        totals = self._plan.selectExpr(
+            f"max(size(blocks)) filter (where core = {RIM})",
+            "sum(size(blocks) * (size(partners) + 1L)) div 2",
         )
-        shapes = materialize(shapes, "family-shapes")
-        totals = shapes.selectExpr("max(rim)", "sum(rim * (rim + 1) div 2 + rim * core)").first()
-        self.most, self._tiles = (total or 0 for total in totals)
-        self._placed = salted_join(profiles, shapes, ["family"])
+        self.widest_rim, self._tiles = (total or 0 for total in totals.first())
+        layout = ("blocks[0] as first", "size(blocks) as width", "size(partners) > 0 as is_sent")
+        shapes = self._plan.selectExpr(*SHELL, "root", "linked_copies", *layout)
+        self._placed = salted_join(shells.profiles, shapes, SHELL)
 
-    def links(self, threshold: Fraction, reach: int | None = None) -> DataFrame:
-        """The links in the core, and from all blocks to the rim's, or its first ``reach`` ones."""
+    def links(self, threshold: Fraction, first_only: bool = False) -> DataFrame:
+        """The links that are settled, and those in doubt, or just the first block's of these."""
 
         def compare(tile: pa.Table) -> pa.Table:
             return _compare(tile, threshold)
 
-        tiles = costly_groups(self._sent(reach), max(self._tiles, 1), "family", "low", "high")
-        core = self._placed.where("in_core").selectExpr("leaf", "root", "core_copies - copies")
-        return materialize(tiles.applyInArrow(compare, LINKS).union(core), "profile-links")
+        tiles = costly_groups(self._sent(first_only), max(self._tiles, 1), "family", "low", "high")
+        cored = self._placed.where(F.col("core") != RIM)
+        settled = cored.selectExpr("leaf", "root", "linked_copies - copies")
+        between = self._plan.selectExpr("root as leaf", "explode(linked_roots)", "0")
+        found = tiles.applyInArrow(compare, LINKS).union(settled).union(between)
+        return materialize(found, "profile-links")
 
-    def _sent(self, reach: int | None) -> DataFrame:
+    def _sent(self, first_only: bool) -> DataFrame:
         """Each block once for each pair of blocks, ``low`` and ``high``, that it is in."""
-        block = "if(in_core, rim + pmod(xxhash64(leaf), core), pmod(xxhash64(leaf), rim)) as block"
-        hosts = F.least("rim", F.lit(reach or self.most))
-        partners = F.when(F.col("block") < hosts, F.col("rim") + F.col("core")).otherwise(hosts)
+        partners = "filter(partners, p -> least(block, p) = 0)" if first_only else "partners"
+        meetings = self._plan.selectExpr("family", "explode(blocks) as block", "partners")
         return (
-            self._placed.where("rim > 0")
-            .groupBy("family", "rim", "core", F.expr(block))
+            self._placed.where("is_sent")
+            .groupBy("family", F.expr("first + pmod(xxhash64(leaf), width) as block"))
             .agg(F.collect_list(F.struct("leaf", "copies", "surplus", "difference")).alias("sets"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .join(meetings, ["family", "block"])
+            .withColumn("partner", F.explode(F.expr(partners)))
             .selectExpr(
                 "family", "least(block, partner) as low", "greatest(block, partner) as high", "sets"
             )
