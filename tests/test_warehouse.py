@@ -198,3 +198,25 @@ def test_a_delete_rewrites_only_the_partitions_that_lose_rows(spark, warehouse,
     delete_where(warehouse, HISTORY, only_the_last, spark.range(1).toDF("pool_id"))
     assert rewritten(warehouse, history) == ["snapshots=0", "snapshots=3"]
     assert sorted(tuples(warehouse.read(HISTORY), "id")) == [(n,) for n in range(3, 23)]
+
+
+def test_compacting_rewrites_only_the_partitions_of_several_writes(warehouse, history):
+    late = {"id": F.lit(99), "date_": F.lit(day(9))}
+    warehouse.append(HISTORY, history.where("id = 7").withColumns(late))
+    scattered = warehouse.read(HISTORY)
+    warehouse.compact(HISTORY)
+    compacted = warehouse.read(HISTORY)
+    assert rewritten(warehouse, scattered) == ["snapshots=1"]
+    assert len(warehouse.read_partitions(HISTORY, [1]).inputFiles()) == 1
+    assert tuples(compacted) == tuples(scattered)
+    warehouse.compact(HISTORY)
+    assert rewritten(warehouse, compacted) == []
+
+
+def test_compacting_leaves_the_days_that_one_run_wrote(warehouse, notes):
+    for text, offset in (("a", 0), ("b", 1), ("c", 2), ("d", 2)):
+        warehouse.append(NOTES, notes(text, on=day(offset)))
+    files = set(warehouse.read(NOTES).inputFiles())
+    warehouse.compact(NOTES)
+    compacted = set(warehouse.read(NOTES).inputFiles())
+    assert (len(compacted), len(compacted & files), texts(warehouse)) == (3, 2, "abcd")

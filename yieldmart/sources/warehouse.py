@@ -16,7 +16,7 @@ A folder of plain ``<table>.parquet`` exports can be opened as a warehouse too.
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -170,8 +170,16 @@ class Warehouse:
         self._publish(table, self._current(table), [])
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder of well-sized files, with the same rows."""
-        self.replace(table, by_partition(table, self.read(table)))
+        """Bring the rows of each partition into one folder of well-sized files.
+
+        Partitions that lie in one folder are neither read nor written. A table with rows that
+        are not partitioned, such as an export's, is rewritten whole.
+        """
+        folders = Counter(write.partition for write in self._current(table).writes)
+        if None in folders:
+            self.replace(table, by_partition(table, self.read(table)))
+        elif scattered := [partition for partition, count in folders.items() if count > 1]:
+            self.replace_partitions(table, scattered, self.read_partitions(table, scattered))
 
     def folder_count(self, table: Table) -> int:
         """How many writes the table's rows are spread over."""
