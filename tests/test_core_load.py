@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.support.builders import DAY, Tables
+from tests.support.builders import DAY, Tables, day
 from tests.support.compare import expected_table, records, tuples
 from yieldmart import tables as t
 from yieldmart.plans import archive, core, daily, maintenance
@@ -127,6 +127,26 @@ def test_compacting_ratings_twice_removes_nothing_more(branch):
     assert set(tuples(branch.read(maintenance.COMPACTED_RATINGS), "removed")) == {(0,)}
 
 
+def test_compacting_ratings_rewrites_only_the_days_that_change(spark, warehouse):
+    table, earlier, later = maintenance.COMPACTED_RATINGS, Tables(), Tables()
+    for snapshot, offset in ((1, -3), (2, -2), (3, -2), (4, -1)):
+        earlier.add(t.TOKEN_RATINGS, rew_token_id=snapshot, date_=day(offset))
+    for rating, snapshot in ((5, 2), (6, 2), (7, 5)):
+        later.add(t.TOKEN_RATINGS, id=rating, rew_token_id=snapshot)
+    warehouse.append(t.TOKEN_RATINGS, earlier.frame(spark, t.TOKEN_RATINGS))
+    maintenance.drop_superseded_ratings(warehouse)
+    files = set(warehouse.read(table).inputFiles())
+    maintenance.drop_superseded_ratings(warehouse)
+    assert set(warehouse.read(table).inputFiles()) == files
+
+    warehouse.append(t.TOKEN_RATINGS, later.frame(spark, t.TOKEN_RATINGS))
+    maintenance.drop_superseded_ratings(warehouse)
+    kept = tuples(warehouse.read(table), "rew_token_id", "id", "removed")
+    assert kept == [(1, 1, 0), (2, 6, 2), (3, 3, 0), (4, 4, 0), (5, 7, 0)]
+    spared = files & set(warehouse.read(table).inputFiles())
+    assert {file.split("/")[-2] for file in spared} == {f"date_={day(-3)}", f"date_={day(-1)}"}
+
+
 def test_compacting_files_keeps_every_row(branch):
     core.merge_staging(branch, DAY)
     before = contents(branch, t.CORE)
