@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +19,7 @@ from tests.support.compare import assert_same_table, duck, expected_table, tuple
 from yieldmart import tables as t
 from yieldmart.plans.marts import address_trust
 from yieldmart.sources.warehouse import read_table, read_tables
-from yieldmart.streaming import history, ratings, responses, sinks
+from yieldmart.streaming import history, pool_state, ratings, responses, sinks
 from yieldmart.streaming.replay import replay
 
 
@@ -215,3 +217,35 @@ def test_a_batch_changes_only_the_state_of_pools_with_a_new_point(spark, feed, j
     pool, day = "if(id < 3100, id % 100, 50)", "if(id < 3003, 40, id % 30)"
     (state,) = feed(job, staged_points(spark, range(3_000, 60_000), pool, day)).stateOperators
     assert (state.numRowsTotal, state.numRowsUpdated) == (100, 3)
+
+
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [(history.ingest_history, history.DAILY_HISTORY), (history.track_lags, history.CURRENT_LAGS)],
+    ids=["ingest", "lags"],
+)
+def test_a_worker_lets_go_of_the_pools_it_has_seen(
+    spark, warehouse, feed, monkeypatch, request, job, target
+):
+    pools, by_pool = 3_000, pool_state._by_pool
+
+    def watched(points, update, *schemas):
+        def count_then_update(key, frames, state):
+            if int(key[0]) % 200 == 0:
+                held = sum(type(thing) is pd.DataFrame for thing in gc.get_objects())
+                if held > pools:
+                    raise MemoryError(f"a worker holds {held} frames")
+            return update(key, frames, state)
+
+        return by_pool(points, count_then_update, *schemas)
+
+    monkeypatch.setattr(pool_state, "_by_pool", watched)
+    tasks, batch = "spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(partial(spark.conf.set, tasks, spark.conf.get(tasks)))
+    spark.conf.set(tasks, "1")
+    usual = spark.conf.get(batch)
+    # The first batch changes every pool and the second none.
+    for first in (0, pools):
+        feed(job, staged_points(spark, range(first, first + pools), f"id % {pools}", "0"))
+    assert sorted(tuples(warehouse.read(target), "tvlusd")) == [(n,) for n in range(pools)]
+    assert spark.conf.get(batch) == usual

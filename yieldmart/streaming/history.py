@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldmart.functions.yields import repaired_split
+from yieldmart.session import configured
 from yieldmart.sources.warehouse import Warehouse, read_table
-from yieldmart.streaming.pool_state import changed_lags, new_days
+from yieldmart.streaming.pool_state import SMALL_BATCHES, changed_lags, new_days
 from yieldmart.streaming.replay import replay
 from yieldmart.streaming.sinks import append_batch, put, start
 from yieldmart.tables import (
@@ -54,7 +55,8 @@ def ingest_history(
     """Add each pool's days as they first arrive, however old, and ignore later revisions."""
     added = new_days(points).withColumnRenamed("id", "source_id").withColumns(repaired_split())
     write_batch = partial(append_batch, warehouse, DAILY_HISTORY)
-    return start(added, warehouse, DAILY_HISTORY, write_batch, every)
+    with configured(points.sparkSession, SMALL_BATCHES):
+        return start(added, warehouse, DAILY_HISTORY, write_batch, every)
 
 
 def track_lags(points: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -63,7 +65,9 @@ def track_lags(points: DataFrame, warehouse: Warehouse, every: str | None = None
     def write_batch(changed: DataFrame, _: int) -> None:
         put(warehouse, CURRENT_LAGS, changed)
 
-    return start(changed_lags(points), warehouse, CURRENT_LAGS, write_batch, every, mode="update")
+    lags = changed_lags(points)
+    with configured(points.sparkSession, SMALL_BATCHES):
+        return start(lags, warehouse, CURRENT_LAGS, write_batch, every, mode="update")
 
 
 def stream_history_ingest(spark: SparkSession, location: str) -> DataFrame:
