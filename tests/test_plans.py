@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tests.support.compare import assert_same_table, expected_table
 from yieldmart import tables as t
 from yieldmart.catalog import QUERIES
 from yieldmart.operators.series import daily_series
+from yieldmart.operators.validation import accepted
 from yieldmart.plans import core, marts, staging
 from yieldmart.sources import feeds
 from yieldmart.sources.landing import land_responses, read_landed
@@ -54,6 +56,18 @@ def test_history_bodies_are_shuffled_and_parsed_once(spark, sample, many_partiti
     assert (above.count("Exchange"), parses(above)) == (1, 1)
 
 
+def test_a_point_is_typed_once_for_staging_and_quarantine(spark, awkward, warehouse, monkeypatch):
+    responses = read_table(spark, awkward, t.FEED_RESPONSES)
+    series = staging.parse_history(responses, staging.kept_entries(responses))
+    assert plan(accepted(staging.check_history(series))).count("regexp_extract(") == 1
+
+    monkeypatch.setattr(warehouse, "append", Mock(wraps=warehouse.append))
+    staging.stage_feeds(warehouse, responses, tables=[t.STAGED_HISTORY])
+    quarantined = dict(call.args for call in warehouse.append.call_args_list)
+    assert parses(plan(quarantined[t.REJECTED_ROWS])) == 0
+    assert not warehouse.read(t.REJECTED_ROWS).isEmpty()
+
+
 def test_a_run_reads_only_the_stored_responses_of_its_day_and_feed(spark, awkward, warehouse):
     warehouse.append(t.FEED_RESPONSES, read_table(spark, awkward, t.FEED_RESPONSES))
     responses = warehouse.read_partitions(t.FEED_RESPONSES, [DAY])

@@ -66,7 +66,11 @@ def apply_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fields = ", ".join(f"'{rule.field}'" for rule in rules)
     violations = ", ".join(rule.violation(name) for rule, name in typed.items())
     raw = rows.columns
-    converted = rows.selectExpr("*", *(f"{r.conversion()} as {name}" for r, name in typed.items()))
+    conversions = [f"{rule.conversion()} as {name}" for rule, name in typed.items()]
+    if any(rule.kind != "string" for rule in rules):
+        # The optimizer would copy plain columns into every test on them, but not a generator.
+        conversions = [f"inline(array(struct({', '.join(conversions)})))"]
+    converted = rows.selectExpr("*", *conversions)
     return converted.selectExpr("*", f"coalesce({violations}) is not null as broken").selectExpr(
         *(name for name in raw if name not in {rule.column for rule in rules}),
         *(f"{rule.filled(name)} as {rule.column}" for rule, name in typed.items()),

@@ -13,7 +13,7 @@ from yieldmart.functions.yields import weighted_yields
 from yieldmart.operators.keyed import highest
 from yieldmart.operators.series import point_lags_on
 from yieldmart.operators.skew import salted_join
-from yieldmart.plans.core import with_names
+from yieldmart.plans.core import history_of, with_names
 from yieldmart.session import run_together
 from yieldmart.sources.warehouse import Warehouse
 from yieldmart.tables import (
@@ -93,8 +93,12 @@ def pool_yields(warehouse: Warehouse, run_day: date | Column) -> DataFrame:
 
     Each shows its own figures and risk-weighted yield, and lags counted back from the run day.
     """
-    lags = point_lags_on(warehouse.read(HISTORY), "pool_id", F.lit(run_day))
-    snapshots = with_weighted_yields(warehouse, warehouse.read(POOLS), "inner")
+    history, pools, day = warehouse.read(HISTORY), warehouse.read(POOLS), F.lit(run_day)
+    reaching = history.where(F.col("date_") == day).selectExpr("pool_id as id")
+    paying = warehouse.read(BRIDGE)
+    shown = pools.join(reaching, "id", "left_semi").join(paying, "pool_id", "left_semi")
+    lags = point_lags_on(history_of(history, shown), "pool_id", day)
+    snapshots = with_weighted_yields(warehouse, pools, "inner")
     current = snapshots.join(lags.selectExpr("pool_id as id", *LAG_COLUMNS), "id")
     return with_names(warehouse, current).select(*POOL_YIELD_MART.columns)
 

@@ -21,6 +21,7 @@ from yieldmart.operators.validation import Rule, accepted, apply_rules, rejected
 from yieldmart.session import cached, run_together
 from yieldmart.settings import DEFAULTS, Settings
 from yieldmart.sources import feeds
+from yieldmart.sources.scratch import materialize
 from yieldmart.sources.warehouse import Warehouse, read_table
 from yieldmart.tables import (
     FEED_RESPONSES,
@@ -130,10 +131,20 @@ def parse_history(responses: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def check_history(series: DataFrame) -> DataFrame:
-    """Type and check the points of ``parse_history``. ``place`` rises in the order of fetching."""
-    points = apply_rules(feeds.history_points(series, True, "turn"), (POOL_ID_RULE, *POINT_RULES))
+    """Type and check the points of ``parse_history``. ``place`` rises in the order of fetching.
+
+    A response that carries no data is one broken row, which holds it as ``unusable``. So a single
+    pass over the bodies gives all that staging and quarantine need.
+    """
+    unusable = F.when(F.col("outcome") != "ok", F.struct(*SET_ASIDE_RESPONSES.columns))
+    series, carried = series.withColumn("unusable", unusable), ("turn", "unusable")
+    points = feeds.history_points(series, True, *carried, keep_unusable=True)
     place = F.col("turn") * _MOST_POINTS + F.col("pos")
-    return points.withColumns({"place": place, "record": F.col("record").dropFields("turn")})
+    return (
+        apply_rules(points, (POOL_ID_RULE, *POINT_RULES))
+        .withColumns({"place": place, "record": F.col("record").dropFields(*carried)})
+        .drop("turn")
+    )
 
 
 def platform_ids(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -234,8 +245,9 @@ def stage_feeds(
             if table is STAGED_POOLS:
                 rows = check_pools(kept)
             elif table is STAGED_HISTORY:
-                rows = check_history(parse_once(parse_history(responses, kept)))
-                place = F.col("place")
+                points = materialize(check_history(parse_history(responses, kept)), "points")
+                judged.append(points.where("broken and unusable is not null").select("unusable.*"))
+                rows, place = points.where("unusable.outcome is null"), F.col("place")
             else:
                 answers = parse_once(feeds.parsed(responses, "token", exact=True))
                 wanted = wanted_tokens(kept, platform_ids(responses, settings)).drop("pools")

@@ -153,13 +153,16 @@ def record_count(feed: str) -> Column:
     return F.coalesce(F.when(is_usable(feed), records), F.lit(0))
 
 
-def _data_elements(responses: DataFrame, feed: str, exact: bool, *columns: str) -> DataFrame:
+def _data_elements(
+    responses: DataFrame, feed: str, exact: bool, *columns: str, keep_unusable: bool = False
+) -> DataFrame:
     """A row per element of ``data``, with its origin, ``columns`` and the four measures."""
     apy = numeric_text("element.apy")
+    data = "if(outcome = 'ok', content.data, array(null))" if keep_unusable else "content.data"
     return (
         parsed(responses, feed, exact)
-        .where("outcome = 'ok'")
-        .selectExpr("*", "posexplode(content.data) as (pos, element)")
+        .where((F.col("outcome") == "ok") | keep_unusable)
+        .selectExpr("*", f"posexplode({data}) as (pos, element)")
         .selectExpr(
             "response_id",
             "pos",
@@ -188,10 +191,15 @@ def pool_entries(responses: DataFrame, exact: bool = False) -> DataFrame:
     )
 
 
-def history_points(responses: DataFrame, exact: bool = False, *carried: str) -> DataFrame:
-    """One row per point of each successful history response, with any ``carried`` columns."""
+def history_points(
+    responses: DataFrame, exact: bool = False, *carried: str, keep_unusable: bool = False
+) -> DataFrame:
+    """One row per point of each successful history response, with any ``carried`` columns.
+
+    With ``keep_unusable``, every other response gives one row without a time or measures.
+    """
     point = ["pool_id", "element.timestamp as ts"]
-    return _data_elements(responses, "history", exact, *point, *carried)
+    return _data_elements(responses, "history", exact, *point, *carried, keep_unusable=keep_unusable)
 
 
 def platform_lists(responses: DataFrame) -> DataFrame:
