@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.builders import DAY, day
+from tests.support.builders import DAY, Tables, day, entry, point, success
 from tests.support.compare import assert_same_table, expected_table
 from yieldmart import tables as t
 from yieldmart.catalog import QUERIES
@@ -56,6 +56,19 @@ def test_history_bodies_are_shuffled_and_parsed_once(spark, sample, many_partiti
     assert (above.count("Exchange"), parses(above)) == (1, 1)
 
 
+def test_history_bodies_are_parsed_in_all_tasks_however_well_they_compress(spark):
+    tables = Tables()
+    tables.respond("pools", success([entry("busy")]))
+    for _ in range(200):
+        tables.respond("history", success([point(0)]), pool_id="busy")
+        tables.land_again()
+    responses = tables.frame(spark, t.FEED_RESPONSES)
+    series = staging.parse_history(responses, staging.kept_entries(responses))
+    tasks = [row.task for row in series.selectExpr("spark_partition_id() as task").collect()]
+    assert len(tasks) == 200
+    assert len(set(tasks)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_point_is_typed_once_for_staging_and_quarantine(spark, awkward, warehouse, monkeypatch):
     responses = read_table(spark, awkward, t.FEED_RESPONSES)
     series = staging.parse_history(responses, staging.kept_entries(responses))

@@ -119,12 +119,14 @@ def parse_history(responses: DataFrame, kept: DataFrame) -> DataFrame:
     """The parsed history responses that are wanted or unusable; the wanted ones have a ``turn``.
 
     Pools are matched and turns are counted on the request columns alone. Bodies move just once, by
-    ``response_id``, so a pool that is polled all day is still spread over all tasks.
+    ``response_id``, so a pool that is polled all day is still spread over all tasks. Their number
+    is fixed: going by the compressed size, Spark would leave the parsing to a few long tasks.
     """
+    tasks = int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     requests = feeds.of_feed(responses, "history").select("feed", "response_id", *_POOL_DAY)
     turns = value_positions(of_kept_pools(requests, kept), ["feed"], "response_id")
     return (
-        feeds.parsed(responses, "history", exact=True)
+        feeds.parsed(responses.repartition(tasks, "response_id"), "history", exact=True)
         .join(turns.selectExpr("response_id", "below as turn"), "response_id", "left")
         .where("turn is not null or outcome != 'ok'")
     )
